@@ -1,0 +1,40 @@
+"""Cutting a raw table into deliveries by the time its rows landed.
+
+A delivery is labelled with the instant at which it ends, so the labels of a stored table say how far it has
+been loaded, and a later run takes exactly the rows that have landed since.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LABEL_PREFIX = "until-"
+_LABEL_LAYOUT = f"{_LABEL_PREFIX}%Y%m%dT%H%M%S%f"
+
+
+def delivery_ends(raw: DataFrame, cutoffs: Iterable[datetime] = ()) -> list[datetime]:
+    """Where the deliveries end: at every cutoff that rows have passed, and just after the newest row."""
+    newest = raw.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return []
+    return sorted({cutoff for cutoff in cutoffs if cutoff <= newest} | {newest + timedelta(microseconds=1)})
+
+
+def new_deliveries(
+    raw: DataFrame, ends: Sequence[datetime], loaded: Iterable[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The label and rows of each delivery that ends after the `loaded` ones, oldest first."""
+    marks = (datetime.strptime(label, _LABEL_LAYOUT) for label in loaded if label.startswith(_LABEL_PREFIX))
+    start = max(marks, default=None)
+    for end in ends:
+        if start is None or end > start:
+            rows = raw.where(~landed_since(end))
+            yield end.strftime(_LABEL_LAYOUT), rows.where(landed_since(start)) if start else rows
+            start = end
+
+
+def landed_since(moment: datetime) -> Column:
+    """Whether a row landed at that clock time or later, whatever the session's time zone."""
+    return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
