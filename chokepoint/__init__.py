@@ -1,3 +1 @@
 """Commodity supply-risk analytics on Spark: raw feeds in, curated tables and banded scores out."""
-
-__version__ = "0.1.0"

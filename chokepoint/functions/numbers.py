@@ -45,6 +45,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, where `lit` makes one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -27,7 +27,9 @@ def correlation_matrix(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", F.least("block", "partner").cast("bigint") * blocks + F.greatest("block", "partner"))
     )
-    schema = pa.schema({"name_a": pa.string(), "name_b": pa.string(), "periods": pa.int64(), "correlation": pa.float64()})
+    schema = pa.schema(
+        {"name_a": pa.string(), "name_b": pa.string(), "periods": pa.int64(), "correlation": pa.float64()}
+    )
 
     def centred(values, common):
         """Deviations from the mean over the common periods; all zero where the series is constant there."""
@@ -51,7 +53,8 @@ def correlation_matrix(
             own, others = centred(np.broadcast_to(values[index], common.shape), common), centred(values[wanted], common)
             scale = np.sqrt((own**2).sum(axis=1) * (others**2).sum(axis=1))
             coefficient = np.clip((own * others).sum(axis=1) / np.where(scale > 0, scale, 1), -1, 1)
-            columns = [[own_name] * len(scale), names[wanted], common.sum(axis=1), pa.array(coefficient, mask=scale == 0)]
+            correlation = pa.array(coefficient, mask=scale == 0)
+            columns = [[own_name] * len(scale), names[wanted], common.sum(axis=1), correlation]
             batches.append(pa.record_batch(columns, schema=schema))
         return pa.Table.from_batches(batches, schema).combine_chunks()
 

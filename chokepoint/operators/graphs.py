@@ -15,6 +15,9 @@ from chokepoint.operators.joins import attach, broadcast_if_small
 from chokepoint.session import checkpoint, stage
 from chokepoint.settings import TASK_ROWS
 
+# The most nodes whose matrix of distances a single task is asked to fill.
+TASK_NODES = 1_000
+
 
 def pagerank(
     edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.85, task_rows: int = TASK_ROWS
@@ -47,12 +50,11 @@ def pagerank(
     return ranks.select(graph, "node", "rank", "incoming")
 
 
-def hop_distances(edges: DataFrame, graph: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def hop_distances(edges: DataFrame, graph: str, task_nodes: int = TASK_NODES) -> DataFrame:
     """Per `graph`, each pair of a `source` and another `target` reachable from it, with the fewest `hops`."""
     edges = checkpoint(edges.select(graph, "source", "target").where("source != target").distinct())
-    # A task holds a matrix over the nodes, so it is their square that has to fit.
     nodes = edges.select(graph, F.explode(F.array("source", "target"))).distinct()
-    if _largest_graph(nodes, graph) ** 2 <= task_rows:
+    if _largest_graph(nodes, graph) <= task_nodes:
         return _hop_distances_in_tasks(edges, graph)
 
     onward = broadcast_if_small(stage(edges.toDF(graph, "target", "next")))

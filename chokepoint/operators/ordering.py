@@ -45,21 +45,19 @@ def slice_long_series(
 ) -> DataFrame:
     """Prepare a table for `neighbours`: series of more than about `task_rows` rows get a `SLICE` column.
 
-    Long series are looked for in a sample of `probe`, by default the table itself. The sample decides only
-    where rows are processed, never the result. Without long series the table comes back as it is.
+    Without long series the table comes back as it is. To find that out cheaply, `probe` may give just the
+    series columns of the rows that the table is made from. Series are sized from a sample, which decides only
+    where rows are processed, never the result.
     """
-    series = F.xxhash64(*keys)
-    fraction = min(1.0, _SAMPLE_HITS / task_rows)
-    sample = (df if probe is None else probe).select(series.alias("_series")).sample(fraction, seed=0)
-    long_series = sample.groupBy("_series").count().where(F.col("count") > task_rows * fraction).drop("count")
-    if long_series.isEmpty():
+    long_series = _long_series(df.select(*keys), task_rows)
+    if (long_series if probe is None else _long_series(probe, task_rows)).isEmpty():
         return df
-    long_series = broadcast_if_small(stage(long_series))
-    long_rows = df.join(long_series, series == F.col("_series"), "left_semi")
+    long_series, is_long = broadcast_if_small(stage(long_series)), F.xxhash64(*keys) == F.col("_series")
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = _cut_into_ranges(long_rows, [F.asc_nulls_last(column) for column in (*keys, *order)], slices)
-    short_rows = df.join(long_series, series == F.col("_series"), "left_anti")
-    return union_feeds(short_rows, stage(ranges.withColumn(SLICE, F.spark_partition_id())))
+    ranking = [F.asc_nulls_last(column) for column in (*keys, *order)]
+    ranges = _cut_into_ranges(df.join(long_series, is_long, "left_semi"), ranking, slices)
+    sliced = stage(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return union_feeds(df.join(long_series, is_long, "left_anti"), sliced)
 
 
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -103,6 +101,13 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
     return attach(placed, seams, parts).withColumns(mended).drop("_skipped", "_before", "_after")
 
 
+def _long_series(keys: DataFrame, task_rows: int) -> DataFrame:
+    """The hashes of the rows that seem to occur more than `task_rows` times."""
+    fraction = min(1.0, _SAMPLE_HITS / task_rows)
+    hits = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns).alias("_series")).count()
+    return hits.where(F.col("count") > task_rows * fraction).drop("count")
+
+
 def _cut_into_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
     """Range-partition by `order`. Ties are spread by the partition they came from, which a retry preserves."""
     count = [ranges] if ranges else []

@@ -58,7 +58,8 @@ FREIGHT_OUTLOOK = Dataset(
 
 def commodity_notes(market_notes: DataFrame) -> DataFrame:
     """Commodity notes that hold an opinion and a date of the right shape, be it a real day or not."""
-    notes = feed(market_notes, "commodity").where(F.col("opinion").isNotNull() & COMMODITY_NOTE_DATE.fits(F.col("date")))
+    usable = F.col("opinion").isNotNull() & COMMODITY_NOTE_DATE.fits(F.col("date"))
+    notes = feed(market_notes, "commodity").where(usable)
     sources = {"forecast_extracted": "date", "summaries": "opinion"}
     typed = conform(notes, _SUMMARY_COLUMNS, sources, dates=[COMMODITY_NOTE_DATE])
     return canonical_names(typed, "commodity", COMMODITY_ALIASES)

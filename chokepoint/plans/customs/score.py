@@ -59,10 +59,13 @@ def score_imports(
     return band(scores, F.when(F.col("avg_previous_12_months_quantity") >= floor, F.col("score")), IMPORT_BANDS)
 
 
-def find_shortfalls(customs_lines: DataFrame, periods: int = BASELINE_MONTHS, floor: float = BASELINE_FLOOR) -> DataFrame:
+def find_shortfalls(
+    customs_lines: DataFrame, periods: int = BASELINE_MONTHS, floor: float = BASELINE_FLOOR
+) -> DataFrame:
     """The months in which a goods code from one origin scored Red or Red Node, even for lack of any line."""
     keys = ["customsitem_8_digits", "origin_country"]
-    totals = checkpoint(dated_lines(customs_lines).groupBy(*keys, "report_date").agg(F.sum(line_quantity()).alias("quantity")))
+    cells = dated_lines(customs_lines).groupBy(*keys, "report_date")
+    totals = checkpoint(cells.agg(F.sum(line_quantity()).alias("quantity")))
     # A mean cannot reach the floor unless some month does, so smaller supply lines need no grid.
     supply_lines = totals.where(F.col("quantity") >= floor).select(keys).dropna().distinct()
     scores = _against_baseline(totals, supply_lines, keys, periods, floor).select(
@@ -82,7 +85,9 @@ def import_origin_shortfall(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_shortfalls(read_table(spark, input_dir, "customs_lines"))
 
 
-def _against_baseline(totals: DataFrame, entities: DataFrame, keys: Sequence[str], periods: int, floor: float) -> DataFrame:
+def _against_baseline(
+    totals: DataFrame, entities: DataFrame, keys: Sequence[str], periods: int, floor: float
+) -> DataFrame:
     """Zero-fill the months that occur in any line. A month absent from the whole feed is a gap, not a zero."""
     grid = complete_grid(totals, entities, totals.select("report_date"), fill={"quantity": 0.0})
     return trailing_baseline(grid, keys, ["report_date"], "quantity", periods, floor)

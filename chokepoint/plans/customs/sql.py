@@ -22,7 +22,8 @@ FROM ({DECODED_LINES})
 
 IMPORT_SCORE = f"""
 WITH lines AS ({DECODED_LINES}), grid AS (
-    SELECT commodity, unnest((SELECT list(DISTINCT report_date) FROM lines WHERE report_date IS NOT NULL)) AS report_date
+    SELECT commodity,
+           unnest((SELECT list(DISTINCT report_date) FROM lines WHERE report_date IS NOT NULL)) AS report_date
     FROM (SELECT DISTINCT label AS commodity FROM code_maps WHERE map_name IN ('category', 'hs8'))
 ), cells AS (
     SELECT commodity, report_date, coalesce(sum(quantity), 0) AS q
@@ -54,7 +55,8 @@ WITH lines AS (SELECT * FROM ({DECODED_LINES}) WHERE report_date IS NOT NULL), g
                                   ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS baseline
     FROM cells
 )
-SELECT *, (quantity - baseline) * 100 / nullif(baseline, 0) AS score, if(score <= -80, 'Red Node', 'Red') AS status_color
+SELECT *, (quantity - baseline) * 100 / nullif(baseline, 0) AS score,
+       if(score <= -80, 'Red Node', 'Red') AS status_color
 FROM trended WHERE baseline >= 100000 AND score <= -20
 """
 

@@ -39,7 +39,8 @@ def decode_lines(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 def customs_detail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customs lines decoded, for drilling down from the import score to single declarations."""
-    return CUSTOMS_DETAIL.publish(decode_lines(*read_tables(spark, input_dir, "customs_lines", "code_maps")), output_dir)
+    lines = decode_lines(*read_tables(spark, input_dir, "customs_lines", "code_maps"))
+    return CUSTOMS_DETAIL.publish(lines, output_dir)
 
 
 def customs_month_reload(

@@ -15,7 +15,8 @@ from chokepoint.sources.raw import read_table
 
 def compare_activity(geo_events: DataFrame, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Events of the last `days` and the `days` before, per country and category. Growth from none is 100%."""
-    counts = compare_windows(dated_events(geo_events), ["location_country", "category"], "day", as_of, days, {"events": F.count_if})
+    keys = ["location_country", "category"]
+    counts = compare_windows(dated_events(geo_events), keys, "day", as_of, days, {"events": F.count_if})
     last = F.col("last_events")
     return counts.withColumns(
         {
@@ -43,7 +44,9 @@ def map_cells(geo_events: DataFrame) -> DataFrame:
     )
     cell = ["month_start", "lat_cell", "lon_cell"]
     counts = placed.groupingSets([[*cell, "category"], [*cell, "cluster_all"]], *cell, "category", "cluster_all").agg(
-        (F.grouping("category") == 0).alias("by_category"), F.count("*").alias("events"), F.sum("reports").alias("reports")
+        (F.grouping("category") == 0).alias("by_category"),
+        F.count("*").alias("events"),
+        F.sum("reports").alias("reports"),
     )
     return counts.groupBy(cell).agg(
         F.expr("sum(events) FILTER (WHERE by_category) AS events"),

@@ -24,7 +24,8 @@ def frequent_actors(geo_events: DataFrame, share: float = 0.0025) -> DataFrame:
     sketches = mentions.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.expr(f"approx_top_k_accumulate(actor, {tracked}) AS sketch"), F.count("*").alias("mentions")
     )
-    leaders = sketches.agg(
+    # Grouping by a constant, unlike a global aggregate, gives no row when there is no sketch to merge.
+    leaders = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)}) AS leaders"),
         F.sum("mentions").alias("total_mentions"),
     )
@@ -35,7 +36,8 @@ def frequent_actors(geo_events: DataFrame, share: float = 0.0025) -> DataFrame:
 def group_actors(geo_events: DataFrame) -> DataFrame:
     """Every actor with the size and the least name of the group that chains of shared events tie it to."""
     actors = geo_events.selectExpr("nullif(subject, '') AS subject", "nullif(object, '') AS object").dropna(how="all")
-    members = connected_components(actors.selectExpr("nvl(subject, object) AS source", "nvl(object, subject) AS target"))
+    links = actors.selectExpr("coalesce(subject, object) AS source", "coalesce(object, subject) AS target")
+    members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return attach(members, groups, ["component"]).selectExpr("node AS actor", "group_name", "group_size")
 

@@ -15,8 +15,15 @@ _COLUMNS = """date {day}, title string, snippet string, subject string, subject_
     object string, object_type string, object_country string, category string, location string,
     location_country string, location_country_name string, location_country_region string, loc_lat double,
     loc_lon double, cluster_all {whole}, event_count {whole}, data_source string"""
-_COUNTRY_COLUMNS = ("subject_country", "object_country", "location_country", "location_country_name", "location_country_region")
-_ROLES = {"loc_lat": LATITUDE, "loc_lon": LONGITUDE, **dict.fromkeys(_COUNTRY_COLUMNS, COUNTRY)}
+_ROLES = {
+    "subject_country": COUNTRY,
+    "object_country": COUNTRY,
+    "location_country": COUNTRY,
+    "location_country_name": COUNTRY,
+    "location_country_region": COUNTRY,
+    "loc_lat": LATITUDE,
+    "loc_lon": LONGITUDE,
+}
 
 GEO_EVENTS_LIVE = Dataset("geo_events_live", _COLUMNS.format(day="string", whole="string"), _ROLES)
 GEO_EVENTS_ARCHIVE = Dataset("geo_events_archive", _COLUMNS.format(day="date", whole="bigint"), _ROLES)

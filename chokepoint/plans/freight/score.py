@@ -61,7 +61,9 @@ def score_shipping(
     )
 
 
-def replay_shipping_score(freight_quotes: DataFrame, code_maps: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def replay_shipping_score(
+    freight_quotes: DataFrame, code_maps: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """The score for every `as_of` day of a range, from the quotes dated up to that day.
 
     Quotes are summed per index and day once. Those too old for any window matter only for the extremes, and
@@ -98,7 +100,9 @@ def replay_shipping_score(freight_quotes: DataFrame, code_maps: DataFrame, first
     return _score_indices(indices.where(F.col("as_of") >= first_day), code_maps, ["as_of", "commodity_name"])
 
 
-def shipping_score(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def shipping_score(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Score and band each commodity by the weekly momentum of the freight indices it is exposed to."""
     scores = score_shipping(*read_tables(spark, input_dir, "freight_quotes", "code_maps"), as_of)
     return SHIPPING_SCORE.publish(scores, output_dir)
@@ -131,7 +135,8 @@ def _score_indices(indices: DataFrame, code_maps: DataFrame, keys: list[str]) ->
     signals = indices.withColumn("momentum", percent_change(last, prior))
     weights = (
         map_entries(code_maps, *WEIGHTED_INDICES)
-        .groupBy(renamed(F.col("map_name"), WEIGHTED_INDICES).alias("index_name"), F.col("code").alias("commodity_name"))
+        .withColumn("index_name", renamed(F.col("map_name"), WEIGHTED_INDICES))
+        .groupBy("index_name", F.col("code").alias("commodity_name"))
         .agg(F.min_by("weight", "entry_id").alias("weight"))
     )
     exposure = weighted_exposure(signals, weights, "index_name", keys, "momentum", "exposure")

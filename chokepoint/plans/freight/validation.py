@@ -36,7 +36,8 @@ def list_faults(marked: DataFrame) -> DataFrame:
     """One row per unreadable field of marked quotes, with the text that it holds."""
     texts = F.create_map(*(part for name in ("date", "price", *PRICES) for part in (F.lit(name), F.col(name))))
     faults = marked.withColumn("field_name", F.explode("unreadable"))
-    return faults.select("feed", "symbol", "date", "loaded_at", "field_name", texts[F.col("field_name")].alias("raw_value"))
+    raw_value = texts[F.col("field_name")].alias("raw_value")
+    return faults.select("feed", "symbol", "date", "loaded_at", "field_name", raw_value)
 
 
 def freight_quote_validation(

@@ -47,7 +47,8 @@ def bad_news_classifier(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the tagged stories that landed before `cutoff`, store the model, and rate all other stories."""
-    stories = read_table(spark, input_dir, "news_stories").select("feed", "url", "title", "description", "tag", "loaded_at")
+    columns = ["feed", "url", "title", "description", "tag", "loaded_at"]
+    stories = read_table(spark, input_dir, "news_stories").select(columns)
     for_training = F.col("tag").isNotNull() & ~landed_since(cutoff)
     model = BAD_NEWS_MODEL.publish(train_model(stories.where(for_training)), output_dir)
     return classify_stories(stories.where(~for_training), model)

@@ -43,4 +43,5 @@ def price_reactions(news_stories: DataFrame, price_bars: DataFrame, crosswalk: D
 
 def news_price_reaction(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how each price series moved in the week after a day of bad news about its commodity."""
-    return price_reactions(*read_tables(spark, input_dir, "news_stories", "price_bars"), read_crosswalk(spark, input_dir))
+    tables = read_tables(spark, input_dir, "news_stories", "price_bars")
+    return price_reactions(*tables, read_crosswalk(spark, input_dir))

@@ -50,13 +50,14 @@ def score_counts(counts: DataFrame, smooth: bool = False) -> DataFrame:
         volume = F.coalesce(F.try_divide(F.greatest(last_total - 3, F.lit(0)), busiest - 3), F.lit(0))
     else:
         volume = F.expr("if(busiest IN (3, 4), NULL, (last_total - 3) DIV (busiest - 3))")
+    confidence = F.when(volume >= 0, 0.6 + 0.4 * F.sqrt(volume))
     parts = counts.withColumns(
         {
             "last_percent": _percent(last_bad, last_total),
             "prior_percent": _percent(prior_bad, prior_total),
             "change": F.when(prior_bad == 0, F.signum(last_bad) * 100).when(last_bad == 0, -100).otherwise(change),
             "frequency": 0.1 + 0.9 * F.try_divide(F.ln(last_total + 1), F.ln(busiest + 1)),
-            "damping": F.when(last_total == 1, 0.3).when(last_total == 2, 0.5).when(volume >= 0, 0.6 + 0.4 * F.sqrt(volume)),
+            "damping": F.when(last_total == 1, 0.3).when(last_total == 2, 0.5).otherwise(confidence),
         }
     )
     signal = (

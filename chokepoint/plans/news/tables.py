@@ -35,10 +35,11 @@ def combine_news(news_stories: DataFrame) -> DataFrame:
     stories = canonical_names(market_rows(news_stories).where("date != ''"), "commodity", NEWS_ALIASES)
     stories = stories.withColumns({"date": market_day(), "importance": nearest_whole(read_number(F.col("importance")))})
     recent = feed(stories, "recent").withColumns({"category": F.lit("Commodity"), "symbol": F.lit(None)})
-    historic, recent = (
-        conform(rows, NEWS_FEED.columns, {"tag_confidence": "confidence"}) for rows in (feed(stories, "historic"), recent)
+    sources = {"tag_confidence": "confidence"}
+    return union_feeds(
+        conform(feed(stories, "historic"), NEWS_FEED.columns, sources),
+        assign_ids(conform(recent, NEWS_FEED.columns, sources), "id", start=FIRST_RECENT_ID),
     )
-    return union_feeds(historic, assign_ids(recent, "id", start=FIRST_RECENT_ID))
 
 
 def number_mining_news(news_stories: DataFrame) -> DataFrame:

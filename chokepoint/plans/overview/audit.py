@@ -27,7 +27,9 @@ def audit_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Texts are counted first, so each is parsed once however many rows carry it.
     """
-    rows = union_feeds(*(table.select(F.lit(name).alias("table_name"), "feed", "date") for name, table in tables.items()))
+    rows = union_feeds(
+        *(table.select(F.lit(name).alias("table_name"), "feed", "date") for name, table in tables.items())
+    )
     text = F.col("date")
     pattern = F.coalesce(
         F.when(text.isNull() | (text == ""), "missing"),

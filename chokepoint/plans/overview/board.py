@@ -40,7 +40,9 @@ def combine_scores(
     }
     scale = F.lit(list(BEST_TO_WORST))
     severity = F.array_position(scale, F.col("status_color")).cast("int") - 1
-    signals = union_feeds(*(rows.select(name, F.lit(score).alias("score"), "status_color") for score, rows in current.items()))
+    signals = union_feeds(
+        *(rows.select(name, F.lit(score).alias("score"), "status_color") for score, rows in current.items())
+    )
 
     def worst(score: str) -> Column:
         return F.max(F.when(F.col("score") == score, severity))

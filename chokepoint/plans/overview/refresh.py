@@ -96,10 +96,8 @@ def score_refresh(spark: SparkSession, input_dir: str, output_dir: str | None =
         ]
     )
     refresh.complete()
-    statuses = (
-        table.select(F.lit(name).alias("dataset"), *({"status_color"} & set(table.columns))) for name, table in tables.items()
-    )
-    return union_feeds(*statuses).groupBy("dataset", "status_color").agg(F.count("*").alias("row_count"))
+    rows = union_feeds(*(table.withColumn("dataset", F.lit(name)) for name, table in tables.items()))
+    return rows.groupBy("dataset", "status_color").agg(F.count("*").alias("row_count"))
 
 
 def dataset_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """Typed price histories for charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST, DAY_FIRST_PADDED, YEAR_MONTH
-from chokepoint.operators.cleaning import conform, union_feeds
+from chokepoint.operators.cleaning import conform
 from chokepoint.operators.joins import link_dimension
 from chokepoint.operators.series import resample_ohlc
 from chokepoint.plans.dimensions.crosswalk import LINKED_COLUMNS, read_crosswalk
@@ -24,14 +26,22 @@ ENRICHED_PRICES = Dataset(
 )
 
 
-def combine_prices(price_bars: DataFrame, area: str = SPOT_AREA) -> DataFrame:
-    """Daily commodity bars together with one area's monthly spot prices, as flat bars dated the first."""
+def combine_prices(price_bars: DataFrame, area: str = SPOT_AREA, ties: Sequence[str] = ()) -> DataFrame:
+    """Daily commodity bars and one area's monthly spot prices, as flat bars dated the first; newest first.
+
+    Rows of one day and symbol are ordered by the input columns in `ties`, which lets a sort divide a crowd of them.
+    """
+    is_spot = F.col("feed") == "spot"
     month = F.concat(F.substring("period", 1, 4), F.lit("-"), F.substring("period", 6, 2))
-    spot = feed(price_bars, "spot").where(F.col("duoarea") == area).withColumn("date", month)
     spot_sources = {"symbol": "product", "commodity": "product_name", **dict.fromkeys(PRICES, "value")}
-    return union_feeds(
-        conform(feed(price_bars, "commodity"), BAR_COLUMNS, dates=[DAY_FIRST]),
-        conform(spot, BAR_COLUMNS, spot_sources, dates=[YEAR_MONTH]),
+    bar = {name: F.when(is_spot, F.col(source)).otherwise(F.col(name)) for name, source in spot_sources.items()}
+    day = F.when(is_spot, YEAR_MONTH.read(month)).otherwise(DAY_FIRST.read(F.col("date")))
+    return (
+        feed(price_bars, "commodity", "spot")
+        .where(~is_spot | (F.col("duoarea") == area))
+        .withColumns(bar | {"date": day})
+        .orderBy(F.desc_nulls_last("date"), F.asc_nulls_last("symbol"), *ties)
+        .select("symbol", "date", *PRICES, "commodity")
     )
 
 
@@ -55,9 +65,8 @@ def resample_monthly(price_bars: DataFrame) -> DataFrame:
 
 def price_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish daily commodity bars and monthly spot prices as one live view, newest first."""
-    history = combine_prices(read_table(spark, input_dir, "price_bars"))
-    # The close lets the range partitioning divide a crowded day and symbol.
-    return PRICE_HISTORY.publish_view(history.orderBy(F.desc_nulls_last("date"), F.asc_nulls_last("symbol"), "close"))
+    bars = read_table(spark, input_dir, "price_bars").withColumn("place", F.col("_metadata.row_index"))
+    return PRICE_HISTORY.publish_view(combine_prices(bars, ties=["place"]))
 
 
 def enriched_prices(

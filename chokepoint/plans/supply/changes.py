@@ -12,7 +12,18 @@ from chokepoint.operators.joins import link_dimension
 from chokepoint.operators.lookups import code_map, map_codes
 from chokepoint.operators.ordering import neighbours, slice_long_series
 from chokepoint.plans.dimensions.crosswalk import read_crosswalk
-from chokepoint.plans.supply import reports
+from chokepoint.plans.supply.reports import (
+    AGRI_CHANGE_CAP,
+    CHANGE_CAP,
+    IMPORTS,
+    OIL_UNIT_NAME,
+    REFINERY_OUTPUT,
+    SINCE,
+    STOCK_CHANGE,
+    WELL_OUTPUT,
+    industrial_output,
+    oil_flows,
+)
 from chokepoint.settings import TASK_ROWS
 from chokepoint.sources.datasets import COUNTRY, Dataset
 from chokepoint.sources.raw import feed, read_table, read_tables
@@ -21,7 +32,7 @@ from chokepoint.sources.raw import feed, read_table, read_tables
 AGRI_DATES = (DAY_FIRST, YEAR_FIRST_TIMED, YEAR_FIRST_TRIMMED)
 
 # The oil flows that add up to the derived flow of total supply, for crude and products alike.
-SUPPLY_FLOWS = (reports.REFINERY_OUTPUT, reports.WELL_OUTPUT, reports.IMPORTS, reports.STOCK_CHANGE)
+SUPPLY_FLOWS = (REFINERY_OUTPUT, WELL_OUTPUT, IMPORTS, STOCK_CHANGE)
 TOTAL_SUPPLY_FLOW = {"attribute_id": "TOTSUPPLY", "attribute_description": "Total Supply"}
 
 # What every industrial report measures; the feed does not say.
@@ -32,6 +43,13 @@ INDUSTRIAL_MEASURE = {
     "attribute_description": "Production",
 }
 
+# The raw columns that tell series apart; each feed fills its own.
+_RAW_SERIES = (
+    *("commodity_code", "country_code", "attribute_id"),
+    *("energy_product", "ref_area", "flow_breakdown"),
+    *("symbol", "country_name", "category"),
+)
+
 _REPORT = """commodity_code string, country_code string, sub_commodity string, country string, unit_id string,
     unit_description string, attribute_id string, attribute_description string, month bigint,
     calendar_year bigint, current_value double, report_date date"""
@@ -48,8 +66,8 @@ SUPPLY_DETAIL = Dataset(
 
 def agri_reports(supply_reports: DataFrame, code_maps: DataFrame) -> DataFrame:
     """All farm reports in the common layout; a crop outside map agri_group has the commodity 'Unknown'."""
-    groups = code_map(code_maps, "agri_group")
-    rows = map_codes(feed(supply_reports, "agri"), F.col("commodity_description"), groups, "commodity", default=F.lit("Unknown"))
+    crop, groups = F.col("commodity_description"), code_map(code_maps, "agri_group")
+    rows = map_codes(feed(supply_reports, "agri"), crop, groups, "commodity", default=F.lit("Unknown"))
     sources = {
         "sub_commodity": "commodity_description",
         "country": "country_name",
@@ -59,10 +77,10 @@ def agri_reports(supply_reports: DataFrame, code_maps: DataFrame) -> DataFrame:
     return conform(rows, _FEED_REPORT, sources, dates=AGRI_DATES)
 
 
-def oil_reports(supply_reports: DataFrame, code_maps: DataFrame, since: date = reports.SINCE) -> DataFrame:
+def oil_reports(supply_reports: DataFrame, code_maps: DataFrame, since: date = SINCE) -> DataFrame:
     """The flows of the mapped oil products in the common layout; unknown areas and flows keep their code."""
     area, flow = F.col("ref_area"), F.col("flow_breakdown")
-    rows = reports.oil_flows(supply_reports).where(F.col("report_date") >= since)
+    rows = oil_flows(supply_reports).where(F.col("report_date") >= since)
     rows = map_codes(rows, F.col("energy_product"), code_map(code_maps, "oil_product"), "commodity")
     rows = map_codes(rows.where("commodity IS NOT NULL"), area, code_map(code_maps, "country"), "country", default=area)
     rows = map_codes(rows, flow, code_map(code_maps, "oil_flow"), "attribute_description", default=flow)
@@ -74,7 +92,7 @@ def oil_reports(supply_reports: DataFrame, code_maps: DataFrame, since: date = r
         "attribute_id": "flow_breakdown",
         "current_value": "value",
     }
-    return conform(_dated(rows, unit_description=reports.OIL_UNIT_NAME), _FEED_REPORT, sources)
+    return conform(_dated(rows, unit_description=OIL_UNIT_NAME), _FEED_REPORT, sources)
 
 
 def oil_totals(oil: DataFrame) -> DataFrame:
@@ -94,25 +112,29 @@ def industrial_reports(supply_reports: DataFrame) -> DataFrame:
         "current_value": "value",
         "commodity": "sub_commodity",
     }
-    return conform(_dated(reports.industrial_output(supply_reports), **INDUSTRIAL_MEASURE), _FEED_REPORT, sources)
+    return conform(_dated(industrial_output(supply_reports), **INDUSTRIAL_MEASURE), _FEED_REPORT, sources)
 
 
-def with_changes(filed: DataFrame, derived: DataFrame | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Give each report, `filed` or `derived`, the date and value of the one before it in its series, and the change.
+def report_changes(reports: DataFrame, source: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Give each report the date and value of the one before it in its series, and the change.
 
-    Corrections and repeats stay rows of their own, so a series is not bounded by the calendar; a long one is
-    worked on in slices. Derived reports have one row per date and cannot make a series long.
+    Corrections and repeats stay rows of their own, so the calendar does not bound a series. A long one is worked
+    on in slices, if the raw rows in `source` show that there is any.
     """
     is_agri = F.col("feed") == "agri"
     # Only farm series are told apart by their attribute's wording, and only farm units are numbered.
-    helpers = {"wording": F.when(is_agri, F.col("attribute_description")), "unit": F.when(is_agri, F.col("unit_id").cast("bigint"))}
-    series = ["feed", "commodity_code", "country_code", "attribute_id", "sub_commodity", "country", "wording"]
+    rows = reports.withColumns(
+        {
+            "wording": F.when(is_agri, F.col("attribute_description")),
+            "unit": F.when(is_agri, F.col("unit_id").try_cast("bigint")),
+        }
+    )
+    series = ["commodity_code", "country_code", "attribute_id", "feed", "sub_commodity", "country", "wording"]
     order = ["report_date", "current_value", "calendar_year", "month", "unit", "unit_description"]
-    rows = (filed if derived is None else union_feeds(filed, derived)).withColumns(helpers)
-    sliced = slice_long_series(rows, series, order, filed.withColumns(helpers), task_rows)
+    rows = slice_long_series(rows, series, order, source.select(*_RAW_SERIES), task_rows)
     current, previous = F.col("current_value"), F.col("before.current_value")
-    cap = F.when(is_agri, reports.AGRI_CHANGE_CAP).otherwise(reports.CHANGE_CAP)
-    changes = neighbours(sliced, series, order, ["report_date", "current_value"]).withColumns(
+    cap = F.when(is_agri, AGRI_CHANGE_CAP).otherwise(CHANGE_CAP)
+    changes = neighbours(rows, series, order, ["report_date", "current_value"]).withColumns(
         {
             "prev_date": F.col("before.report_date"),
             "previous_value": previous,
@@ -127,25 +149,28 @@ def detail_supply(supply_reports: DataFrame, code_maps: DataFrame, crosswalk: Da
     """The changes of all three feeds, paired with every crosswalk entry of their commodity; unmatched rows stay."""
     oil = oil_reports(supply_reports, code_maps)
     filed = union_feeds(agri_reports(supply_reports, code_maps), oil, industrial_reports(supply_reports))
+    changes = report_changes(union_feeds(filed, oil_totals(oil)), supply_reports)
     entries = crosswalk.drop("supply_sub_commodity").withColumnRenamed("sub_commodity", "crosswalk_sub_commodity")
-    linked = link_dimension(with_changes(filed, oil_totals(oil)), entries, "commodity", "supply_commodity", filed)
-    return linked.drop("supply_commodity")
+    return link_dimension(changes, entries, "commodity", "supply_commodity", keys_from=filed).drop("supply_commodity")
 
 
 def agri_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each farm figure changed from the report before."""
-    return with_changes(agri_reports(*read_tables(spark, input_dir, "supply_reports", "code_maps")))
+    raw, code_maps = read_tables(spark, input_dir, "supply_reports", "code_maps")
+    return report_changes(agri_reports(raw, code_maps), feed(raw, "agri"))
 
 
 def oil_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each oil flow, and the total supply derived from them, changed from the report before."""
-    oil = oil_reports(*read_tables(spark, input_dir, "supply_reports", "code_maps"))
-    return with_changes(oil, oil_totals(oil))
+    raw, code_maps = read_tables(spark, input_dir, "supply_reports", "code_maps")
+    oil = oil_reports(raw, code_maps)
+    return report_changes(union_feeds(oil, oil_totals(oil)), feed(raw, "oil"))
 
 
 def industrial_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each country's cement and steel production changed from the report before."""
-    return with_changes(industrial_reports(read_table(spark, input_dir, "supply_reports")))
+    raw = read_table(spark, input_dir, "supply_reports")
+    return report_changes(industrial_reports(raw), feed(raw, "industrial"))
 
 
 def supply_detail(

@@ -64,7 +64,7 @@ def number_versions(loads: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """
     keys, order = ["quarter", *FIGURE], ["valid_from"]
     values = loads.groupBy(*keys, *order).agg(F.max("value").alias("value"))
-    values = neighbours(slice_long_series(values, keys, order, loads, task_rows), keys, order, ["value"])
+    values = neighbours(slice_long_series(values, keys, order, loads.select(keys), task_rows), keys, order, ["value"])
     changed = F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value"))
     versions = neighbours(values.where(changed), keys, order, order).select(
         *keys, *order, "value", F.col("position").alias("version"), F.col("after.valid_from").alias("valid_to")

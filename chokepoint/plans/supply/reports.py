@@ -49,4 +49,5 @@ def industrial_output(supply_reports: DataFrame) -> DataFrame:
     """Cement and steel production with a `value`, its `sub_commodity` and, as `report_date`, its month or null."""
     reports = observed(feed(supply_reports, "industrial").where(F.col("category").isin(*INDUSTRIAL_COMMODITIES)))
     month = F.trunc(read_date(F.col("date"), DAY_FIRST, YEAR_FIRST_TRIMMED), "month")
-    return reports.withColumns({"sub_commodity": renamed(F.col("category"), INDUSTRIAL_COMMODITIES), "report_date": month})
+    product = renamed(F.col("category"), INDUSTRIAL_COMMODITIES)
+    return reports.withColumns({"sub_commodity": product, "report_date": month})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import parse_dates, union_feeds
 from chokepoint.operators.lookups import classify, code_map, map_codes, map_entries
 from chokepoint.operators.reshape import fan_out
@@ -64,7 +65,8 @@ def balance_supply(supply_reports: DataFrame, code_maps: DataFrame, since: date
     taken = flow.isin(WELL_OUTPUT, REFINERY_OUTPUT, IMPORTS, STOCK_CHANGE, OTHER_SOURCES, DEMAND)
     oil = feed(supply_reports, "oil").where(taken & F.col("unit_description").startswith(OIL_UNIT_NAME))
     oil = map_codes(oil, F.col("energy_product"), code_map(code_maps, "oil_product"), "sub_commodity")
-    oil = parse_dates(observed(oil.where("sub_commodity IS NOT NULL")), "date", [DAY_FIRST], "report_date", required=True)
+    oil = observed(oil.where("sub_commodity IS NOT NULL"))
+    oil = parse_dates(oil, "date", [DAY_FIRST], "report_date", required=True)
     produced = flow == F.when(F.col("energy_product") == CRUDE, WELL_OUTPUT).otherwise(REFINERY_OUTPUT)
     oil_rules = {
         "domestic_consumption": flow == DEMAND,
@@ -81,7 +83,7 @@ def balance_supply(supply_reports: DataFrame, code_maps: DataFrame, since: date
     return (
         contributions.where(F.col("report_date") >= since)
         .groupBy("sub_commodity", "report_date")
-        .agg(*(F.sum(measure).alias(measure) for measure in AGRI_ATTRIBUTES))
+        .agg(*sums(*AGRI_ATTRIBUTES))
     )
 
 
@@ -113,7 +115,8 @@ def score_countries(supply_reports: DataFrame, since: date = SINCE) -> DataFrame
     """Every farm supply report per sub-commodity and country, scored against that series' preceding reports."""
     series = ["sub_commodity", "country_name"]
     reports = _agri_reports(supply_reports.where("value IS NOT NULL"), [AGRI_ATTRIBUTES["total_supply"]])
-    totals = reports.where(F.col("report_date") >= since).groupBy(*series, "report_date").agg(F.sum("value").alias("total_supply"))
+    recent = reports.where(F.col("report_date") >= since)
+    totals = recent.groupBy(*series, "report_date").agg(F.sum("value").alias("total_supply"))
     rows = trailing_baseline(totals, series, ["report_date"], "total_supply", BASELINE_REPORTS)
     scores = rank_periods(rows, series, "report_date", "month_num").select(
         *series, "report_date", "month_num", "total_supply", "baseline", _supply_change().alias("score")

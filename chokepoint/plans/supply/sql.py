@@ -85,7 +85,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT sub_commodity, country_name, report_date,
-       row_number() OVER (PARTITION BY sub_commodity, country_name ORDER BY report_date DESC) AS month_num, total_supply,
+       row_number() OVER (PARTITION BY sub_commodity, country_name ORDER BY report_date DESC) AS month_num,
+       total_supply,
        avg(total_supply) OVER (PARTITION BY sub_commodity, country_name ORDER BY report_date
                                ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS baseline,
        (total_supply / nullif(baseline, 0) - 1) * 100 AS score, {_status("round(score, 6)")} AS status_color
@@ -142,7 +143,8 @@ OIL_SUPPLY_CHANGES = _changes(
 )
 
 INDUSTRIAL_SUPPLY_CHANGES = _changes(
-    f"""SELECT symbol AS commodity_code, country_name AS country_code, product AS sub_commodity, country_name AS country,
+    f"""SELECT symbol AS commodity_code, country_name AS country_code, product AS sub_commodity,
+               country_name AS country,
                'TE_UNIT' AS unit_id, 'Thousand Metric Tons' AS unit_description, 'PRODUCTION' AS attribute_id,
                'Production' AS attribute_description, month(report_date) AS month, year(report_date) AS calendar_year,
                figure AS current_value, report_date, product AS commodity

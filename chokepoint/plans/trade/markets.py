@@ -70,7 +70,8 @@ def cluster_exporters(trade_exports: DataFrame, code_maps: DataFrame, clusters:
 
     The search starts from the obvious grouping, by leading commodity, and so is repeatable and at least as good.
     """
-    weights = shipments(trade_exports, code_maps).groupBy("reportercode", "commodity").agg(F.sum("netwgt").alias("netwgt"))
+    flows = shipments(trade_exports, code_maps)
+    weights = flows.groupBy("reportercode", "commodity").agg(F.sum("netwgt").alias("netwgt"))
     axes = code_map(code_maps, "hs6").agg(F.sort_array(F.collect_set("label"))).scalar()
     # A reporter has at most one entry per label of the lookup.
     mixes = weights.groupBy("reportercode").agg(

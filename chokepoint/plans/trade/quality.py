@@ -46,7 +46,8 @@ def find_unmapped_codes(customs_lines: DataFrame, trade_exports: DataFrame, code
     def unmapped(source: str, rows: DataFrame, code: str, amount: Column, map_name: str, width: int) -> DataFrame:
         goods = code_map(code_maps, map_name)
         totals = rows.groupBy(code).agg(F.count("*").alias("row_count"), F.sum(amount).alias("total_amount"))
-        totals = totals.withColumn("code", F.col(code).cast("string")).join(broadcast_if_small(goods), "code", "left_anti")
+        totals = totals.withColumn("code", F.col(code).cast("string"))
+        totals = totals.join(broadcast_if_small(goods), "code", "left_anti")
         rescued = map_codes(totals, zero_padded(F.col("code"), width), goods, "padded_commodity")
         return rescued.select(F.lit(source).alias("source"), "code", "row_count", "total_amount", "padded_commodity")
 
@@ -61,7 +62,8 @@ def find_unmapped_codes(customs_lines: DataFrame, trade_exports: DataFrame, code
 def find_unit_value_outliers(trade_exports: DataFrame, factor: float = 10.0, min_rows: int = 5) -> DataFrame:
     """The rows whose value per kilogram is off their goods code's yearly median by more than `factor`."""
     group = ["cmdcode", "refyear"]
-    rows = trade_exports.where("cmdcode IS NOT NULL AND refyear IS NOT NULL AND netwgt > 0 AND primaryvalue > 0").selectExpr(
+    priced = trade_exports.dropna(subset=group).where("netwgt > 0 AND primaryvalue > 0")
+    rows = priced.selectExpr(
         "reportercode", "partnercode", *group, "period", "netwgt", "primaryvalue", "primaryvalue / netwgt AS unit_value"
     )
     medians = exact_median(rows, group, "unit_value").where(F.col("values") >= min_rows)

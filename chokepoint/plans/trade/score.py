@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import COMPACT_MONTH, previous_quarter, quarter_number
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import parse_dates
 from chokepoint.operators.joins import broadcast_if_small
 from chokepoint.operators.lookups import code_map, universe
@@ -56,8 +57,8 @@ def quarterly_totals(
         F.sum("netwgt").alias("netwgt"), F.count("*").alias("records")
     )
     releases = parse_dates(trade_releases, "period", [COMPACT_MONTH], required=True)
-    published = releases.groupBy("reportercode", quarter_number(F.year("period"), F.month("period")).alias("quarter_num"))
-    published = published.agg(F.sum(F.col("totalrecords").cast("double")).alias("published"))
+    releases = releases.withColumn("quarter_num", quarter_number(F.year("period"), F.month("period")))
+    published = releases.groupBy("reportercode", "quarter_num").agg(F.expr("sum(double(totalrecords)) AS published"))
     covered = reporters.join(broadcast_if_small(published), ["reportercode", "quarter_num"], "left")
     return (
         fan_out(covered, "commodity", CRUDE_NAMES)
@@ -110,7 +111,7 @@ def compare_publications(
     """Each score as the rows landed before `published_at` gave it, beside what all rows give; from one scan."""
     exports = trade_exports.withColumn("late", landed_since(published_at))
     totals = checkpoint(quarterly_totals(exports, trade_releases, code_maps, by=["late"]))
-    sums = [F.sum(measure).alias(measure) for measure in ("total_netwgt", "record_count", "coverage")]
+    measures = sums("total_netwgt", "record_count", "coverage")
     key = ["mapped_commodity_name", "quarter_num"]
 
     def scores(name: str, rows: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def compare_publications(
         )
 
     earlier = scores("earlier", totals.where("NOT late"))
-    current = scores("current", totals.groupBy("commodity", "quarter_num").agg(*sums))
+    current = scores("current", totals.groupBy("commodity", "quarter_num").agg(*measures))
     return earlier.join(current, key, "left").selectExpr(
         *key,
         *(f"{name}_{measure}" for measure in ("netwgt", "score", "status") for name in ("earlier", "current")),
@@ -149,7 +150,8 @@ def export_score(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def export_score_restatement(spark: SparkSession, input_dir: str, published_at: datetime = PUBLISHED_AT) -> DataFrame:
     """Show how late filings and new quarters have changed export scores since they were published."""
-    return compare_publications(*read_tables(spark, input_dir, "trade_exports", "trade_releases", "code_maps"), published_at)
+    tables = read_tables(spark, input_dir, "trade_exports", "trade_releases", "code_maps")
+    return compare_publications(*tables, published_at)
 
 
 def export_lane_change(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ SELECT mapped_commodity_name, quarter_num, e.total_netwgt AS earlier_netwgt, c.t
        e.availability_adjusted_score_normalized AS earlier_score,
        c.availability_adjusted_score_normalized AS current_score,
        e.status_color AS earlier_status, c.status_color AS current_status,
-       c.record_count - e.record_count AS added_records, e.status_color IS DISTINCT FROM c.status_color AS status_changed
+       c.record_count - e.record_count AS added_records,
+       e.status_color IS DISTINCT FROM c.status_color AS status_changed
 FROM ({_export_scores("loaded_at < TIMESTAMP '2025-01-01'")}) e
 LEFT JOIN ({EXPORT_SCORE}) c USING (mapped_commodity_name, quarter_num)
 """
@@ -124,8 +125,10 @@ SELECT reportercode, cmdcode, period, count(*) AS record_count, sum(netwgt) AS t
        sum(primaryvalue) AS total_value
 FROM (
     SELECT * FROM trade_exports WHERE isaggregate IS NOT TRUE
-    QUALIFY row_number() OVER (PARTITION BY period, reportercode, partnercode, partner2code, cmdcode, customscode, motcode
-                               ORDER BY loaded_at DESC, netwgt DESC, primaryvalue DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY period, reportercode, partnercode, partner2code, cmdcode, customscode, motcode
+        ORDER BY loaded_at DESC, netwgt DESC, primaryvalue DESC
+    ) = 1
 ) GROUP BY ALL
 """
 

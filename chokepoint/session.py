@@ -23,6 +23,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per commodity and year stay in a hash table instead of forcing a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A refresh or a stream runs several hundred generated classes again and again; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader per session slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,8 @@ def read_positional_csv(
     """The fields of CSV files as text columns called `names`, whatever the header says. Empty is null.
 
     Files whose fields may hold line breaks are read one task per file. Turn `multiline` off for files
-    without them, and Spark splits large files too.
+    without them, and Spark splits large files too. In a file whose records end in CR LF, Spark reads that pair
+    as a line feed inside fields as well; all other text comes back as written.
     """
     schema = StructType([StructField(name, StringType()) for name in names])
     return spark.read.schema(schema).csv(

@@ -58,8 +58,9 @@ class Dataset:
     def publish_view(self, result: DataFrame) -> DataFrame:
         """Check the result and register it as a session view, which is evaluated on every read."""
         self.check(result)
-        result.to(self.schema()).createOrReplaceTempView(self.name)
-        return result.sparkSession.table(self.name)
+        view = result.to(self.schema())
+        view.createOrReplaceTempView(self.name)
+        return view
 
 
 def publish_together(results: Sequence[tuple[Dataset, DataFrame]], output_dir: str | None) -> dict[str, DataFrame]:

@@ -48,6 +48,17 @@ class StoredTable:
         """The table of that name in a folder, with its columns given as DDL."""
         return cls(spark, f"{folder}/{name}", StructType.fromDDL(columns), partition_by)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, name: str) -> "StoredTable":
+        """A table that has been written to, with the columns and layout of its newest files."""
+        path = f"{folder}/{name}"
+        for write in reversed(cls(spark, path, StructType())._writes()):
+            partitions = find(spark, write.folder, "*=*")
+            if partitions or find(spark, write.folder, "*.parquet"):
+                partition_by = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
+                return cls(spark, path, spark.read.parquet(escape_glob(write.folder)).schema, partition_by)
+        raise FileNotFoundError(f"no rows have been stored in {path}")
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. A table never written is empty."""
         folders = self._current_folders()
@@ -55,7 +66,7 @@ class StoredTable:
             values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
             folders = [folder for folder in folders if folder.rpartition("=")[2] in values]
         if not folders:
-            return self.spark.range(0).limit(0).select().to(self.schema.toNullable())
+            return self.spark.read.schema(self.schema).parquet()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(escape_glob, folders)).to(self.schema.toNullable())
 
@@ -79,7 +90,9 @@ class StoredTable:
 
     def append_distinct(self, rows: DataFrame, label: str) -> None:
         """Add one copy of each row that the table does not hold yet; null equals null."""
-        self.append(rows.select(self.schema.names).distinct().subtract(self._stored_beside(rows)), label)
+        rows = rows.select(self.schema.names)
+        distinct = rows.distinct()
+        self.append(distinct.subtract(self._stored_beside(rows)) if self._writes() else distinct, label)
 
     def replace_partitions(self, rows: DataFrame, label: str) -> None:
         """Replace the partitions that the rows belong to, unless this label has been completed before."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chokepoint.functions.numbers import sums
 from chokepoint.plans.events.tables import dated_events, report_count
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
@@ -17,16 +18,16 @@ def unite_bursts(spans: DataFrame) -> DataFrame:
 
     Equal spans are summed first, so the calendar bounds what the window sees of even the busiest subject.
     """
-    sums = [F.sum("events").alias("events"), F.sum("reports").alias("reports")]
+    totals = sums("events", "reports")
     in_order = Window.partitionBy("subject").orderBy("first_day", "last_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.groupBy("bucket", "subject", "first_day", "last_day")
-        .agg(*sums)
+        .agg(*totals)
         .withColumn("after_gap", F.datediff("first_day", reached) > BURST_GAP_DAYS)
         .withColumn("burst", F.count_if("after_gap").over(in_order))
         .groupBy("bucket", "subject", "burst")
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *sums)
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *totals)
     )
 
 

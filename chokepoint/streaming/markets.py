@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.series import resample_ohlc
 from chokepoint.plans.freight.quotes import freight_bars
 from chokepoint.plans.news.score import WINDOW_DAYS
@@ -31,7 +32,7 @@ def stream_weekly_price_bars(
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return resample_ohlc(rows, [*series, "quarter"], "last_day", "week", extra=[F.sum("bar_count").alias("bar_count")])
+        return resample_ohlc(rows, [*series, "quarter"], "last_day", "week", extra=sums("bar_count"))
 
     return fold_into(bars, table, combine)
 
@@ -44,12 +45,13 @@ def stream_news_windows(
     table = StoredTable.declare(spark, output_folder(spark, output_dir), "news_windows", columns, "quarter")
 
     def combine(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("commodity", "as_of", "quarter").agg(F.sum("total").alias("total"), F.sum("bad_news").alias("bad_news"))
-        return sums.withColumn("bad_percent", F.col("bad_news") / F.col("total") * 100)
+        counts = rows.groupBy("commodity", "as_of", "quarter").agg(*sums("total", "bad_news"))
+        return counts.withColumn("bad_percent", F.col("bad_news") / F.col("total") * 100)
 
     def store(stories: DataFrame, label: str) -> None:
         # Counting per day first spreads a few counts over the windows instead of every story.
-        windows = daily_counts(stories).withColumn("as_of", F.explode(F.sequence("day", F.date_add("day", WINDOW_DAYS))))
+        days = F.sequence("day", F.date_add("day", WINDOW_DAYS))
+        windows = daily_counts(stories).withColumn("as_of", F.explode(days))
         table.merge(windows.withColumn("quarter", F.trunc("as_of", "quarter")), combine, label)
 
     catch_up(named_stories(stream_table(spark, input_dir, "news_stories", files_per_batch)), table, store)
@@ -70,7 +72,8 @@ def stream_freight_ingest(
     def store(quotes: DataFrame, label: str) -> None:
         dated = DAY_FIRST.read(F.col("date")).isNotNull()
         quarantine.append(quotes.where(~dated), label)
-        history.append_distinct(freight_bars(quotes.where(dated)).withColumn("quarter", F.trunc("date", "quarter")), label)
+        bars = freight_bars(quotes.where(dated))
+        history.append_distinct(bars.withColumn("quarter", F.trunc("date", "quarter")), label)
 
     catch_up(stream_table(spark, input_dir, "freight_quotes", files_per_batch), history, store)
     return history.read().drop("quarter")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chokepoint.functions.numbers import percent_change
+from chokepoint.functions.numbers import percent_change, sums
 from chokepoint.operators.series import latest_versions
 from chokepoint.plans.customs.lines import dated_lines, line_quantity, with_commodity, year_and_month
 from chokepoint.plans.supply.reports import CHANGE_CAP, oil_flows
@@ -38,7 +38,7 @@ def stream_import_totals(
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("commodity", "year", "month", "year_start").agg(*(F.sum(name).alias(name) for name in measures))
+        return rows.groupBy("commodity", "year", "month", "year_start").agg(*sums(*measures))
 
     return fold_into(contributions, table, combine)
 

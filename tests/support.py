@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 def raw_rows(name: str, rows: Iterable[Mapping], **shared) -> pa.Table:
     """Rows of a raw table. Columns given neither in a row nor in `shared` are null, except the load time."""
-    return pa.Table.from_pylist([{"loaded_at": LOADED, **shared, **row} for row in rows], arrow_schema(RAW_SCHEMAS[name]))
+    filled = [{"loaded_at": LOADED, **shared, **row} for row in rows]
+    return pa.Table.from_pylist(filled, arrow_schema(RAW_SCHEMAS[name]))
 
 
 def raw_frame(spark: SparkSession, name: str, rows: Iterable[Mapping], **shared) -> DataFrame:
@@ -85,7 +87,8 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: Path | str, sql: st
     """The same columns, types and rows as the SQL gives."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = run_sql(folder, sql)
-    assert [(column.name, column.type) for column in actual.schema] == [(column.name, column.type) for column in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, tuples(expected))
 
 
@@ -96,4 +99,5 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, float(f"{value + 0.123456789:.8g}") if type(value) is float else value) for value in row]
+    """Floats are coarsened in binary, so that summation error does not decide the order of rows."""
+    return [(value is None, float(np.float32(round(value, 7))) if type(value) is float else value) for value in row]
