@@ -23,9 +23,10 @@ from chokepoint.plans.news.classifier import bad_news_classifier
 from chokepoint.plans.news.reaction import news_price_reaction
 from chokepoint.plans.news.score import mining_news_score, news_score, news_score_backtest
 from chokepoint.plans.news.tables import commodity_name_audit, mining_news, news_feed
-from chokepoint.plans.overview.audit import date_format_audit
+from chokepoint.plans.overview.audit import date_format_audit, feed_freshness, repeated_row_audit
 from chokepoint.plans.overview.board import risk_board
 from chokepoint.plans.overview.refresh import dataset_refresh, score_refresh
+from chokepoint.plans.overview.rules import score_rule_changes
 from chokepoint.plans.prices.forecasts import digital_forecasts, forecast_accuracy, freight_forecasts, price_forecasts
 from chokepoint.plans.prices.history import digital_prices, enriched_prices, monthly_price_bars, price_history
 from chokepoint.plans.prices.movements import (
@@ -51,7 +52,12 @@ from chokepoint.plans.trade.markets import (
     top_exporters,
 )
 from chokepoint.plans.trade.network import exporter_network_rank, upstream_supplier_tiers
-from chokepoint.plans.trade.quality import export_unit_value_outliers, reporting_gaps, unmapped_trade_codes
+from chokepoint.plans.trade.quality import (
+    export_unit_value_outliers,
+    import_unit_mix,
+    reporting_gaps,
+    unmapped_trade_codes,
+)
 from chokepoint.plans.trade.score import export_lane_change, export_score, export_score_restatement
 from chokepoint.plans.trade.tables import export_detail, export_totals_merge, trade_availability
 from chokepoint.streaming.events import stream_event_bursts
@@ -64,6 +70,9 @@ JOBS_BY_SUBJECT = {
         dataset_refresh,
         date_format_audit,
         risk_board,
+        feed_freshness,
+        repeated_row_audit,
+        score_rule_changes,
     ),
     "prices": (
         price_score,
@@ -116,6 +125,7 @@ JOBS_BY_SUBJECT = {
         trade_availability,
         export_detail,
         unmapped_trade_codes,
+        import_unit_mix,
         reporting_gaps,
         export_lane_change,
         export_score_restatement,

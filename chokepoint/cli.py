@@ -1,27 +1,54 @@
-"""The command line: list the jobs, run one, load an upload, or show a stored table."""
+"""The command line: list the jobs, run one, load an upload, or query the stored tables."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chokepoint.catalog import JOBS, JOBS_BY_SUBJECT
 from chokepoint.plans.dimensions.uploads import LAYOUTS, load_upload
 from chokepoint.session import build_session
-from chokepoint.settings import AS_OF
-from chokepoint.sources.stored import StoredTable
+from chokepoint.sources.stored import StoredTable, register_views
 
+# How an option's text is read, by the type of the option's default.
+_OPTION_READERS = {
+    bool: {"true": True, "false": False}.__getitem__,
+    int: int,
+    str: str,
+    date: lambda text: date.today() if text == "today" else date.fromisoformat(text),
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(datetime.fromisoformat(moment) for moment in text.split(",") if moment),
+}
 
-def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, as_of: date = AS_OF) -> DataFrame:
+
+def job_options(name: str) -> dict[str, object]:
+    """The options that a job takes besides its folders, with their defaults."""
+    parameters = inspect.signature(JOBS[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _OPTION_READERS}
+
+
+def read_options(name: str, assignments: Sequence[str]) -> dict[str, object]:
+    """A job's options from texts like `as_of=2025-03-01`."""
+    defaults, options = job_options(name), {}
+    for assignment in assignments:
+        option, _, text = assignment.partition("=")
+        try:
+            options[option] = _OPTION_READERS[type(defaults[option])](text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"cannot use {assignment!r}; {name} takes: {', '.join(defaults) or 'nothing'}") from None
+    return options
+
+
+def run_job(
+    spark: SparkSession, name: str, input_dir: str, output_dir: str, options: Mapping[str, object]
+) -> DataFrame:
     """Run a job by name. The result of one that stores nothing itself is stored under that name."""
     job = JOBS[name]
-    parameters = inspect.signature(job).parameters
-    options = {"output_dir": output_dir, "as_of": as_of}
-    result = job(spark, input_dir, **{option: value for option, value in options.items() if option in parameters})
-    if "output_dir" in parameters:
-        return result
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, input_dir, output_dir, **options)
+    result = job(spark, input_dir, **options)
     table = StoredTable(spark, f"{output_dir}/{name}", result.schema)
     table.replace(result)
     return table.read()
@@ -41,13 +68,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print(list_jobs())
         return
-    spark = build_session()
     if arguments.command == "run":
-        result = run_job(spark, arguments.job, arguments.input, arguments.output, arguments.as_of)
+        options = read_options(arguments.job, arguments.set)
+        result = run_job(build_session(), arguments.job, arguments.input, arguments.output, options)
     elif arguments.command == "load":
-        result = load_upload(spark, arguments.input, LAYOUTS[arguments.layout], arguments.output, arguments.strict)
+        layout = LAYOUTS[arguments.layout]
+        result = load_upload(build_session(), arguments.input, layout, arguments.output, arguments.strict)
     else:
-        result = StoredTable.open(spark, arguments.output, arguments.table).read()
+        spark = build_session()
+        register_views(spark, arguments.output)
+        result = spark.sql(arguments.statement)
     result.show(arguments.rows)
 
 
@@ -62,14 +92,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run a job and store its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder of the raw tables")
-    run.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help=f"the day taken as today ({AS_OF})")
+    run.add_argument("--input", required=True, help="the folder of the raw tables, or catalog:DATABASE")
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as as_of=today")
 
     load = commands.add_parser("load", parents=[shared], help="load CSV files by a declared layout")
     load.add_argument("layout", choices=LAYOUTS)
     load.add_argument("--input", required=True, help="a CSV file, or a folder of them")
     load.add_argument("--strict", action="store_true", help="fail on a field that cannot be typed")
 
-    show = commands.add_parser("show", parents=[shared], help="print a stored table")
-    show.add_argument("table")
+    query = commands.add_parser("query", parents=[shared], help="run Spark SQL on the stored tables")
+    query.add_argument("statement")
     return parser

@@ -30,6 +30,11 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if is_small(df, limit) else df
 
 
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work per row. A large one has enough splits already."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
+
+
 def attach(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a per-key summary back to the rows it describes; null keys match each other.
 

@@ -49,10 +49,11 @@ def slice_long_series(
     series columns of the rows that the table is made from. Series are sized from a sample, which decides only
     where rows are processed, never the result.
     """
-    long_series = _long_series(df.select(*keys), task_rows)
-    if (long_series if probe is None else _long_series(probe, task_rows)).isEmpty():
+    if _long_series(df.select(*keys) if probe is None else probe, task_rows).isEmpty():
         return df
-    long_series, is_long = broadcast_if_small(stage(long_series)), F.xxhash64(*keys) == F.col("_series")
+    df = stage(df)
+    long_series = broadcast_if_small(stage(_long_series(df.select(*keys), task_rows)))
+    is_long = F.xxhash64(*keys) == F.col("_series")
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranking = [F.asc_nulls_last(column) for column in (*keys, *order)]
     ranges = _cut_into_ranges(df.join(long_series, is_long, "left_semi"), ranking, slices)

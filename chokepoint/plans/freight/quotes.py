@@ -48,9 +48,11 @@ def index_values(freight_quotes: DataFrame) -> DataFrame:
     return parse_dates(valued, "date", [DAY_FIRST]).select("index_name", "symbol", "date", "index_value")
 
 
-def freight_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def freight_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the tanker and index quotes as one typed bar history."""
-    return FREIGHT_HISTORY.publish(freight_bars(read_table(spark, input_dir, "freight_quotes")), output_dir)
+    return FREIGHT_HISTORY.publish(freight_bars(read_table(spark, input_dir, "freight_quotes"), strict), output_dir)
 
 
 def freight_index_normalized(spark: SparkSession, input_dir: str) -> DataFrame:

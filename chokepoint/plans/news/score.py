@@ -120,9 +120,11 @@ def replay_news_score(news_stories: DataFrame, first_day: date, last_day: date)
     return band(scores.select(*counts.columns, "score"), F.round("score", 1), NEWS_BANDS)
 
 
-def news_score(spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def news_score(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF, smooth: bool = False
+) -> DataFrame:
     """Score and band each commodity by the share, trend and volume of its bad news."""
-    scores = score_news(read_table(spark, input_dir, "news_stories"), read_crosswalk(spark, input_dir), as_of)
+    scores = score_news(read_table(spark, input_dir, "news_stories"), read_crosswalk(spark, input_dir), as_of, smooth)
     return NEWS_SCORE.publish(scores, output_dir)
 
 

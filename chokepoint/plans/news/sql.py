@@ -24,12 +24,16 @@ SELECT {title("commodity")} AS commodity, {day("date", "d/M/yyyy")} AS day, tag
 FROM news_stories WHERE feed = 'mining' AND title IS NOT NULL
 """
 
-# From the counts n, n_bad, m, m_bad and busiest to the unrounded score and its parts.
-_FORMULA = """
+_STEPPED = "if(busiest IN (3, 4), NULL, trunc((n - 3) / (busiest - 3)))"
+_SMOOTH = "if(n <= 3, 0, (n - 3) / (busiest - 3))"
+
+
+def _formula(volume: str = _STEPPED) -> str:
+    """From the counts n, n_bad, m, m_bad and busiest to the unrounded score and its parts."""
+    return f"""
 if(n = 0, 0, n_bad / n * 100) AS p, if(m = 0, 0, m_bad / m * 100) AS q,
 CASE WHEN q <> 0 THEN (p - q) / q * 100 WHEN p > 0 THEN 100 ELSE 0 END AS c,
-0.1 + 0.9 * ln(n + 1) / nullif(ln(busiest + 1), 0) AS f,
-if(busiest IN (3, 4), NULL, trunc((n - 3) / (busiest - 3))) AS k,
+0.1 + 0.9 * ln(n + 1) / nullif(ln(busiest + 1), 0) AS f, {volume} AS k,
 (0.6 * p + 0.2 * greatest(c, 0) + 20 * f)
     * CASE WHEN n = 1 THEN 0.3 WHEN n = 2 THEN 0.5 WHEN k >= 0 THEN 0.6 + 0.4 * sqrt(k) END AS exact_score
 """
@@ -44,7 +48,7 @@ def _rounded(value: str, places: int) -> str:
     return f"round({value}::DECIMAL(28, 10), {places})::DOUBLE"
 
 
-def _scores(stories: str) -> str:
+def _scores(stories: str, volume: str = _STEPPED) -> str:
     return f"""
 WITH stories AS ({stories}), recent AS (
     SELECT commodity, count(*) AS total, count(*) FILTER (bad) AS bad FROM stories
@@ -61,16 +65,18 @@ SELECT commodity, n AS last_30_days_total, n_bad AS last_30_days_bad_news,
        {_rounded("p", 1)} AS last_30_days_bad_percent, m AS prior_30_days_total, m_bad AS prior_30_days_bad_news,
        {_rounded("q", 1)} AS prior_30_days_bad_percent, {_rounded("c", 1)} AS bad_news_percent_change,
        {_rounded("f", 2)} AS news_frequency_factor, {_rounded("exact_score", 1)} AS score
-FROM (SELECT *, {_FORMULA} FROM counts)
+FROM (SELECT *, {_formula(volume)} FROM counts)
 """
 
 
 MINING_NEWS_SCORE = _scores(_MINING_STORIES)
 
+BANDED_NEWS = f"SELECT *, {_status('score')} AS status_color FROM ({_scores(MARKET_STORIES)})"
+SMOOTHLY_DAMPED_NEWS = f"SELECT *, {_status('score')} AS status_color FROM ({_scores(MARKET_STORIES, _SMOOTH)})"
+
 NEWS_SCORE = f"""
 SELECT s.*, sub_commodity, mapped_commodity_name, hs_name, hs_code, news_commodity
-FROM (SELECT *, {_status("score")} AS status_color FROM ({_scores(MARKET_STORIES)})) s
-FULL JOIN ({TYPED_CROSSWALK}) ON commodity = news_commodity
+FROM ({BANDED_NEWS}) s FULL JOIN ({TYPED_CROSSWALK}) ON commodity = news_commodity
 """
 
 NEWS_SCORE_BACKTEST = f"""
@@ -84,7 +90,7 @@ WITH counts AS (
 )
 SELECT as_of, commodity, n AS last_total, n_bad AS last_bad, m AS prior_total, m_bad AS prior_bad,
        exact_score AS score, {_status(_rounded("exact_score", 1))} AS status_color
-FROM (SELECT *, {_FORMULA} FROM (SELECT *, max(n) OVER (PARTITION BY as_of) AS busiest FROM counts))
+FROM (SELECT *, {_formula()} FROM (SELECT *, max(n) OVER (PARTITION BY as_of) AS busiest FROM counts))
 """
 
 # Which story gets which new id is free, so the two story tables are stated without their ids.

@@ -1 +1 @@
-"""Jobs that span all subjects: the risk board, the two scheduled refreshes and the date audit."""
+"""Jobs that span all subjects: the risk board, the scheduled refreshes, feed audits and rule comparisons."""

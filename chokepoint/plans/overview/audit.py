@@ -1,16 +1,31 @@
-"""Which date patterns the feeds really use. Jobs read dates leniently, so a change of pattern fails nothing."""
+"""Audits of the raw feeds for faults that fail no job but bend its result: odd dates, stalls and repeats."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions import dates
+from chokepoint.functions.numbers import percent_change
 from chokepoint.operators.cleaning import union_feeds
+from chokepoint.operators.series import compare_windows
+from chokepoint.settings import AS_OF
 from chokepoint.sources.raw import read_table
 
 DATED_TABLES = ("price_bars", "freight_quotes", "supply_reports", "news_stories", "market_notes", "geo_events")
 
+# The tables that record when each row landed.
+LANDED_TABLES = (
+    "price_bars",
+    "freight_quotes",
+    "supply_reports",
+    "news_stories",
+    "geo_events",
+    "customs_lines",
+    "trade_exports",
+)
+
 # A text is filed under the first of these that reads it.
 KNOWN_PATTERNS = (
     dates.YEAR_FIRST,
@@ -27,9 +42,6 @@ def audit_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Texts are counted first, so each is parsed once however many rows carry it.
     """
-    rows = union_feeds(
-        *(table.select(F.lit(name).alias("table_name"), "feed", "date") for name, table in tables.items())
-    )
     text = F.col("date")
     pattern = F.coalesce(
         F.when(text.isNull() | (text == ""), "missing"),
@@ -41,7 +53,7 @@ def audit_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
         "day": dates.read_date(text, *KNOWN_PATTERNS),
         "ambiguous": dates.DAY_FIRST.read(text) != dates.MONTH_FIRST.read(text),
     }
-    texts = rows.groupBy("table_name", "feed", "date").count().withColumns(readings)
+    texts = _stacked(tables).groupBy("table_name", "feed", "date").count().withColumns(readings)
     return texts.groupBy("table_name", "feed", "pattern").agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(if(ambiguous, count, 0)) AS ambiguous_rows"),
@@ -50,9 +62,66 @@ def audit_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def audit_landings(tables: Mapping[str, DataFrame], as_of: date = AS_OF, days: int = 30) -> DataFrame:
+    """Per table and feed, the last landing up to `as_of`, and the daily rate of landings now and `days` earlier."""
+    landings = _stacked(tables).withColumn("landed", F.to_date("loaded_at"))
+    keys, newest = ["table_name", "feed"], [F.max("landed").alias("last_landed")]
+    counts = compare_windows(landings, keys, "landed", as_of, days, {"rows": F.count_if}, newest, bounded=True)
+    # The last window includes both of its ends.
+    last_rate, prior_rate = F.col("last_rows") / (days + 1), F.col("prior_rows") / days
+    return counts.withColumns(
+        {
+            "days_silent": F.datediff(F.lit(as_of), "last_landed").cast("bigint"),
+            "rate_change_pct": percent_change(last_rate, prior_rate),
+        }
+    )
+
+
+def audit_repeats(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and feed, the rows that repeat another in everything but the time of landing.
+
+    Only a digest of each row is shuffled, however long its texts.
+    """
+    digests = {
+        name: table.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(table.drop("loaded_at").columns)), 256)))
+        for name, table in tables.items()
+    }
+    copies = _stacked(digests).groupBy("table_name", "feed", "digest").count()
+    return copies.groupBy("table_name", "feed").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        F.max("count").alias("most_copies"),
+    )
+
+
 def date_format_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report each feed's date patterns, and how many of its dates are missing, unreadable or ambiguous."""
-    tables = {name: read_table(spark, input_dir, name) for name in DATED_TABLES}
+    tables = _read(spark, input_dir, DATED_TABLES)
     # Spot prices are dated by their period instead.
     tables["price_bars"] = tables["price_bars"].where("feed != 'spot'")
     return audit_dates(tables)
+
+
+def feed_freshness(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Report how recently and how fast each feed delivers, because a stalled feed looks like a calm market."""
+    return audit_landings(_read(spark, input_dir, LANDED_TABLES), as_of)
+
+
+def repeated_row_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report how many rows each feed has sent more than once, because the scores count every copy."""
+    return audit_repeats(_read(spark, input_dir, LANDED_TABLES))
+
+
+def _read(spark: SparkSession, input_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, input_dir, name) for name in names}
+
+
+def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The audited columns of all tables under a `table_name`; those that a table lacks are null."""
+    audited = ("feed", "date", "loaded_at", "digest")
+    return union_feeds(
+        *(
+            table.select(F.lit(name).alias("table_name"), *(column for column in audited if column in table.columns))
+            for name, table in tables.items()
+        )
+    )

@@ -1,6 +1,6 @@
 """The results of the overview jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import day
+from chokepoint.functions.sql_text import TODAY, day
 from chokepoint.plans.commentary import sql as commentary
 from chokepoint.plans.customs import sql as customs
 from chokepoint.plans.events import sql as events
@@ -89,3 +89,45 @@ SELECT table_name, feed,
        min({day("date", *_PATTERNS)}) AS first_day, max({day("date", *_PATTERNS)}) AS last_day
 FROM ({_DATE_TEXTS}) WHERE NOT (table_name = 'price_bars' AND feed = 'spot') GROUP BY 1, 2, 3
 """
+
+_LANDED_TABLES = {
+    **dict.fromkeys(["price_bars", "freight_quotes", "supply_reports", "news_stories", "geo_events"], "feed"),
+    **dict.fromkeys(["customs_lines", "trade_exports"], "NULL::VARCHAR"),
+}
+_LANDINGS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {feed} AS feed, {TODAY} - loaded_at::DATE AS age FROM {table}"
+    for table, feed in _LANDED_TABLES.items()
+)
+
+FEED_FRESHNESS = f"""
+SELECT table_name, feed, count(*) FILTER (age <= 30) AS last_rows,
+       count(*) FILTER (age BETWEEN 31 AND 60) AS prior_rows, {TODAY} - min(age)::INTEGER AS last_landed,
+       min(age) AS days_silent, ((last_rows / 31) / nullif(prior_rows / 30, 0) - 1) * 100 AS rate_change_pct
+FROM ({_LANDINGS}) WHERE age >= 0 GROUP BY 1, 2
+"""
+
+REPEATED_ROW_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {feed} AS feed, sum(copies)::BIGINT AS row_count,
+               row_count - count(*) AS repeated_rows, max(copies) AS most_copies
+        FROM (SELECT * EXCLUDE (loaded_at), count(*) AS copies FROM {table} GROUP BY ALL)
+        GROUP BY 2 HAVING count(*) > 0"""
+    for table, feed in _LANDED_TABLES.items()
+)
+
+_NEWS_ITEMS = f"SELECT commodity, {TODAY}::VARCHAR AS item, score, status_color FROM ({{}}) WHERE commodity IS NOT NULL"
+_EXPORT_ITEMS = """SELECT mapped_commodity_name AS commodity, quarter_num::VARCHAR AS item,
+                          availability_adjusted_score_normalized AS score, status_color FROM ({})"""
+_SUPPLY_ITEMS = """SELECT mapped_commodity_name AS commodity, sub_commodity AS item, score, status_color
+                   FROM ({}) WHERE month_num = 1"""
+
+SCORE_RULE_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{option}' AS option, commodity, item, d.score AS default_score, d.status_color AS default_status,
+               o.score AS optional_score, o.status_color AS optional_status
+        FROM ({items.format(default)}) d FULL JOIN ({items.format(optional)}) o USING (commodity, item)
+        WHERE d.status_color IS DISTINCT FROM o.status_color"""
+    for option, items, default, optional in [
+        ("smooth", _NEWS_ITEMS, news.BANDED_NEWS, news.SMOOTHLY_DAMPED_NEWS),
+        ("pad_codes", _EXPORT_ITEMS, trade.EXPORT_SCORE, trade.EXPORT_SCORE_WITH_PADDED_CODES),
+        ("own_baseline", _SUPPLY_ITEMS, supply.SUPPLY_SCORE, supply.SUPPLY_SCORE_WITH_OWN_BASELINES),
+    ]
+)

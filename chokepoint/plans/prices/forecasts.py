@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chokepoint.functions.dates import DAY_FIRST
 from chokepoint.functions.numbers import percent_change
 from chokepoint.operators.cleaning import parse_dates
+from chokepoint.operators.joins import attach
 from chokepoint.operators.reshape import unpivot_groups
-from chokepoint.operators.series import carry_forward
-from chokepoint.plans.prices.bars import DAILY_FEEDS, SYMBOL, closing_bars, daily_closes
+from chokepoint.operators.series import latest_versions
+from chokepoint.plans.prices.bars import DAILY_FEEDS, SYMBOL, closing_bars
 from chokepoint.settings import AS_OF
 from chokepoint.sources.datasets import Dataset, publish_together
 from chokepoint.sources.raw import feed, read_table, read_tables
@@ -52,15 +53,21 @@ def grade_forecasts(
 ) -> DataFrame:
     """Mean errors of the forecasts due by `as_of`, against the latest close at most `max_age` days earlier.
 
-    `naive_error_pct` is the error of assuming no change from the price at issue: the mark to beat.
+    `naive_error_pct` is the error of assuming no change from the price at issue: the mark to beat. Sheets share few
+    target days, so only the bars just before one of those are shuffled.
     """
     forecasts = unpivot_groups(feed(forecast_sheets, *DAILY_FEEDS), [*SYMBOL, "last"], HORIZONS, "forecast_type")
     forecasts = parse_dates(forecasts.where("forecast_value IS NOT NULL"), "forecast_date", [DAY_FIRST], required=True)
-    outcomes = carry_forward(daily_closes(closing_bars(price_bars)), SYMBOL, "day", max_age, "forecast_date")
+    due = forecasts.where(F.col("forecast_date") <= as_of)
+    # A few rows per calendar day at most, however many sheets there are.
+    run_up = F.sequence(F.date_sub("forecast_date", max_age), "forecast_date")
+    deciding_days = F.broadcast(due.select("forecast_date").distinct().withColumn("day", F.explode(run_up)))
+    outcomes = latest_versions(
+        closing_bars(price_bars).join(deciding_days, "day"), [*SYMBOL, "forecast_date"], ["day", "close"]
+    )
     error = percent_change(F.col("forecast_value"), F.col("close"))
     return (
-        forecasts.where(F.col("forecast_date") <= as_of)
-        .join(outcomes, [*SYMBOL, "forecast_date"])
+        attach(due, outcomes, [*SYMBOL, "forecast_date"], "inner")
         .groupBy(*SYMBOL, "forecast_type")
         .agg(
             F.count("*").alias("forecasts"),

@@ -73,9 +73,12 @@ def score_prices(
     return union_feeds(scored, universe(unscored, "mapped_commodity_name", unpriced))
 
 
-def price_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_score(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, open_from: Literal["first", "last"] = "last"
+) -> DataFrame:
     """Score and band every dashboard commodity by how much its close moved from one week to the next."""
-    return PRICE_SCORE.publish(score_prices(*read_tables(spark, input_dir, "price_bars", "code_maps")), output_dir)
+    scores = score_prices(*read_tables(spark, input_dir, "price_bars", "code_maps"), open_from=open_from)
+    return PRICE_SCORE.publish(scores, output_dir)
 
 
 def digital_price_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -130,10 +130,13 @@ def supply_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     return balance_supply(*read_tables(spark, input_dir, "supply_reports", "code_maps"))
 
 
-def supply_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def supply_score(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = SINCE, own_baseline: bool = False
+) -> DataFrame:
     """Score and band each commodity's latest world supply against the three reports before it."""
     reports, code_maps = read_tables(spark, input_dir, "supply_reports", "code_maps")
-    return SUPPLY_SCORE.publish(score_supply(balance_supply(reports, code_maps), code_maps), output_dir)
+    scores = score_supply(balance_supply(reports, code_maps, since), code_maps, own_baseline)
+    return SUPPLY_SCORE.publish(scores, output_dir)
 
 
 def country_supply_score(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def _status(score: str) -> str:
                     WHEN {score} <= 0 THEN 'Yellow' WHEN {score} > 0 THEN 'Green' END"""
 
 
-SUPPLY_SCORE = f"""
+def _supply_scores(series: str) -> str:
+    return f"""
 WITH classified AS (
     SELECT *, coalesce({label("supply_equals", "sub_commodity")},
                        (SELECT arg_min(label, entry_id) FROM code_maps
@@ -64,7 +65,7 @@ WITH classified AS (
     SELECT *, unnest(if(sub_commodity = 'Crude Oil', ['Brent', 'Crude Oil (WTI)'], [class])) AS name FROM classified
 ), trended AS (
     SELECT *, dense_rank() OVER (PARTITION BY name ORDER BY report_date DESC) AS month_num,
-           avg(total_supply) OVER (PARTITION BY name ORDER BY report_date, sub_commodity
+           avg(total_supply) OVER (PARTITION BY {series} ORDER BY report_date, sub_commodity
                                    ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS b
     FROM named
 )
@@ -77,6 +78,10 @@ SELECT code AS mapped_commodity_name FROM code_maps
 WHERE map_name = 'supply_universe' AND code NOT IN (SELECT name FROM named)
 """
 
+
+SUPPLY_SCORE = _supply_scores("name")
+SUPPLY_SCORE_WITH_OWN_BASELINES = _supply_scores("name, sub_commodity")
+
 COUNTRY_SUPPLY_SCORE = f"""
 WITH totals AS (
     SELECT commodity_description AS sub_commodity, country_name, report_date, sum(value) AS total_supply

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import COMPACT_MONTH
 from chokepoint.functions.names import zero_padded
-from chokepoint.operators.cleaning import parse_dates, union_feeds
+from chokepoint.operators.cleaning import keep_computed, parse_dates, union_feeds
 from chokepoint.operators.joins import attach, broadcast_if_small
 from chokepoint.operators.lookups import code_map, map_codes
 from chokepoint.operators.quantiles import exact_median
 from chokepoint.operators.reshape import complete_grid
-from chokepoint.plans.customs.lines import line_quantity
+from chokepoint.plans.customs.lines import line_quantity, with_commodity
 from chokepoint.session import checkpoint
 from chokepoint.sources.raw import read_table, read_tables
 
@@ -72,6 +72,22 @@ def find_unit_value_outliers(trade_exports: DataFrame, factor: float = 10.0, min
     return ratios.where(~F.col("ratio").between(1 / factor, factor))
 
 
+def find_mixed_units(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """For each commodity declared in more than one unit, every unit's lines, quantity and share of the sum."""
+    lines = with_commodity(customs_lines, code_maps).where("commodity IS NOT NULL")
+    units = (
+        keep_computed(lines, "quantity", line_quantity())
+        .groupBy("commodity", F.col("quantity_measurementunitname").alias("unit"))
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"))
+    )
+    commodity = Window.partitionBy("commodity")
+    shares = {
+        "share_pct": F.try_divide("total_quantity", F.sum("total_quantity").over(commodity)) * 100,
+        "units": F.count("*").over(commodity),
+    }
+    return units.withColumns(shares).where("units > 1")
+
+
 def reporting_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the months for which a reporter's exports or release are missing, which would look like lost supply."""
     return find_reporting_gaps(*read_tables(spark, input_dir, "trade_exports", "trade_releases"))
@@ -85,3 +101,8 @@ def unmapped_trade_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_unit_value_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the export records with an implausible value per kilogram, usually a weight in the wrong unit."""
     return find_unit_value_outliers(read_table(spark, input_dir, "trade_exports"))
+
+
+def import_unit_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show where the import score adds up unlike units, such as tonnes and litres, and how much each weighs."""
+    return find_mixed_units(*read_tables(spark, input_dir, "customs_lines", "code_maps"))

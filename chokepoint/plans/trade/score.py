@@ -142,10 +142,12 @@ def lane_changes(trade_exports: DataFrame) -> DataFrame:
     return rank_periods(changes, LANE, "quarter_num", "recency_rank")
 
 
-def export_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_score(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pad_codes: bool = False
+) -> DataFrame:
     """Score and band each commodity's quarterly change in world exports, allowing for who has reported."""
     tables = read_tables(spark, input_dir, "trade_exports", "trade_releases", "code_maps")
-    return EXPORT_SCORE.publish(score_exports(*tables), output_dir)
+    return EXPORT_SCORE.publish(score_exports(*tables, pad_codes), output_dir)
 
 
 def export_score_restatement(spark: SparkSession, input_dir: str, published_at: datetime = PUBLISHED_AT) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the trade jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
 from chokepoint.functions.sql_text import day, label, number
+from chokepoint.plans.customs.sql import DECODED_LINES
 from chokepoint.plans.dimensions.sql import TYPED_CROSSWALK
 
 
@@ -26,10 +27,10 @@ WHERE reportercode <> partnercode GROUP BY ALL
 """
 
 
-def _export_scores(landed: str) -> str:
+def _export_scores(landed: str = "true", code: str = "cmdcode::VARCHAR") -> str:
     return f"""
 WITH mapped AS (
-    SELECT {label("hs6", "cmdcode::VARCHAR")} AS name, refyear * 4 + (refmonth - 1) // 3 AS q, reportercode, netwgt
+    SELECT {label("hs6", code)} AS name, refyear * 4 + (refmonth - 1) // 3 AS q, reportercode, netwgt
     FROM trade_exports WHERE {landed} AND netwgt IS NOT NULL AND refyear IS NOT NULL AND refmonth BETWEEN 1 AND 12
 ), records AS (
     SELECT * FROM mapped WHERE name IS NOT NULL
@@ -62,7 +63,8 @@ LEFT JOIN (SELECT name, avg(dc) AS usual FROM changes GROUP BY 1) USING (name)
 """
 
 
-EXPORT_SCORE = _export_scores("true")
+EXPORT_SCORE = _export_scores()
+EXPORT_SCORE_WITH_PADDED_CODES = _export_scores(code=_padded("cmdcode::VARCHAR", 6))
 
 EXPORT_SCORE_RESTATEMENT = f"""
 SELECT mapped_commodity_name, quarter_num, e.total_netwgt AS earlier_netwgt, c.total_netwgt AS current_netwgt,
@@ -203,3 +205,10 @@ FROM trade_exports WHERE cmdcode IS NOT NULL AND refyear IS NOT NULL AND netwgt
 WINDOW w AS (PARTITION BY cmdcode, refyear)
 QUALIFY count(*) OVER w >= 5 AND (ratio > 10 OR ratio < 0.1)
 """
+
+IMPORT_UNIT_MIX = f"""
+SELECT commodity, quantity_measurementunitname AS unit, count(*) AS line_count, sum(quantity) AS total_quantity,
+       sum(quantity) / nullif(sum(sum(quantity)) OVER w, 0) * 100 AS share_pct, count(*) OVER w AS units
+FROM ({DECODED_LINES}) WHERE commodity IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2
+WINDOW w AS (PARTITION BY commodity) QUALIFY units > 1
+"""

@@ -22,6 +22,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names an existing folder."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of one file, named as `DataFrame.inputFiles` names it."""
     system, location = _locate(spark, unquote(uri))

@@ -1,13 +1,25 @@
-"""The raw tables. Each is `<input folder>/<name>.parquet`, a single file or a folder of files."""
+"""The raw tables.
+
+Each is `<input>/<name>.parquet`, a single file or a folder of files. An input of the form `catalog:<database>`
+names a database of file-based tables instead.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chokepoint.sources.files import is_folder
 from chokepoint.sources.schemas import RAW_SCHEMAS
 
+_CATALOG_PREFIX = "catalog:"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
+    if database := _database(input_dir):
+        return spark.table(f"{database}.{name}").to(StructType.fromDDL(RAW_SCHEMAS[name]))
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
 
 
@@ -18,11 +30,14 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One raw table as a stream of the files that land in it, read with its declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files a week older than the newest one, which would lose a backfill.
-    reader = reader.option("maxFileAge", "36500d")
-    # A plain path must name a folder, whereas a glob may also match a single file.
-    return reader.parquet(f"{input_dir}/{{{name}}}.parquet")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if database := _database(input_dir):
+        return reader.table(f"{database}.{name}").to(StructType.fromDDL(RAW_SCHEMAS[name]))
+    path = f"{input_dir}/{name}.parquet"
+    # The source takes a single file only as the match of a glob.
+    source = path if is_folder(spark, path) else f"{input_dir}/{{{name}}}.parquet"
+    return reader.schema(RAW_SCHEMAS[name]).parquet(source)
 
 
 def feed(table: DataFrame, *names: str) -> DataFrame:
@@ -32,6 +47,14 @@ def feed(table: DataFrame, *names: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, input_dir: str) -> str:
     """A short text that changes whenever a file of a raw table is added, removed or rewritten."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(f"{input_dir}/{{{','.join(RAW_SCHEMAS)}}}.parquet")
+    if database := _database(input_dir):
+        present = RAW_SCHEMAS.keys() & {table.name for table in spark.catalog.listTables(database)}
+        paths = [unquote(uri) for name in present for uri in read_table(spark, input_dir, name).inputFiles()]
+    else:
+        paths = [f"{input_dir}/{{{','.join(RAW_SCHEMAS)}}}.parquet"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def _database(input_dir: str) -> str | None:
+    return input_dir.removeprefix(_CATALOG_PREFIX) if str(input_dir).startswith(_CATALOG_PREFIX) else None

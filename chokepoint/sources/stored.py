@@ -8,6 +8,7 @@ before a write or after it, never in between. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -151,3 +152,14 @@ class StoredTable:
             if write.mode == "update":
                 updated |= leaves.keys()
         return current
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make every table with files in an output folder a session view of its name, for `spark.sql`."""
+    names = []
+    for path in find(spark, folder, "[!_]*"):
+        name = path.rpartition("/")[2]
+        with suppress(FileNotFoundError):
+            StoredTable.open(spark, folder, name).read().createOrReplaceTempView(name)
+            names.append(name)
+    return names

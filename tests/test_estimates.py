@@ -34,7 +34,8 @@ def odd_trade_dir(tmp_path_factory, spark):
     }
     rows = [{column: draw.choice(values) for column, values in choices.items()} for _ in range(400)]
     land(folder, "trade_exports", raw_rows("trade_exports", rows + rows[:100]))
-    land(folder, "code_maps", raw_rows("code_maps", map_rows(hs6={"071310": "Peas", "100199": "Wheat", "270900": "Oil"})))
+    goods = map_rows(hs6={"071310": "Peas", "100199": "Wheat", "270900": "Oil"})
+    land(folder, "code_maps", raw_rows("code_maps", goods))
     return str(folder)
 
 
@@ -45,7 +46,8 @@ def trade_dir(request):
 
 def test_lane_estimates_are_close(spark, trade_dir):
     exact = f"""
-        SELECT coalesce(commodity, 'Other') AS name, refyear, count(*), count(DISTINCT (reportercode, partnercode, cmdcode))
+        SELECT coalesce(commodity, 'Other') AS name, refyear, count(*),
+               count(DISTINCT (reportercode, partnercode, cmdcode))
         FROM ({trade_sql.BILATERAL_FLOWS}) WHERE refyear + reportercode + partnercode + cmdcode IS NOT NULL
         GROUP BY GROUPING SETS ((name, refyear), (name))"""
     truth = {row[:3]: row[3] for row in tuples(run_sql(trade_dir, exact))}
@@ -57,7 +59,8 @@ def test_lane_estimates_are_close(spark, trade_dir):
 def test_quantile_estimates_are_values_of_about_the_right_rank(spark, trade_dir):
     exact = f"""
         SELECT coalesce(commodity, 'Other'), refyear, count(*), list_sort(list(primaryvalue / netwgt))
-        FROM ({trade_sql.BILATERAL_FLOWS}) WHERE refyear IS NOT NULL AND netwgt > 0 AND primaryvalue > 0 GROUP BY 1, 2"""
+        FROM ({trade_sql.BILATERAL_FLOWS}) WHERE refyear IS NOT NULL AND netwgt > 0 AND primaryvalue > 0
+        GROUP BY 1, 2"""
     truth = {row[:3]: row[3] for row in tuples(run_sql(trade_dir, exact))}
     estimates = tuples(approx_unit_value_quantiles(spark, trade_dir))
     assert_rows([row[:3] for row in estimates], truth)

@@ -89,7 +89,8 @@ def random_edges(seed, nodes, edges):
 def test_pagerank_by_joins_and_in_tasks(spark, task_rows):
     graphs = {"web": {edge: 1.0 + sum(edge) for edge in random_edges(3, 12, 20)}, "pair": {(1, 2): 5.0}}
     rows = [(name, *edge, weight) for name, edges in graphs.items() for edge, weight in edges.items()]
-    ranks = pagerank(frame(spark, "g string, source bigint, target bigint, weight double", rows), "g", 3, 0.85, task_rows)
+    table = frame(spark, "g string, source bigint, target bigint, weight double", rows)
+    ranks = pagerank(table, "g", steps=3, task_rows=task_rows)
     assert_rows(ranks, [(name, *row) for name, edges in graphs.items() for row in plain_pagerank(edges, steps=3)])
 
 
@@ -116,7 +117,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark, task_rows):
     found = defaultdict(list)
     for node, component in tuples(connected_components(frame(spark, "source string, target string", edges), task_rows)):
         found[component].append(node)
-    expected = [sorted(f"{name}{n}" for n in range(size)) for name, size in [("chain", 151), ("hub", 100), ("loner", 1)]]
+    sizes = {"chain": 151, "hub": 100, "loner": 1}
+    expected = [sorted(f"{name}{n}" for n in range(size)) for name, size in sizes.items()]
     assert sorted(map(sorted, found.values())) == expected
 
 
@@ -133,7 +135,8 @@ def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
             varies = all(len(set(side)) > 1 for side in sides)
             expected.append((one, other, len(common), statistics.correlation(*sides) if varies else None))
     rows = [(name, *point) for name, points in series.items() for point in points.items()]
-    assert_rows(correlation_matrix(frame(spark, "s string, t int, v double", rows), "s", "t", "v", 4, block_size), expected)
+    table = frame(spark, "s string, t int, v double", rows)
+    assert_rows(correlation_matrix(table, "s", "t", "v", 4, block_size), expected)
 
 
 @pytest.mark.parametrize(("distinct_points", "clusters"), [(40, 4), (2, 2)])

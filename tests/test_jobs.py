@@ -1,7 +1,7 @@
 """What jobs do besides returning rows: ids, order, views, roles, side tables, plans and the command line."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -16,8 +16,9 @@ from chokepoint.plans.prices.history import enrich_prices
 from chokepoint.plans.prices.score import score_prices
 from chokepoint.plans.supply.changes import detail_supply
 from chokepoint.plans.trade.tables import describe_exports
+from chokepoint.session import checkpoint
 from chokepoint.sources.datasets import GEO_ROLE
-from chokepoint.sources.raw import read_tables
+from chokepoint.sources.raw import fingerprint, read_table, read_tables
 from chokepoint.sources.stored import StoredTable
 from tests.support import assert_rows, land, raw_frame, raw_rows, tuples
 
@@ -100,10 +101,12 @@ def test_strict_freight_validation_fails_and_keeps_the_accepted_table(spark, tmp
     assert_rows(ACCEPTED_QUOTES.table(spark, folder).read().select("close"), [(1250,)])
 
 
-def test_decoding_facts_shuffles_none_of_them_even_without_automatic_broadcasts(spark, tiny_dir, plan, configured):
+def test_decoding_never_gathers_facts_by_key_even_without_automatic_broadcasts(spark, tiny_dir, plan, configured):
     names = ("customs_lines", "price_bars", "trade_exports", "trade_releases", "code_maps")
     lines, bars, exports, releases, maps = read_tables(spark, tiny_dir, *names)
     crosswalk = read_crosswalk(spark, tiny_dir)
+    # A checkpoint has no known size, and so is planned as a large table would be.
+    exports = checkpoint(exports)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "hashpartitioning" not in plan(decode_lines(lines, maps))
         for linked in (enrich_prices(bars, crosswalk), describe_exports(exports, releases, maps, crosswalk)):
@@ -124,18 +127,44 @@ def test_a_date_that_is_filtered_on_is_parsed_once(spark, tiny_dir, plan):
 
 
 def test_the_largest_plans_have_no_nested_loop_and_no_python(spark, tiny_dir, plan):
-    detail = detail_supply(*read_tables(spark, tiny_dir, "supply_reports", "code_maps"), read_crosswalk(spark, tiny_dir))
+    tables = read_tables(spark, tiny_dir, "supply_reports", "code_maps")
+    detail = detail_supply(*tables, read_crosswalk(spark, tiny_dir))
     for result in (detail, JOBS["risk_board"](spark, tiny_dir)):
         assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan(result))
 
 
-def test_the_command_line_lists_runs_and_shows(spark, sample_dir, tmp_path, capsys):
+def test_the_command_line_lists_runs_and_queries(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in JOBS)
-    cli.main(["run", "latest_prices", "--input", sample_dir, "--output", str(tmp_path), "--as-of", "2025-03-01"])
+    cli.main(["run", "latest_prices", "--input", sample_dir, "--output", str(tmp_path), "--set", "as_of=2025-03-01"])
     stored = StoredTable.open(spark, str(tmp_path), "latest_prices").read()
     assert_rows(stored.selectExpr("date_add(last_day, int(days_stale))").distinct(), [(date(2025, 3, 1),)])
     capsys.readouterr()
-    cli.main(["show", "latest_prices", "--output", str(tmp_path)])
+    cli.main(["query", "SELECT max(days_stale) FROM latest_prices", "--output", str(tmp_path)])
     assert "days_stale" in capsys.readouterr().out
+
+
+def test_options_are_read_by_the_type_of_their_default():
+    assert cli.read_options("news_score", ["smooth=true"]) == {"smooth": True}
+    assert cli.read_options("price_bar_upsert", ["cutoffs=2024-01-02"]) == {"cutoffs": (datetime(2024, 1, 2),)}
+    for wrong in ("smooth=maybe", "as_of=soon", "colour=red"):
+        with pytest.raises(SystemExit, match="takes: as_of, smooth"):
+            cli.read_options("news_score", [wrong])
+
+
+def test_raw_tables_can_come_from_the_catalog(spark, tiny_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE feeds LOCATION '{tmp_path}'")
+    read_table(spark, tiny_dir, "freight_quotes").write.partitionBy("feed").saveAsTable("feeds.freight_quotes")
+    for job in (JOBS["freight_history"], JOBS["stream_freight_ingest"]):
+        assert_rows(job(spark, "catalog:feeds"), tuples(job(spark, tiny_dir)))
+    before = fingerprint(spark, "catalog:feeds")
+    spark.sql("INSERT INTO feeds.freight_quotes (feed) VALUES ('dirty')")
+    assert fingerprint(spark, "catalog:feeds") != before
+
+
+def test_a_raw_table_can_be_laid_out_by_feed(spark, tiny_dir, tmp_path):
+    quotes = read_table(spark, tiny_dir, "freight_quotes")
+    quotes.write.partitionBy("feed").parquet(f"{tmp_path}/freight_quotes.parquet")
+    for job in (JOBS["freight_history"], JOBS["stream_freight_ingest"]):
+        assert_rows(job(spark, str(tmp_path)), tuples(job(spark, tiny_dir)))

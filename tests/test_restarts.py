@@ -94,7 +94,8 @@ def test_a_correction_of_the_previous_oil_figure_arrives_in_a_later_batch(spark,
 
 def test_undated_rows_are_quarantined(spark, tmp_path):
     out = str(tmp_path / "out")
-    land(tmp_path, "freight_quotes", raw_rows("freight_quotes", [{"date": "?"}, {}, {"date": "1/1/2024"}], feed="dirty"))
+    quotes = [{"date": "?"}, {}, {"date": "1/1/2024"}]
+    land(tmp_path, "freight_quotes", raw_rows("freight_quotes", quotes, feed="dirty"))
     land(tmp_path, "customs_lines", raw_rows("customs_lines", [{"month": "13"}, {}, {"month": "1"}], year="2024"))
     assert stream_freight_ingest(spark, str(tmp_path), out).count() == 1
     assert customs_month_reload(spark, str(tmp_path), out).count() == 1
@@ -107,7 +108,8 @@ def test_a_customs_delivery_writes_only_to_its_months(spark, tmp_path):
     rows = [{"month": "1"}, {"month": "2"}, {"month": "02", **late}, {"month": "3", **late}, {"month": "3", **late}]
     land(tmp_path, "customs_lines", raw_rows("customs_lines", rows, year="2024"))
     months = customs_month_reload(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_rows(months.select("line_count", "added_lines", "change"), [(1, 0, "untouched"), (2, 1, "amended"), (2, 2, "new")])
+    expected = [(1, 0, "untouched"), (2, 1, "amended"), (2, 2, "new")]
+    assert_rows(months.select("line_count", "added_lines", "change"), expected)
     second = tmp_path.glob("out/customs_by_month/write=00000002.*/report_date=*")
     assert sorted(path.name for path in second) == ["report_date=2024-02-01", "report_date=2024-03-01"]
 
@@ -146,7 +148,8 @@ def test_a_refresh_resumes_only_an_unfinished_run_on_the_same_input(spark, tmp_p
     def refresh():
         built.clear()
         run = Refresh(spark, "notes", str(raw), str(tmp_path / "out"))
-        tables = run.build([Step(AGRI_OUTLOOK, watched(agri_outlook)), Step(FREIGHT_SUMMARIES, watched(freight_summaries))])
+        steps = [Step(AGRI_OUTLOOK, watched(agri_outlook)), Step(FREIGHT_SUMMARIES, watched(freight_summaries))]
+        tables = run.build(steps)
         run.complete()
         return [table.count() for table in tables.values()]
 

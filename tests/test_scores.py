@@ -16,7 +16,12 @@ from chokepoint.plans.trade.score import EXPORT_BANDS, score_exports
 from tests.support import assert_rows, code_maps, frame, raw_frame
 
 TODAY = date(2024, 3, 31)
-OIL = {"feed": "oil", "energy_product": "CRUDEOIL", "unit_measure": "KBD", "unit_description": "Thousand Barrels per day"}
+OIL = {
+    "feed": "oil",
+    "energy_product": "CRUDEOIL",
+    "unit_measure": "KBD",
+    "unit_description": "Thousand Barrels per day (kb/d)",
+}
 
 
 def days_ago(days):
@@ -149,7 +154,8 @@ def test_export_score_allows_for_coverage_across_a_year_end(spark, pad_codes):
     exports = raw_frame(spark, "trade_exports", [*rows, rows[0] | {"cmdcode": 71310}], reportercode=1, cmdcode=270900)
     published = [{"period": f"{year}{month:02}", "totalrecords": records} for year, month, _, records in quarters]
     releases = raw_frame(spark, "trade_releases", published, reportercode=1)
-    scores = score_exports(exports, releases, code_maps(spark, hs6={"270900": "Crude Oil", "071310": "Peas"}), pad_codes)
+    goods = code_maps(spark, hs6={"270900": "Crude Oil", "071310": "Peas"})
+    scores = score_exports(exports, releases, goods, pad_codes)
     crude = [(20233, 10 / 3, GREEN), (20234, 40 / 3, GREEN), (20241, -140 / 3, RED_NODE)]
     empty = [(20233, None, None), (20234, None, None), (20241, None, None)]
     peas = [(20233, 0, GREEN), *empty[1:]] if pad_codes else empty
@@ -163,7 +169,10 @@ def test_export_score_allows_for_coverage_across_a_year_end(spark, pad_codes):
 @pytest.mark.parametrize(("own_baseline", "cake", "seed"), [(False, -90, 150), (True, 0, -10)])
 def test_supply_score_rates_only_the_latest_date(spark, own_baseline, cake, seed):
     figures = [("Cake", 1, 10), ("Seed", 1, 190), ("Cake", 2, 10), ("Seed", 2, 171 if own_baseline else 175)]
-    rows = [{"commodity_description": f"Soy {part}", "date": f"{month}/1/2024", "value": n} for part, month, n in figures]
+    rows = [
+        {"commodity_description": f"Soy {part}", "date": f"{month}/1/2024", "value": value}
+        for part, month, value in figures
+    ]
     reports = raw_frame(spark, "supply_reports", rows, feed="agri", attribute_description="Total Supply")
     maps = code_maps(spark, supply_contains={"Soy": "Soy"}, supply_universe={"Soy": "Soy", "Rice": "Rice"})
     scores = score_supply(balance_supply(reports, maps), maps, own_baseline)
@@ -193,4 +202,5 @@ def test_farm_changes_are_capped_later_than_oil_changes(spark):
     raw = raw_frame(spark, "supply_reports", [row | kind for row in figures for kind in (OIL, {"feed": "agri"})])
     maps = code_maps(spark, oil_product={"CRUDEOIL": "Crude Oil"})
     changes = report_changes(agri_reports(raw, maps).union(oil_reports(raw, maps)), raw, task_rows=1)
-    assert_rows(changes.where("change = 19").select("commodity", "pct_change"), [("Unknown", 1900), ("Crude Oil", None)])
+    jumps = changes.where("change = 19").select("commodity", "pct_change")
+    assert_rows(jumps, [("Unknown", 1900), ("Crude Oil", None)])

@@ -118,7 +118,8 @@ def test_every_layout_types_its_fields_and_keeps_unreadable_rows(spark, tmp_path
     written, typed = zip(*(samples[kind] for kind in types))
     loaded = load_upload(spark, write_csv(tmp_path / "sheet.csv", [written, ["?"] * len(types)]), layout)
     assert_rows(loaded, [typed, tuple("?" if kind == "string" else None for kind in types)])
-    assert {column.name: column.metadata[GEO_ROLE] for column in loaded.schema if column.metadata} == layout.dataset.roles
+    roles = {column.name: column.metadata[GEO_ROLE] for column in loaded.schema if column.metadata}
+    assert roles == layout.dataset.roles
 
 
 def test_a_strict_upload_fails_on_an_unreadable_field(spark, tmp_path):
