@@ -19,9 +19,14 @@ def read_number(text: Column, thousands: str | None = None) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def is_whole(text: Column) -> Column:
+    """Whether the text is written as a whole number, without fraction or exponent."""
+    return text.rlike(_WHOLE_NUMBER)
+
+
 def read_whole(text: Column) -> Column:
-    """A 64-bit whole number without fraction or exponent; null if unreadable."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    """A 64-bit whole number; null if unreadable."""
+    return F.when(is_whole(text), text.try_cast("bigint"))
 
 
 def read_decimal(text: Column, decimal_type: str) -> Column:
@@ -29,6 +34,11 @@ def read_decimal(text: Column, decimal_type: str) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(decimal_type))
 
 
+def positive(column: str) -> Column:
+    """Whether a column holds a finite number above zero. By itself, Spark ranks NaN above zero too."""
+    return (F.col(column) > 0) & (F.col(column) < float("inf"))
+
+
 def nearest_whole(number: Column) -> Column:
     """The nearest 64-bit whole number, halves away from zero; null if it does not fit."""
     return F.round(number).try_cast("bigint")

@@ -2,56 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chokepoint.functions.numbers import array_literal, clamp
+from chokepoint.functions.numbers import clamp
 from chokepoint.operators.joins import attach
+from chokepoint.session import checkpoint
 from chokepoint.settings import TASK_ROWS
 
-# A narrowing pass estimates this many evenly spaced quantiles and keeps at most five steps of them.
-_STEPS = 1000
-_NARROWING = _STEPS // 5
+# Buckets per unit of the logarithm in successive passes. In the last, a bucket spans only a few thousand doubles.
+_RESOLUTIONS = (2**4, 2**14, 2**24, 2**34, 2**44)
+
+# The natural logarithm of every positive finite double is smaller than this in magnitude.
+_LOG_RANGE = 750.0
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Per group, the number of non-null `values` and their `median`: of an even count, the middle two's mean.
+    """Per group, the number of `values` and their `median`: of an even count, the mean of the middle two.
 
-    Clamping values to a bracket around the middle does not move the median, but leaves few distinct values.
-    Sketches narrow the brackets until what is left of the largest group fits a task; each pass is one scan and
-    narrows some 200-fold. The median is then read off the counts of the distinct values.
+    A histogram shows which buckets hold the middle of each group. Clamping the values to those buckets does not
+    move the median, so the next histogram can be a thousand times finer, and the last can have a bucket per
+    distinct value. Each histogram is one scan, and they go on until at most `task_rows` values are in question.
+    Null and NaN are no values.
     """
-    values = df.select(*keys, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
-    bracketed = values.withColumns(dict.fromkeys(["_low", "_high"], F.lit(None).cast("double")))
-    remaining = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    while remaining > task_rows:
-        bracketed = attach(values, _narrow(bracketed, keys), keys)
-        remaining //= _NARROWING
-
-    counts = bracketed.groupBy(*keys, clamp(F.col("_value"), F.col("_low"), F.col("_high")).alias("_value")).count()
-    ascending = Window.partitionBy(*keys).orderBy("_value")
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = counts.withColumns({"_upto": F.sum("count").over(ascending), "_all": F.sum("count").over(whole_group)})
-    lower = F.min(F.when(F.expr("2 * _upto >= _all"), F.col("_value")))
-    upper = F.min(F.when(F.expr("2 * _upto > _all"), F.col("_value")))
-    return placed.groupBy(*keys).agg(F.sum("count").alias("values"), ((lower + upper) / 2).alias("median"))
-
-
-def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A tighter `_low` and `_high` per group that still enclose its middle values."""
-    value = F.col("_value")
-    inside = F.when(F.expr("(_low IS NULL OR _value > _low) AND (_high IS NULL OR _value < _high)"), value)
-    grid = array_literal([step / _STEPS for step in range(_STEPS + 1)], "double")
-    groups = bracketed.groupBy(*keys, "_low", "_high").agg(
-        (F.count("*") / 2 - F.count_if(value <= F.col("_low"))).alias("middle"),
-        F.count(inside).alias("inside"),
-        F.percentile_approx(inside, grid, 10 * _STEPS).alias("quantiles"),
+    number = F.col("_value")
+    values = df.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
+    narrowed = values.withColumn("_inside", F.lit(True))
+    for resolution in _RESOLUTIONS:
+        middles = checkpoint(_middle_buckets(narrowed, keys, F.floor(_log_scale(number) * resolution)))
+        narrowed = attach(values, middles, keys).withColumns(
+            {"_value": clamp(number, F.col("_low"), F.col("_high")), "_inside": F.expr("_value BETWEEN _low AND _high")}
+        )
+        if middles.where(F.col("_in_question") > task_rows).isEmpty():
+            break
+    return _middle_buckets(narrowed, keys, number).selectExpr(*keys, "values", "_low / 2 + _high / 2 AS median")
+
+
+def _middle_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Per group, the `_low` end of the bucket with the lower middle value and the `_high` end of the upper one's."""
+    buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
+        F.count("*").alias("size"),
+        F.count_if("_inside").alias("inside"),
+        F.min("_value").alias("least"),
+        F.max("_value").alias("greatest"),
     )
-    # One step of slack on either side covers the sketch's error of a tenth of a step.
-    low_step = F.floor(F.try_divide(F.col("middle") - 1, F.col("inside")) * _STEPS) - 1
-    high_step = F.ceil(F.try_divide(F.col("middle") + 1, F.col("inside")) * _STEPS) + 1
-    return groups.select(
-        *keys,
-        F.coalesce(F.get("quantiles", low_step.try_cast("int")), "_low").alias("_low"),
-        F.coalesce(F.get("quantiles", high_step.try_cast("int")), "_high").alias("_high"),
+    ascending = Window.partitionBy(*keys).orderBy("bucket")
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        buckets.withColumns({"reached": F.sum("size").over(ascending), "values": F.sum("size").over(whole_group)})
+        .where("values BETWEEN 2 * (reached - size) AND 2 * reached")
+        .groupBy(*keys, "values")
+        .agg(
+            F.min("least").alias("_low"),
+            F.max("greatest").alias("_high"),
+            F.expr("sum(if(least < greatest, inside, 0)) AS _in_question"),
+        )
     )
+
+
+def _log_scale(number: Column) -> Column:
+    """A finite key that never falls as the number rises, and is as fine for small numbers as for large ones."""
+    magnitude = F.when(number != 0, F.least(F.ln(F.abs(number)), F.lit(_LOG_RANGE)) + _LOG_RANGE).otherwise(0.0)
+    return F.signum(number) * magnitude

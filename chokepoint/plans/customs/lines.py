@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import month_start
-from chokepoint.functions.numbers import read_number, read_whole
+from chokepoint.functions.numbers import is_whole, read_number
 from chokepoint.operators.cleaning import keep_computed
 from chokepoint.operators.lookups import code_map, map_codes, universe
 
 
 def line_month() -> Column:
     """The first day of a line's month; null unless its year and month texts name one."""
-    return month_start(read_whole(F.col("year")), read_whole(F.col("month")))
+    year, month = F.col("year"), F.col("month")
+    return F.when(is_whole(year) & is_whole(month), month_start(year.try_cast("int"), month.try_cast("int")))
 
 
 def line_quantity() -> Column:

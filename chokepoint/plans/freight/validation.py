@@ -13,7 +13,7 @@ from chokepoint.sources.schemas import RAW_SCHEMAS
 from chokepoint.sources.stored import output_folder
 
 ACCEPTED_QUOTES = Dataset("accepted_freight_quotes", BAR_COLUMNS)
-REJECTED_QUOTES = Dataset("freight_quote_quarantine", f"{RAW_SCHEMAS['freight_quotes']}, unreadable array<string>")
+REJECTED_QUOTES = Dataset("freight_quote_quarantine", f"{RAW_SCHEMAS['freight_quotes']}, unreadable string")
 
 
 class UnreadableQuotes(ValueError):
@@ -21,7 +21,7 @@ class UnreadableQuotes(ValueError):
 
 
 def mark_unreadable(freight_quotes: DataFrame) -> DataFrame:
-    """Add `unreadable`, the names of the fields that hold text which cannot be typed. Null is no fault."""
+    """Add `unreadable`, the comma-separated names of the fields whose text cannot be typed. Null is no fault."""
     is_tanker, is_index = F.col("feed").isin(*TANKER_NAMES), F.col("feed") == "index"
     fails = {
         "date": DAY_FIRST.read(F.col("date")).isNull(),
@@ -29,13 +29,13 @@ def mark_unreadable(freight_quotes: DataFrame) -> DataFrame:
         **{price: is_index & read_number(F.col(price), ",").isNull() for price in PRICES},
     }
     names = [F.when(F.col(name).isNotNull() & failed, name) for name, failed in fails.items()]
-    return freight_quotes.withColumn("unreadable", F.array_compact(F.array(*names)))
+    return freight_quotes.withColumn("unreadable", F.concat_ws(",", *names))
 
 
-def list_faults(marked: DataFrame) -> DataFrame:
-    """One row per unreadable field of marked quotes, with the text that it holds."""
+def list_faults(rejected: DataFrame) -> DataFrame:
+    """One row per unreadable field of rejected quotes, with the text that it holds."""
     texts = F.create_map(*(part for name in ("date", "price", *PRICES) for part in (F.lit(name), F.col(name))))
-    faults = marked.withColumn("field_name", F.explode("unreadable"))
+    faults = rejected.withColumn("field_name", F.explode(F.split("unreadable", ",")))
     raw_value = texts[F.col("field_name")].alias("raw_value")
     return faults.select("feed", "symbol", "date", "loaded_at", "field_name", raw_value)
 
@@ -49,8 +49,8 @@ def freight_quote_validation(
     """
     folder = output_folder(spark, output_dir)
     quotes = mark_unreadable(read_table(spark, input_dir, "freight_quotes"))
-    faults = list_faults(REJECTED_QUOTES.publish(quotes.where("size(unreadable) > 0"), folder))
+    faults = list_faults(REJECTED_QUOTES.publish(quotes.where("unreadable != ''"), folder))
     if strict and (fault := faults.first()):
         raise UnreadableQuotes(f"unreadable {fault.field_name} {fault.raw_value!r}; see {REJECTED_QUOTES.name}")
-    ACCEPTED_QUOTES.publish(freight_bars(quotes.where("size(unreadable) = 0")), folder)
+    ACCEPTED_QUOTES.publish(freight_bars(quotes.where("unreadable = ''")), folder)
     return faults

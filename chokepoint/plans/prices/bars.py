@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST, YEAR_FIRST
+from chokepoint.functions.numbers import positive
 from chokepoint.operators.cleaning import parse_dates
 from chokepoint.operators.series import period_change
 from chokepoint.sources.raw import feed
@@ -24,7 +25,7 @@ def daily_bars(price_bars: DataFrame, feeds: Sequence[str] = DAILY_FEEDS, dated:
 
 def closing_bars(price_bars: DataFrame, feeds: Sequence[str] = DAILY_FEEDS) -> DataFrame:
     """The bars that a return can be computed from: with a day, a symbol and a positive close."""
-    return daily_bars(price_bars.where("symbol IS NOT NULL AND close > 0"), feeds)
+    return daily_bars(price_bars.where(F.col("symbol").isNotNull() & positive("close")), feeds)
 
 
 def daily_closes(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:

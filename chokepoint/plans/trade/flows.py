@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chokepoint.functions.names import zero_padded
+from chokepoint.functions.numbers import positive
 from chokepoint.operators.lookups import code_map, map_codes
 
 # The commodity of goods codes that map hs6 does not list, in tables that keep such rows.
@@ -32,4 +33,11 @@ def with_commodity(
 
 def shipments(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
     """The bilateral rows with a reporter, a positive weight and a mapped `commodity`."""
-    return with_commodity(bilateral(trade_exports).where("reportercode IS NOT NULL AND netwgt > 0"), code_maps)
+    weighed = bilateral(trade_exports).where(F.col("reportercode").isNotNull() & positive("netwgt"))
+    return with_commodity(weighed, code_maps)
+
+
+def with_unit_value(exports: DataFrame) -> DataFrame:
+    """The rows with a year, a positive weight and a positive value, and that value per kilogram as `unit_value`."""
+    priced = exports.where(F.col("refyear").isNotNull() & positive("netwgt") & positive("primaryvalue"))
+    return priced.withColumn("unit_value", F.col("primaryvalue") / F.col("netwgt"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chokepoint.operators.clustering import refine_clusters
 from chokepoint.operators.lookups import code_map
 from chokepoint.operators.series import period_change
-from chokepoint.plans.trade.flows import LANE, OTHER, bilateral, shipments, with_commodity
+from chokepoint.plans.trade.flows import LANE, OTHER, bilateral, shipments, with_commodity, with_unit_value
 from chokepoint.session import checkpoint
 from chokepoint.sources.raw import read_tables
 
@@ -55,11 +55,10 @@ def estimate_lanes(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 def estimate_unit_values(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
     """The estimated 5th, 50th and 95th percentile of value per kilogram, per commodity and year."""
-    priced = bilateral(trade_exports).where("refyear IS NOT NULL AND netwgt > 0 AND primaryvalue > 0")
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    quantiles = F.percentile_approx(F.col("primaryvalue") / F.col("netwgt"), list(levels.values()), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("unit_value", list(levels.values()), QUANTILE_ACCURACY)
     return (
-        with_commodity(priced, code_maps, OTHER)
+        with_commodity(with_unit_value(bilateral(trade_exports)), code_maps, OTHER)
         .groupBy("commodity", "refyear")
         .agg(F.count("*").alias("record_count"), *(quantiles[index].alias(name) for index, name in enumerate(levels)))
     )

@@ -11,6 +11,7 @@ from chokepoint.operators.lookups import code_map, map_codes
 from chokepoint.operators.quantiles import exact_median
 from chokepoint.operators.reshape import complete_grid
 from chokepoint.plans.customs.lines import line_quantity, with_commodity
+from chokepoint.plans.trade.flows import with_unit_value
 from chokepoint.session import checkpoint
 from chokepoint.sources.raw import read_table, read_tables
 
@@ -62,9 +63,8 @@ def find_unmapped_codes(customs_lines: DataFrame, trade_exports: DataFrame, code
 def find_unit_value_outliers(trade_exports: DataFrame, factor: float = 10.0, min_rows: int = 5) -> DataFrame:
     """The rows whose value per kilogram is off their goods code's yearly median by more than `factor`."""
     group = ["cmdcode", "refyear"]
-    priced = trade_exports.dropna(subset=group).where("netwgt > 0 AND primaryvalue > 0")
-    rows = priced.selectExpr(
-        "reportercode", "partnercode", *group, "period", "netwgt", "primaryvalue", "primaryvalue / netwgt AS unit_value"
+    rows = with_unit_value(trade_exports.where("cmdcode IS NOT NULL")).select(
+        "reportercode", "partnercode", *group, "period", "netwgt", "primaryvalue", "unit_value"
     )
     medians = exact_median(rows, group, "unit_value").where(F.col("values") >= min_rows)
     judged = attach(rows, medians.selectExpr(*group, "median AS median_unit_value"), group, "inner")

@@ -103,7 +103,7 @@ def merge_exports(records: StoredTable, totals: StoredTable, delivery: DataFrame
     key, precedence = ["quarter", *RECORD_KEY], ["loaded_at", "netwgt", "primaryvalue"]
     versions = bilateral(delivery).withColumn("quarter", F.trunc(COMPACT_MONTH.read(F.col("period")), "quarter"))
     records.merge(versions.select(*key, *precedence), lambda rows: latest_versions(rows, key, precedence), label)
-    sums = records.written_by(label).groupBy("quarter", "reportercode", "cmdcode", "period").agg(
+    sums = records.read(records.partitions(label)).groupBy("quarter", "reportercode", "cmdcode", "period").agg(
         F.count("*").alias("record_count"),
         F.sum("netwgt").alias("total_netwgt"),
         F.sum("primaryvalue").alias("total_value"),

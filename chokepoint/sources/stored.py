@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chokepoint.session import scratch_folder
-from chokepoint.sources.files import escape_glob, find
+from chokepoint.sources.files import escape_glob, find, touch
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,11 +52,11 @@ class StoredTable:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, name: str) -> "StoredTable":
-        """A table that has been written to, with the columns and layout of its newest files."""
+        """A table that has been written to, with the columns of its newest files; a partition column comes last."""
         path = f"{folder}/{name}"
         for write in reversed(cls(spark, path, StructType())._writes()):
             partitions = find(spark, write.folder, "*=*")
-            if partitions or find(spark, write.folder, "*.parquet"):
+            if find(spark, write.folder, "*=*/*.parquet" if partitions else "*.parquet"):
                 partition_by = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
                 return cls(spark, path, spark.read.parquet(escape_glob(write.folder)).schema, partition_by)
         raise FileNotFoundError(f"no rows have been stored in {path}")
@@ -64,17 +65,17 @@ class StoredTable:
         """The current rows, of all partitions or of the given ones. A table never written is empty."""
         folders = self._current_folders()
         if partitions is not None:
-            values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in values]
-        if not folders:
-            return self.spark.read.schema(self.schema).parquet()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            wanted = set(map(_partition_name, partitions))
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        reader = self.spark.read.schema(self.schema)
+        if folders and self.partition_by:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*map(escape_glob, folders)).to(self.schema.toNullable())
 
-    def written_by(self, label: str) -> DataFrame:
-        """The current rows of the partitions that the write with this label touched."""
-        leaves = [leaf for write in self._writes() if write.label == label for leaf in self._leaves(write)]
-        return self.read(leaf.rpartition("=")[2] for leaf in leaves)
+    def partitions(self, label: str | None = None) -> set[str]:
+        """The partitions, as text, that have been written: by any write, or by the one with this label."""
+        writes = [write for write in self._writes() if label in (None, write.label)]
+        return {_partition_of(leaf) for write in writes for leaf in self._leaves(write)}
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
@@ -91,14 +92,13 @@ class StoredTable:
 
     def append_distinct(self, rows: DataFrame, label: str) -> None:
         """Add one copy of each row that the table does not hold yet; null equals null."""
-        rows = rows.select(self.schema.names)
-        distinct = rows.distinct()
-        self.append(distinct.subtract(self._stored_beside(rows)) if self._writes() else distinct, label)
+        distinct = rows.select(self.schema.names).distinct()
+        self.append(distinct.subtract(self.read(self._touched_by(rows))) if self.labels() else distinct, label)
 
-    def replace_partitions(self, rows: DataFrame, label: str) -> None:
-        """Replace the partitions that the rows belong to, unless this label has been completed before."""
+    def replace_partitions(self, rows: DataFrame, label: str, also: Iterable = ()) -> None:
+        """Replace the partitions that the rows belong to, once per label, and empty any others listed in `also`."""
         if label not in self.labels():
-            self._write(rows, "update", label)
+            self._write(rows, "update", label, also)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Fold new rows into the table once per label, reading and writing only the partitions they touch.
@@ -106,30 +106,37 @@ class StoredTable:
         `combine` turns the stored rows of those partitions, together with the new ones, into the rows to keep.
         """
         if label not in self.labels():
-            self._write(combine(self._stored_beside(rows).unionByName(rows, allowMissingColumns=True)), "update", label)
+            stored = self.read(self._touched_by(rows))
+            self.replace_partitions(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
 
     def superseded(self) -> list[str]:
-        """Folders whose Parquet files no longer belong to the table, for a retention job to clear."""
+        """Folders whose Parquet files no longer belong to the table, for a retention job to clear.
+
+        The `_SUCCESS` markers must stay, because they record which labels the table holds.
+        """
         current = set(self._current_folders())
         return [folder for write in self._writes() for folder in self._leaves(write) if folder not in current]
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that these rows belong to."""
-        touched = rows.select(self.partition_by).distinct().collect() if self._writes() else []
-        return self.read(partition for (partition,) in touched)
+    def _touched_by(self, rows: DataFrame) -> list[str | None] | None:
+        """The partitions that these rows belong to; None, for all, if there is nothing to choose from."""
+        if not (self.partition_by and self._writes()):
+            return None
+        return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str, partitions: Iterable = ()) -> None:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label takes letters, digits, '_' and '-' only: {label!r}")
         number = 1 + max((write.number for write in self._writes()), default=0)
+        folder = f"{self.path}/write={number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
+        for partition in partitions:
+            touch(self.spark, f"{folder}/{self.partition_by}={_partition_name(partition)}/_replaced")
         rows = rows.to(self.schema.toNullable())
         if self.partition_by:
             # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/write={number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("append").parquet(folder)
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -163,3 +170,11 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
             StoredTable.open(spark, folder, name).read().createOrReplaceTempView(name)
             names.append(name)
     return names
+
+
+def _partition_name(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -1,13 +1,16 @@
 """The stream of coded events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chokepoint.functions.numbers import sums
+from chokepoint.operators.cleaning import union_feeds
 from chokepoint.plans.events.tables import dated_events, report_count
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, bucket_of, fold_into
+from chokepoint.streaming.runner import FILES_PER_BATCH, catch_up
 
 # A subject's events belong to one burst while they are at most this many days apart.
 BURST_GAP_DAYS = 3
@@ -22,28 +25,37 @@ def unite_bursts(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("subject").orderBy("first_day", "last_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy("bucket", "subject", "first_day", "last_day")
+        spans.groupBy("subject", "first_day", "last_day")
         .agg(*totals)
         .withColumn("after_gap", F.datediff("first_day", reached) > BURST_GAP_DAYS)
         .withColumn("burst", F.count_if("after_gap").over(in_order))
-        .groupBy("bucket", "subject", "burst")
+        .groupBy("subject", "burst")
         .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *totals)
     )
 
 
+def merge_bursts(table: StoredTable, spans: DataFrame, label: str) -> None:
+    """Unite new spans with the stored bursts, which are laid out by the quarter in which they end.
+
+    A burst that ended well before the oldest new event cannot change, so earlier quarters are left alone.
+    """
+    quarters = table.partitions()
+    if quarters:
+        oldest = spans.agg(F.trunc(F.min("first_day") - BURST_GAP_DAYS, "quarter").cast("string")).first()[0]
+        quarters = {quarter for quarter in quarters if oldest and quarter >= oldest}
+    bursts = unite_bursts(union_feeds(table.read(quarters), spans))
+    table.replace_partitions(bursts.withColumn("quarter", F.trunc("last_day", "quarter")), label, also=quarters)
+
+
 def stream_event_bursts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of each actor's bursts of activity current as events land; a late event can join two bursts."""
-    columns = "subject string, first_day date, last_day date, events bigint, reports bigint, bucket int"
-    table = StoredTable.declare(spark, output_folder(spark, output_dir), "event_bursts", columns, "bucket")
+    columns = "subject string, first_day date, last_day date, events bigint, reports bigint, quarter date"
+    table = StoredTable.declare(spark, output_folder(spark, output_dir), "event_bursts", columns, "quarter")
     events = dated_events(stream_table(spark, input_dir, "geo_events", files_per_batch).where("subject != ''"))
-    spans = events.select(
-        "subject",
-        F.col("day").alias("first_day"),
-        F.col("day").alias("last_day"),
-        F.lit(1).alias("events"),
-        report_count().alias("reports"),
-        bucket_of("subject"),
+    spans = events.withColumn("reports", report_count()).selectExpr(
+        "subject", "day AS first_day", "day AS last_day", "1 AS events", "reports"
     )
-    return fold_into(spans, table, unite_bursts)
+    catch_up(spans, table, partial(merge_bursts, table))
+    return table.read().drop("quarter")

@@ -1,5 +1,7 @@
 """Streams of market signals: price bars, news and freight quotes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def stream_weekly_price_bars(
     def combine(rows: DataFrame) -> DataFrame:
         return resample_ohlc(rows, [*series, "quarter"], "last_day", "week", extra=sums("bar_count"))
 
-    return fold_into(bars, table, combine)
+    return fold_into(bars, table, combine).drop("quarter")
 
 
 def stream_news_windows(
@@ -50,7 +52,7 @@ def stream_news_windows(
 
     def store(stories: DataFrame, label: str) -> None:
         # Counting per day first spreads a few counts over the windows instead of every story.
-        days = F.sequence("day", F.date_add("day", WINDOW_DAYS))
+        days = F.sequence("day", F.least(F.date_add("day", WINDOW_DAYS), F.lit(date.max)))
         windows = daily_counts(stories).withColumn("as_of", F.explode(days))
         table.merge(windows.withColumn("quarter", F.trunc("as_of", "quarter")), combine, label)
 

@@ -2,22 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chokepoint.sources.stored import StoredTable
 
 # How many raw files a micro-batch takes at most, unless the caller says otherwise.
 FILES_PER_BATCH = 10_000
 
-# Tables whose rows belong to no fixed period are laid out in this many buckets. Changing it needs a rebuild.
-BUCKETS = 16
-
-
-def bucket_of(*keys: str) -> Column:
-    """The `bucket` that holds the rows of a key."""
-    return F.pmod(F.hash(*keys), BUCKETS).alias("bucket")
-
 
 def catch_up(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None]) -> None:
     """Pass all micro-batches that have not been processed yet to `store`, each with its label, and stop.
@@ -35,6 +26,6 @@ def catch_up(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, st
 
 
 def fold_into(rows: DataFrame, table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge a stream into a table with `combine`, and return the table without its partition column."""
+    """Merge a stream into a table with `combine`, and return the table."""
     catch_up(rows, table, lambda batch, label: table.merge(batch, combine, label))
-    return table.read().drop(table.partition_by)
+    return table.read()

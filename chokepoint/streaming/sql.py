@@ -18,7 +18,7 @@ NEWS_WINDOWS = f"""
 SELECT commodity, day + later::INTEGER AS as_of, count(*) AS total, count(*) FILTER (bad) AS bad_news,
        bad_news / total * 100 AS bad_percent
 FROM (SELECT commodity, day, bad, unnest(range(31)) AS later FROM ({MARKET_STORIES}))
-WHERE commodity IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+WHERE commodity IS NOT NULL AND year(as_of) <= 9999 GROUP BY 1, 2
 """
 
 DISTINCT_FREIGHT_QUOTES = f"SELECT DISTINCT * FROM ({FREIGHT_HISTORY}) WHERE date IS NOT NULL"

@@ -9,7 +9,7 @@ from chokepoint.plans.customs.lines import dated_lines, line_quantity, with_comm
 from chokepoint.plans.supply.reports import CHANGE_CAP, oil_flows
 from chokepoint.sources.raw import read_table, stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, bucket_of, fold_into
+from chokepoint.streaming.runner import FILES_PER_BATCH, fold_into
 
 # A customs line is late if it lands at least this many calendar months after its own.
 LATE_MONTHS = 2
@@ -21,9 +21,8 @@ def stream_import_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep monthly import totals per commodity current as customs lines land, and count the late lines."""
-    columns = """commodity string, year bigint, month bigint, line_count bigint, total_quantity double,
-        late_lines bigint, year_start date"""
-    table = StoredTable.declare(spark, output_folder(spark, output_dir), "import_totals", columns, "year_start")
+    columns = "commodity string, year bigint, month bigint, line_count bigint, total_quantity double, late_lines bigint"
+    table = StoredTable.declare(spark, output_folder(spark, output_dir), "import_totals", columns)
     lines = dated_lines(stream_table(spark, input_dir, "customs_lines", files_per_batch))
     measures = {
         "line_count": F.lit(1),
@@ -34,11 +33,11 @@ def stream_import_totals(
         with_commodity(lines, read_table(spark, input_dir, "code_maps"))
         .where("commodity IS NOT NULL")
         .withColumns(measures)
-        .select("commodity", *year_and_month(), *measures, F.trunc("report_date", "year").alias("year_start"))
+        .select("commodity", *year_and_month(), *measures)
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("commodity", "year", "month", "year_start").agg(*sums(*measures))
+        return rows.groupBy("commodity", "year", "month").agg(*sums(*measures))
 
     return fold_into(contributions, table, combine)
 
@@ -50,12 +49,11 @@ def newest_oil_figures(rows: DataFrame) -> DataFrame:
     can never return to the top two, and are forgotten.
     """
     figures = rows.selectExpr(
-        "bucket",
         *OIL_SERIES,
         """stack(2, report_date, current_value, loaded_at, prev_date, previous_value, prev_loaded_at)
         AS (report_date, current_value, loaded_at)""",
     ).where("report_date IS NOT NULL")
-    dates = latest_versions(figures, ["bucket", *OIL_SERIES, "report_date"], ["loaded_at", "current_value"])
+    dates = latest_versions(figures, [*OIL_SERIES, "report_date"], ["loaded_at", "current_value"])
     newest_first = Window.partitionBy(*OIL_SERIES).orderBy(F.desc("report_date"))
     runner_up = {"prev_date": "report_date", "previous_value": "current_value", "prev_loaded_at": "loaded_at"}
     return (
@@ -72,9 +70,9 @@ def stream_oil_latest(
     """Keep the newest figure of each oil series, and its change, current as reports and corrections land."""
     columns = """energy_product string, ref_area string, flow_breakdown string, report_date date, current_value double,
         prev_date date, previous_value double, pct_change double, loaded_at timestamp_ntz,
-        prev_loaded_at timestamp_ntz, bucket int"""
-    table = StoredTable.declare(spark, output_folder(spark, output_dir), "latest_oil_figures", columns, "bucket")
+        prev_loaded_at timestamp_ntz"""
+    table = StoredTable.declare(spark, output_folder(spark, output_dir), "latest_oil_figures", columns)
     reports = oil_flows(stream_table(spark, input_dir, "supply_reports", files_per_batch)).select(
-        *OIL_SERIES, "report_date", F.col("value").alias("current_value"), "loaded_at", bucket_of(*OIL_SERIES)
+        *OIL_SERIES, "report_date", F.col("value").alias("current_value"), "loaded_at"
     )
     return fold_into(reports, table, newest_oil_figures).drop("loaded_at", "prev_loaded_at")

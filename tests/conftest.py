@@ -12,6 +12,7 @@ import pytest
 
 from chokepoint.session import CHECKPOINT_SETTING, build_session
 from chokepoint.sources.schemas import RAW_SCHEMAS
+from tests.odd_tables import write_odd_tables
 from tests.support import land
 
 NEVER_NULL = ("feed", "loaded_at")
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run many small plans once each, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -78,6 +81,13 @@ def empty_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir, tmp_path_factory):
     """The sample tables, damaged on purpose for the tests: hot keys, nulls and repeats, shuffled into three files."""

@@ -73,6 +73,7 @@ def test_the_median_is_exact_however_often_it_is_narrowed(spark, task_rows):
         "two values": [1.0] * 2000 + [3.0] * 2000,
         "copies": [5.0] * 3000 + [draw.uniform(0, 10) for _ in range(2000)],
         "extreme": [float("inf"), -1e300, 2.0],
+        "signed": [0.0, -0.0, *(draw.uniform(-1e-30, 1e-30) for _ in range(500))],
         "pair": [1.0, 2.0],
         None: [7.0],
     }

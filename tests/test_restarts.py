@@ -16,6 +16,7 @@ from chokepoint.plans.customs import sql as customs_sql
 from chokepoint.plans.customs.tables import customs_month_reload
 from chokepoint.plans.overview.refresh import Refresh, Step
 from chokepoint.plans.prices import sql as prices_sql
+from chokepoint.plans.prices.upkeep import current_bars_table, merge_bars
 from chokepoint.plans.supply import sql as supply_sql
 from chokepoint.plans.supply.farm import merge_revisions, number_versions, read_versions, revisions_table
 from chokepoint.plans.trade import sql as trade_sql
@@ -71,17 +72,18 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, rough_
     assert set(Path(out).glob("*/write=*")) == writes
 
 
-def test_a_late_event_in_a_backdated_file_unites_two_bursts(spark, tmp_path):
+def test_a_late_event_in_a_backdated_file_unites_bursts_across_quarters(spark, tmp_path):
     def bursts():
         return stream_event_bursts(spark, str(tmp_path), str(tmp_path / "out")).drop("subject")
 
-    rows = [{"date": "2024-01-01", "event_count": "5"}, {"date": "2024-01-07"}, {"date": "2024-01-04"}]
-    land(tmp_path, "geo_events", raw_rows("geo_events", rows[:2], subject="A"))
-    first, last = date(2024, 1, 1), date(2024, 1, 7)
-    assert_rows(bursts(), [(first, first, 1, 5), (last, last, 1, 1)])
-    land(tmp_path, "geo_events", raw_rows("geo_events", rows[2:], subject="A"))
+    old, first, last = date(2020, 1, 1), date(2023, 12, 29), date(2024, 1, 4)
+    rows = [{"date": str(old)}, {"date": str(first), "event_count": "5"}, {"date": str(last)}]
+    land(tmp_path, "geo_events", raw_rows("geo_events", rows, subject="A"))
+    assert_rows(bursts(), [(old, old, 1, 1), (first, first, 1, 5), (last, last, 1, 1)])
+    land(tmp_path, "geo_events", raw_rows("geo_events", [{"date": "2024-01-01"}], subject="A"))
     os.utime(tmp_path / "geo_events.parquet" / "part-0001.parquet", (1e9, 1e9))
-    assert_rows(bursts(), [(first, last, 3, 7)])
+    assert_rows(bursts(), [(old, old, 1, 1), (first, last, 3, 7)])
+    assert len(list(tmp_path.glob(f"out/event_bursts/*/quarter={old}"))) == 1
 
 
 def test_a_correction_of_the_previous_oil_figure_arrives_in_a_later_batch(spark, tmp_path):
@@ -114,6 +116,18 @@ def test_a_customs_delivery_writes_only_to_its_months(spark, tmp_path):
     assert sorted(path.name for path in second) == ["report_date=2024-02-01", "report_date=2024-03-01"]
 
 
+@pytest.mark.parametrize("order", ["first second first", "second first second"])
+def test_swapping_or_replaying_bar_deliveries_changes_nothing(spark, tmp_path, order):
+    deliveries = {
+        "first": [{"date": "1/1/2024", "open": 1, "close": 9}, {"date": "1/7/2024", "close": 2}],
+        "second": [{"date": "2024-01-01", "close": 3, "loaded_at": datetime(2025, 2, 1)}, {"date": "1/7/2024"}],
+    }
+    table = current_bars_table(spark, str(tmp_path))
+    for number, name in enumerate(order.split()):
+        merge_bars(table, raw_frame(spark, "price_bars", deliveries[name], feed="digital"), f"attempt-{number}")
+    assert_rows(table.read().select("open", "close"), [(None, 3), (None, 2)])
+
+
 def farm_loads(spark, values):
     rows = [{"value": value, "loaded_at": datetime(2024, 1, day)} for day, value in values.items()]
     return raw_frame(spark, "supply_reports", rows, feed="agri")

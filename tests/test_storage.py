@@ -75,11 +75,19 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, by_day, folder):
     by_day.merge(frame(spark, COUNTS, []), add_up, "nothing")
     assert_rows(by_day.read(), [(MONDAY, 1), (TUESDAY, 12), (None, 13)])
     assert_rows(by_day.read([MONDAY]), [(MONDAY, 1)])
-    assert_rows(by_day.written_by("second"), [(TUESDAY, 12), (None, 13)])
+    assert_rows(by_day.read(by_day.partitions("second")), [(TUESDAY, 12), (None, 13)])
     assert len(by_day.superseded()) == 2 and all(".first." in path for path in by_day.superseded())
     assert_rows(StoredTable.open(spark, folder, "counts").read().agg(F.sum("n")), [(26,)])
 
 
+def test_replacing_partitions_can_empty_one(spark, by_day, folder):
+    by_day.append(frame(spark, COUNTS, [(MONDAY, 1), (TUESDAY, 2), (None, 3)]), "first")
+    by_day.replace_partitions(frame(spark, COUNTS, [(TUESDAY, 9)]), "second", also=[MONDAY, TUESDAY])
+    assert_rows(by_day.read(), [(TUESDAY, 9), (None, 3)])
+    by_day.replace_partitions(frame(spark, COUNTS, []), "third", also=[None])
+    assert_rows(StoredTable.open(spark, folder, "counts").read(), [(9, TUESDAY)])
+
+
 def test_a_table_can_be_compacted_from_itself_without_forgetting_its_labels(spark, by_day):
     rows = frame(spark, COUNTS, [(MONDAY, 1)])
     by_day.append(rows, "first")
