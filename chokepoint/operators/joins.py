@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from chokepoint.operators.cleaning import union_feeds
 from chokepoint.session import stage
 from chokepoint.settings import BROADCAST_BYTES
-from chokepoint.sources.files import file_size
+from chokepoint.sources.files import input_sizes
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Whether `df`, a filter, projection or aggregate of stored tables, reads at most `limit` bytes."""
     total = 0
-    for uri in df.inputFiles():
-        total += file_size(df.sparkSession, uri)
+    for size in input_sizes(df):
+        total += size
         if total > limit:
             return False
     return total > 0
@@ -30,6 +30,11 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if is_small(df, limit) else df
 
 
+def join_side(df: DataFrame) -> DataFrame:
+    """Prepare a computed table for a join with facts. Unless its sources are small, it is staged and measured."""
+    return F.broadcast(df) if is_small(df) else broadcast_if_small(stage(df))
+
+
 def spread_if_small(df: DataFrame) -> DataFrame:
     """Deal a small table out to all cores ahead of costly work per row. A large one has enough splits already."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chokepoint.operators.joins import broadcast_if_small, is_small
+from chokepoint.operators.joins import broadcast_if_small, is_small, join_side
 
 
 def map_entries(code_maps: DataFrame, *map_names: str) -> DataFrame:
@@ -35,7 +35,7 @@ def map_codes(
     default: Column | None = None,
 ) -> DataFrame:
     """Add `output`: the `override` where it is not null, else the code's label in `lookup`, else `default`."""
-    entries = broadcast_if_small(lookup.selectExpr("code AS _code", "label AS _label"))
+    entries = join_side(lookup.selectExpr("code AS _code", "label AS _label"))
     choices = [choice for choice in (override, F.col("_label"), default) if choice is not None]
     labelled = df.join(entries, code == F.col("_code"), "left")
     return labelled.withColumn(output, F.coalesce(*choices)).drop("_code", "_label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chokepoint.functions.numbers import percent_change
-from chokepoint.operators.joins import broadcast_if_small
+from chokepoint.operators.joins import join_side
 from chokepoint.operators.series import carry_forward
 from chokepoint.plans.dimensions.crosswalk import read_crosswalk
 from chokepoint.plans.news.stories import named_stories
@@ -20,7 +20,7 @@ def price_reactions(news_stories: DataFrame, price_bars: DataFrame, crosswalk: D
     series = ["commodity", "symbol"]
     links = crosswalk.selectExpr("price_commodity", "news_commodity AS commodity").dropna().distinct()
     bars = closing_bars(price_bars, ["commodity"]).withColumnRenamed("commodity", "price_commodity")
-    closes = daily_closes(bars.join(broadcast_if_small(links), "price_commodity"), series)
+    closes = daily_closes(bars.join(join_side(links), "price_commodity"), series)
 
     # On the eve of a news day the carried close is the one before it, and `days` after that day the one after.
     later = Window.partitionBy(*series).orderBy(F.unix_date("eve")).rangeBetween(days + 1, days + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chokepoint.functions.dates import COMPACT_MONTH
 from chokepoint.functions.names import zero_padded
 from chokepoint.operators.cleaning import keep_computed, parse_dates, union_feeds
-from chokepoint.operators.joins import attach, broadcast_if_small
+from chokepoint.operators.joins import attach, broadcast_if_small, join_side
 from chokepoint.operators.lookups import code_map, map_codes
 from chokepoint.operators.quantiles import exact_median
 from chokepoint.operators.reshape import complete_grid
@@ -52,7 +52,7 @@ def find_unmapped_codes(customs_lines: DataFrame, trade_exports: DataFrame, code
         rescued = map_codes(totals, zero_padded(F.col("code"), width), goods, "padded_commodity")
         return rescued.select(F.lit(source).alias("source"), "code", "row_count", "total_amount", "padded_commodity")
 
-    categories = broadcast_if_small(code_map(code_maps, "category"))
+    categories = join_side(code_map(code_maps, "category"))
     uncategorised = customs_lines.join(categories, F.col("category") == F.col("code"), "left_anti")
     return union_feeds(
         unmapped("customs", uncategorised, "customsitem_8_digits", line_quantity(), "hs8", 8),

@@ -1,9 +1,10 @@
 """File listings through the session's Hadoop file systems, so that any store Spark can read will do."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,10 +29,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of one file, named as `DataFrame.inputFiles` names it."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def input_sizes(df: DataFrame) -> Iterator[int]:
+    """The size in bytes of each file that a DataFrame reads, fetched only as far as the caller iterates."""
+    for uri in df._jdf.inputFiles():
+        system, location = _locate(df.sparkSession, unquote(uri))
+        yield system.getFileStatus(location).getLen()
 
 
 def touch(spark: SparkSession, path: str) -> None:

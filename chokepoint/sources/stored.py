@@ -98,7 +98,7 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, label: str, also: Iterable = ()) -> None:
         """Replace the partitions that the rows belong to, once per label, and empty any others listed in `also`."""
         if label not in self.labels():
-            self._write(rows, "update", label, also)
+            self._write(rows, "update" if self.partition_by else "replace", label, also)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Fold new rows into the table once per label, reading and writing only the partitions they touch.

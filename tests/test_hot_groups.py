@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chokepoint.operators import joins
 from chokepoint.operators.clustering import refine_clusters
 from chokepoint.operators.correlation import correlation_matrix
 from chokepoint.operators.graphs import connected_components, hop_distances, pagerank
+from chokepoint.operators.lookups import map_codes
 from chokepoint.operators.ordering import SLICE, assign_ids, neighbours, slice_long_series
 from chokepoint.operators.quantiles import exact_median
 from tests.brute_force import plain_pagerank
@@ -49,6 +51,33 @@ def test_long_series_and_copies_are_really_divided(skewed):
     assert {key for key, piece, _ in sizes if piece is not None} == {"long", "copies", None}
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda facts, names: joins.attach(facts, facts.groupBy("k").count(), ["k"]),
+        lambda facts, names: map_codes(facts, F.col("k"), names.groupBy("code").agg(F.expr("min(label) label")), "x"),
+        lambda facts, names: joins.link_dimension(facts, names, "k", "code"),
+        lambda facts, names: joins.pair_feeds(names, facts, "code", "k"),
+    ],
+    ids=["attach", "map_codes", "link_dimension", "pair_feeds"],
+)
+def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, configured, monkeypatch, capsys, join):
+    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS k", "xxhash64(id) AS load")
+    names = spark.range(500).selectExpr("id % 500 AS code", "string(id) AS label")
+    monkeypatch.setattr(joins, "input_sizes", lambda df: [2**40])
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with configured(scaled_down):
+        joined = join(facts, names)
+        assert len(joined.toArrow()) == 60_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_ids_are_consecutive_and_follow_the_order(skewed, configured):
     rows, table = skewed
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
