@@ -24,7 +24,7 @@ from chokepoint.plans.news.reaction import news_price_reaction
 from chokepoint.plans.news.score import mining_news_score, news_score, news_score_backtest
 from chokepoint.plans.news.tables import commodity_name_audit, mining_news, news_feed
 from chokepoint.plans.overview.audit import date_format_audit, feed_freshness, repeated_row_audit
-from chokepoint.plans.overview.board import risk_board
+from chokepoint.plans.overview.board import risk_board, risk_board_changes
 from chokepoint.plans.overview.refresh import dataset_refresh, score_refresh
 from chokepoint.plans.overview.rules import score_rule_changes
 from chokepoint.plans.prices.forecasts import digital_forecasts, forecast_accuracy, freight_forecasts, price_forecasts
@@ -68,8 +68,9 @@ JOBS_BY_SUBJECT = {
     "overview": (
         score_refresh,
         dataset_refresh,
-        date_format_audit,
         risk_board,
+        risk_board_changes,
+        date_format_audit,
         feed_freshness,
         repeated_row_audit,
         score_rule_changes,

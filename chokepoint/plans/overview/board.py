@@ -1,24 +1,31 @@
-"""The overview that sets each commodity's six current statuses side by side."""
+"""The overview that sets each commodity's six current statuses side by side, and what has changed on it."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.names import renamed
-from chokepoint.operators.cleaning import union_feeds
+from chokepoint.operators.cleaning import conform, union_feeds
+from chokepoint.operators.reshape import unpivot_groups
 from chokepoint.operators.scoring import BEST_TO_WORST, RED
 from chokepoint.operators.series import rank_periods
-from chokepoint.plans.customs.score import score_imports
-from chokepoint.plans.dimensions.crosswalk import read_crosswalk
-from chokepoint.plans.freight.score import score_shipping
-from chokepoint.plans.news.score import score_news
-from chokepoint.plans.prices.score import score_prices
-from chokepoint.plans.supply.score import balance_supply, score_supply
-from chokepoint.plans.trade.score import score_exports
+from chokepoint.plans.customs.score import IMPORT_SCORE, score_imports
+from chokepoint.plans.dimensions.crosswalk import CROSSWALK
+from chokepoint.plans.freight.score import SHIPPING_SCORE, score_shipping
+from chokepoint.plans.news.score import NEWS_SCORE, score_news
+from chokepoint.plans.prices.score import PRICE_SCORE, score_prices
+from chokepoint.plans.supply.score import SUPPLY_SCORE, balance_supply, score_supply
+from chokepoint.plans.trade.score import EXPORT_SCORE, score_exports
 from chokepoint.session import run_together
 from chokepoint.settings import AS_OF
+from chokepoint.sources.deliveries import landed_since
 from chokepoint.sources.raw import read_table
+from chokepoint.sources.stored import StoredTable
+
+SCORES = ("price", "news", "shipping", "import", "export", "supply")
 
 # Names that one score uses for what the others call differently.
 BOARD_ALIASES = {"Crude Oil (WTI)": "Crude Oil"}
@@ -38,8 +45,7 @@ def combine_scores(
         "export": rank_periods(exports, [name], "quarter_num", "age").where("age = 1"),
         "supply": supply.where("month_num = 1"),
     }
-    scale = F.lit(list(BEST_TO_WORST))
-    severity = F.array_position(scale, F.col("status_color")).cast("int") - 1
+    scale, severity = F.lit(list(BEST_TO_WORST)), _severity("status_color")
     signals = union_feeds(
         *(rows.select(name, F.lit(score).alias("score"), "status_color") for score, rows in current.items())
     )
@@ -47,31 +53,74 @@ def combine_scores(
     def worst(score: str) -> Column:
         return F.max(F.when(F.col("score") == score, severity))
 
-    reds = (F.when(worst(score) >= BEST_TO_WORST.index(RED), 1).otherwise(0) for score in current)
+    reds = (F.when(worst(score) >= BEST_TO_WORST.index(RED), 1).otherwise(0) for score in SCORES)
     return (
         signals.where(F.col(name).isNotNull())
         .groupBy(renamed(F.col(name), BOARD_ALIASES).alias("commodity"))
         .agg(
-            *(F.get(scale, worst(score)).alias(f"{score}_status") for score in current),
+            *(F.get(scale, worst(score)).alias(f"{score}_status") for score in SCORES),
             F.get(scale, F.max(severity)).alias("worst_status"),
             sum(reds).cast("bigint").alias("red_signals"),
         )
     )
 
 
-def risk_board(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Show each commodity's current status under all six scores, computed afresh from the raw tables."""
-
-    def raw(name: str) -> DataFrame:
-        return read_table(spark, input_dir, name)
-
-    maps = raw("code_maps")
+def score_board(spark: SparkSession, raw: Callable[[str], DataFrame], as_of: date = AS_OF) -> DataFrame:
+    """The board computed afresh, from the raw tables that `raw` gives by name."""
+    maps, crosswalk = raw("code_maps"), conform(raw("commodity_crosswalk"), CROSSWALK.columns)
     scores = {
         "prices": lambda: score_prices(raw("price_bars"), maps),
-        "news": lambda: score_news(raw("news_stories"), read_crosswalk(spark, input_dir), as_of),
+        "news": lambda: score_news(raw("news_stories"), crosswalk, as_of),
         "shipping": lambda: score_shipping(raw("freight_quotes"), maps, as_of),
         "imports": lambda: score_imports(raw("customs_lines"), maps),
         "exports": lambda: score_exports(raw("trade_exports"), raw("trade_releases"), maps),
         "supply": lambda: score_supply(balance_supply(raw("supply_reports"), maps), maps),
     }
     return combine_scores(**run_together(spark, scores))
+
+
+def compare_boards(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per commodity and score whose status differs between two boards, and the `direction` of the move."""
+
+    def statuses(board: DataFrame, name: str) -> DataFrame:
+        return unpivot_groups(board, ["commodity"], {score: {name: f"{score}_status"} for score in SCORES}, "score")
+
+    before, after = _severity("earlier_status"), _severity("current_status")
+    direction = F.when(before.isNull(), "gained").when(after.isNull(), "lost").when(after > before, "worse")
+    return (
+        statuses(earlier, "earlier_status")
+        .join(statuses(current, "current_status"), ["commodity", "score"], "full")
+        .where("earlier_status IS DISTINCT FROM current_status")
+        .withColumn("direction", direction.otherwise("better"))
+    )
+
+
+def risk_board(spark: SparkSession, input_dir: str, as_of: date = AS_OF, from_stored: bool = False) -> DataFrame:
+    """Show each commodity's current status under all six scores, side by side.
+
+    With `from_stored`, the input is the output folder of a score refresh, and no raw table is read.
+    """
+    if from_stored:
+        datasets = PRICE_SCORE, NEWS_SCORE, SHIPPING_SCORE, IMPORT_SCORE, EXPORT_SCORE, SUPPLY_SCORE
+        return combine_scores(*(StoredTable.open(spark, input_dir, dataset.name).read() for dataset in datasets))
+    return score_board(spark, partial(read_table, spark, input_dir), as_of)
+
+
+def risk_board_changes(spark: SparkSession, input_dir: str, as_of: date = AS_OF, days: int = 7) -> DataFrame:
+    """List the statuses that have changed in the last `days` days, for alerts.
+
+    Each of the two boards is built from only the rows that had landed by the end of its day.
+    """
+
+    def known_on(day: date, name: str) -> DataFrame:
+        table, next_day = read_table(spark, input_dir, name), datetime.combine(day + timedelta(1), time())
+        return table.where(~landed_since(next_day)) if "loaded_at" in table.columns else table
+
+    moments = {"earlier": as_of - timedelta(days), "current": as_of}
+    boards = {name: partial(score_board, spark, partial(known_on, day), day) for name, day in moments.items()}
+    return compare_boards(**run_together(spark, boards))
+
+
+def _severity(status: str) -> Column:
+    """A status as its place from best (0) to worst; null for none."""
+    return F.coalesce(*(F.when(F.col(status) == name, place) for place, name in enumerate(BEST_TO_WORST)))

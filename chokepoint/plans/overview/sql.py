@@ -10,6 +10,8 @@ from chokepoint.plans.prices import sql as prices
 from chokepoint.plans.supply import sql as supply
 from chokepoint.plans.trade import sql as trade
 
+_SCALE = "['Green', 'Yellow', 'Red', 'Red Node']"
+
 RISK_BOARD = f"""
 WITH signals(kind, name, status) AS (
     SELECT 'price', mapped_commodity_name, status_color FROM ({prices.PRICE_SCORE}) WHERE latest_week_rank = 1
@@ -20,7 +22,7 @@ WITH signals(kind, name, status) AS (
     UNION ALL SELECT 'export', mapped_commodity_name, status_color FROM ({trade.EXPORT_SCORE})
               QUALIFY quarter_num = max(quarter_num) OVER ()
 ), graded AS (
-    SELECT *, list_position(['Green', 'Yellow', 'Red', 'Red Node'], status) AS grade FROM signals WHERE name IS NOT NULL
+    SELECT *, list_position({_SCALE}, status) AS grade FROM signals WHERE name IS NOT NULL
 )
 SELECT if(name = 'Crude Oil (WTI)', 'Crude Oil', name) AS commodity,
        arg_max(status, grade) FILTER (kind = 'price') AS price_status,
@@ -131,3 +133,24 @@ SCORE_RULE_CHANGES = " UNION ALL ".join(
         ("own_baseline", _SUPPLY_ITEMS, supply.SUPPLY_SCORE, supply.SUPPLY_SCORE_WITH_OWN_BASELINES),
     ]
 )
+
+
+def _statuses_known(days_ago: int, name: str) -> str:
+    then = f"({TODAY} - {days_ago})"
+    landed = ", ".join(f"{table} AS (FROM main.{table} WHERE loaded_at < {then} + 1)" for table in _LANDED_TABLES)
+    return f"""
+WITH {landed}
+SELECT commodity, unnest(['price', 'news', 'shipping', 'import', 'export', 'supply']) AS score,
+       unnest([price_status, news_status, shipping_status, import_status, export_status, supply_status]) AS {name}
+FROM ({RISK_BOARD.replace(TODAY, then)})
+"""
+
+
+RISK_BOARD_CHANGES = f"""
+SELECT *, CASE WHEN earlier_status IS NULL THEN 'gained' WHEN current_status IS NULL THEN 'lost'
+               WHEN list_position({_SCALE}, current_status) > list_position({_SCALE}, earlier_status) THEN 'worse'
+               ELSE 'better' END AS direction
+FROM ({_statuses_known(7, "earlier_status")})
+FULL JOIN ({_statuses_known(0, "current_status")}) USING (commodity, score)
+WHERE earlier_status IS DISTINCT FROM current_status
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chokepoint.sources.files import is_folder
+from chokepoint.sources.files import find, is_folder
 from chokepoint.sources.schemas import RAW_SCHEMAS
 
 _CATALOG_PREFIX = "catalog:"
@@ -51,7 +51,7 @@ def fingerprint(spark: SparkSession, input_dir: str) -> str:
         present = RAW_SCHEMAS.keys() & {table.name for table in spark.catalog.listTables(database)}
         paths = [unquote(uri) for name in present for uri in read_table(spark, input_dir, name).inputFiles()]
     else:
-        paths = [f"{input_dir}/{{{','.join(RAW_SCHEMAS)}}}.parquet"]
+        paths = [path for name in RAW_SCHEMAS for path in find(spark, input_dir, f"{name}.parquet")]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 

@@ -12,6 +12,7 @@ from chokepoint.plans.customs.tables import decode_lines
 from chokepoint.plans.dimensions.crosswalk import read_crosswalk
 from chokepoint.plans.freight.validation import ACCEPTED_QUOTES, UnreadableQuotes, freight_quote_validation
 from chokepoint.plans.news.tables import combine_news, number_mining_news
+from chokepoint.plans.overview.sql import RISK_BOARD
 from chokepoint.plans.prices.history import enrich_prices
 from chokepoint.plans.prices.score import score_prices
 from chokepoint.plans.supply.changes import detail_supply
@@ -20,7 +21,7 @@ from chokepoint.session import checkpoint
 from chokepoint.sources.datasets import GEO_ROLE
 from chokepoint.sources.raw import fingerprint, read_table, read_tables
 from chokepoint.sources.stored import StoredTable
-from tests.support import assert_rows, land, raw_frame, raw_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, land, raw_frame, raw_rows, tuples
 
 
 @pytest.fixture
@@ -67,6 +68,11 @@ def test_mining_scores_come_highest_first(spark, sample_dir):
     assert scores == sorted(scores, reverse=True)
 
 
+def test_the_board_of_the_stored_scores_equals_a_fresh_one(spark, tiny_dir, tmp_path):
+    JOBS["score_refresh"](spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(JOBS["risk_board"](spark, str(tmp_path), from_stored=True), tiny_dir, RISK_BOARD)
+
+
 def test_digital_forecasts_are_also_stored_in_the_older_layout(spark, tiny_dir, tmp_path):
     current = JOBS["digital_forecasts"](spark, tiny_dir, str(tmp_path))
     older = StoredTable.open(spark, str(tmp_path), "digital_forecasts_legacy").read()
