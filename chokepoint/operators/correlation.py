@@ -1,6 +1,7 @@
 """A correlation matrix computed tile by tile, so that no pair of observations is ever shuffled."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,46 +18,55 @@ def correlation_matrix(
 
     `df` has one non-null value per text `name` and `period`. Pairs with fewer than `min_periods` in common
     are left out, and the coefficient is null if either side is constant over them. Series are hashed into
-    blocks of about `block_size`, and one task correlates two blocks, so its memory is bounded by the block
+    blocks of up to about `block_size`, and one task correlates two blocks, so its memory is bounded by the block
     size times the length of the calendar.
     """
     series = checkpoint(df.select(name, period, value).toDF("name", "period", "value"))
-    blocks = max(1, math.ceil(series.select("name").distinct().count() / block_size))
+    a_tile_per_core = math.isqrt(2 * df.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(a_tile_per_core, math.ceil(series.select("name").distinct().count() / block_size))
     tiles = (
-        series.withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
+        series.withColumn("block", F.pmod(F.xxhash64("name"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.least("block", "partner").cast("bigint") * blocks + F.greatest("block", "partner"))
-    )
-    schema = pa.schema(
-        {"name_a": pa.string(), "name_b": pa.string(), "periods": pa.int64(), "correlation": pa.float64()}
+        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
     )
+    output = "name_a string, name_b string, periods bigint, correlation double"
+    return tiles.groupBy("tile").applyInArrow(_tile_correlator(min_periods), output)
+
 
-    def centred(values, common):
-        """Deviations from the mean over the common periods; all zero where the series is constant there."""
+def _tile_correlator(min_periods: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that a task runs on its tile, as a closure so that executors need not import this package."""
+
+    def deviations(values: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Per row of `common`, the deviations from the mean over its periods; all zero for a constant series."""
+        values = np.broadcast_to(values, common.shape)
         highest = values.max(axis=1, keepdims=True, where=common, initial=-np.inf)
         lowest = values.min(axis=1, keepdims=True, where=common, initial=np.inf)
         return np.where(common & (highest > lowest), values - values.mean(axis=1, keepdims=True, where=common), 0)
 
-    def correlate(tile):
+    def pearson(one: np.ndarray, others: np.ndarray, common: np.ndarray) -> pa.Array:
+        """The coefficient of one series with each of the others."""
+        x, y = deviations(one, common), deviations(others, common)
+        scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        return pa.array(np.clip((x * y).sum(axis=1) / np.where(scale > 0, scale, 1), -1, 1), mask=scale == 0)
+
+    def correlate(tile: pa.Table) -> pa.Table:
         names, first, row = np.unique(tile["name"].to_numpy(), return_index=True, return_inverse=True)
         periods, column = np.unique(tile["period"].to_numpy(), return_inverse=True)
         values = np.full((len(names), len(periods)), np.nan)
         values[row, column] = tile["value"].to_numpy()
         present = ~np.isnan(values)
         block, partner = tile["block"].to_numpy()[first], tile["partner"].to_numpy()[first]
-        batches = []
-        for index, own_name in enumerate(names):
-            overlap = present & present[index]
-            wanted = (block == partner[index]) & (overlap.sum(axis=1) >= min_periods)
-            wanted[: index + 1] = False
-            common = overlap[wanted]
-            own, others = centred(np.broadcast_to(values[index], common.shape), common), centred(values[wanted], common)
-            scale = np.sqrt((own**2).sum(axis=1) * (others**2).sum(axis=1))
-            coefficient = np.clip((own * others).sum(axis=1) / np.where(scale > 0, scale, 1), -1, 1)
-            correlation = pa.array(coefficient, mask=scale == 0)
-            columns = [[own_name] * len(scale), names[wanted], common.sum(axis=1), correlation]
-            batches.append(pa.record_batch(columns, schema=schema))
-        return pa.Table.from_batches(batches, schema).combine_chunks()
+        pairs = []
+        for index, name in enumerate(names):
+            common = present & present[index]
+            wanted = (names > name) & (block == partner[index]) & (common.sum(axis=1) >= min_periods)
+            columns = {
+                "name_a": pa.repeat(name, wanted.sum()),
+                "name_b": pa.array(names[wanted], pa.string()),
+                "periods": common[wanted].sum(axis=1),
+                "correlation": pearson(values[index], values[wanted], common[wanted]),
+            }
+            pairs.append(pa.table(columns))
+        return pa.concat_tables(pairs).combine_chunks()
 
-    output = "name_a string, name_b string, periods bigint, correlation double"
-    return tiles.groupBy("tile").applyInArrow(correlate, output)
+    return correlate

@@ -75,14 +75,17 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     with the least hash. That shrinks any graph by a constant factor on average, so long chains need only
     logarithmically many steps, and as it is an aggregate, hubs are reduced before the shuffle.
     """
+    both_ways = F.expr("stack(2, source, target, target, source) AS (node, neighbour)")
+    undirected = ["least(source, target) AS source", "greatest(source, target) AS target"]
     merges = []
     while not merges or edges.count() > task_rows:
-        ends = F.expr("inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))")
-        ticket = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in ("node", "other")]
-        merged = edges.select(ends).groupBy("node").agg(F.min(F.least(*ticket))["id"].alias("component"))
-        merges.append(stage(merged))
-        edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1]).where("source != target")
-        edges = stage(edges.selectExpr("least(source, target) source", "greatest(source, target) target").distinct())
+        step = F.lit(len(merges))
+        own, neighbours = (F.struct(F.xxhash64(step, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
+        leader = F.min(F.least(own, neighbours))["id"].alias("component")
+        merged = stage(edges.select(both_ways).groupBy("node").agg(leader))
+        contracted = _relabel(_relabel(edges, "source", merged), "target", merged)
+        edges = stage(contracted.where("source != target").selectExpr(undirected).distinct())
+        merges.append(merged)
 
     components = _components_in_one_task(edges)
     for merged in reversed(merges):

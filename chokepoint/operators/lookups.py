@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chokepoint.operators.joins import broadcast_if_small, is_small, join_side
+from chokepoint.operators.reshape import repeat_per_value
 
 
 def map_entries(code_maps: DataFrame, *map_names: str) -> DataFrame:
@@ -47,12 +48,9 @@ def classify(df: DataFrame, column: str, equals: DataFrame, contains: DataFrame,
     `contains` has `entry_id` (the order of the rules), `code` and `label`. Each distinct text is cut into
     pieces as long as some rule's code, so that rules are found by an equi-join, however many there are.
     """
-    lengths = contains.agg(F.collect_set(F.length("code"))).scalar()
+    texts = df.select(F.col(column).alias("text")).distinct()
     pieces = (
-        df.select(F.col(column).alias("text"))
-        .distinct()
-        .withColumn("lengths", lengths)
-        .select("text", F.explode("lengths").alias("length"))
+        repeat_per_value(texts, contains.select(F.length("code").alias("length")))
         .where("length <= length(text)")
         .withColumn("start", F.explode(F.expr("sequence(1, length(text) - length + 1)")))
         .select("text", F.substr("text", "start", "length").alias("code"))

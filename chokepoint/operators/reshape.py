@@ -34,6 +34,18 @@ def fan_out(
     return df.withColumn(output, F.explode(labels))
 
 
+def repeat_per_value(df: DataFrame, values: DataFrame) -> DataFrame:
+    """Repeat each row once per distinct non-null value of a one-column table, in a column of that name.
+
+    The values travel as one array that each row expands where it lies, so there must be few of them by their
+    nature, as there are of calendar periods.
+    """
+    (name,) = values.columns
+    listed = df.withColumn(name, values.agg(F.collect_set(name)).scalar())
+    # For a plain explode, Spark would infer filters on the array and plan its subquery again for each.
+    return listed.withColumn(name, F.explode_outer(name)).where(F.col(name).isNotNull())
+
+
 def complete_grid(
     cells: DataFrame,
     entities: DataFrame,
@@ -42,14 +54,9 @@ def complete_grid(
 ) -> DataFrame:
     """Give every entity, or every entity and period, a row; cells outside that grid are dropped.
 
-    `entities` holds distinct keys and `periods` one calendar column, named as in `cells`. The distinct periods
-    travel as one array, which the calendar bounds, and each entity expands it where it lies. Measures of
-    added cells are null unless `fill` gives them a value.
+    `entities` holds distinct keys and `periods` one calendar column, named as in `cells`. Measures of added cells
+    are null unless `fill` gives them a value.
     """
-    grid = entities
-    if periods is not None:
-        (period,) = periods.columns
-        calendar = periods.agg(F.collect_set(period)).scalar()
-        grid = entities.withColumn(period, calendar).withColumn(period, F.explode(period))
+    grid = entities if periods is None else repeat_per_value(entities, periods)
     completed = grid.join(cells, grid.columns, "left")
     return completed.fillna(dict(fill)) if fill else completed

@@ -116,9 +116,13 @@ def compare_windows(
 
 
 def rank_periods(df: DataFrame, keys: Sequence[str], period: str, output: str) -> DataFrame:
-    """Number each series' distinct periods from 1, newest first and undated last."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(period))
-    return df.withColumn(output, F.dense_rank().over(newest_first).cast("bigint"))
+    """Number each series' distinct periods from 1, newest first and undated last.
+
+    Counting back from the oldest lets this share its sort with the operators that look at earlier rows.
+    """
+    series = Window.partitionBy(*keys)
+    from_oldest = df.withColumn(output, F.dense_rank().over(series.orderBy(period)).cast("bigint"))
+    return from_oldest.withColumn(output, F.max(output).over(series) - F.col(output) + 1)
 
 
 def drop_latest_period(df: DataFrame, period: str, among: DataFrame | None = None) -> DataFrame:

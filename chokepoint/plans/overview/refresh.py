@@ -56,11 +56,10 @@ class Refresh:
         self.spark, self.input_dir, self.output_dir = spark, input_dir, output_folder(spark, output_dir)
         runs = f"{self.output_dir}/_runs/{name}"
         identity = f"{variant}.{fingerprint(spark, input_dir)}"
-        earlier = find(spark, runs, "*")
-        if earlier and earlier[-1].endswith(identity) and not find(spark, earlier[-1], _COMPLETE):
-            self._progress = earlier[-1]
-        else:
-            self._progress = f"{runs}/{len(earlier):08d}.{identity}"
+        latest = max(find(spark, runs, "*"), default=f"{runs}/0")
+        number, _, latest_identity = latest.rpartition("/")[2].partition(".")
+        resumable = latest_identity == identity and not find(spark, latest, _COMPLETE)
+        self._progress = latest if resumable else f"{runs}/{int(number) + 1:08d}.{identity}"
 
     def build(self, steps: Sequence[Step]) -> dict[str, DataFrame]:
         """Store the datasets of independent steps side by side, and return the stored tables by name."""

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chokepoint.operators.cleaning import union_feeds
+from chokepoint.operators.cleaning import keep_computed, union_feeds
 from chokepoint.operators.joins import join_side, unmatched_entries
 from chokepoint.operators.lookups import code_map, universe
 from chokepoint.operators.scoring import GREEN, RED, RED_NODE, YELLOW, Bands, band
@@ -66,9 +66,9 @@ def score_prices(
     """
     bars = daily_bars(price_bars, ["commodity"], dated=False)
     names = code_map(code_maps, "price_name").selectExpr("code AS mapped_commodity_name", "lower(label) AS name")
-    weeks = score_weeks(bars, open_from).withColumn("name", F.lower("commodity"))
+    weeks = keep_computed(score_weeks(bars, open_from), "name", F.lower("commodity"))
     scored = band(weeks.join(join_side(names), "name").drop("name"), F.col("score"), bands)
-    priced = bars.select(F.lower("commodity").alias("name"))
+    priced = keep_computed(bars, "name", F.lower("commodity"))
     unscored = unmatched_entries(priced, names, "name", "name").drop("name")
     return union_feeds(scored, universe(unscored, "mapped_commodity_name", unpriced))
 
