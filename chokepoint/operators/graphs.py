@@ -83,8 +83,8 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         own, neighbours = (F.struct(F.xxhash64(step, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
         leader = F.min(F.least(own, neighbours))["id"].alias("component")
         merged = stage(edges.select(both_ways).groupBy("node").agg(leader))
-        contracted = _relabel(_relabel(edges, "source", merged), "target", merged)
-        edges = stage(contracted.where("source != target").selectExpr(undirected).distinct())
+        relabelled = _relabel(_relabel(edges, "source", merged), "target", merged)
+        edges = stage(relabelled.where("source != target").selectExpr(undirected).distinct())
         merges.append(merged)
 
     components = _components_in_one_task(edges)

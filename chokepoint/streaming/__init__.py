@@ -3,4 +3,7 @@
 Rows of these feeds arrive up to months late and none may be dropped, so no watermark could ever release
 operator state. The jobs therefore keep their state in the result table itself: each micro-batch is folded into
 the partitions that it touches.
+
+By default a job catches up with the files that have landed and returns, which suits a scheduler. Given an interval
+such as `every="5 minutes"`, it keeps running until it is stopped.
 """

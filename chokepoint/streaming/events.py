@@ -10,7 +10,7 @@ from chokepoint.operators.cleaning import union_feeds
 from chokepoint.plans.events.tables import dated_events, report_count
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, catch_up
+from chokepoint.streaming.runner import FILES_PER_BATCH, follow
 
 # A subject's events belong to one burst while they are at most this many days apart.
 BURST_GAP_DAYS = 3
@@ -48,7 +48,11 @@ def merge_bursts(table: StoredTable, spans: DataFrame, label: str) -> None:
 
 
 def stream_event_bursts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep a table of each actor's bursts of activity current as events land; a late event can join two bursts."""
     columns = "subject string, first_day date, last_day date, events bigint, reports bigint, quarter date"
@@ -57,5 +61,5 @@ def stream_event_bursts(
     spans = events.withColumn("reports", report_count()).selectExpr(
         "subject", "day AS first_day", "day AS last_day", "1 AS events", "reports"
     )
-    catch_up(spans, table, partial(merge_bursts, table))
+    follow(spans, table, partial(merge_bursts, table), every)
     return table.read().drop("quarter")

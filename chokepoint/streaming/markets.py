@@ -15,11 +15,15 @@ from chokepoint.plans.prices.bars import BAR_COLUMNS, PRICES, daily_bars
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.schemas import RAW_SCHEMAS
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, catch_up, fold_into
+from chokepoint.streaming.runner import FILES_PER_BATCH, fold_into, follow
 
 
 def stream_weekly_price_bars(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep a table of weekly bars current as daily bars land.
 
@@ -36,11 +40,15 @@ def stream_weekly_price_bars(
     def combine(rows: DataFrame) -> DataFrame:
         return resample_ohlc(rows, [*series, "quarter"], "last_day", "week", extra=sums("bar_count"))
 
-    return fold_into(bars, table, combine).drop("quarter")
+    return fold_into(bars, table, combine, every).drop("quarter")
 
 
 def stream_news_windows(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep each commodity's bad-news share current for every day, over that day and the thirty before it."""
     columns = "commodity string, as_of date, total bigint, bad_news bigint, bad_percent double, quarter date"
@@ -56,12 +64,16 @@ def stream_news_windows(
         windows = daily_counts(stories).withColumn("as_of", F.explode(days))
         table.merge(windows.withColumn("quarter", F.trunc("as_of", "quarter")), combine, label)
 
-    catch_up(named_stories(stream_table(spark, input_dir, "news_stories", files_per_batch)), table, store)
+    follow(named_stories(stream_table(spark, input_dir, "news_stories", files_per_batch)), table, store, every)
     return table.read().drop("quarter")
 
 
 def stream_freight_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Append each distinct freight quote to a typed history once, however often and late it is sent again.
 
@@ -77,5 +89,5 @@ def stream_freight_ingest(
         bars = freight_bars(quotes.where(dated))
         history.append_distinct(bars.withColumn("quarter", F.trunc("date", "quarter")), label)
 
-    catch_up(stream_table(spark, input_dir, "freight_quotes", files_per_batch), history, store)
+    follow(stream_table(spark, input_dir, "freight_quotes", files_per_batch), history, store, every)
     return history.read().drop("quarter")

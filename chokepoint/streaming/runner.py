@@ -10,22 +10,20 @@ from chokepoint.sources.stored import StoredTable
 FILES_PER_BATCH = 10_000
 
 
-def catch_up(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None]) -> None:
-    """Pass all micro-batches that have not been processed yet to `store`, each with its label, and stop.
+def follow(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None], every: str = "") -> None:
+    """Pass each new micro-batch to `store` with its label: until caught up, or `every` interval until stopped.
 
     After a stop, Spark repeats the unfinished batch with the same rows and label, and tables ignore a label
     that they already hold. The stream's progress lives in the table's folder, so the two cannot part.
     """
-    (
-        rows.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{table.path}/_stream")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = rows.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{table.path}/_stream").start().awaitTermination()
 
 
-def fold_into(rows: DataFrame, table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def fold_into(
+    rows: DataFrame, table: StoredTable, combine: Callable[[DataFrame], DataFrame], every: str = ""
+) -> DataFrame:
     """Merge a stream into a table with `combine`, and return the table."""
-    catch_up(rows, table, lambda batch, label: table.merge(batch, combine, label))
+    follow(rows, table, lambda batch, label: table.merge(batch, combine, label), every)
     return table.read()

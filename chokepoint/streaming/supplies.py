@@ -18,7 +18,11 @@ OIL_SERIES = ("energy_product", "ref_area", "flow_breakdown")
 
 
 def stream_import_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep monthly import totals per commodity current as customs lines land, and count the late lines."""
     columns = "commodity string, year bigint, month bigint, line_count bigint, total_quantity double, late_lines bigint"
@@ -39,7 +43,7 @@ def stream_import_totals(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("commodity", "year", "month").agg(*sums(*measures))
 
-    return fold_into(contributions, table, combine)
+    return fold_into(contributions, table, combine, every)
 
 
 def newest_oil_figures(rows: DataFrame) -> DataFrame:
@@ -65,7 +69,11 @@ def newest_oil_figures(rows: DataFrame) -> DataFrame:
 
 
 def stream_oil_latest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str = "",
 ) -> DataFrame:
     """Keep the newest figure of each oil series, and its change, current as reports and corrections land."""
     columns = """energy_product string, ref_area string, flow_breakdown string, report_date date, current_value double,
@@ -75,4 +83,4 @@ def stream_oil_latest(
     reports = oil_flows(stream_table(spark, input_dir, "supply_reports", files_per_batch)).select(
         *OIL_SERIES, "report_date", F.col("value").alias("current_value"), "loaded_at"
     )
-    return fold_into(reports, table, newest_oil_figures).drop("loaded_at", "prev_loaded_at")
+    return fold_into(reports, table, newest_oil_figures, every).drop("loaded_at", "prev_loaded_at")

@@ -54,10 +54,12 @@ def code_maps(spark: SparkSession, **maps: Mapping) -> DataFrame:
 
 
 def land(folder: Path, name: str, rows: pa.Table) -> None:
-    """Add a file of rows to a raw table."""
+    """Add a file of rows to a raw table. It appears whole, as a running stream needs it to."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    target = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(rows, table / "_landing")
+    (table / "_landing").rename(target)
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -94,6 +96,28 @@ def test_a_correction_of_the_previous_oil_figure_arrives_in_a_later_batch(spark,
     assert_rows(latest, [(None, None, None, date(2024, 3, 1), 30, date(2024, 2, 1), 20, 50)])
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    def report(month):
+        row = {"date": f"2024-{month}", "obs_value": str(month)}
+        land(tmp_path, "supply_reports", raw_rows("supply_reports", [row], feed="oil", unit_measure="KBD"))
+
+    report(1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_oil_latest, spark, str(tmp_path), every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            report(2)
+            query.processAllAvailable()
+            # The first wait may end on a listing that began before the file had landed.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result().select("current_value", "previous_value"), [(2, 1)])
+
+
 def test_undated_rows_are_quarantined(spark, tmp_path):
     out = str(tmp_path / "out")
     quotes = [{"date": "?"}, {}, {"date": "1/1/2024"}]
