@@ -34,9 +34,13 @@ def daily_closes(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 
 def weekly_closes(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """One `close` per series and Monday-based `week`: the greatest of its latest day."""
-    weeks = bars.groupBy(*keys, F.trunc("day", "week").alias("week"))
-    return weeks.agg(F.max(F.struct("day", "close"))["close"].alias("close"))
+    """One `close` per series and Monday-based `week`: the greatest of its latest day.
+
+    A maximum per weekday can be kept in a hash table, whereas that of a (day, close) pair makes Spark sort the bars.
+    """
+    days = bars.withColumns({"week": F.trunc("day", "week"), "weekday": F.weekday("day")})
+    sunday_first = (F.expr(f"max(close) FILTER (WHERE weekday = {weekday})") for weekday in reversed(range(7)))
+    return days.groupBy(*keys, "week").agg(F.coalesce(*sunday_first).alias("close"))
 
 
 def weekly_returns(weeks: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:

@@ -23,12 +23,15 @@ def with_commodity(
 ) -> DataFrame:
     """Add `commodity`, the label of `cmdcode` in map hs6. Unmapped rows get `default`, or drop without one.
 
-    The feed stores codes as numbers, so those with a leading zero are found only with `pad_codes`.
+    The feed stores codes as numbers, so those with a leading zero are found only with `pad_codes`. The map's few
+    codes are turned into numbers, rather than every row's number into text.
     """
-    code = zero_padded(F.col("cmdcode"), 6) if pad_codes else F.col("cmdcode").cast("string")
+    number = F.col("code").try_cast("bigint")
+    spelling = zero_padded(number, 6) if pad_codes else number.cast("string")
+    goods = code_map(code_maps, "hs6").where(F.col("code") == spelling).withColumn("code", number)
     if default is None:
-        return map_codes(exports, code, code_map(code_maps, "hs6"), "commodity").where("commodity IS NOT NULL")
-    return map_codes(exports, code, code_map(code_maps, "hs6"), "commodity", default=F.lit(default))
+        return map_codes(exports, F.col("cmdcode"), goods, "commodity").where("commodity IS NOT NULL")
+    return map_codes(exports, F.col("cmdcode"), goods, "commodity", default=F.lit(default))
 
 
 def shipments(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
