@@ -180,3 +180,6 @@ JOBS_BY_SUBJECT = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
+
+# The jobs that publish a view of the raw tables, of which no copy is to be stored.
+VIEWS = (price_history, geo_events_live)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chokepoint.catalog import JOBS, JOBS_BY_SUBJECT
+from chokepoint.catalog import JOBS, JOBS_BY_SUBJECT, VIEWS
 from chokepoint.plans.dimensions.uploads import LAYOUTS, load_upload
 from chokepoint.session import build_session
 from chokepoint.sources.stored import StoredTable, register_views
@@ -44,16 +44,27 @@ def read_options(name: str, assignments: Sequence[str]) -> dict[str, object]:
 def run_job(
     spark: SparkSession, name: str, input_dir: str, output_dir: str, options: Mapping[str, object]
 ) -> DataFrame:
-    """Run a job by name. The result of one that stores nothing itself is stored under that name."""
+    """Run a job by name. The result of one that publishes nothing itself is stored under that name."""
     job = JOBS[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **options)
     result = job(spark, input_dir, **options)
+    if job in VIEWS:
+        return result
     table = StoredTable(spark, f"{output_dir}/{name}", result.schema)
     table.replace(result)
     return table.read()
 
 
+def run_query(spark: SparkSession, statement: str, output_dir: str, input_dir: str | None = None) -> DataFrame:
+    """Run SQL on the stored tables and, if the raw tables are given, on the live views of them."""
+    register_views(spark, output_dir)
+    if input_dir:
+        for publish_view in VIEWS:
+            publish_view(spark, input_dir)
+    return spark.sql(statement)
+
+
 def list_jobs() -> str:
     """Every job with the first line of its description, by subject."""
     lines = []
@@ -75,9 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         layout = LAYOUTS[arguments.layout]
         result = load_upload(build_session(), arguments.input, layout, arguments.output, arguments.strict)
     else:
-        spark = build_session()
-        register_views(spark, arguments.output)
-        result = spark.sql(arguments.statement)
+        result = run_query(build_session(), arguments.statement, arguments.output, arguments.input)
     result.show(arguments.rows)
 
 
@@ -102,4 +111,5 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[shared], help="run Spark SQL on the stored tables")
     query.add_argument("statement")
+    query.add_argument("--input", help="the raw tables, if the statement reads a live view")
     return parser

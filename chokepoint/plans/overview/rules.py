@@ -26,10 +26,12 @@ def status_changes(option: str, scores: Callable[[bool], DataFrame]) -> DataFram
 
     `scores` gives `commodity`, `item`, `score` and `status_color` with the option off or on.
     """
-    columns = "commodity", "item", "score AS {}_score", "status_color AS {}_status"
-    default = scores(False).selectExpr(*(column.format("default") for column in columns))
-    optional = scores(True).selectExpr(*(column.format("optional") for column in columns))
-    both = default.join(optional, ["commodity", "item"], "full")
+
+    def side(name: str, enabled: bool) -> DataFrame:
+        rows = scores(enabled).select("commodity", "item", "score", "status_color")
+        return rows.withColumnsRenamed({"score": f"{name}_score", "status_color": f"{name}_status"})
+
+    both = side("default", enabled=False).join(side("optional", enabled=True), ["commodity", "item"], "full")
     return both.where("default_status IS DISTINCT FROM optional_status").select(F.lit(option).alias("option"), "*")
 
 

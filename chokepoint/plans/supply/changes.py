@@ -43,12 +43,12 @@ INDUSTRIAL_MEASURE = {
     "attribute_description": "Production",
 }
 
-# The raw columns that tell series apart; each feed fills its own.
-_RAW_SERIES = (
-    *("commodity_code", "country_code", "attribute_id"),
-    *("energy_product", "ref_area", "flow_breakdown"),
-    *("symbol", "country_name", "category"),
-)
+# The raw columns that identify a series in each feed, near enough to tell how long it is.
+_RAW_SERIES = {
+    "agri": ("commodity_code", "country_code", "attribute_id"),
+    "oil": ("energy_product", "ref_area", "flow_breakdown"),
+    "industrial": ("symbol", "country_name", "category"),
+}
 
 _REPORT = """commodity_code string, country_code string, sub_commodity string, country string, unit_id string,
     unit_description string, attribute_id string, attribute_description string, month bigint,
@@ -131,7 +131,8 @@ def report_changes(reports: DataFrame, source: DataFrame, task_rows: int = TASK_
     )
     series = ["commodity_code", "country_code", "attribute_id", "feed", "sub_commodity", "country", "wording"]
     order = ["report_date", "current_value", "calendar_year", "month", "unit", "unit_description"]
-    rows = slice_long_series(rows, series, order, source.select(*_RAW_SERIES), task_rows)
+    raw_series = F.coalesce(*(F.when(F.col("feed") == name, F.xxhash64(*keys)) for name, keys in _RAW_SERIES.items()))
+    rows = slice_long_series(rows, series, order, source.select("feed", raw_series.alias("series")), task_rows)
     current, previous = F.col("current_value"), F.col("before.current_value")
     cap = F.when(is_agri, AGRI_CHANGE_CAP).otherwise(CHANGE_CAP)
     changes = neighbours(rows, series, order, ["report_date", "current_value"]).withColumns(

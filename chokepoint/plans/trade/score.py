@@ -135,7 +135,7 @@ def compare_publications(
 
 def lane_changes(trade_exports: DataFrame) -> DataFrame:
     """Each lane's weight in every finished quarter that it has, against the calendar quarter before."""
-    rows = _in_quarters(bilateral(trade_exports)).where(" AND ".join(f"{key} IS NOT NULL" for key in LANE))
+    rows = _in_quarters(bilateral(trade_exports)).dropna(subset=LANE)
     totals = rows.groupBy(*LANE, "quarter_num").agg(F.sum("netwgt").alias("total_netwgt"))
     finished = drop_latest_period(totals, "quarter_num", among=rows)
     changes = _quarter_change(finished, LANE, "total_netwgt", "prev_total_netwgt", "netwgt_qoq_change")

@@ -56,7 +56,10 @@ class Dataset:
         return table.read()
 
     def publish_view(self, result: DataFrame) -> DataFrame:
-        """Check the result and register it as a session view, which is evaluated on every read."""
+        """Check the result and register it as a session view, which is evaluated on every read.
+
+        Spark lists a view's files once; `REFRESH TABLE` makes it take in those that have landed since.
+        """
         self.check(result)
         view = result.to(self.schema())
         view.createOrReplaceTempView(self.name)

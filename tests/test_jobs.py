@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -56,8 +57,14 @@ def test_the_price_history_is_a_sorted_view_of_the_raw_files(spark, rough_dir):
     assert all("/price_bars.parquet/" in path for path in view.inputFiles())
 
 
-def test_the_live_events_are_a_view_with_roles(spark, tiny_dir):
-    JOBS["geo_events_live"](spark, tiny_dir)
+def test_the_live_events_are_a_view_with_roles_that_follows_its_files(spark, tmp_path):
+    events = raw_rows("geo_events", [{"feed": "live", "loc_lat": "12.5"}, {"feed": "archive"}])
+    land(tmp_path, "geo_events", events)
+    cli.run_job(spark, "geo_events_live", str(tmp_path), str(tmp_path / "out"), {})
+    land(tmp_path, "geo_events", events)
+    spark.sql("REFRESH TABLE geo_events_live")
+    assert_rows(spark.sql("SELECT loc_lat FROM geo_events_live"), [(12.5,), (12.5,)])
+    assert not (tmp_path / "out").exists()
     schema = spark.table("geo_events_live").schema
     roles = [schema[name].metadata.get(GEO_ROLE) for name in ("loc_lat", "loc_lon", "subject_country", "title")]
     assert roles == ["latitude", "longitude", "country", None]
@@ -147,10 +154,16 @@ def test_the_command_line_lists_runs_and_queries(spark, sample_dir, tmp_path, ca
     stored = StoredTable.open(spark, str(tmp_path), "latest_prices").read()
     assert_rows(stored.selectExpr("date_add(last_day, int(days_stale))").distinct(), [(date(2025, 3, 1),)])
     capsys.readouterr()
-    cli.main(["query", "SELECT max(days_stale) FROM latest_prices", "--output", str(tmp_path)])
+    statement = "SELECT max(days_stale) FROM latest_prices JOIN price_history USING (symbol)"
+    cli.main(["query", statement, "--input", sample_dir, "--output", str(tmp_path)])
     assert "days_stale" in capsys.readouterr().out
 
 
+def test_every_job_is_documented_in_its_own_words():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listing for name, job in JOBS.items())
+
+
 def test_options_are_read_by_the_type_of_their_default():
     assert cli.read_options("news_score", ["smooth=true"]) == {"smooth": True}
     assert cli.read_options("price_bar_upsert", ["cutoffs=2024-01-02"]) == {"cutoffs": (datetime(2024, 1, 2),)}
