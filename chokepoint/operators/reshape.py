@@ -54,9 +54,17 @@ def complete_grid(
 ) -> DataFrame:
     """Give every entity, or every entity and period, a row; cells outside that grid are dropped.
 
-    `entities` holds distinct keys and `periods` one calendar column, named as in `cells`. Measures of added cells
-    are null unless `fill` gives them a value.
+    `entities` holds distinct keys and `periods` one calendar column, named as in `cells`, which has at most one row
+    per cell. Measures of added cells are null unless `fill` gives them a value. Only the cells that exist are
+    shuffled, packed by entity, and the grid comes out partitioned for windows over its entities.
     """
-    grid = entities if periods is None else repeat_per_value(entities, periods)
-    completed = grid.join(cells, grid.columns, "left")
-    return completed.fillna(dict(fill)) if fill else completed
+    keys = entities.columns
+    if periods is None:
+        grid = entities.join(cells, keys, "left")
+    else:
+        (period,) = periods.columns
+        cell = F.struct(period, F.struct(cells.drop(*keys, period).columns))
+        packed = cells.dropna(subset=period).groupBy(keys).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
+        spread = repeat_per_value(entities.join(packed, keys, "left"), periods)
+        grid = spread.withColumn("_cell", F.col("_cells")[F.col(period)]).select(*keys, period, "_cell.*")
+    return grid.fillna(dict(fill)) if fill else grid

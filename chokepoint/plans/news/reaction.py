@@ -37,7 +37,7 @@ def price_reactions(news_stories: DataFrame, price_bars: DataFrame, crosswalk: D
         .agg(F.count("*").alias("bad_stories"))
     )
     reaction = percent_change(F.col("close_after"), F.col("close_before")).alias("reaction_pct")
-    matched = around.where("close_after IS NOT NULL").join(bad_days, ["commodity", "news_day"])
+    matched = around.where("close_after IS NOT NULL").join(join_side(bad_days), ["commodity", "news_day"])
     return matched.select("commodity", "news_day", "symbol", "bad_stories", "close_before", "close_after", reaction)
 
 

@@ -104,7 +104,8 @@ def score_news(
 def replay_news_score(news_stories: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The unrounded score for every `as_of` day of a range, from the stories dated up to that day.
 
-    Stories are counted per day once; only those counts are spread over the days whose windows they fall in.
+    Stories are counted per day once; only those counts are spread over the days whose windows they fall in, within
+    the task that then sums them.
     """
     reach = 2 * WINDOW_DAYS
     stories = named_stories(news_stories).where(F.col("day").between(first_day - timedelta(reach), last_day))
@@ -115,7 +116,8 @@ def replay_news_score(news_stories: DataFrame, first_day: date, last_day: date)
         for window, inside in {"last": recent, "prior": ~recent}.items()
         for name, count in {"total": "total", "bad": "bad_news"}.items()
     ]
-    counts = daily_counts(stories).withColumn("as_of", F.explode(days)).groupBy("as_of", "commodity").agg(*sums)
+    spread = daily_counts(stories).repartition("commodity").withColumn("as_of", F.explode(days))
+    counts = spread.groupBy("as_of", "commodity").agg(*sums)
     scores = score_counts(counts.withColumn("busiest", F.max("last_total").over(Window.partitionBy("as_of"))))
     return band(scores.select(*counts.columns, "score"), F.round("score", 1), NEWS_BANDS)
 
