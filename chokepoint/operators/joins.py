@@ -72,15 +72,17 @@ def link_dimension(
 def pair_feeds(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """The full outer join of two tables that both grow, either of which may have a hot key.
 
-    An inner join is the only kind that Spark can split on both sides, so unmatched rows are found apart.
+    An inner join is the only kind that Spark can split on both sides, so unmatched rows are found apart. Neither
+    table is broadcast, since the size of its files says little when long texts repeat.
     """
-    if is_small(right):
-        return link_dimension(left, right, left_key, right_key)
+    same_key = F.col(left_key) == F.col(right_key)
+    if is_small(left) and is_small(right):
+        return left.join(right, same_key, "full")
     keys = left.select(F.col(left_key).alias("_shared")).distinct()
     other_keys = right.select(F.col(right_key).alias("_shared")).distinct()
     shared = broadcast_if_small(stage(keys.join(other_keys, "_shared")))
     return union_feeds(
-        left.join(right, F.col(left_key) == F.col(right_key)),
+        left.join(right.hint("merge"), same_key),
         left.join(shared, F.col(left_key) == F.col("_shared"), "left_anti"),
         right.join(shared, F.col(right_key) == F.col("_shared"), "left_anti"),
     )

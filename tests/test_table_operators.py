@@ -96,7 +96,8 @@ def test_outer_joins_equal_a_full_join(spark, join, known_size):
     left = frame(spark, "a string, x int", [("hot", n) for n in range(5)] + [("left", 1), (None, 2), (None, 2)])
     right = frame(spark, "b string, y int", [("hot", 1), ("hot", 1), ("right", 2), ("right", 2), (None, 3)])
     expected = tuples(left.join(right, left.a == right.b, "full"))
-    assert_rows(join(left, stage(right) if known_size else right, "a", "b"), expected)
+    sides = map(stage, (left, right)) if known_size else (left, right)
+    assert_rows(join(*sides, "a", "b"), expected)
 
 
 def test_only_tables_of_a_measured_size_are_small(spark):
