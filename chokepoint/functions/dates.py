@@ -71,8 +71,8 @@ def month_start(year: Column, month: Column) -> Column:
 
 
 def quarter_number(year: Column, month: Column) -> Column:
-    """A quarter as year * 10 + quarter, such as 20243; null unless the month is 1 to 12."""
-    return F.when(month.between(1, 12), year.cast("bigint") * 10 + F.ceil(month / 3))
+    """A quarter as year * 10 + quarter, such as 20243; null unless the month is 1 to 12 and the number fits."""
+    return F.when(month.between(1, 12), F.try_add(F.try_multiply(year.cast("bigint"), F.lit(10)), F.ceil(month / 3)))
 
 
 def previous_quarter(quarter: Column) -> Column:

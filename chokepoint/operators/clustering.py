@@ -34,6 +34,8 @@ def _cluster_means(points: DataFrame) -> dict[int, list[float]]:
     coordinates = points.select("cluster", F.posexplode("vector").alias("axis", "value"))
     means = {}
     for cluster, _, value in sorted(coordinates.groupBy("cluster", "axis").avg("value").collect()):
+        if not math.isfinite(value):
+            raise ValueError(f"cluster {cluster} has a point that is not finite, so its mean could never settle")
         means.setdefault(cluster, []).append(value)
     return means
 

@@ -67,6 +67,7 @@ def test_reading_does_not_depend_on_the_time_zone_or_on_ansi_mode(spark, configu
 def test_quarters(spark):
     numbers = {1: 20241, 3: 20241, 4: 20242, 12: 20244, 0: None, 52: None}
     assert evaluate(spark, lambda month: dates.quarter_number(F.lit(2024), month), numbers, "bigint") == numbers
+    assert evaluate(spark, lambda year: dates.quarter_number(year, F.lit(1)), [2**62], "bigint") == {2**62: None}
     before = {20241: 20234, 20242: 20241, 20244: 20243}
     assert evaluate(spark, dates.previous_quarter, before, "bigint") == before
 

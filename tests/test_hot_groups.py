@@ -178,3 +178,8 @@ def test_clusters_settle_on_their_means_from_a_single_starting_group(spark, dist
     means = np.array([vector[cluster == number].mean(axis=0) for number in range(clusters)])
     assert np.allclose(np.linalg.norm(vector - means[cluster], axis=1), distance)
     assert np.allclose(np.linalg.norm(vector[:, None] - means, axis=2).min(axis=1), distance, atol=1e-3)
+
+
+def test_clustering_rejects_points_that_are_not_finite(spark):
+    with pytest.raises(ValueError, match="not finite"):
+        refine_clusters(frame(spark, "vector array<double>, cluster bigint", [([float("nan")], 0)]), k=2)
