@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from chokepoint.operators.graphs import connected_components
 from chokepoint.operators.joins import attach
+from chokepoint.operators.sketches import partial_sketches
 from chokepoint.sources.raw import read_table
 
-# How many tasks share the first level of merging sketches.
-_SKETCH_MERGERS = 256
-
 
 def frequent_actors(geo_events: DataFrame, share: float = 0.0025) -> DataFrame:
     """The actors with about `share` or more of all mentions as subject or object, from one pass.
@@ -21,13 +19,11 @@ def frequent_actors(geo_events: DataFrame, share: float = 0.0025) -> DataFrame:
     """
     mentions = geo_events.select(F.explode(F.array("subject", "object")).alias("actor")).where("actor != ''")
     tracked = math.ceil(20 / share)
-    sketches = mentions.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
-        F.expr(f"approx_top_k_accumulate(actor, {tracked}) AS sketch"), F.count("*").alias("mentions")
-    )
+    sketches = partial_sketches(mentions, [], F.expr(f"approx_top_k_accumulate(actor, {tracked})"))
     # Grouping by a constant, unlike a global aggregate, gives no row when there is no sketch to merge.
     leaders = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)}) AS leaders"),
-        F.sum("mentions").alias("total_mentions"),
+        F.sum("records").alias("total_mentions"),
     )
     estimates = leaders.select(F.inline("leaders").alias("actor", "mentions"), "total_mentions")
     return estimates.where(F.col("mentions") >= share * F.col("total_mentions"))

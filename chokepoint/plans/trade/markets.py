@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chokepoint.operators.clustering import refine_clusters
 from chokepoint.operators.lookups import code_map
 from chokepoint.operators.series import period_change
+from chokepoint.operators.sketches import partial_sketches
 from chokepoint.plans.trade.flows import LANE, OTHER, bilateral, shipments, with_commodity, with_unit_value
 from chokepoint.session import checkpoint
 from chokepoint.sources.raw import read_tables
@@ -13,8 +14,8 @@ from chokepoint.sources.raw import read_tables
 # 2^14 registers give a standard error of 0.8%.
 LANE_SKETCH_BITS = 14
 
-# Estimated quantiles are at most one part in this many off in rank.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and about 0.15% off in rank beyond that.
+QUANTILE_SKETCH_SIZE = 2000
 
 
 def rank_exporters(trade_exports: DataFrame, code_maps: DataFrame, top: int = 5) -> DataFrame:
@@ -45,9 +46,7 @@ def estimate_lanes(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
     The yearly sketches are merged for the overall figure, so the rows are read and hashed once.
     """
     rows = with_commodity(bilateral(trade_exports).dropna(subset=["refyear", *LANE]), code_maps, OTHER)
-    years = rows.groupBy("commodity", "refyear").agg(
-        F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64(*LANE), LANE_SKETCH_BITS).alias("sketch")
-    )
+    years = partial_sketches(rows, ["commodity", "refyear"], F.hll_sketch_agg(F.xxhash64(*LANE), LANE_SKETCH_BITS))
     return years.groupingSets([["commodity", "refyear"], ["commodity"]], "commodity", "refyear").agg(
         F.sum("records").alias("record_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lanes")
     )
@@ -55,13 +54,14 @@ def estimate_lanes(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 def estimate_unit_values(trade_exports: DataFrame, code_maps: DataFrame) -> DataFrame:
     """The estimated 5th, 50th and 95th percentile of value per kilogram, per commodity and year."""
-    levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    quantiles = F.percentile_approx("unit_value", list(levels.values()), QUANTILE_ACCURACY)
-    return (
-        with_commodity(with_unit_value(bilateral(trade_exports)), code_maps, OTHER)
-        .groupBy("commodity", "refyear")
-        .agg(F.count("*").alias("record_count"), *(quantiles[index].alias(name) for index, name in enumerate(levels)))
+    keys, levels = ["commodity", "refyear"], {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    rows = with_commodity(with_unit_value(bilateral(trade_exports)), code_maps, OTHER)
+    sketches = partial_sketches(rows, keys, F.kll_sketch_agg_double("unit_value", QUANTILE_SKETCH_SIZE))
+    merged = sketches.groupBy(keys).agg(
+        F.sum("records").alias("record_count"), F.expr("kll_merge_agg_double(sketch) AS sketch")
     )
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, {level}D) AS {name}" for name, level in levels.items())
+    return merged.selectExpr(*keys, "record_count", *quantiles)
 
 
 def cluster_exporters(trade_exports: DataFrame, code_maps: DataFrame, clusters: int = 6) -> DataFrame:

@@ -13,7 +13,13 @@ from chokepoint.plans.events import sql as events_sql
 from chokepoint.plans.events.actors import frequent_actors, frequent_event_actors
 from chokepoint.plans.news.classifier import BAD_NEWS_MODEL, bad_news_classifier, classify_stories, train_model
 from chokepoint.plans.trade import sql as trade_sql
-from chokepoint.plans.trade.markets import approx_trade_lanes, approx_unit_value_quantiles, exporter_profile_clusters
+from chokepoint.plans.trade.markets import (
+    approx_trade_lanes,
+    approx_unit_value_quantiles,
+    estimate_lanes,
+    estimate_unit_values,
+    exporter_profile_clusters,
+)
 from chokepoint.plans.trade.network import exporter_network_rank
 from tests.brute_force import plain_pagerank
 from tests.support import assert_rows, code_maps, frame, land, map_rows, raw_frame, raw_rows, run_sql, tuples
@@ -71,6 +77,22 @@ def test_quantile_estimates_are_values_of_about_the_right_rank(spark, trade_dir)
             assert min(abs(place - level * len(values)) for place in places) <= 0.002 * len(values) + 1
 
 
+def test_sketches_stay_close_on_a_group_far_larger_than_they_are(spark):
+    size = 200_000
+    exports = spark.range(1, size + 1, numPartitions=7).selectExpr(
+        "2024L AS refyear",
+        "false AS isaggregate",
+        "1L AS cmdcode",
+        "id DIV 1000 AS reportercode",
+        "id % 1000 AS partnercode",
+        "1D AS netwgt",
+        "double(id) AS primaryvalue",
+    )
+    _, _, records, *quantiles = estimate_unit_values(exports, code_maps(spark)).first()
+    assert records == size and quantiles == pytest.approx([0.05 * size, 0.5 * size, 0.95 * size], abs=0.005 * size)
+    assert estimate_lanes(exports, code_maps(spark)).first().lanes == pytest.approx(size, rel=0.03)
+
+
 def test_network_rank_equals_a_plain_iteration(spark, trade_dir):
     graphs = defaultdict(dict)
     for commodity, buyer, seller, weight in tuples(run_sql(trade_dir, trade_sql.SUPPLIER_WEIGHTS)):
