@@ -1,165 +1,93 @@
 """Graph measures over edge tables with the columns `source` and `target`.
 
-Each measure runs as repeated joins, with every step staged in the shared folder. Where a count shows that a
-graph fits a task, it is solved there instead, which saves a Spark job per step. The in-task functions are
-closures, so executors need numpy and pyarrow but not this package.
+Each runs as rounds of joins and aggregates, the same for a graph of any size. Aggregates reduce a hub before the
+shuffle, and joins are of the shape in which adaptive execution splits one. Lineage is cut in the shared folder.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chokepoint.operators.cleaning import union_feeds
-from chokepoint.operators.joins import attach, broadcast_if_small
-from chokepoint.session import checkpoint, stage
-from chokepoint.settings import TASK_ROWS
+from chokepoint.operators.joins import attach
+from chokepoint.session import stage
 
-# The most nodes whose matrix of distances a single task is asked to fill.
-TASK_NODES = 1_000
+_ROUNDS_PER_STAGE = 5
 
 
-def pagerank(
-    edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.85, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def pagerank(edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank of every `node` of each `graph`, as `rank`, with its number of `incoming` edges.
 
     Edges are distinct and have a positive `weight`. Ranks start even and sum to 1 per graph; a node without
     outgoing edges spreads its rank evenly.
+
+    What those nodes hold together is carried along as the rank of a pool, a null node with an edge to every other.
+    Whatever flows to one of them also flows to the pool. A round is thus one join and one sum.
+    """
+    edges = stage(edges.select(graph, "source", "target", "weight"))
+    ends = edges.selectExpr(graph, "stack(2, source, weight, 0, target, NULL, 1) AS (node, weight, entering)")
+    nodes = stage(ends.groupBy(graph, "node").agg(F.sum("weight").alias("outflow"), F.sum("entering").alias("incoming")))
+    nodes = attach(nodes, nodes.groupBy(graph).agg((1 / F.count("*")).alias("even")), [graph])
+
+    outflows = nodes.selectExpr(graph, "node AS source", "outflow")
+    along_edges = edges.join(outflows, [graph, "source"]).selectExpr(graph, "source", "target", "weight / outflow AS share")
+    flows = along_edges.union(nodes.selectExpr(graph, "NULL", "node", "even"))
+    receivers = nodes.selectExpr(
+        graph, "node AS target", "explode(IF(outflow IS NULL, array(node, NULL), array(node))) AS receiver"
+    )
+    origin, node = (F.struct(graph, F.col(end).alias("id")) for end in ("source", "receiver"))
+    flows = stage(flows.join(receivers, [graph, "target"]).select(origin.alias("origin"), node.alias("node"), "share"))
+
+    even = F.sum(F.when(F.col("origin.id").isNull(), F.col("share")))
+    ranks = flows.groupBy(f"node.{graph}", "node.id").agg(even.alias("rank"))
+    for step in range(1, steps + 1):
+        passed = flows.join(ranks, F.col("origin") == F.struct(graph, "id"))
+        rank = (1 - damping) * even + damping * F.sum(F.col("rank") * F.col("share"))
+        ranks = passed.groupBy(f"node.{graph}", "node.id").agg(rank.alias("rank"))
+        if step % _ROUNDS_PER_STAGE == 0:
+            ranks = stage(ranks)
+    return ranks.withColumnRenamed("id", "node").join(nodes, [graph, "node"]).select(graph, "node", "rank", "incoming")
+
+
+def hop_distances(edges: DataFrame, graph: str) -> DataFrame:
+    """Per `graph`, each pair of a `source` and another `target` reachable from it, with the fewest `hops`.
+
+    Each round extends the longest paths known by all paths known, which doubles the reach.
     """
-    edges = checkpoint(edges.select(graph, "source", "target", "weight"))
-    if _largest_graph(edges, graph) <= task_rows:
-        return _pagerank_in_tasks(edges, graph, steps, damping)
-
-    ends = F.expr("inline(array(struct(source AS node, 0 AS entering), struct(target AS node, 1 AS entering)))")
-    nodes = stage(edges.select(graph, ends).groupBy(graph, "node").agg(F.sum("entering").alias("incoming")))
-    nodes = attach(nodes, nodes.groupBy(graph).agg(F.count("*").alias("nodes")), [graph])
-    outflow = edges.groupBy(graph, "source").agg(F.sum("weight").alias("outflow"))
-    shares = stage(attach(edges, outflow, [graph, "source"]).withColumn("share", F.expr("weight / outflow")))
-    ranks = nodes.withColumn("rank", 1 / F.col("nodes"))
-    for _ in range(steps):
-        passed = shares.join(ranks.withColumnRenamed("node", "source"), [graph, "source"])
-        received = stage(
-            passed.groupBy(graph, F.col("target").alias("node")).agg(F.expr("sum(rank * share) AS received"))
-        )
-        # What no edge carried is the rank of the nodes without outgoing edges.
-        stranded = received.groupBy(graph).agg((1 - F.sum("received")).alias("stranded"))
-        income = F.expr("coalesce(received, 0) + stranded / nodes")
-        ranks = attach(nodes.join(received, [graph, "node"], "left"), stranded, [graph])
-        ranks = ranks.withColumn("rank", (1 - damping) / F.col("nodes") + damping * income)
-    return ranks.select(graph, "node", "rank", "incoming")
-
-
-def hop_distances(edges: DataFrame, graph: str, task_nodes: int = TASK_NODES) -> DataFrame:
-    """Per `graph`, each pair of a `source` and another `target` reachable from it, with the fewest `hops`."""
-    edges = checkpoint(edges.select(graph, "source", "target").where("source != target").distinct())
-    nodes = edges.select(graph, F.explode(F.array("source", "target"))).distinct()
-    if _largest_graph(nodes, graph) <= task_nodes:
-        return _hop_distances_in_tasks(edges, graph)
-
-    onward = broadcast_if_small(stage(edges.toDF(graph, "target", "next")))
-    frontier = edges.withColumn("hops", F.lit(1).cast("bigint"))
-    found = [frontier]
-    while not frontier.isEmpty():
-        longer = frontier.join(onward, [graph, "target"]).where("source != next")
-        longer = longer.selectExpr(graph, "source", "next AS target", "hops + 1 AS hops").distinct()
-        frontier = stage(longer.join(union_feeds(*found), [graph, "source", "target"], "left_anti"))
-        found.append(frontier)
-    return union_feeds(*found)
-
-
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    direct = edges.select(graph, "source", "target").where("source != target").distinct()
+    known, reach = stage(direct.withColumn("hops", F.lit(1).cast("bigint"))), 1
+    while not (longest := known.where(F.col("hops") == reach)).isEmpty():
+        longer = longest.join(known.toDF(graph, "target", "next", "further"), [graph, "target"])
+        paths = known.union(longer.where("source != next").selectExpr(graph, "source", "next", "hops + further"))
+        known, reach = stage(paths.groupBy(graph, "source", "target").agg(F.min("hops").alias("hops"))), 2 * reach
+    return known
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of an undirected graph with a `component`, one of the nodes connected to it.
 
-    A node without neighbours is given as an edge to itself. In each step every node merges into the neighbour
-    with the least hash. That shrinks any graph by a constant factor on average, so long chains need only
-    logarithmically many steps, and as it is an aggregate, hubs are reduced before the shuffle.
+    A node without neighbours is given as an edge to itself. In each round every node chooses the neighbour with the
+    least hash, and merges into that one or into that one's choice, whichever hashes lower. Stars and cliques collapse
+    at once, and a chain shrinks by a constant factor, so that it needs only logarithmically many rounds.
     """
     both_ways = F.expr("stack(2, source, target, target, source) AS (node, neighbour)")
     undirected = ["least(source, target) AS source", "greatest(source, target) AS target"]
     merges = []
-    while not merges or edges.count() > task_rows:
-        step = F.lit(len(merges))
-        own, neighbours = (F.struct(F.xxhash64(step, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        leader = F.min(F.least(own, neighbours))["id"].alias("component")
-        merged = stage(edges.select(both_ways).groupBy("node").agg(leader))
-        relabelled = _relabel(_relabel(edges, "source", merged), "target", merged)
+    while not merges or not edges.isEmpty():
+        lot = F.xxhash64(F.lit(len(merges)), "neighbour")
+        choice = F.struct(F.expr("node = neighbour AS is_loop"), lot.alias("lot"), F.col("neighbour").alias("id"))
+        choices = stage(edges.select(both_ways).groupBy("node").agg(F.min(choice).alias("choice")))
+        chained = choices.join(choices.toDF("chosen", "onward"), F.col("choice.id") == F.col("chosen"))
+        merged = stage(chained.select("node", F.least("choice", "onward")["id"].alias("component")))
+        relabelled = relabel(relabel(edges, "source", merged), "target", merged)
         edges = stage(relabelled.where("source != target").selectExpr(undirected).distinct())
         merges.append(merged)
 
-    components = _components_in_one_task(edges)
+    components = merges.pop()
     for merged in reversed(merges):
-        components = _relabel(merged, "component", stage(components))
+        components = stage(relabel(merged, "component", components))
     return components
 
 
-def _largest_graph(rows: DataFrame, graph: str) -> int:
-    return rows.groupBy(graph).count().agg(F.max("count")).first()[0] or 0
-
-
-def _relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    labels = broadcast_if_small(components.toDF("_node", "_component"))
-    joined = df.join(labels, F.col(column) == F.col("_node"), "left")
+def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their component, from a table of those two. Other values stay."""
+    joined = df.join(components.toDF("_node", "_component"), F.col(column) == F.col("_node"), "left")
     return joined.withColumn(column, F.coalesce("_component", column)).drop("_node", "_component")
-
-
-def _pagerank_in_tasks(edges: DataFrame, graph: str, steps: int, damping: float) -> DataFrame:
-    def solve(table):
-        ends = np.concatenate([table["source"].to_numpy(), table["target"].to_numpy()])
-        nodes, places = np.unique(ends, return_inverse=True)
-        (source, target), size = np.split(places, 2), len(nodes)
-        weight = table["weight"].to_numpy()
-        outflow = np.bincount(source, weight, size)
-        share = weight / outflow[source]
-        rank = np.full(size, 1 / size)
-        for _ in range(steps):
-            income = np.bincount(target, rank[source] * share, size) + rank[outflow == 0].sum() / size
-            rank = (1 - damping) / size + damping * income
-        incoming = np.bincount(target, minlength=size)
-        return pa.table({graph: pa.repeat(table[graph][0], size), "node": nodes, "rank": rank, "incoming": incoming})
-
-    types = dict(edges.dtypes)
-    schema = f"{graph} {types[graph]}, node {types['source']}, rank double, incoming bigint"
-    return edges.groupBy(graph).applyInArrow(solve, schema)
-
-
-def _hop_distances_in_tasks(edges: DataFrame, graph: str) -> DataFrame:
-    def solve(table):
-        ends = np.concatenate([table["source"].to_numpy(), table["target"].to_numpy()])
-        nodes, places = np.unique(ends, return_inverse=True)
-        size = len(nodes)
-        # No path is as long as the number of nodes, so that number stands for "unreachable".
-        hops = np.full((size, size), size, dtype=np.int64)
-        hops[tuple(np.split(places, 2))] = 1
-        for via in range(size):
-            arriving = np.flatnonzero(hops[:, via] < size)
-            hops[arriving] = np.minimum(hops[arriving], hops[arriving, via, None] + hops[via])
-        np.fill_diagonal(hops, size)
-        source, target = np.nonzero(hops < size)
-        name = pa.repeat(table[graph][0], len(source))
-        return pa.table({graph: name, "source": nodes[source], "target": nodes[target], "hops": hops[source, target]})
-
-    types = dict(edges.dtypes)
-    schema = f"{graph} {types[graph]}, source {types['source']}, target {types['target']}, hops bigint"
-    return edges.groupBy(graph).applyInArrow(solve, schema)
-
-
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def solve(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                parent[root(source)] = root(target)
-        if parent:
-            nodes = list(parent)
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    node_type = dict(edges.dtypes)["source"]
-    return edges.coalesce(1).mapInArrow(solve, f"node {node_type}, component {node_type}")

@@ -115,17 +115,15 @@ def random_edges(seed, nodes, edges):
     return random.Random(seed).sample(list(itertools.permutations(range(nodes), 2)), edges)
 
 
-@pytest.mark.parametrize("task_rows", [0, 1000])
-def test_pagerank_by_joins_and_in_tasks(spark, task_rows):
+def test_pagerank_of_several_graphs(spark):
     graphs = {"web": {edge: 1.0 + sum(edge) for edge in random_edges(3, 12, 20)}, "pair": {(1, 2): 5.0}}
     rows = [(name, *edge, weight) for name, edges in graphs.items() for edge, weight in edges.items()]
     table = frame(spark, "g string, source bigint, target bigint, weight double", rows)
-    ranks = pagerank(table, "g", steps=3, task_rows=task_rows)
-    assert_rows(ranks, [(name, *row) for name, edges in graphs.items() for row in plain_pagerank(edges, steps=3)])
+    ranks = pagerank(table, "g", steps=20)
+    assert_rows(ranks, [(name, *row) for name, edges in graphs.items() for row in plain_pagerank(edges, steps=20)])
 
 
-@pytest.mark.parametrize("task_nodes", [0, 1000])
-def test_hop_distances_by_joins_and_in_tasks(spark, task_nodes):
+def test_hop_distances_of_several_graphs(spark):
     graphs = {"web": random_edges(4, 10, 22), "ring": [(n, (n + 1) % 5) for n in range(5)] * 2 + [(0, 0)]}
     expected = []
     for name, edges in graphs.items():
@@ -137,15 +135,14 @@ def test_hop_distances_by_joins_and_in_tasks(spark, task_nodes):
                 queue += onward
             expected += [(name, start, node, count) for node, count in hops.items() if count]
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    assert_rows(hop_distances(frame(spark, "g string, source bigint, target bigint", rows), "g", task_nodes), expected)
+    assert_rows(hop_distances(frame(spark, "g string, source bigint, target bigint", rows), "g"), expected)
 
 
-@pytest.mark.parametrize("task_rows", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark, task_rows):
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub0", f"hub{n}") for n in range(1, 100)] * 2
     edges.append(("loner0", "loner0"))
     found = defaultdict(list)
-    for node, component in tuples(connected_components(frame(spark, "source string, target string", edges), task_rows)):
+    for node, component in tuples(connected_components(frame(spark, "source string, target string", edges))):
         found[component].append(node)
     sizes = {"chain": 151, "hub": 100, "loner": 1}
     expected = [sorted(f"{name}{n}" for n in range(size)) for name, size in sizes.items()]
