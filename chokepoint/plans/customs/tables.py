@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from chokepoint.plans.customs.lines import dated_lines, line_month, line_quantity, with_commodity, with_country
 from chokepoint.session import run_together
 from chokepoint.sources.datasets import Dataset
-from chokepoint.sources.deliveries import delivery_ends, landed_since, new_deliveries
-from chokepoint.sources.raw import read_table, read_tables
+from chokepoint.sources.raw import landed_since, read_tables, stream_table
 from chokepoint.sources.schemas import RAW_SCHEMAS
 from chokepoint.sources.stored import StoredTable, output_folder
+from chokepoint.streaming.deliveries import take_deliveries
 
 # Where the first delivery of lines ends unless the caller cuts them differently.
 LINE_CUTOFFS = (datetime(2025, 4, 1),)
@@ -51,19 +51,17 @@ def customs_month_reload(
     A delivery writes only to the months that it has lines for, and is added once however often the job runs.
     Lines without a month go to a quarantine.
     """
-    raw, folder = read_table(spark, input_dir, "customs_lines"), output_folder(spark, output_dir)
+    raw, folder = stream_table(spark, input_dir, "customs_lines"), output_folder(spark, output_dir)
     columns = RAW_SCHEMAS["customs_lines"]
     by_month = StoredTable.declare(spark, folder, "customs_by_month", f"{columns}, report_date date", "report_date")
     quarantine = StoredTable.declare(spark, folder, "customs_quarantine", columns)
-    ends = delivery_ends(raw, cutoffs)
 
-    def catch_up(table: StoredTable, lines: DataFrame) -> None:
-        for label, delivery in new_deliveries(lines, ends, table.labels()):
-            table.append(delivery, label)
-
-    loads = {"dated": (by_month, dated_lines(raw)), "undated": (quarantine, raw.where(line_month().isNull()))}
-    run_together(spark, {name: partial(catch_up, *load) for name, load in loads.items()})
+    def add(lines: DataFrame, label: str) -> None:
+        dated = partial(by_month.append, dated_lines(lines), label)
+        undated = partial(quarantine.append, lines.where(line_month().isNull()), label)
+        run_together(spark, {"dated": dated, "undated": undated})
 
+    take_deliveries(raw, by_month, cutoffs, add)
     is_added = landed_since(max(cutoffs)) if cutoffs else F.lit(True)
     months = by_month.read().groupBy("report_date").agg(
         F.count("*").alias("line_count"),

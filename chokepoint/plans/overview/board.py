@@ -21,8 +21,7 @@ from chokepoint.plans.supply.score import SUPPLY_SCORE, balance_supply, score_su
 from chokepoint.plans.trade.score import EXPORT_SCORE, score_exports
 from chokepoint.session import run_together
 from chokepoint.settings import AS_OF
-from chokepoint.sources.deliveries import landed_since
-from chokepoint.sources.raw import read_table
+from chokepoint.sources.raw import landed_since, read_table
 from chokepoint.sources.stored import StoredTable
 
 SCORES = ("price", "news", "shipping", "import", "export", "supply")

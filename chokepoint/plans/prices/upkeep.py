@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.operators.joins import attach
 from chokepoint.operators.series import latest_versions
-from chokepoint.plans.prices.bars import PRICES, daily_bars
+from chokepoint.plans.prices.bars import DAILY_FEEDS, PRICES, daily_bars
 from chokepoint.sources.datasets import Dataset, publish_together
-from chokepoint.sources.deliveries import delivery_ends, new_deliveries
-from chokepoint.sources.raw import read_table
+from chokepoint.sources.raw import feed, read_table, stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
+from chokepoint.streaming.deliveries import take_deliveries
 
 BAR_KEY = ("feed", "symbol", "commodity", "day")
 
@@ -74,8 +75,7 @@ def price_bar_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = BAR_CUTOFFS
 ) -> DataFrame:
     """Bring the table of current daily bars up to date with every delivery that it has not seen yet."""
-    raw = read_table(spark, input_dir, "price_bars")
+    raw = feed(stream_table(spark, input_dir, "price_bars"), *DAILY_FEEDS).select(ACCEPTED_BARS.schema().names)
     table = current_bars_table(spark, output_folder(spark, output_dir))
-    for label, delivery in new_deliveries(raw, delivery_ends(raw, cutoffs), table.labels()):
-        merge_bars(table, delivery, label)
+    take_deliveries(raw, table, cutoffs, partial(merge_bars, table))
     return table.read().drop("quarter")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from chokepoint.operators.cleaning import conform, union_feeds
 from chokepoint.operators.ordering import neighbours, slice_long_series
 from chokepoint.settings import TASK_ROWS
 from chokepoint.sources.datasets import COUNTRY, Dataset
-from chokepoint.sources.deliveries import delivery_ends, new_deliveries
-from chokepoint.sources.raw import feed, read_table
+from chokepoint.sources.raw import feed, read_table, stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
+from chokepoint.streaming.deliveries import take_deliveries
 
 # Each line of a balance sheet, with the attribute that reports it.
 SHEET_LINES = {
@@ -106,8 +107,7 @@ def supply_revision_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = REPORT_CUTOFFS
 ) -> DataFrame:
     """Keep every version of each farm figure with the span in which it held, to explain past scores."""
-    raw = read_table(spark, input_dir, "supply_reports")
+    raw = feed(stream_table(spark, input_dir, "supply_reports"), "agri").select("feed", *FIGURE, "value", "loaded_at")
     table = revisions_table(spark, output_folder(spark, output_dir))
-    for label, delivery in new_deliveries(raw, delivery_ends(raw, cutoffs), table.labels()):
-        merge_revisions(table, delivery, label)
+    take_deliveries(raw, table, cutoffs, partial(merge_revisions, table))
     return read_versions(table)

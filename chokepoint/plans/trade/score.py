@@ -18,8 +18,7 @@ from chokepoint.operators.series import drop_latest_period, period_change, rank_
 from chokepoint.plans.trade.flows import LANE, bilateral, with_commodity
 from chokepoint.session import checkpoint
 from chokepoint.sources.datasets import Dataset
-from chokepoint.sources.deliveries import landed_since
-from chokepoint.sources.raw import read_table, read_tables
+from chokepoint.sources.raw import landed_since, read_table, read_tables
 
 # Trade statistics know one crude oil, which stands for both of the dashboard's.
 CRUDE_NAMES = {"Crude Oil": ("Crude Oil", "Brent")}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,19 @@ from chokepoint.operators.series import latest_versions
 from chokepoint.plans.dimensions.crosswalk import LINKED_COLUMNS, read_crosswalk
 from chokepoint.plans.trade.flows import OTHER, bilateral, with_commodity
 from chokepoint.sources.datasets import Dataset
-from chokepoint.sources.deliveries import delivery_ends, new_deliveries
-from chokepoint.sources.raw import read_table, read_tables
+from chokepoint.sources.raw import read_table, read_tables, stream_table
 from chokepoint.sources.schemas import RAW_SCHEMAS
 from chokepoint.sources.stored import StoredTable, output_folder
+from chokepoint.streaming.deliveries import take_deliveries
 
 # Where the first delivery of exports ends unless the caller cuts them differently.
 EXPORT_CUTOFFS = (datetime(2025, 4, 1),)
 
 RECORD_KEY = ("period", "reportercode", "partnercode", "partner2code", "cmdcode", "customscode", "motcode")
 
+# Of a record's versions, the greatest by these columns in turn is the current one.
+PRECEDENCE = ("loaded_at", "netwgt", "primaryvalue")
+
 # Both datasets publish flags as 1 or 0, which charts can sum.
 TRADE_AVAILABILITY = Dataset(
     "trade_availability",
@@ -100,10 +104,11 @@ def merge_exports(records: StoredTable, totals: StoredTable, delivery: DataFrame
 
     Totals are recomputed from the stored records, so a stop between the two writes is mended by a rerun.
     """
-    key, precedence = ["quarter", *RECORD_KEY], ["loaded_at", "netwgt", "primaryvalue"]
+    key = ["quarter", *RECORD_KEY]
     versions = bilateral(delivery).withColumn("quarter", F.trunc(COMPACT_MONTH.read(F.col("period")), "quarter"))
-    records.merge(versions.select(*key, *precedence), lambda rows: latest_versions(rows, key, precedence), label)
-    sums = records.read(records.partitions(label)).groupBy("quarter", "reportercode", "cmdcode", "period").agg(
+    versions = versions.select(*key, *PRECEDENCE)
+    touched = records.merge(versions, lambda rows: latest_versions(rows, key, PRECEDENCE), label)
+    sums = touched.groupBy("quarter", "reportercode", "cmdcode", "period").agg(
         F.count("*").alias("record_count"),
         F.sum("netwgt").alias("total_netwgt"),
         F.sum("primaryvalue").alias("total_value"),
@@ -128,8 +133,7 @@ def export_totals_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = EXPORT_CUTOFFS
 ) -> DataFrame:
     """Bring the monthly export totals up to date with late records and with corrections of earlier ones."""
-    raw = read_table(spark, input_dir, "trade_exports")
+    raw = stream_table(spark, input_dir, "trade_exports").select(*RECORD_KEY, *PRECEDENCE, "isaggregate")
     records, totals = export_ledger(spark, output_folder(spark, output_dir))
-    for label, delivery in new_deliveries(raw, delivery_ends(raw, cutoffs), totals.labels()):
-        merge_exports(records, totals, delivery, label)
+    take_deliveries(raw, totals, cutoffs, partial(merge_exports, records, totals))
     return totals.read().drop("quarter")

@@ -10,3 +10,6 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 
 # The most rows of one group that a single task is asked to sort or hold. Larger groups are split.
 TASK_ROWS = 100_000
+
+# How many raw files a stream or a merge takes at a time.
+FILES_PER_BATCH = 10_000

@@ -4,12 +4,14 @@ Each is `<input>/<name>.parquet`, a single file or a folder of files. An input o
 names a database of file-based tables instead.
 """
 
+from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chokepoint.settings import FILES_PER_BATCH
 from chokepoint.sources.files import find, is_folder
 from chokepoint.sources.schemas import RAW_SCHEMAS
 
@@ -28,7 +30,7 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One raw table as a stream of the files that land in it, read with its declared schema."""
     # By default the source ignores files a week older than the newest one, which would lose a backfill.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -45,6 +47,11 @@ def feed(table: DataFrame, *names: str) -> DataFrame:
     return table.where(F.col("feed").isin(*names))
 
 
+def landed_since(moment: datetime) -> Column:
+    """Whether a row landed at that clock time or later, whatever the session's time zone."""
+    return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def fingerprint(spark: SparkSession, input_dir: str) -> str:
     """A short text that changes whenever a file of a raw table is added, removed or rewritten."""
     if database := _database(input_dir):

@@ -1,8 +1,9 @@
-"""Result tables as Parquet folders that a failed or repeated write cannot damage.
+"""Result tables: plain Parquet folders that any reader can open, and that a failed or repeated write cannot damage.
 
-Every write goes to a new folder, `<table>/write=<number>.<mode>.<label>.<attempt>`, and counts only once
-Spark has marked it with `_SUCCESS`. Nothing is overwritten or deleted, so readers see the table as it was
-before a write or after it, never in between. A table has one writer at a time.
+Spark writes new rows beside the table, into `_history/<table>/pending`. Only a complete write is renamed into place, a
+whole table or a partition at a time. What it replaces is kept in `_history/<table>/done/<label>`, a folder that also
+records that the label has been written. Should a job stop between two renames, the next write finishes them first.
+Nothing is deleted, and a table has one writer at a time.
 """
 
 import re
@@ -10,14 +11,14 @@ import uuid
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chokepoint.session import scratch_folder
-from chokepoint.sources.files import escape_glob, find, touch
+from chokepoint.sources.files import escape_glob, exists, find, move, touch
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -27,13 +28,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "tables")
 
 
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    mode: str
-    label: str
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table at `path`, optionally laid out by one column that holds a date or a whole number."""
@@ -52,113 +46,110 @@ class StoredTable:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, name: str) -> "StoredTable":
-        """A table that has been written to, with the columns of its newest files; a partition column comes last."""
+        """A table that has been written to, with the columns of its files; a partition column comes last."""
         path = f"{folder}/{name}"
-        for write in reversed(cls(spark, path, StructType())._writes()):
-            partitions = find(spark, write.folder, "*=*")
-            if find(spark, write.folder, "*=*/*.parquet" if partitions else "*.parquet"):
-                partition_by = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
-                return cls(spark, path, spark.read.parquet(escape_glob(write.folder)).schema, partition_by)
-        raise FileNotFoundError(f"no rows have been stored in {path}")
+        partitions = find(spark, path, "*=*")
+        if not any(find(spark, leaf, "*.parquet") for leaf in partitions or [path]):
+            raise FileNotFoundError(f"no rows have been stored in {path}")
+        partition_by = _last_part(partitions[0]).partition("=")[0] if partitions else None
+        return cls(spark, path, spark.read.parquet(escape_glob(path)).schema, partition_by)
+
+    @property
+    def history(self) -> str:
+        """The folder with the table's unfinished writes, its replaced files and the progress of its stream."""
+        folder, _, name = self.path.rpartition("/")
+        return f"{folder}/_history/{name}"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. A table never written is empty."""
-        folders = self._current_folders()
-        if partitions is not None:
-            wanted = set(map(_partition_name, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        folders = [self.path] if partitions is None else [self._leaf(self.path, value) for value in partitions]
+        folders = [escape_glob(folder) for folder in folders if exists(self.spark, folder)]
         reader = self.spark.read.schema(self.schema)
         if folders and self.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(escape_glob, folders)).to(self.schema.toNullable())
-
-    def partitions(self, label: str | None = None) -> set[str]:
-        """The partitions, as text, that have been written: by any write, or by the one with this label."""
-        writes = [write for write in self._writes() if label in (None, write.label)]
-        return {_partition_of(leaf) for write in writes for leaf in self._leaves(write)}
+        return reader.parquet(*folders).to(self.schema.toNullable())
 
-    def labels(self) -> set[str]:
-        """The labels of all completed writes."""
-        return {write.label for write in self._writes()}
+    def partitions(self) -> set[str]:
+        """The partitions that have been written, as text."""
+        return {leaf.rpartition("=")[2] for leaf in find(self.spark, self.path, f"{self.partition_by}=*")}
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, "replace", "all")
+        self._write(rows, "table", f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has been completed before."""
-        if label not in self.labels():
-            self._write(rows, "append", label)
+        self._write(rows, "files", label)
 
     def append_distinct(self, rows: DataFrame, label: str) -> None:
         """Add one copy of each row that the table does not hold yet; null equals null."""
-        distinct = rows.select(self.schema.names).distinct()
-        self.append(distinct.subtract(self.read(self._touched_by(rows))) if self.labels() else distinct, label)
+        if not self._holds(label):
+            self.append(rows.select(self.schema.names).distinct().subtract(self.read(self._touched_by(rows))), label)
 
     def replace_partitions(self, rows: DataFrame, label: str, also: Iterable = ()) -> None:
         """Replace the partitions that the rows belong to, once per label, and empty any others listed in `also`."""
-        if label not in self.labels():
-            self._write(rows, "update" if self.partition_by else "replace", label, also)
+        self._write(rows, "partitions" if self.partition_by else "table", label, also)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """Fold new rows into the table once per label, reading and writing only the partitions they touch.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+        """Fold new rows into the partitions that they touch, once per label, and return what those then hold.
 
         `combine` turns the stored rows of those partitions, together with the new ones, into the rows to keep.
         """
-        if label not in self.labels():
-            stored = self.read(self._touched_by(rows))
-            self.replace_partitions(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
+        is_merged, touched = self._holds(label), self._touched_by(rows)
+        if not is_merged:
+            self.replace_partitions(combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), label)
+        return self.read(touched)
 
     def superseded(self) -> list[str]:
-        """Folders whose Parquet files no longer belong to the table, for a retention job to clear.
-
-        The `_SUCCESS` markers must stay, because they record which labels the table holds.
-        """
-        current = set(self._current_folders())
-        return [folder for write in self._writes() for folder in self._leaves(write) if folder not in current]
+        """The folders of replaced rows and of failed writes, for a retention job to delete."""
+        return find(self.spark, self.history, "done/*/replaced") + find(self.spark, self.history, "failed/*")
 
     def _touched_by(self, rows: DataFrame) -> list[str | None] | None:
         """The partitions that these rows belong to; None, for all, if there is nothing to choose from."""
-        if not (self.partition_by and self._writes()):
+        if not (self.partition_by and exists(self.spark, self.path)):
             return None
         return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
-    def _write(self, rows: DataFrame, mode: str, label: str, partitions: Iterable = ()) -> None:
+    def _leaf(self, folder: str, value: object) -> str:
+        return f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _holds(self, label: str) -> bool:
+        """Whether a write with this label is complete, once any that was interrupted has been dealt with."""
+        for write in find(self.spark, self.history, "pending/*"):
+            if exists(self.spark, f"{write}/_complete"):
+                self._install(write)
+            else:
+                move(self.spark, write, f"{self.history}/failed/{_last_part(write)}")
+        return exists(self.spark, f"{self.history}/done/{label}")
+
+    def _write(self, rows: DataFrame, unit: str, label: str, emptied: Iterable = ()) -> None:
+        """Write rows that are to be moved into place as a whole `table`, as `partitions` or as single `files`."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label takes letters, digits, '_' and '-' only: {label!r}")
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        folder = f"{self.path}/write={number:08d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-        for partition in partitions:
-            touch(self.spark, f"{folder}/{self.partition_by}={_partition_name(partition)}/_replaced")
+        if self._holds(label):
+            return
+        write = f"{self.history}/pending/{unit}.{label}.{uuid.uuid4().hex[:8]}"
         rows = rows.to(self.schema.toNullable())
         if self.partition_by:
             # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(f"{write}/new")
         else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("append").parquet(folder)
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in find(self.spark, self.path, "write=*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, mode, label, _ = folder.rpartition("=")[2].split(".")
-            writes.append(_Write(folder, int(number), mode, label))
-        return writes
-
-    def _leaves(self, write: _Write) -> list[str]:
-        return find(self.spark, write.folder, f"{self.partition_by}=*") if self.partition_by else [write.folder]
-
-    def _current_folders(self) -> list[str]:
-        current, updated = [], set()
-        for write in reversed(self._writes()):
-            leaves = {leaf.removeprefix(write.folder): leaf for leaf in self._leaves(write)}
-            current += [leaf for partition, leaf in leaves.items() if partition not in updated]
-            if write.mode == "replace":
-                break
-            if write.mode == "update":
-                updated |= leaves.keys()
-        return current
+            rows.write.parquet(f"{write}/new")
+        for value in emptied:
+            touch(self.spark, f"{self._leaf(f'{write}/new', value)}/_SUCCESS")
+        touch(self.spark, f"{write}/_complete")
+        self._install(write)
+
+    def _install(self, write: str) -> None:
+        """Move what is left of a complete write into the table. This can be interrupted and repeated at any point."""
+        unit, label, _ = _last_part(write).split(".")
+        leaves = f"new/{self.partition_by}=*" if self.partition_by else "new"
+        for source in find(self.spark, write, {"table": "new", "partitions": leaves, "files": f"{leaves}/*.parquet"}[unit]):
+            within = source.rpartition(f"{_last_part(write)}/new")[2]
+            if exists(self.spark, self.path + within):
+                move(self.spark, self.path + within, f"{write}/replaced{within}")
+            move(self.spark, source, self.path + within)
+        move(self.spark, write, f"{self.history}/done/{label}")
 
 
 def register_views(spark: SparkSession, folder: str) -> list[str]:
@@ -172,9 +163,5 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     return names
 
 
-def _partition_name(value: object) -> str:
-    return _NULL_PARTITION if value is None else str(value)
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _last_part(path: str) -> str:
+    return path.rpartition("/")[2]

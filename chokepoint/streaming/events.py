@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import union_feeds
 from chokepoint.plans.events.tables import dated_events, report_count
+from chokepoint.settings import FILES_PER_BATCH
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, follow
+from chokepoint.streaming.runner import follow
 
 # A subject's events belong to one burst while they are at most this many days apart.
 BURST_GAP_DAYS = 3

@@ -12,10 +12,11 @@ from chokepoint.plans.freight.quotes import freight_bars
 from chokepoint.plans.news.score import WINDOW_DAYS
 from chokepoint.plans.news.stories import daily_counts, named_stories
 from chokepoint.plans.prices.bars import BAR_COLUMNS, PRICES, daily_bars
+from chokepoint.settings import FILES_PER_BATCH
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.schemas import RAW_SCHEMAS
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, fold_into, follow
+from chokepoint.streaming.runner import fold_into, follow
 
 
 def stream_weekly_price_bars(

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 
 from chokepoint.sources.stored import StoredTable
 
-# How many raw files a micro-batch takes at most, unless the caller says otherwise.
-FILES_PER_BATCH = 10_000
 
-
-def follow(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], None], every: str = "") -> None:
+def follow(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, str], object], every: str = "") -> None:
     """Pass each new micro-batch to `store` with its label: until caught up, or `every` interval until stopped.
 
     After a stop, Spark repeats the unfinished batch with the same rows and label, and tables ignore a label
-    that they already hold. The stream's progress lives in the table's folder, so the two cannot part.
+    that they already hold. The stream's progress lives in the table's history, beside those labels.
     """
     writer = rows.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{table.path}/_stream").start().awaitTermination()
+    writer.option("checkpointLocation", f"{table.history}/stream").start().awaitTermination()
 
 
 def fold_into(

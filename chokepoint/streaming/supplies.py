@@ -7,9 +7,10 @@ from chokepoint.functions.numbers import percent_change, sums
 from chokepoint.operators.series import latest_versions
 from chokepoint.plans.customs.lines import dated_lines, line_quantity, with_commodity, year_and_month
 from chokepoint.plans.supply.reports import CHANGE_CAP, oil_flows
+from chokepoint.settings import FILES_PER_BATCH
 from chokepoint.sources.raw import read_table, stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
-from chokepoint.streaming.runner import FILES_PER_BATCH, fold_into
+from chokepoint.streaming.runner import fold_into
 
 # A customs line is late if it lands at least this many calendar months after its own.
 LATE_MONTHS = 2

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -48,10 +49,7 @@ INCREMENTAL = {
 def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, rough_dir, tmp_path, monkeypatch, name):
     table, sql = INCREMENTAL[name]
     rows = pq.read_table(f"{rough_dir}/{table}.parquet")
-    # Streams take rows in any order, whereas deliveries follow the time of landing.
     early = pc.second(rows["loaded_at"]).to_numpy() % 2 == 0
-    if not name.startswith("stream_"):
-        early = pc.less(rows["loaded_at"], datetime(2024, 11, 11)).to_numpy()
     raw, out = tmp_path / "raw", str(tmp_path / "out")
     shutil.copytree(f"{rough_dir}/code_maps.parquet", raw / "code_maps.parquet")
 
@@ -69,9 +67,23 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, rough_
         JOBS[name](spark, str(raw), out)
     assert_matches_sql(JOBS[name](spark, str(raw), out), raw, sql)
 
-    writes = set(Path(out).glob("*/write=*"))
+    writes = set(Path(out).glob("_history/*/done/*"))
     JOBS[name](spark, str(raw), out)
-    assert set(Path(out).glob("*/write=*")) == writes
+    assert set(Path(out).glob("_history/*/done/*")) == writes
+
+
+@pytest.mark.parametrize("name", [name for name in INCREMENTAL if not name.startswith("stream_")])
+def test_a_merge_takes_every_file_whatever_its_time_stamps_say(spark, tiny_dir, tmp_path, name):
+    table, sql = INCREMENTAL[name]
+    rows = pq.read_table(f"{tiny_dir}/{table}.parquet").sort_by("loaded_at")
+    older, newer, column = rows[: len(rows) // 2], rows[len(rows) // 2 :], rows.schema.get_field_index("loaded_at")
+    from_the_future = newer.set_column(column, "loaded_at", pa.array([datetime(2999, 1, 1)] * len(newer)))
+    # The newer rows land first. Then come older ones, and more of a load that has already been merged.
+    for files in ([newer, from_the_future[::2]], [older, from_the_future[1::2]]):
+        for file in files:
+            land(tmp_path, table, file)
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, tmp_path, sql)
 
 
 def test_a_late_event_in_a_backdated_file_unites_bursts_across_quarters(spark, tmp_path):
@@ -85,7 +97,8 @@ def test_a_late_event_in_a_backdated_file_unites_bursts_across_quarters(spark, t
     land(tmp_path, "geo_events", raw_rows("geo_events", [{"date": "2024-01-01"}], subject="A"))
     os.utime(tmp_path / "geo_events.parquet" / "part-0001.parquet", (1e9, 1e9))
     assert_rows(bursts(), [(old, old, 1, 1), (first, last, 3, 7)])
-    assert len(list(tmp_path.glob(f"out/event_bursts/*/quarter={old}"))) == 1
+    replaced = {path.name for path in tmp_path.glob("out/_history/event_bursts/done/*/replaced/quarter=*")}
+    assert replaced == {"quarter=2023-10-01", "quarter=2024-01-01"}
 
 
 def test_a_correction_of_the_previous_oil_figure_arrives_in_a_later_batch(spark, tmp_path):
@@ -132,12 +145,15 @@ def test_undated_rows_are_quarantined(spark, tmp_path):
 def test_a_customs_delivery_writes_only_to_its_months(spark, tmp_path):
     late = {"loaded_at": datetime(2025, 4, 1)}
     rows = [{"month": "1"}, {"month": "2"}, {"month": "02", **late}, {"month": "3", **late}, {"month": "3", **late}]
-    land(tmp_path, "customs_lines", raw_rows("customs_lines", rows, year="2024"))
+    land(tmp_path, "customs_lines", raw_rows("customs_lines", rows[:2], year="2024"))
+    customs_month_reload(spark, str(tmp_path), str(tmp_path / "out"))
+    first = set(tmp_path.glob("out/customs_by_month/*/*.parquet"))
+    land(tmp_path, "customs_lines", raw_rows("customs_lines", rows[2:], year="2024"))
     months = customs_month_reload(spark, str(tmp_path), str(tmp_path / "out"))
     expected = [(1, 0, "untouched"), (2, 1, "amended"), (2, 2, "new")]
     assert_rows(months.select("line_count", "added_lines", "change"), expected)
-    second = tmp_path.glob("out/customs_by_month/write=00000002.*/report_date=*")
-    assert sorted(path.name for path in second) == ["report_date=2024-02-01", "report_date=2024-03-01"]
+    changed = set(tmp_path.glob("out/customs_by_month/*/*.parquet")) ^ first
+    assert sorted(path.parent.name for path in changed) == ["report_date=2024-02-01", "report_date=2024-03-01"]
 
 
 @pytest.mark.parametrize("order", ["first second first", "second first second"])

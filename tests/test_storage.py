@@ -3,6 +3,8 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from chokepoint.functions.numbers import sums
 from chokepoint.plans.dimensions.uploads import BILLING, CROSSWALK_SHEET, LAYOUTS, PEOPLE, load_upload
 from chokepoint.session import CHECKPOINT_SETTING, run_together, shared_folder
+from chokepoint.sources import files, stored
 from chokepoint.sources.datasets import COUNTRY, GEO_ROLE, Dataset, SchemaMismatch
+from chokepoint.sources.files import escape_glob
 from chokepoint.sources.stored import StoredTable
 from tests.support import assert_rows, frame
 
@@ -39,9 +43,10 @@ def add_up(rows):
 def test_publishing_replaces_the_table_and_keeps_the_roles(spark, folder):
     PLACES.publish(frame(spark, PLACES.columns, [("old", 1)]), folder)
     PLACES.publish(frame(spark, "n bigint, place string", [(2, "new")]), folder)
-    stored = StoredTable.open(spark, folder, "places").read()
-    assert_rows(stored, [("new", 2)])
-    assert stored.schema["place"].metadata == {GEO_ROLE: COUNTRY}
+    plainly = spark.read.parquet(escape_glob(f"{folder}/places"))
+    for table in (plainly, StoredTable.open(spark, folder, "places").read()):
+        assert_rows(table, [("new", 2)])
+        assert table.schema["place"].metadata == {GEO_ROLE: COUNTRY}
 
 
 def test_a_failed_write_keeps_the_earlier_table(spark, folder):
@@ -49,7 +54,46 @@ def test_a_failed_write_keeps_the_earlier_table(spark, folder):
     failing = spark.range(4, numPartitions=4).selectExpr("if(id = 3, raise_error('lost'), 'new') AS place", "id AS n")
     with pytest.raises(PySparkException, match="lost"):
         PLACES.publish(failing, folder)
-    assert_rows(PLACES.table(spark, folder).read(), [("old", 1)])
+    assert_rows(spark.read.parquet(escape_glob(f"{folder}/places")), [("old", 1)])
+    assert_rows(PLACES.publish(frame(spark, PLACES.columns, [("next", 2)]), folder), [("next", 2)])
+
+
+@pytest.mark.parametrize("write", ["append", "merge"])
+def test_a_write_that_stops_between_any_two_renames_is_finished_by_the_next(spark, by_day, monkeypatch, write):
+    rows, allowed = frame(spark, COUNTS, [(MONDAY, 1), (TUESDAY, 1)]), []
+    add = partial(by_day.append, rows) if write == "append" else partial(by_day.merge, rows, add_up)
+
+    def move_while_allowed(*arguments):
+        allowed.pop()
+        files.move(*arguments)
+
+    add("first")
+    renames = 3 if write == "append" else 5
+    for stop in range(renames):
+        allowed += range(stop)
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(stored, "move", move_while_allowed)
+            add(f"stopped-{stop}")
+        add(f"stopped-{stop}")
+    assert_rows(add_up(by_day.read()), [(MONDAY, 1 + renames), (TUESDAY, 1 + renames)])
+
+
+def test_a_merge_lists_no_more_after_thousands_of_writes(spark, by_day, monkeypatch):
+    rows, listed = frame(spark, COUNTS, [(MONDAY, 1)]), []
+
+    def counted_find(*arguments):
+        found = files.find(*arguments)
+        listed[-1] += 1 + len(found)
+        return found
+
+    by_day.merge(rows, add_up, "first")
+    monkeypatch.setattr(stored, "find", counted_find)
+    for past_writes in (10, 2000):
+        for number in range(past_writes):
+            Path(by_day.history, f"done/past-{number}/replaced/day={MONDAY}").mkdir(parents=True, exist_ok=True)
+        listed.append(0)
+        by_day.merge(rows, add_up, f"after-{past_writes}")
+    assert listed[0] == listed[1]
 
 
 @pytest.mark.parametrize("columns", ["place string", "place string, n int", "place string, n bigint, more int"])
@@ -71,12 +115,14 @@ def test_an_append_counts_once_per_label(spark, by_day):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, by_day, folder):
     by_day.merge(frame(spark, COUNTS, [(MONDAY, 1), (TUESDAY, 2), (None, 3)]), add_up, "first")
     for _ in range(2):
-        by_day.merge(frame(spark, COUNTS, [(TUESDAY, 10), (None, 10)]), add_up, "second")
+        touched = by_day.merge(frame(spark, COUNTS, [(TUESDAY, 10), (None, 10)]), add_up, "second")
+        assert_rows(touched, [(TUESDAY, 12), (None, 13)])
     by_day.merge(frame(spark, COUNTS, []), add_up, "nothing")
     assert_rows(by_day.read(), [(MONDAY, 1), (TUESDAY, 12), (None, 13)])
     assert_rows(by_day.read([MONDAY]), [(MONDAY, 1)])
-    assert_rows(by_day.read(by_day.partitions("second")), [(TUESDAY, 12), (None, 13)])
-    assert len(by_day.superseded()) == 2 and all(".first." in path for path in by_day.superseded())
+    (replaced,) = by_day.superseded()
+    assert_rows(spark.read.parquet(escape_glob(replaced)), [(2, TUESDAY), (3, None)])
+    assert_rows(spark.read.parquet(escape_glob(by_day.path)), [(1, MONDAY), (12, TUESDAY), (13, None)])
     assert_rows(StoredTable.open(spark, folder, "counts").read().agg(F.sum("n")), [(26,)])
 
 
