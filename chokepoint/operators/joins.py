@@ -4,30 +4,39 @@ A side is broadcast only after its size has been checked. Otherwise both sides a
 their scans, which is the shape in which adaptive execution splits hot partitions.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chokepoint.operators.cleaning import union_feeds
 from chokepoint.session import stage
-from chokepoint.settings import BROADCAST_BYTES
-from chokepoint.sources.files import input_sizes
+from chokepoint.settings import BROADCAST_BYTES, TASK_ROWS
+from chokepoint.sources.files import input_files
+
+# The decoded sizes measured so far, by plan and by the state of its files.
+_measured: dict[tuple, int] = {}
+_MEASUREMENTS_KEPT = 1000
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether `df`, a filter, projection or aggregate of stored tables, reads at most `limit` bytes."""
-    total = 0
-    for size in input_sizes(df):
+    """Whether `df`, a filter, projection or aggregate of stored tables, has at most `limit` bytes once decoded.
+
+    Files say little about that when values repeat, so if they are within the limit, the rows are measured as well.
+    """
+    files, total = set(), 0
+    for address, size, modified in input_files(df):
+        files.add((address, size, modified))
         total += size
         if total > limit:
             return False
-    return total > 0
+    return bool(files) and _decoded_bytes(df, frozenset(files)) <= limit
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if it is known to be small; otherwise leave the join to Spark."""
-    return F.broadcast(df) if is_small(df, limit) else df
+    """Mark a join side for broadcast if it is small, and else for a shuffle, since Spark would go by its files."""
+    return F.broadcast(df) if is_small(df, limit) else df.hint("merge")
 
 
 def join_side(df: DataFrame) -> DataFrame:
@@ -35,11 +44,6 @@ def join_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else broadcast_if_small(stage(df))
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly work per row. A large one has enough splits already."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
-
-
 def attach(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a per-key summary back to the rows it describes; null keys match each other.
 
@@ -69,20 +73,49 @@ def link_dimension(
     return union_feeds(linked, unmatched_entries(keys_from or facts, entries, fact_key, entry_key))
 
 
-def pair_feeds(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """The full outer join of two tables that both grow, either of which may have a hot key.
+def pair_feeds(left: DataFrame, right: DataFrame, left_key: str, right_key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The full outer join of two tables that both grow, and that may both repeat a key many times.
 
-    An inner join is the only kind that Spark can split on both sides, so unmatched rows are found apart. Neither
-    table is broadcast, since the size of its files says little when long texts repeat.
+    Adaptive execution sees the size of each side but not their product. Both sides are therefore counted per key, and
+    the pairs of a key are cut into a grid of tiles of about `task_rows`, which are dealt to a fixed number of tasks.
     """
-    same_key = F.col(left_key) == F.col(right_key)
-    if is_small(left) and is_small(right):
-        return left.join(right, same_key, "full")
-    keys = left.select(F.col(left_key).alias("_shared")).distinct()
-    other_keys = right.select(F.col(right_key).alias("_shared")).distinct()
-    shared = broadcast_if_small(stage(keys.join(other_keys, "_shared")))
-    return union_feeds(
-        left.join(right.hint("merge"), same_key),
-        left.join(shared, F.col(left_key) == F.col("_shared"), "left_anti"),
-        right.join(shared, F.col(right_key) == F.col("_shared"), "left_anti"),
+    sides = union_feeds(
+        left.selectExpr(f"{left_key} AS _key", "1 AS _left"), right.selectExpr(f"{right_key} AS _key", "1 AS _right")
+    )
+    counts = sides.groupBy("_key").agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right")).dropna()
+
+    def strips(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(task_rows / F.col(other), F.lit(math.sqrt(task_rows))))
+
+    grids = counts.select("_key", strips("_left", "_right").alias("_rows"), strips("_right", "_left").alias("_columns"))
+    grids = broadcast_if_small(stage(grids))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(side: DataFrame, key: str, own: str, other: str, tile: str) -> DataFrame:
+        # Even equal rows must part, so they are numbered; sorted first, a task that is run again numbers them alike.
+        numbered = side.sortWithinPartitions(F.xxhash64(*side.columns)).withColumn("_lot", F.monotonically_increasing_id())
+        # A row without partners is a strip of its own.
+        lot = F.xxhash64("_lot")
+        placed = (
+            numbered.join(grids, F.col(key) == F.col("_key"), "left")
+            .withColumn(own, F.coalesce(F.pmod(lot, own), lot))
+            .withColumn(other, F.explode(F.sequence(F.lit(1), F.coalesce(other, F.lit(1)))))
+        )
+        return placed.select(*side.columns, F.struct("_rows", "_columns").alias(tile)).repartition(partitions, key, tile)
+
+    paired = in_tiles(left, left_key, "_rows", "_columns", "_left").join(
+        in_tiles(right, right_key, "_columns", "_rows", "_right"),
+        (F.col(left_key) == F.col(right_key)) & (F.col("_left") == F.col("_right")),
+        "full",
     )
+    return paired.drop("_left", "_right")
+
+
+def _decoded_bytes(df: DataFrame, files: frozenset) -> int:
+    key = df.semanticHash(), files
+    if (size := _measured.get(key)) is None:
+        size = df.selectExpr(f"sum(octet_length(string(struct(*))) + {8 * len(df.columns)})").collect()[0][0] or 0
+        if len(_measured) >= _MEASUREMENTS_KEPT:
+            _measured.clear()
+        _measured[key] = size
+    return size

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import COMPACT_DAY, COMPACT_MONTH, DAY_FIRST, YEAR_FIRST, read_timestamp
 from chokepoint.operators.cleaning import conform
-from chokepoint.operators.joins import broadcast_if_small, link_dimension, spread_if_small
+from chokepoint.operators.joins import broadcast_if_small, link_dimension
 from chokepoint.operators.series import latest_versions
 from chokepoint.plans.dimensions.crosswalk import LINKED_COLUMNS, read_crosswalk
 from chokepoint.plans.trade.flows import OTHER, bilateral, with_commodity
@@ -81,7 +81,7 @@ def describe_exports(
     shared = {name: f"release_{name}" for name in trade_releases.columns if name in trade_exports.columns}
     releases = broadcast_if_small(trade_releases.withColumnsRenamed(shared))
     entries = crosswalk.select(*LINKED_COLUMNS)
-    linked = link_dimension(spread_if_small(trade_exports), entries, "cmdcode", "hs_code", keys_from=trade_exports)
+    linked = link_dimension(trade_exports, entries, "cmdcode", "hs_code")
     released = linked.join(releases, F.expr("reportercode = release_reportercode AND period = release_period"), "left")
     described = with_commodity(released, code_maps, OTHER).withColumn("date", F.col("refperiodid").cast("string"))
     return conform(described, EXPORT_DETAIL.columns, dates=[COMPACT_DAY])

@@ -5,8 +5,8 @@ from datetime import date
 # The day that jobs take as today unless told otherwise. It is fixed so that a rerun repeats its result.
 AS_OF = date(2025, 6, 30)
 
-# A join side is broadcast only when the files behind it total no more than this.
-BROADCAST_BYTES = 8 * 1024 * 1024
+# A join side is broadcast only when neither its files nor its decoded rows total more than this.
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 # The most rows of one group that a single task is asked to sort or hold. Larger groups are split.
 TASK_ROWS = 100_000

@@ -35,11 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def input_sizes(df: DataFrame) -> Iterator[int]:
-    """The size in bytes of each file that a DataFrame reads, fetched only as far as the caller iterates."""
+def input_files(df: DataFrame) -> Iterator[tuple[str, int, int]]:
+    """The address, size and time of each file that a DataFrame reads, fetched only as far as the caller iterates."""
     for uri in df._jdf.inputFiles():
         system, location = _locate(df.sparkSession, unquote(uri))
-        yield system.getFileStatus(location).getLen()
+        status = system.getFileStatus(location)
+        yield uri, status.getLen(), status.getModificationTime()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -64,7 +64,7 @@ def test_long_series_and_copies_are_really_divided(skewed):
 def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, configured, monkeypatch, capsys, join):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS k", "xxhash64(id) AS load")
     names = spark.range(500).selectExpr("id % 500 AS code", "string(id) AS label")
-    monkeypatch.setattr(joins, "input_sizes", lambda df: [2**40])
+    monkeypatch.setattr(joins, "input_files", lambda df: [("huge", 2**40, 0)])
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,6 +78,15 @@ def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, configured, mon
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_the_pairs_of_one_key_are_spread_over_many_tasks(spark, configured):
+    sheets, notes = (spark.range(3000, numPartitions=1).selectExpr(f"'dry' AS {key}") for key in ("name", "index"))
+    with configured({"spark.sql.shuffle.partitions": "32"}):
+        per_task = joins.pair_feeds(sheets, notes, "name", "index").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tuples(per_task)]
+    assert sum(sizes) == 3000 * 3000
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_ids_are_consecutive_and_follow_the_order(skewed, configured):
     rows, table = skewed
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

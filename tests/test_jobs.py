@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chokepoint import cli
 from chokepoint.catalog import JOBS
@@ -18,8 +19,9 @@ from chokepoint.plans.prices.history import enrich_prices
 from chokepoint.plans.prices.score import score_prices
 from chokepoint.plans.supply.changes import detail_supply
 from chokepoint.plans.trade.tables import describe_exports
-from chokepoint.session import checkpoint
+from chokepoint.session import checkpoint, stage
 from chokepoint.sources.datasets import GEO_ROLE
+from chokepoint.sources.files import input_files
 from chokepoint.sources.raw import fingerprint, read_table, read_tables
 from chokepoint.sources.stored import StoredTable
 from tests.support import assert_matches_sql, assert_rows, land, raw_frame, raw_rows, tuples
@@ -127,6 +129,14 @@ def test_decoding_never_gathers_facts_by_key_even_without_automatic_broadcasts(s
             assert shuffled and not any(re.search("close#|netwgt#", columns) for columns in shuffled)
 
 
+def test_a_small_file_of_very_many_releases_is_shuffled_not_broadcast(spark, tiny_dir, plan):
+    exports, releases, maps = read_tables(spark, tiny_dir, "trade_exports", "trade_releases", "code_maps")
+    repeated = stage(releases.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("copy"))
+    assert sum(size for _, size, _ in input_files(repeated)) < 1_000_000
+    described = describe_exports(exports, repeated, maps, read_crosswalk(spark, tiny_dir))
+    assert re.findall(r"\) (\w+Join)\nLeft keys \[2\]", plan(described)) == ["SortMergeJoin"]
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan):
     bars, lines, maps = read_tables(spark, tiny_dir, "price_bars", "customs_lines", "code_maps")
     prices = plan(score_prices(bars, maps))
