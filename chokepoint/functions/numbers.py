@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Spark's casts also accept texts such as 'NaN', '1d' or '0x1p3', so the shape is tested first.
@@ -55,6 +55,12 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def steady_mean(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """A mean held within the range of its values, so that equal values have exactly their own mean."""
+    parts = F.avg(value), F.min(value), F.max(value)
+    return clamp(*(part if over is None else part.over(over) for part in parts))
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(column).alias(column) for column in columns]

@@ -56,3 +56,8 @@ def label(map_name: str, code: str) -> str:
     """The label of a code in one map of code_maps."""
     entries = f"SELECT entry_id, code AS map_code, label FROM code_maps WHERE map_name = '{map_name}'"
     return f"(SELECT arg_min(entry.label, entry.entry_id) FROM ({entries}) entry WHERE map_code = {code})"
+
+
+def mean(value: str, over: str = "") -> str:
+    """The mean of a group or a window; of equal values, exactly that value."""
+    return f"if(min({value}) {over} = max({value}) {over}, min({value}) {over}, avg({value}) {over})"

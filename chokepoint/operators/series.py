@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chokepoint.functions.numbers import percent_change
+from chokepoint.functions.numbers import percent_change, steady_mean
 
 
 def resample_ohlc(
@@ -81,7 +81,7 @@ def trailing_baseline(
     deviation = F.try_divide((F.col(value) - baseline) * 100, baseline)
     if floor is not None:
         deviation = F.when(baseline >= floor, deviation)
-    return df.withColumn("baseline", F.avg(value).over(preceding)).withColumn("deviation", deviation)
+    return df.withColumn("baseline", steady_mean(value, preceding)).withColumn("deviation", deviation)
 
 
 def compare_windows(

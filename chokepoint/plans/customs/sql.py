@@ -1,6 +1,6 @@
 """The results of the customs jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import day, label, number, whole
+from chokepoint.functions.sql_text import day, label, mean, number, whole
 
 DECODED_LINES = f"""
 SELECT * REPLACE ({number("quantity")} AS quantity),
@@ -29,9 +29,8 @@ WITH lines AS ({DECODED_LINES}), grid AS (
     SELECT commodity, report_date, coalesce(sum(quantity), 0) AS q
     FROM grid LEFT JOIN lines USING (commodity, report_date) GROUP BY ALL
 ), trended AS (
-    SELECT *, dense_rank() OVER (ORDER BY report_date DESC) AS month_number,
-           avg(q) OVER (PARTITION BY commodity ORDER BY report_date ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS b
-    FROM cells
+    SELECT *, dense_rank() OVER (ORDER BY report_date DESC) AS month_number, {mean("q", "OVER earlier")} AS b
+    FROM cells WINDOW earlier AS (PARTITION BY commodity ORDER BY report_date ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
 )
 SELECT year(report_date) AS year, month(report_date) AS month, month_number, commodity,
        round(q)::BIGINT AS current_month_quantity, round(b)::BIGINT AS avg_previous_12_months_quantity,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chokepoint.functions.numbers import steady_mean
 from chokepoint.operators.cleaning import keep_computed
 from chokepoint.plans.freight.quotes import DRY_BULK, index_values
 from chokepoint.plans.prices.bars import closing_bars, weekly_closes, weekly_returns
@@ -15,7 +16,7 @@ def fit_sensitivity(
     """Per symbol, the least-squares line of its weekly return `y` on one index's weekly return `x`."""
     quotes = index_values(freight_quotes).where((F.col("index_name") == index_name) & (F.col("index_value") > 0))
     weeks = keep_computed(quotes, "week", F.trunc("date", "week"))
-    levels = weeks.groupBy("index_name", "week").agg(F.avg("index_value").alias("level"))
+    levels = weeks.groupBy("index_name", "week").agg(steady_mean("index_value").alias("level"))
     # One row per calendar week at most, whatever the size of the feed.
     freight = F.broadcast(weekly_returns(levels, ["index_name"], "level", "x").drop("index_name"))
     closes = weekly_closes(closing_bars(price_bars, ["commodity"]), ["symbol"])

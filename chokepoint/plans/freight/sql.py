@@ -1,6 +1,6 @@
 """The results of the freight jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import TODAY, day, grouped_number, number
+from chokepoint.functions.sql_text import TODAY, day, grouped_number, mean, number
 from chokepoint.plans.prices.sql import WEEKLY_CLOSES
 
 FREIGHT_HISTORY = f"""
@@ -83,7 +83,7 @@ FREIGHT_QUOTE_VALIDATION = " UNION ALL ".join(
 
 FREIGHT_PRICE_SENSITIVITY = f"""
 WITH levels AS (
-    SELECT date_trunc('week', date)::DATE AS week, avg(index_value) AS level FROM ({_INDEX_VALUES})
+    SELECT date_trunc('week', date)::DATE AS week, {mean("index_value")} AS level FROM ({_INDEX_VALUES})
     WHERE index_name = 'baltic' AND index_value > 0 GROUP BY 1
 ), closes AS (
     SELECT * FROM ({WEEKLY_CLOSES}) WHERE feed = 'commodity'

@@ -1,6 +1,6 @@
 """The results of the supply jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import day, label, number
+from chokepoint.functions.sql_text import day, label, mean, number
 from chokepoint.plans.dimensions.sql import TYPED_CROSSWALK
 
 _TRIMMED_ISO = day("trim(date, ' ')", "yyyy-M-d")
@@ -65,9 +65,9 @@ WITH classified AS (
     SELECT *, unnest(if(sub_commodity = 'Crude Oil', ['Brent', 'Crude Oil (WTI)'], [class])) AS name FROM classified
 ), trended AS (
     SELECT *, dense_rank() OVER (PARTITION BY name ORDER BY report_date DESC) AS month_num,
-           avg(total_supply) OVER (PARTITION BY {series} ORDER BY report_date, sub_commodity
-                                   ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS b
+           {mean("total_supply", "OVER earlier")} AS b
     FROM named
+    WINDOW earlier AS (PARTITION BY {series} ORDER BY report_date, sub_commodity ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
 )
 SELECT name AS mapped_commodity_name, month_num, report_date, sub_commodity, domestic_consumption, production,
        total_supply, total_supply - domestic_consumption AS supply_consumption,
