@@ -30,8 +30,9 @@ def job_options(name: str) -> dict[str, object]:
 
 
 def read_options(name: str, assignments: Sequence[str]) -> dict[str, object]:
-    """A job's options from texts like `as_of=2025-03-01`."""
-    defaults, options = job_options(name), {}
+    """A job's options from texts like `as_of=2025-03-01`. Unless one of them says otherwise, it runs as of today."""
+    defaults = job_options(name)
+    options = {"as_of": date.today()} if "as_of" in defaults else {}
     for assignment in assignments:
         option, _, text = assignment.partition("=")
         try:
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a job and store its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of the raw tables, or catalog:DATABASE")
-    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as as_of=today")
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as smooth=true")
 
     load = commands.add_parser("load", parents=[shared], help="load CSV files by a declared layout")
     load.add_argument("layout", choices=LAYOUTS)

@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.numbers import percent_change, read_number
 from chokepoint.operators.cleaning import keep_computed
+from chokepoint.operators.joins import attach
 from chokepoint.operators.series import compare_windows
 from chokepoint.plans.events.tables import dated_events, report_count
+from chokepoint.session import checkpoint
 from chokepoint.settings import AS_OF
 from chokepoint.sources.raw import read_table
 
@@ -16,13 +18,13 @@ from chokepoint.sources.raw import read_table
 def compare_activity(geo_events: DataFrame, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Events of the last `days` and the `days` before, per country and category. Growth from none is 100%."""
     keys = ["location_country", "category"]
-    counts = compare_windows(dated_events(geo_events), keys, "day", as_of, days, {"events": F.count_if})
+    counts = checkpoint(compare_windows(dated_events(geo_events), keys, "day", as_of, days, {"events": F.count_if}))
     last = F.col("last_events")
-    return counts.withColumns(
-        {
-            "percent_change": F.coalesce(percent_change(last, F.col("prior_events")), F.lit(100.0)),
-            "last_share_pct": F.try_divide(last, F.sum(last).over(Window.partitionBy("location_country"))) * 100,
-        }
+    countries = counts.groupBy("location_country").agg(F.sum(last).alias("country_events"))
+    return attach(counts, countries, ["location_country"]).select(
+        *counts.columns,
+        F.coalesce(percent_change(last, F.col("prior_events")), F.lit(100.0)).alias("percent_change"),
+        (F.try_divide(last, "country_events") * 100).alias("last_share_pct"),
     )
 
 
@@ -30,6 +32,7 @@ def map_cells(geo_events: DataFrame) -> DataFrame:
     """Events, reports, distinct stories and the commonest category per month and one-degree cell.
 
     Cells are first counted by category and by story, in one shuffle that spreads a crowded cell over its stories.
+    Reports are null if their sum does not fit 64 bits.
     """
     events = dated_events(geo_events)
     for coordinate, limit in {"loc_lat": 90, "loc_lon": 180}.items():
@@ -50,7 +53,7 @@ def map_cells(geo_events: DataFrame) -> DataFrame:
     )
     return counts.groupBy(cell).agg(
         F.expr("sum(events) FILTER (WHERE by_category) AS events"),
-        F.expr("sum(reports) FILTER (WHERE by_category) AS reports"),
+        F.expr("try_cast(sum(reports) FILTER (WHERE by_category) AS bigint) AS reports"),
         F.count("cluster_all").alias("stories"),
         F.expr("min(struct(-events, category)) FILTER (WHERE category IS NOT NULL)")["category"].alias("top_category"),
     )

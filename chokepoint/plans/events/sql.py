@@ -42,7 +42,7 @@ WITH placed AS (
     FROM (SELECT * REPLACE ({_COORDINATES}) FROM ({DATED_EVENTS}))
     WHERE loc_lat BETWEEN -90 AND 90 AND loc_lon BETWEEN -180 AND 180
 )
-SELECT month_start, lat_cell, lon_cell, count(*) AS events, sum(reported)::BIGINT AS reports,
+SELECT month_start, lat_cell, lon_cell, count(*) AS events, try_cast(sum(reported) AS BIGINT) AS reports,
        count(DISTINCT cluster_all) AS stories, first(category ORDER BY frequency DESC, category) AS top_category
 FROM placed GROUP BY 1, 2, 3
 """

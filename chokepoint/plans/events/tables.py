@@ -35,8 +35,8 @@ def dated_events(geo_events: DataFrame) -> DataFrame:
 
 
 def report_count() -> Column:
-    """How often an event was reported; once, if the feed does not say."""
-    return F.coalesce(read_whole(F.col("event_count")), F.lit(1))
+    """How often an event was reported; once, if the feed does not say. It is wide enough for any sum of counts."""
+    return F.coalesce(read_whole(F.col("event_count")), F.lit(1)).cast("decimal(38, 0)")
 
 
 def geo_events_live(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Audits of the raw feeds for faults that fail no job but bend its result: odd dates, stalls and repeats."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions import dates
-from chokepoint.functions.numbers import percent_change
+from chokepoint.functions.numbers import array_literal, percent_change
 from chokepoint.operators.cleaning import union_feeds
 from chokepoint.operators.series import compare_windows
 from chokepoint.settings import AS_OF
@@ -15,16 +15,16 @@ from chokepoint.sources.raw import read_table
 
 DATED_TABLES = ("price_bars", "freight_quotes", "supply_reports", "news_stories", "market_notes", "geo_events")
 
-# The tables that record when each row landed.
-LANDED_TABLES = (
-    "price_bars",
-    "freight_quotes",
-    "supply_reports",
-    "news_stories",
-    "geo_events",
-    "customs_lines",
-    "trade_exports",
-)
+# The tables that record when each row landed, with the feeds that are expected to fill them.
+LANDED_TABLES = {
+    "price_bars": ("commodity", "digital", "spot"),
+    "freight_quotes": ("dirty", "clean", "index"),
+    "supply_reports": ("agri", "oil", "industrial"),
+    "news_stories": ("historic", "recent", "mining"),
+    "geo_events": ("live", "archive"),
+    "customs_lines": (None,),
+    "trade_exports": (None,),
+}
 
 # A text is filed under the first of these that reads it.
 KNOWN_PATTERNS = (
@@ -63,8 +63,14 @@ def audit_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def audit_landings(tables: Mapping[str, DataFrame], as_of: date = AS_OF, days: int = 30) -> DataFrame:
-    """Per table and feed, the last landing up to `as_of`, and the daily rate of landings now and `days` earlier."""
-    landings = _stacked(tables).withColumn("landed", F.to_date("loaded_at"))
+    """Per table and feed, the last landing up to `as_of`, and the daily rate of landings now and `days` earlier.
+
+    An expected feed that has delivered nothing has a row too, without a last landing.
+    """
+    feeds = [{"table_name": name, "feed": feed} for name in tables for feed in LANDED_TABLES.get(name, ())]
+    one_row = next(iter(tables.values())).sparkSession.range(1, numPartitions=1)
+    expected = one_row.select(F.inline(array_literal(feeds, "struct<table_name: string, feed: string>")))
+    landings = union_feeds(_stacked(tables), expected).withColumn("landed", F.to_date("loaded_at"))
     keys, newest = ["table_name", "feed"], [F.max("landed").alias("last_landed")]
     counts = compare_windows(landings, keys, "landed", as_of, days, {"rows": F.count_if}, newest, bounded=True)
     # The last window includes both of its ends.
@@ -112,7 +118,7 @@ def repeated_row_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit_repeats(_read(spark, input_dir, LANDED_TABLES))
 
 
-def _read(spark: SparkSession, input_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def _read(spark: SparkSession, input_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, input_dir, name) for name in names}
 
 

@@ -105,7 +105,15 @@ FEED_FRESHNESS = f"""
 SELECT table_name, feed, count(*) FILTER (age <= 30) AS last_rows,
        count(*) FILTER (age BETWEEN 31 AND 60) AS prior_rows, {TODAY} - min(age)::INTEGER AS last_landed,
        min(age) AS days_silent, ((last_rows / 31) / nullif(prior_rows / 30, 0) - 1) * 100 AS rate_change_pct
-FROM ({_LANDINGS}) WHERE age >= 0 GROUP BY 1, 2
+FROM (
+    FROM ({_LANDINGS}) WHERE age >= 0
+    UNION ALL SELECT 'price_bars', unnest(['commodity', 'digital', 'spot']), NULL
+    UNION ALL SELECT 'freight_quotes', unnest(['dirty', 'clean', 'index']), NULL
+    UNION ALL SELECT 'supply_reports', unnest(['agri', 'oil', 'industrial']), NULL
+    UNION ALL SELECT 'news_stories', unnest(['historic', 'recent', 'mining']), NULL
+    UNION ALL SELECT 'geo_events', unnest(['live', 'archive']), NULL
+    UNION ALL SELECT unnest(['customs_lines', 'trade_exports']), NULL, NULL
+) GROUP BY 1, 2
 """
 
 REPEATED_ROW_AUDIT = " UNION ALL ".join(

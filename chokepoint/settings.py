@@ -2,7 +2,8 @@
 
 from datetime import date
 
-# The day that jobs take as today unless told otherwise. It is fixed so that a rerun repeats its result.
+# The day that jobs take as today when called from Python, so that a rerun repeats its result. The command line, which
+# schedulers use, passes the real day.
 AS_OF = date(2025, 6, 30)
 
 # A join side is broadcast only when neither its files nor its decoded rows total more than this.

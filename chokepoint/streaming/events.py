@@ -56,11 +56,11 @@ def stream_event_bursts(
     every: str = "",
 ) -> DataFrame:
     """Keep a table of each actor's bursts of activity current as events land; a late event can join two bursts."""
-    columns = "subject string, first_day date, last_day date, events bigint, reports bigint, quarter date"
+    columns = "subject string, first_day date, last_day date, events bigint, reports decimal(38, 0), quarter date"
     table = StoredTable.declare(spark, output_folder(spark, output_dir), "event_bursts", columns, "quarter")
     events = dated_events(stream_table(spark, input_dir, "geo_events", files_per_batch).where("subject != ''"))
     spans = events.withColumn("reports", report_count()).selectExpr(
         "subject", "day AS first_day", "day AS last_day", "1 AS events", "reports"
     )
     follow(spans, table, partial(merge_bursts, table), every)
-    return table.read().drop("quarter")
+    return table.read().drop("quarter").withColumn("reports", F.col("reports").try_cast("bigint"))

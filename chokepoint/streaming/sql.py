@@ -49,6 +49,6 @@ WITH acts AS (SELECT * FROM ({DATED_EVENTS}) WHERE subject <> ''), starts AS (
     SELECT DISTINCT subject, day AS first_day FROM acts a
     WHERE NOT EXISTS (SELECT 1 FROM acts b WHERE b.subject = a.subject AND b.day BETWEEN a.day - 3 AND a.day - 1)
 )
-SELECT a.subject, first_day, max(day) AS last_day, count(*) AS events, sum(reported)::BIGINT AS reports
+SELECT a.subject, first_day, max(day) AS last_day, count(*) AS events, try_cast(sum(reported) AS BIGINT) AS reports
 FROM acts a ASOF JOIN starts s ON a.subject = s.subject AND day >= first_day GROUP BY 1, 2
 """

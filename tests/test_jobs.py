@@ -175,7 +175,8 @@ def test_every_job_is_documented_in_its_own_words():
 
 
 def test_options_are_read_by_the_type_of_their_default():
-    assert cli.read_options("news_score", ["smooth=true"]) == {"smooth": True}
+    assert cli.read_options("news_score", ["smooth=true"]) == {"smooth": True, "as_of": date.today()}
+    assert cli.read_options("news_score", ["as_of=2025-03-01"]) == {"as_of": date(2025, 3, 1)}
     assert cli.read_options("price_bar_upsert", ["cutoffs=2024-01-02"]) == {"cutoffs": (datetime(2024, 1, 2),)}
     for wrong in ("smooth=maybe", "as_of=soon", "colour=red"):
         with pytest.raises(SystemExit, match="takes: as_of, smooth"):
