@@ -5,7 +5,7 @@ per slice. The slices are staged, so that a lost executor cannot cause them to b
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +102,26 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
     return attach(placed, seams, parts).withColumns(mended).drop("_skipped", "_before", "_after")
 
 
+def preceding_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    rows: int,
+    source: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Add `preceding`, the non-null values of up to `rows` rows before each, oldest first, in series of any length.
+
+    `source` may name a cheaper table that has all these rows, in which to look for long series.
+    """
+    df = slice_long_series(df, keys, order, (source or df).select(*keys), task_rows)
+    lags = [value, *(f"_lag{back}" for back in range(1, rows + 1))]
+    for nearer, further in pairwise(lags):
+        df = neighbours(df, keys, order, [nearer]).select(*df.columns, F.col("before")[nearer].alias(further))
+    return df.withColumn("preceding", F.array_compact(F.array(lags[:0:-1]))).drop(SLICE, *lags[1:])
+
+
 def _long_series(keys: DataFrame, task_rows: int) -> DataFrame:
     """The hashes of the rows that seem to occur more than `task_rows` times."""
     fraction = min(1.0, _SAMPLE_HITS / task_rows)

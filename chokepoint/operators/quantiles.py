@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chokepoint.functions.numbers import clamp
+from chokepoint.functions.numbers import clamp, sums
 from chokepoint.operators.joins import attach
-from chokepoint.session import checkpoint
+from chokepoint.session import checkpoint, stage
 from chokepoint.settings import TASK_ROWS
 
 # Buckets per unit of the logarithm in successive passes. In the last, a bucket spans only a few thousand doubles.
@@ -21,28 +21,27 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, task_rows: int
     """Per group, the number of `values` and their `median`: of an even count, the mean of the middle two.
 
     A histogram shows which buckets hold the middle of each group. Clamping the values to those buckets does not
-    move the median, so the next histogram can be a thousand times finer, and the last can have a bucket per
-    distinct value. Each histogram is one scan, and they go on until at most `task_rows` values are in question.
+    move the median, and leaves of all the others only a count at either end. What remains is staged, and narrowed by a
+    histogram a thousand times finer until at most `task_rows` values are in question. So `df` is read twice.
     Null and NaN are no values.
     """
     number = F.col("_value")
-    values = df.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
-    narrowed = values.withColumn("_inside", F.lit(True))
+    values = df.select(*keys, F.col(value).alias("_value"), F.lit(1).alias("_copies")).dropna(subset="_value")
     for resolution in _RESOLUTIONS:
-        middles = checkpoint(_middle_buckets(narrowed, keys, F.floor(_log_scale(number) * resolution)))
-        narrowed = attach(values, middles, keys).withColumns(
-            {"_value": clamp(number, F.col("_low"), F.col("_high")), "_inside": F.expr("_value BETWEEN _low AND _high")}
-        )
+        middles = checkpoint(_middle_buckets(values, keys, F.floor(_log_scale(number) * resolution)))
+        clamped = clamp(number, F.col("_low"), F.col("_high")).alias("_value")
+        values = attach(values, middles, keys).groupBy(*keys, clamped).agg(*sums("_copies"))
         if middles.where(F.col("_in_question") > task_rows).isEmpty():
             break
-    return _middle_buckets(narrowed, keys, number).selectExpr(*keys, "values", "_low / 2 + _high / 2 AS median")
+        values = stage(values)
+    return _middle_buckets(values, keys, number).selectExpr(*keys, "values", "_low / 2 + _high / 2 AS median")
 
 
 def _middle_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     """Per group, the `_low` end of the bucket with the lower middle value and the `_high` end of the upper one's."""
     buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"),
-        F.count_if("_inside").alias("inside"),
+        F.sum("_copies").alias("size"),
+        F.count("*").alias("inside"),
         F.min("_value").alias("least"),
         F.max("_value").alias("greatest"),
     )

@@ -1,5 +1,7 @@
 """Reading customs lines: their month, quantity, commodity and country."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from chokepoint.functions.numbers import is_whole, read_number
 from chokepoint.operators.cleaning import keep_computed
 from chokepoint.operators.lookups import code_map, map_codes, universe
 
+# The map from eight-digit goods codes to commodities that the scores use.
+GOODS_MAP = "hs8"
+
 
 def line_month() -> Column:
     """The first day of a line's month; null unless its year and month texts name one."""
@@ -30,13 +35,13 @@ def year_and_month() -> list[Column]:
     return [F.expr("bigint(year(report_date)) AS year"), F.expr("bigint(month(report_date)) AS month")]
 
 
-def with_commodity(lines: DataFrame, code_maps: DataFrame) -> DataFrame:
+def with_commodity(lines: DataFrame, code_maps: DataFrame, goods_map: str = GOODS_MAP) -> DataFrame:
     """Add `commodity` by the line's category, else by its goods code as written, else null.
 
     Codes are never padded, because a seven-digit code and its padded form can be different goods.
     """
     by_category = map_codes(lines, F.col("category"), code_map(code_maps, "category"), "commodity")
-    goods = code_map(code_maps, "hs8")
+    goods = code_map(code_maps, goods_map)
     return map_codes(by_category, F.col("customsitem_8_digits"), goods, "commodity", override=F.col("commodity"))
 
 
@@ -48,10 +53,14 @@ def with_country(lines: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 def tracked_commodities(code_maps: DataFrame) -> DataFrame:
     """Every `commodity` that a line can be mapped to."""
-    return universe(code_map(code_maps, "category").union(code_map(code_maps, "hs8")).select("label"), "commodity")
+    entries = code_map(code_maps, "category").union(code_map(code_maps, GOODS_MAP))
+    return universe(entries.select("label"), "commodity")
 
 
-def monthly_quantities(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """The `quantity` per commodity and month. Unmapped lines stay, under a null commodity, as proof of their month."""
+def monthly_quantities(customs_lines: DataFrame, code_maps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `quantity` per commodity, month and any columns in `by`.
+
+    Unmapped lines stay, under a null commodity, as proof of their month.
+    """
     lines = with_commodity(dated_lines(customs_lines), code_maps)
-    return lines.groupBy("commodity", "report_date").agg(F.sum(line_quantity()).alias("quantity"))
+    return lines.groupBy(*by, "commodity", "report_date").agg(F.sum(line_quantity()).alias("quantity"))

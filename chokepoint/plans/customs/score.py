@@ -37,12 +37,18 @@ IMPORT_SCORE = Dataset(
 
 def score_imports(
     customs_lines: DataFrame, code_maps: DataFrame, periods: int = BASELINE_MONTHS, floor: float = BASELINE_FLOOR
+) -> DataFrame:
+    """The import score from one scan of the raw lines."""
+    return score_months(checkpoint(monthly_quantities(customs_lines, code_maps)), code_maps, periods, floor)
+
+
+def score_months(
+    totals: DataFrame, code_maps: DataFrame, periods: int = BASELINE_MONTHS, floor: float = BASELINE_FLOOR
 ) -> DataFrame:
     """Every tracked commodity in every month but the first, against its mean of the `periods` months before.
 
     A thin baseline scores 0 and has no status. That test uses the rounded baseline, as readers see it.
     """
-    totals = checkpoint(monthly_quantities(customs_lines, code_maps))
     months = _against_baseline(totals, tracked_commodities(code_maps), ["commodity"], periods, floor)
     scores = (
         rank_periods(months, ["commodity"], "report_date", "month_number")

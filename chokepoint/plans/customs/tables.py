@@ -7,7 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chokepoint.plans.customs.lines import dated_lines, line_month, line_quantity, with_commodity, with_country
+from chokepoint.plans.customs.lines import (
+    GOODS_MAP,
+    dated_lines,
+    line_month,
+    line_quantity,
+    with_commodity,
+    with_country,
+)
 from chokepoint.session import run_together
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import landed_since, read_tables, stream_table
@@ -31,15 +38,17 @@ CUSTOMS_DETAIL = Dataset(
 )
 
 
-def decode_lines(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
+def decode_lines(customs_lines: DataFrame, code_maps: DataFrame, goods_map: str = GOODS_MAP) -> DataFrame:
     """Every line, mapped or not, with a numeric quantity, its month, commodity and country name."""
-    lines = with_country(with_commodity(customs_lines, code_maps), code_maps)
+    lines = with_country(with_commodity(customs_lines, code_maps, goods_map), code_maps)
     return lines.withColumns({"quantity": line_quantity(), "report_date": line_month()}).drop("loaded_at")
 
 
-def customs_detail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def customs_detail(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, goods_map: str = GOODS_MAP
+) -> DataFrame:
     """Store the customs lines decoded, for drilling down from the import score to single declarations."""
-    lines = decode_lines(*read_tables(spark, input_dir, "customs_lines", "code_maps"))
+    lines = decode_lines(*read_tables(spark, input_dir, "customs_lines", "code_maps"), goods_map)
     return CUSTOMS_DETAIL.publish(lines, output_dir)
 
 

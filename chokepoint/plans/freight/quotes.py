@@ -1,5 +1,7 @@
 """Reading the two tanker feeds and the general index feed as one kind of quote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,14 @@ def freight_bars(freight_quotes: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def index_values(freight_quotes: DataFrame) -> DataFrame:
+def index_values(freight_quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The quotes that have an `index_name` and an `index_value`: the tanker price, or the open, else the close."""
     quotes = feed(freight_quotes, *FREIGHT_FEEDS)
     named = quotes.withColumn("index_name", _unless_tanker("commodity", renamed(F.col("feed"), TANKER_NAMES)))
     bar_value = F.coalesce(read_number(F.col("open"), ","), read_number(F.col("close"), ","))
     value = F.when(F.col("feed") == "index", bar_value).otherwise(read_number(F.col("price")))
     valued = keep_computed(named.where("index_name IS NOT NULL"), "index_value", value)
-    return parse_dates(valued, "date", [DAY_FIRST]).select("index_name", "symbol", "date", "index_value")
+    return parse_dates(valued, "date", [DAY_FIRST]).select("index_name", "symbol", "date", "index_value", *keep)
 
 
 def freight_history(

@@ -1,5 +1,6 @@
 """The shipping score: a commodity is at risk when the freight indices that it travels by are rising."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from operator import le, lt
 
@@ -19,6 +20,8 @@ from chokepoint.sources.raw import read_tables
 
 WINDOW_DAYS = 7
 
+_TOTALS = ("sum", "count", "min", "max")
+
 # Each map of exposure weights, with the index that it weighs.
 WEIGHTED_INDICES = {
     "weight_dirty": TANKER_NAMES["dirty"],
@@ -39,18 +42,25 @@ SHIPPING_SCORE = Dataset(
 def score_shipping(
     freight_quotes: DataFrame, code_maps: DataFrame, as_of: date = AS_OF, bounded: bool = False
 ) -> DataFrame:
-    """Each weighted commodity's freight momentum with the sign reversed, so that dearer freight scores low.
+    """The shipping score from one scan of the raw quotes. With `bounded`, those dated after `as_of` are ignored."""
+    alone = {"day_count": F.lit(1), **dict.fromkeys(["day_sum", "day_min", "day_max"], F.col("index_value"))}
+    return score_quote_days(_weighted_quotes(freight_quotes).withColumns(alone), code_maps, as_of, bounded)
+
+
+def quote_days(freight_quotes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sum, count and extremes of the quotes per weighted index, date and any columns in `by`."""
+    return _weighted_quotes(freight_quotes, by).groupBy(*by, "index_name", "date").agg(*_day_totals())
 
-    With `bounded`, quotes dated after `as_of` are ignored.
-    """
+
+def score_quote_days(days: DataFrame, code_maps: DataFrame, as_of: date = AS_OF, bounded: bool = False) -> DataFrame:
+    """Each weighted commodity's freight momentum with the sign reversed, so that dearer freight scores low."""
 
     def mean(inside: Column) -> Column:
-        value = F.when(inside, F.col("index_value"))
-        return _settled(F.avg(value), F.min(value), F.max(value))
+        total, count, least, greatest = (F.when(inside, F.col(f"day_{name}")) for name in _TOTALS)
+        return _settled(F.sum(total) / F.sum(count), F.min(least), F.max(greatest))
 
-    extremes = [F.min("index_value").alias("lowest"), F.max("index_value").alias("highest")]
-    quotes = _weighted_quotes(freight_quotes)
-    indices = compare_windows(quotes, ["index_name"], "date", as_of, WINDOW_DAYS, {"mean": mean}, extremes, bounded)
+    extremes = [F.min("day_min").alias("lowest"), F.max("day_max").alias("highest")]
+    indices = compare_windows(days, ["index_name"], "date", as_of, WINDOW_DAYS, {"mean": mean}, extremes, bounded)
     return _score_indices(indices, code_maps, ["commodity_name"]).selectExpr(
         "commodity_name",
         "1 + percent_change / 100 AS last_7_avg_score",
@@ -77,11 +87,7 @@ def replay_shipping_score(
         .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("as_of"))
         .withColumn("index_name", F.explode(F.lit(list(WEIGHTED_INDICES.values()))))
     )
-    days = (
-        union_feeds(quotes, calendar)
-        .groupBy("index_name", "as_of")
-        .agg(*(F.expr(f"{total}(index_value) AS day_{total}") for total in ("sum", "count", "min", "max")))
-    )
+    days = union_feeds(quotes, calendar).groupBy("index_name", "as_of").agg(*_day_totals())
     so_far = Window.partitionBy("index_name").orderBy(F.unix_date("as_of"))
 
     def mean(start: int, end: int) -> Column:
@@ -114,8 +120,12 @@ def shipping_score_backtest(spark: SparkSession, input_dir: str, as_of: date = A
     return replay_shipping_score(*tables, as_of - timedelta(days - 1), as_of)
 
 
-def _weighted_quotes(freight_quotes: DataFrame) -> DataFrame:
-    return index_values(freight_quotes).where(F.col("index_name").isin(*WEIGHTED_INDICES.values()))
+def _weighted_quotes(freight_quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return index_values(freight_quotes, keep).where(F.col("index_name").isin(*WEIGHTED_INDICES.values()))
+
+
+def _day_totals() -> list[Column]:
+    return [F.expr(f"{total}(index_value) AS day_{total}") for total in _TOTALS]
 
 
 def _settled(mean: Column, least: Column, greatest: Column) -> Column:

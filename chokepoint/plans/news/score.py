@@ -68,16 +68,23 @@ def score_counts(counts: DataFrame, smooth: bool = False) -> DataFrame:
     return parts.withColumn("score", signal * F.col("damping"))
 
 
-def score_stories(stories: DataFrame, as_of: date = AS_OF, smooth: bool = False, bounded: bool = False) -> DataFrame:
-    """The rounded score of each commodity with stories in the last thirty days or the thirty before.
+def count_windows(days: DataFrame, as_of: date = AS_OF, bounded: bool = False) -> DataFrame:
+    """From `daily_counts`, each commodity's stories in the last thirty days and in the thirty before.
 
     Stories without a commodity are not one subject, so their two windows stay two rows. With `bounded`,
     stories dated after `as_of` are ignored.
     """
     unnamed_window = F.when(F.col("commodity").isNull(), F.col("day") >= as_of - timedelta(WINDOW_DAYS))
     keys = ["commodity", unnamed_window.alias("unnamed_window")]
-    measures = {"total": F.count_if, "bad": lambda inside: F.count_if(inside & F.col("bad"))}
-    counts = checkpoint(compare_windows(stories, keys, "day", as_of, WINDOW_DAYS, measures, bounded=bounded))
+    measures = {
+        "total": lambda inside: F.sum(F.when(inside, F.col("total")).otherwise(0)),
+        "bad": lambda inside: F.sum(F.when(inside, F.col("bad_news")).otherwise(0)),
+    }
+    return checkpoint(compare_windows(days, keys, "day", as_of, WINDOW_DAYS, measures, bounded=bounded))
+
+
+def score_windows(counts: DataFrame, smooth: bool = False) -> DataFrame:
+    """The rounded score of each row of `count_windows`."""
     counts = counts.withColumn("busiest", counts.agg(F.max("last_total")).scalar())
     return score_counts(counts, smooth).selectExpr(
         "commodity",
@@ -93,12 +100,23 @@ def score_stories(stories: DataFrame, as_of: date = AS_OF, smooth: bool = False,
     )
 
 
+def score_stories(stories: DataFrame, as_of: date = AS_OF, smooth: bool = False, bounded: bool = False) -> DataFrame:
+    """The rounded score of each commodity with stories in the last thirty days or the thirty before."""
+    single = stories.withColumns({"total": F.lit(1), "bad_news": F.col("bad").cast("int")})
+    return score_windows(count_windows(single, as_of, bounded), smooth)
+
+
+def link_scores(scores: DataFrame, crosswalk: DataFrame, bands: Bands = NEWS_BANDS) -> DataFrame:
+    """Scores with their bands, paired with the crosswalk; unmatched rows of both stay."""
+    entries = crosswalk.select(*LINKED_COLUMNS, "news_commodity")
+    return link_dimension(band(scores, F.col("score"), bands), entries, "commodity", "news_commodity")
+
+
 def score_news(
     news_stories: DataFrame, crosswalk: DataFrame, as_of: date = AS_OF, smooth: bool = False, bands: Bands = NEWS_BANDS
 ) -> DataFrame:
-    """Banded scores of the historic and recent feeds, paired with the crosswalk; unmatched rows of both stay."""
-    scores = band(score_stories(market_stories(news_stories), as_of, smooth), F.col("score"), bands)
-    return link_dimension(scores, crosswalk.select(*LINKED_COLUMNS, "news_commodity"), "commodity", "news_commodity")
+    """The news score of the raw historic and recent feeds."""
+    return link_scores(score_stories(market_stories(news_stories), as_of, smooth), crosswalk, bands)
 
 
 def replay_news_score(news_stories: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which stories count, under which commodity name and day, and which of them are bad news."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ def market_day() -> Column:
     return F.coalesce(DAY_FIRST.read(text), F.when(F.col("feed") == "recent", DAY_FIRST_TIMED.read(text)))
 
 
-def market_stories(news_stories: DataFrame) -> DataFrame:
-    """The dated historic and recent stories as `commodity`, `day` and `bad`."""
+def market_stories(news_stories: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The dated historic and recent stories as `commodity`, `day`, `bad` and any columns in `keep`."""
     stories = keep_computed(market_rows(news_stories), "day", market_day())
-    return canonical_names(stories, "commodity", NEWS_ALIASES).select("commodity", "day", is_bad().alias("bad"))
+    return canonical_names(stories, "commodity", NEWS_ALIASES).select("commodity", "day", is_bad().alias("bad"), *keep)
 
 
 def mining_stories(news_stories: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ def named_stories(news_stories: DataFrame) -> DataFrame:
     return market_stories(news_stories.where("commodity IS NOT NULL"))
 
 
-def daily_counts(stories: DataFrame) -> DataFrame:
-    """The `total` and the `bad_news` count per commodity and day."""
-    return stories.groupBy("commodity", "day").agg(F.count("*").alias("total"), F.count_if("bad").alias("bad_news"))
+def daily_counts(stories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `total` and the `bad_news` count per commodity, day and any columns in `by`."""
+    days = stories.groupBy(*by, "commodity", "day")
+    return days.agg(F.count("*").alias("total"), F.count_if("bad").alias("bad_news"))

@@ -1,27 +1,31 @@
 """The overview that sets each commodity's six current statuses side by side, and what has changed on it."""
 
-from collections.abc import Callable
-from datetime import date, datetime, time, timedelta
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.names import renamed
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import conform, union_feeds
 from chokepoint.operators.reshape import unpivot_groups
 from chokepoint.operators.scoring import BEST_TO_WORST, RED
 from chokepoint.operators.series import rank_periods
-from chokepoint.plans.customs.score import IMPORT_SCORE, score_imports
+from chokepoint.plans.customs.lines import monthly_quantities
+from chokepoint.plans.customs.score import IMPORT_SCORE, score_imports, score_months
 from chokepoint.plans.dimensions.crosswalk import CROSSWALK
-from chokepoint.plans.freight.score import SHIPPING_SCORE, score_shipping
-from chokepoint.plans.news.score import NEWS_SCORE, score_news
-from chokepoint.plans.prices.score import PRICE_SCORE, score_prices
+from chokepoint.plans.freight.score import SHIPPING_SCORE, quote_days, score_quote_days, score_shipping
+from chokepoint.plans.news.score import NEWS_SCORE, count_windows, link_scores, score_news, score_windows
+from chokepoint.plans.news.stories import daily_counts, market_stories
+from chokepoint.plans.prices.bars import daily_bars
+from chokepoint.plans.prices.score import PRICE_SCORE, band_weeks, score_prices, weekly_bars
 from chokepoint.plans.supply.score import SUPPLY_SCORE, balance_supply, score_supply
-from chokepoint.plans.trade.score import EXPORT_SCORE, score_exports
-from chokepoint.session import run_together
+from chokepoint.plans.trade.score import EXPORT_SCORE, quarterly_flows, quarterly_totals, score_exports, score_quarters
+from chokepoint.session import checkpoint, run_together
 from chokepoint.settings import AS_OF
-from chokepoint.sources.raw import landed_since, read_table
+from chokepoint.sources.raw import read_table
 from chokepoint.sources.stored import StoredTable
 
 SCORES = ("price", "news", "shipping", "import", "export", "supply")
@@ -78,6 +82,49 @@ def score_board(spark: SparkSession, raw: Callable[[str], DataFrame], as_of: dat
     return combine_scores(**run_together(spark, scores))
 
 
+def boards_known_on(
+    spark: SparkSession, raw: Callable[[str], DataFrame], days: Mapping[str, date]
+) -> dict[str, DataFrame]:
+    """For each named day, the board from the rows that had landed by its end.
+
+    The facts are reduced once, by the first of those days on which they were known. A board adds up its share of that.
+    """
+    maps, crosswalk = raw("code_maps"), conform(raw("commodity_crosswalk"), CROSSWALK.columns)
+    known_on = F.coalesce(*(F.when(F.to_date("loaded_at") <= day, F.lit(day)) for day in sorted(days.values())))
+    by = ["known_on"]
+
+    def facts(name: str) -> DataFrame:
+        return raw(name).withColumn("known_on", known_on)
+
+    reduced = {
+        "prices": weekly_bars(daily_bars(facts("price_bars"), ["commodity"], dated=False), by=by),
+        "news": daily_counts(market_stories(facts("news_stories"), by), by),
+        "shipping": quote_days(facts("freight_quotes"), by),
+        "imports": monthly_quantities(facts("customs_lines"), maps, by),
+        "exports": quarterly_totals(quarterly_flows(facts("trade_exports")), raw("trade_releases"), maps, by=by),
+        "supply": balance_supply(facts("supply_reports"), maps, by=by),
+    }
+    reduced = run_together(spark, {name: partial(checkpoint, rows) for name, rows in reduced.items()})
+
+    def board(day: date) -> DataFrame:
+        known = {name: rows.where(F.col("known_on") <= day) for name, rows in reduced.items()}
+
+        def summed(name: str, *keys: str) -> DataFrame:
+            return checkpoint(known[name].groupBy(*keys).agg(*sums(*known[name].drop(*by, *keys).columns)))
+
+        scores = {
+            "prices": lambda: band_weeks(weekly_bars(known["prices"]), maps),
+            "news": lambda: link_scores(score_windows(count_windows(known["news"], day)), crosswalk),
+            "shipping": lambda: score_quote_days(known["shipping"], maps, day),
+            "imports": lambda: score_months(summed("imports", "commodity", "report_date"), maps),
+            "exports": lambda: score_quarters(summed("exports", "commodity", "quarter_num"), maps),
+            "supply": lambda: score_supply(summed("supply", "sub_commodity", "report_date"), maps),
+        }
+        return combine_scores(**run_together(spark, scores))
+
+    return run_together(spark, {name: partial(board, day) for name, day in days.items()})
+
+
 def compare_boards(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """One row per commodity and score whose status differs between two boards, and the `direction` of the move."""
 
@@ -108,16 +155,11 @@ def risk_board(spark: SparkSession, input_dir: str, as_of: date = AS_OF, from_st
 def risk_board_changes(spark: SparkSession, input_dir: str, as_of: date = AS_OF, days: int = 7) -> DataFrame:
     """List the statuses that have changed in the last `days` days, for alerts.
 
-    Each of the two boards is built from only the rows that had landed by the end of its day.
+    Each of the two boards is built from only the rows that had landed by the end of its day. Trade releases, the
+    crosswalk and the maps have no time of landing, so both boards use them as they are now.
     """
-
-    def known_on(day: date, name: str) -> DataFrame:
-        table, next_day = read_table(spark, input_dir, name), datetime.combine(day + timedelta(1), time())
-        return table.where(~landed_since(next_day)) if "loaded_at" in table.columns else table
-
     moments = {"earlier": as_of - timedelta(days), "current": as_of}
-    boards = {name: partial(score_board, spark, partial(known_on, day), day) for name, day in moments.items()}
-    return compare_boards(**run_together(spark, boards))
+    return compare_boards(**boards_known_on(spark, partial(read_table, spark, input_dir), moments))
 
 
 def _severity(status: str) -> Column:

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import union_feeds
 from chokepoint.operators.scoring import band
-from chokepoint.plans.news.score import NEWS_BANDS, score_stories
-from chokepoint.plans.news.stories import market_stories
+from chokepoint.plans.news.score import NEWS_BANDS, count_windows, score_windows
+from chokepoint.plans.news.stories import daily_counts, market_stories
 from chokepoint.plans.supply.score import balance_supply, score_supply
-from chokepoint.plans.trade.score import score_exports
+from chokepoint.plans.trade.score import quarterly_flows, quarterly_totals, score_quarters
 from chokepoint.session import checkpoint, run_together
 from chokepoint.settings import AS_OF
 from chokepoint.sources.raw import read_tables
@@ -39,14 +40,18 @@ def score_rule_changes(spark: SparkSession, input_dir: str, as_of: date = AS_OF)
     """List the statuses that smooth news damping, padded goods codes or per-product baselines would change."""
     names = "news_stories", "trade_exports", "trade_releases", "supply_reports", "code_maps"
     stories, exports, releases, reports, code_maps = read_tables(spark, input_dir, *names)
-    balance = checkpoint(balance_supply(reports, code_maps))
+    # Each feed is reduced once, as far as both of its rules allow.
+    counts = count_windows(daily_counts(market_stories(stories)), as_of)
+    flows = quarterly_flows(exports).groupBy("cmdcode", "quarter_num", "reportercode").agg(*sums("netwgt", "records"))
+    flows, balance = checkpoint(flows), checkpoint(balance_supply(reports, code_maps))
 
     def news(smooth: bool) -> DataFrame:
-        scores = score_stories(market_stories(stories), as_of, smooth).where("commodity IS NOT NULL")
+        scores = score_windows(counts, smooth).where("commodity IS NOT NULL")
         return band(scores, F.col("score"), NEWS_BANDS).withColumn("item", F.lit(as_of.isoformat()))
 
     def trade(pad_codes: bool) -> DataFrame:
-        return score_exports(exports, releases, code_maps, pad_codes).selectExpr(
+        totals = checkpoint(quarterly_totals(flows, releases, code_maps, pad_codes))
+        return score_quarters(totals, code_maps).selectExpr(
             "mapped_commodity_name AS commodity",
             "string(quarter_num) AS item",
             "availability_adjusted_score_normalized AS score",

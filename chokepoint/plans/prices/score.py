@@ -13,6 +13,7 @@ from chokepoint.operators.lookups import code_map, universe
 from chokepoint.operators.scoring import GREEN, RED, RED_NODE, YELLOW, Bands, band
 from chokepoint.operators.series import period_change, rank_periods, resample_ohlc
 from chokepoint.plans.prices.bars import PRICES, daily_bars
+from chokepoint.session import checkpoint
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import read_table, read_tables
 
@@ -29,21 +30,26 @@ PRICE_SCORE = Dataset("price_score", f"mapped_commodity_name string, {_WEEKLY_CO
 DIGITAL_PRICE_SCORE = Dataset("digital_price_score", _WEEKLY_COLUMNS)
 
 
-def score_weeks(bars: DataFrame, open_from: Literal["first", "last"] = "last") -> DataFrame:
-    """One bar per symbol, commodity and week, scored by the change from the previous observed week.
+def weekly_bars(bars: DataFrame, open_from: Literal["first", "last"] = "last", by: Sequence[str] = ()) -> DataFrame:
+    """One bar per series, week and any columns in `by`, dated at its last `day`. It can be resampled like a daily one."""
+    weeks = resample_ohlc(bars, [*by, "symbol", "commodity"], "day", "week", open_from, [F.max("date").alias("date")])
+    return weeks.withColumnRenamed("last_day", "day")
+
+
+def score_weeks(weeks: DataFrame) -> DataFrame:
+    """Weekly bars, scored by the change from the previous observed week.
 
     A week with nothing to compare to scores 0. That includes every week of bars without a symbol or
     commodity, since those need not belong to one series. `date` is the week's greatest raw date text.
     """
     series = ["symbol", "commodity"]
-    weeks = resample_ohlc(bars, series, "day", "week", open_from, extra=[F.max("date").alias("date")])
     identified = F.col("symbol").isNotNull() & F.col("commodity").isNotNull()
     weeks = weeks.withColumn("comparable", F.when(identified, F.col("close")))
     weeks = period_change(weeks, series, "week_start", "comparable", change="score", default=0.0)
     return rank_periods(weeks, series, "week_start", "latest_week_rank").selectExpr(
         "symbol",
         "date",
-        "last_day AS parsed_date",
+        "day AS parsed_date",
         *PRICES,
         "commodity",
         "latest_week_rank",
@@ -53,6 +59,20 @@ def score_weeks(bars: DataFrame, open_from: Literal["first", "last"] = "last") -
     )
 
 
+def band_weeks(
+    weeks: DataFrame, code_maps: DataFrame, unpriced: Sequence[str] = UNPRICED, bands: Bands = PRICE_BANDS
+) -> DataFrame:
+    """Banded weekly scores under each dashboard name that map `price_name` gives a series, ignoring case.
+
+    Names without prices get one empty row, so that the dashboard still lists them.
+    """
+    names = code_map(code_maps, "price_name").selectExpr("code AS mapped_commodity_name", "lower(label) AS name")
+    scores = keep_computed(score_weeks(weeks), "name", F.lower("commodity"))
+    scored = band(scores.join(join_side(names), "name").drop("name"), F.col("score"), bands)
+    unscored = unmatched_entries(keep_computed(weeks, "name", F.lower("commodity")), names, "name", "name")
+    return union_feeds(scored, universe(unscored.drop("name"), "mapped_commodity_name", unpriced))
+
+
 def score_prices(
     price_bars: DataFrame,
     code_maps: DataFrame,
@@ -60,17 +80,9 @@ def score_prices(
     open_from: Literal["first", "last"] = "last",
     bands: Bands = PRICE_BANDS,
 ) -> DataFrame:
-    """Banded weekly scores under each dashboard name that map `price_name` gives a series, ignoring case.
-
-    Names without prices get one empty row, so that the dashboard still lists them.
-    """
-    bars = daily_bars(price_bars, ["commodity"], dated=False)
-    names = code_map(code_maps, "price_name").selectExpr("code AS mapped_commodity_name", "lower(label) AS name")
-    weeks = keep_computed(score_weeks(bars, open_from), "name", F.lower("commodity"))
-    scored = band(weeks.join(join_side(names), "name").drop("name"), F.col("score"), bands)
-    priced = keep_computed(bars, "name", F.lower("commodity"))
-    unscored = unmatched_entries(priced, names, "name", "name").drop("name")
-    return union_feeds(scored, universe(unscored, "mapped_commodity_name", unpriced))
+    """The price score from one scan of the raw bars."""
+    weeks = weekly_bars(daily_bars(price_bars, ["commodity"], dated=False), open_from)
+    return band_weeks(checkpoint(weeks), code_maps, unpriced, bands)
 
 
 def price_score(
@@ -84,4 +96,4 @@ def price_score(
 def digital_price_score(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every series of the metals used in electronics by its weekly price change, without bands."""
     bars = daily_bars(read_table(spark, input_dir, "price_bars"), ["digital"], dated=False)
-    return DIGITAL_PRICE_SCORE.publish(score_weeks(bars), output_dir)
+    return DIGITAL_PRICE_SCORE.publish(score_weeks(weekly_bars(bars)), output_dir)

@@ -24,6 +24,7 @@ from chokepoint.plans.supply.reports import (
     industrial_output,
     oil_flows,
 )
+from chokepoint.session import stage
 from chokepoint.settings import TASK_ROWS
 from chokepoint.sources.datasets import COUNTRY, Dataset
 from chokepoint.sources.raw import feed, read_table, read_tables
@@ -43,13 +44,6 @@ INDUSTRIAL_MEASURE = {
     "attribute_description": "Production",
 }
 
-# The raw columns that identify a series in each feed, near enough to tell how long it is.
-_RAW_SERIES = {
-    "agri": ("commodity_code", "country_code", "attribute_id"),
-    "oil": ("energy_product", "ref_area", "flow_breakdown"),
-    "industrial": ("symbol", "country_name", "category"),
-}
-
 _REPORT = """commodity_code string, country_code string, sub_commodity string, country string, unit_id string,
     unit_description string, attribute_id string, attribute_description string, month bigint,
     calendar_year bigint, current_value double, report_date date"""
@@ -115,15 +109,15 @@ def industrial_reports(supply_reports: DataFrame) -> DataFrame:
     return conform(_dated(industrial_output(supply_reports), **INDUSTRIAL_MEASURE), _FEED_REPORT, sources)
 
 
-def report_changes(reports: DataFrame, source: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Give each report the date and value of the one before it in its series, and the change.
+def report_changes(filed: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Give each report, and each oil total, the date and value of the one before it in its series, and the change.
 
     Corrections and repeats stay rows of their own, so the calendar does not bound a series. A long one is worked
-    on in slices, if the raw rows in `source` show that there is any.
+    on in slices. The reports are read several times, and so should be staged.
     """
     is_agri = F.col("feed") == "agri"
     # Only farm series are told apart by their attribute's wording, and only farm units are numbered.
-    rows = reports.withColumns(
+    rows = union_feeds(filed, oil_totals(feed(filed, "oil"))).withColumns(
         {
             "wording": F.when(is_agri, F.col("attribute_description")),
             "unit": F.when(is_agri, F.col("unit_id").try_cast("bigint")),
@@ -131,8 +125,7 @@ def report_changes(reports: DataFrame, source: DataFrame, task_rows: int = TASK_
     )
     series = ["commodity_code", "country_code", "attribute_id", "feed", "sub_commodity", "country", "wording"]
     order = ["report_date", "current_value", "calendar_year", "month", "unit", "unit_description"]
-    raw_series = F.coalesce(*(F.when(F.col("feed") == name, F.xxhash64(*keys)) for name, keys in _RAW_SERIES.items()))
-    rows = slice_long_series(rows, series, order, source.select("feed", raw_series.alias("series")), task_rows)
+    rows = slice_long_series(rows, series, order, filed.select(series[:-1]), task_rows)
     current, previous = F.col("current_value"), F.col("before.current_value")
     cap = F.when(is_agri, AGRI_CHANGE_CAP).otherwise(CHANGE_CAP)
     changes = neighbours(rows, series, order, ["report_date", "current_value"]).withColumns(
@@ -148,30 +141,29 @@ def report_changes(reports: DataFrame, source: DataFrame, task_rows: int = TASK_
 
 def detail_supply(supply_reports: DataFrame, code_maps: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The changes of all three feeds, paired with every crosswalk entry of their commodity; unmatched rows stay."""
-    oil = oil_reports(supply_reports, code_maps)
-    filed = union_feeds(agri_reports(supply_reports, code_maps), oil, industrial_reports(supply_reports))
-    changes = report_changes(union_feeds(filed, oil_totals(oil)), supply_reports)
+    feeds = agri_reports(supply_reports, code_maps), oil_reports(supply_reports, code_maps)
+    filed = stage(union_feeds(*feeds, industrial_reports(supply_reports)))
+    changes = report_changes(filed)
     entries = crosswalk.drop("supply_sub_commodity").withColumnRenamed("sub_commodity", "crosswalk_sub_commodity")
     return link_dimension(changes, entries, "commodity", "supply_commodity", keys_from=filed).drop("supply_commodity")
 
 
 def agri_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each farm figure changed from the report before."""
-    raw, code_maps = read_tables(spark, input_dir, "supply_reports", "code_maps")
-    return report_changes(agri_reports(raw, code_maps), feed(raw, "agri"))
+    filed = stage(agri_reports(*read_tables(spark, input_dir, "supply_reports", "code_maps")))
+    return report_changes(filed)
 
 
 def oil_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each oil flow, and the total supply derived from them, changed from the report before."""
-    raw, code_maps = read_tables(spark, input_dir, "supply_reports", "code_maps")
-    oil = oil_reports(raw, code_maps)
-    return report_changes(union_feeds(oil, oil_totals(oil)), feed(raw, "oil"))
+    filed = stage(oil_reports(*read_tables(spark, input_dir, "supply_reports", "code_maps")))
+    return report_changes(filed)
 
 
 def industrial_supply_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each country's cement and steel production changed from the report before."""
-    raw = read_table(spark, input_dir, "supply_reports")
-    return report_changes(industrial_reports(raw), feed(raw, "industrial"))
+    filed = stage(industrial_reports(read_table(spark, input_dir, "supply_reports")))
+    return report_changes(filed)
 
 
 def supply_detail(

@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from operator import le, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST
-from chokepoint.functions.numbers import sums
+from chokepoint.functions.numbers import clamp, sums
 from chokepoint.operators.cleaning import parse_dates, union_feeds
+from chokepoint.operators.joins import attach, unmatched_entries
 from chokepoint.operators.lookups import classify, code_map, map_codes, map_entries
+from chokepoint.operators.ordering import preceding_values
 from chokepoint.operators.reshape import fan_out
 from chokepoint.operators.scoring import GREEN, RED, RED_NODE, YELLOW, Bands, band
 from chokepoint.operators.series import rank_periods, trailing_baseline
@@ -28,11 +30,14 @@ from chokepoint.plans.supply.reports import (
     observed,
 )
 from chokepoint.session import checkpoint
+from chokepoint.settings import TASK_ROWS
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import feed, read_table, read_tables
 
 BASELINE_REPORTS = 3
 
+_NAME = "mapped_commodity_name"
+
 # The scores read an ambiguous farm date month first.
 AGRI_DATES = (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)
 
@@ -56,8 +61,10 @@ SUPPLY_SCORE = Dataset(
 )
 
 
-def balance_supply(supply_reports: DataFrame, code_maps: DataFrame, since: date = SINCE) -> DataFrame:
-    """World consumption, production and supply per sub-commodity and report date, over all three feeds."""
+def balance_supply(
+    supply_reports: DataFrame, code_maps: DataFrame, since: date = SINCE, by: Sequence[str] = ()
+) -> DataFrame:
+    """World consumption, production and supply of all three feeds, per sub-commodity, date and any columns in `by`."""
     agri = _agri_reports(supply_reports, list(AGRI_ATTRIBUTES.values()))
     agri_rules = {measure: F.col("attribute_description") == name for measure, name in AGRI_ATTRIBUTES.items()}
 
@@ -76,37 +83,57 @@ def balance_supply(supply_reports: DataFrame, code_maps: DataFrame, since: date
 
     industrial_rules = {"domestic_consumption": F.lit(False), "production": F.lit(True), "total_supply": F.lit(True)}
     contributions = union_feeds(
-        _contributions(agri, agri_rules),
-        _contributions(oil, oil_rules),
-        _contributions(industrial_output(supply_reports), industrial_rules),
+        _contributions(agri, agri_rules, by),
+        _contributions(oil, oil_rules, by),
+        _contributions(industrial_output(supply_reports), industrial_rules, by),
     )
     return (
         contributions.where(F.col("report_date") >= since)
-        .groupBy("sub_commodity", "report_date")
+        .groupBy(*by, "sub_commodity", "report_date")
         .agg(*sums(*AGRI_ATTRIBUTES))
     )
 
 
-def score_supply(balance: DataFrame, code_maps: DataFrame, own_baseline: bool = False) -> DataFrame:
+def name_balance(balance: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """The balance under the dashboard's names, in `mapped_commodity_name`."""
+    rules = code_map(code_maps, "supply_equals"), map_entries(code_maps, "supply_contains")
+    return fan_out(classify(checkpoint(balance), "sub_commodity", *rules, _NAME), "sub_commodity", CRUDE_GRADES, _NAME)
+
+
+def score_supply(
+    balance: DataFrame, code_maps: DataFrame, own_baseline: bool = False, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """The balance under the dashboard's names, with the rows of each name's latest date scored and banded.
 
     The baseline is the name's preceding rows, which may be sister products of the same date; with
     `own_baseline` it is the sub-commodity's own. Names of the supply universe without rows get an empty one.
+
+    A name can have any number of sub-commodities, so only its distinct dates are ranked, and only the latest date's rows
+    and the few before them are put in order, in slices if they are many.
     """
-    name = "mapped_commodity_name"
-    rules = code_map(code_maps, "supply_equals"), map_entries(code_maps, "supply_contains")
-    named = fan_out(classify(checkpoint(balance), "sub_commodity", *rules, name), "sub_commodity", CRUDE_GRADES, name)
-    listed = named.join(code_map(code_maps, "supply_universe").selectExpr(f"code AS {name}"), name, "full")
-    series = [name, "sub_commodity"] if own_baseline else [name]
-    rows = trailing_baseline(listed, series, ["report_date", "sub_commodity"], "total_supply", BASELINE_REPORTS)
-    scores = rank_periods(rows, [name], "report_date", "age").select(
-        name,
-        F.when(F.col("report_date").isNotNull(), F.col("age")).alias("month_num"),
+    named = checkpoint(name_balance(balance, code_maps))
+    dates = rank_periods(named.select(_NAME, "report_date").distinct(), [_NAME], "report_date", "month_num")
+    rows = attach(named, dates, [_NAME, "report_date"])
+    latest, older = rows.where("month_num = 1"), rows.where("month_num > 1")
+
+    series, order = [_NAME, "sub_commodity"] if own_baseline else [_NAME], ["report_date", "sub_commodity"]
+    # Spark applies a limit on a row number before the shuffle.
+    back = F.row_number().over(Window.partitionBy(series).orderBy(*map(F.desc, order)))
+    run_up = older.withColumn("back", back).where(F.col("back") <= BASELINE_REPORTS).drop("back")
+    recent = preceding_values(latest.union(run_up), series, order, "total_supply", BASELINE_REPORTS, named, task_rows)
+    mean = F.expr("try_divide(aggregate(preceding, 0D, (total, value) -> total + value), size(preceding))")
+    baseline = clamp(mean, F.array_min("preceding"), F.array_max("preceding"))
+    scored = recent.where("month_num = 1").withColumn("baseline", baseline).withColumn("score", _supply_change())
+
+    absent = unmatched_entries(named, code_map(code_maps, "supply_universe"), _NAME, "code")
+    scores = union_feeds(scored, older, absent.selectExpr(f"code AS {_NAME}")).select(
+        _NAME,
+        "month_num",
         "report_date",
         "sub_commodity",
         *AGRI_ATTRIBUTES,
         F.expr("total_supply - domestic_consumption AS supply_consumption"),
-        F.when(F.col("age") == 1, _supply_change()).alias("score"),
+        "score",
     )
     return band(scores, F.col("score"), SUPPLY_BANDS)
 
@@ -150,10 +177,10 @@ def _agri_reports(supply_reports: DataFrame, attributes: Sequence[str]) -> DataF
     return parse_dates(reports, "date", AGRI_DATES, "report_date", required=True)
 
 
-def _contributions(reports: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def _contributions(reports: DataFrame, rules: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """What each report adds to each measure: its value where the measure's rule holds, else 0."""
     measures = (F.when(applies, F.col("value")).otherwise(0.0).alias(measure) for measure, applies in rules.items())
-    return reports.select("sub_commodity", "report_date", *measures)
+    return reports.select(*by, "sub_commodity", "report_date", *measures)
 
 
 def _supply_change() -> Column:

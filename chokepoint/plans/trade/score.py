@@ -40,21 +40,21 @@ EXPORT_SCORE = Dataset(
 )
 
 
+def quarterly_flows(trade_exports: DataFrame) -> DataFrame:
+    """The export rows that have a weight and a month, with their `quarter_num`, each counting as one of `records`."""
+    monthly = trade_exports.where("netwgt IS NOT NULL AND refyear IS NOT NULL AND refmonth BETWEEN 1 AND 12")
+    return monthly.withColumns({"quarter_num": quarter_number(F.col("refyear"), F.col("refmonth")), "records": F.lit(1)})
+
+
 def quarterly_totals(
-    trade_exports: DataFrame,
-    trade_releases: DataFrame,
-    code_maps: DataFrame,
-    pad_codes: bool = False,
-    by: Sequence[str] = (),
+    flows: DataFrame, trade_releases: DataFrame, code_maps: DataFrame, pad_codes: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Weight, rows and reporting `coverage` per commodity, quarter and any further columns in `by`.
+    """Weight, rows and reporting `coverage` of `quarterly_flows` per commodity, quarter and any columns in `by`.
 
     Coverage adds up, once per export row, the records that the row's reporter published for the quarter.
     """
-    rows = with_commodity(_in_quarters(trade_exports), code_maps, pad_codes=pad_codes)
-    reporters = rows.groupBy(*by, "commodity", "quarter_num", "reportercode").agg(
-        F.sum("netwgt").alias("netwgt"), F.count("*").alias("records")
-    )
+    rows = with_commodity(flows, code_maps, pad_codes=pad_codes)
+    reporters = rows.groupBy(*by, "commodity", "quarter_num", "reportercode").agg(*sums("netwgt", "records"))
     releases = parse_dates(trade_releases, "period", [COMPACT_MONTH], required=True)
     releases = releases.withColumn("quarter_num", quarter_number(F.year("period"), F.month("period")))
     published = releases.groupBy("reportercode", "quarter_num").agg(F.expr("sum(double(totalrecords)) AS published"))
@@ -101,14 +101,15 @@ def score_exports(
     trade_exports: DataFrame, trade_releases: DataFrame, code_maps: DataFrame, pad_codes: bool = False
 ) -> DataFrame:
     """The export score from the raw tables. Goods codes with a leading zero count only with `pad_codes`."""
-    return score_quarters(checkpoint(quarterly_totals(trade_exports, trade_releases, code_maps, pad_codes)), code_maps)
+    totals = quarterly_totals(quarterly_flows(trade_exports), trade_releases, code_maps, pad_codes)
+    return score_quarters(checkpoint(totals), code_maps)
 
 
 def compare_publications(
     trade_exports: DataFrame, trade_releases: DataFrame, code_maps: DataFrame, published_at: datetime = PUBLISHED_AT
 ) -> DataFrame:
     """Each score as the rows landed before `published_at` gave it, beside what all rows give; from one scan."""
-    exports = trade_exports.withColumn("late", landed_since(published_at))
+    exports = quarterly_flows(trade_exports).withColumn("late", landed_since(published_at))
     totals = checkpoint(quarterly_totals(exports, trade_releases, code_maps, by=["late"]))
     measures = sums("total_netwgt", "record_count", "coverage")
     key = ["mapped_commodity_name", "quarter_num"]
@@ -134,7 +135,7 @@ def compare_publications(
 
 def lane_changes(trade_exports: DataFrame) -> DataFrame:
     """Each lane's weight in every finished quarter that it has, against the calendar quarter before."""
-    rows = _in_quarters(bilateral(trade_exports)).dropna(subset=LANE)
+    rows = quarterly_flows(bilateral(trade_exports)).dropna(subset=LANE)
     totals = rows.groupBy(*LANE, "quarter_num").agg(F.sum("netwgt").alias("total_netwgt"))
     finished = drop_latest_period(totals, "quarter_num", among=rows)
     changes = _quarter_change(finished, LANE, "total_netwgt", "prev_total_netwgt", "netwgt_qoq_change")
@@ -160,11 +161,6 @@ def export_lane_change(spark: SparkSession, input_dir: str) -> DataFrame:
     return lane_changes(read_table(spark, input_dir, "trade_exports"))
 
 
-def _in_quarters(exports: DataFrame) -> DataFrame:
-    monthly = exports.where("netwgt IS NOT NULL AND refyear IS NOT NULL AND refmonth BETWEEN 1 AND 12")
-    return monthly.withColumn("quarter_num", quarter_number(F.col("refyear"), F.col("refmonth")))
-
-
 def _quarter_change(totals: DataFrame, keys: Sequence[str], value: str, previous: str, change: str) -> DataFrame:
     """The change from the calendar quarter before; 0 if that quarter is missing or its total is not positive."""
     rules = {"adjacent": previous_quarter, "default": 0.0, "positive_base": True}

@@ -15,8 +15,9 @@ from chokepoint.plans.dimensions.crosswalk import read_crosswalk
 from chokepoint.plans.freight.validation import ACCEPTED_QUOTES, UnreadableQuotes, freight_quote_validation
 from chokepoint.plans.news.tables import combine_news, number_mining_news
 from chokepoint.plans.overview.sql import RISK_BOARD
+from chokepoint.plans.prices.bars import daily_bars
 from chokepoint.plans.prices.history import enrich_prices
-from chokepoint.plans.prices.score import score_prices
+from chokepoint.plans.prices.score import weekly_bars
 from chokepoint.plans.supply.changes import detail_supply
 from chokepoint.plans.trade.tables import describe_exports
 from chokepoint.session import checkpoint, stage
@@ -139,7 +140,7 @@ def test_a_small_file_of_very_many_releases_is_shuffled_not_broadcast(spark, tin
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan):
     bars, lines, maps = read_tables(spark, tiny_dir, "price_bars", "customs_lines", "code_maps")
-    prices = plan(score_prices(bars, maps))
+    prices = plan(weekly_bars(daily_bars(bars, ["commodity"])))
     assert "EqualTo(feed,commodity)" in prices and "loaded_at" not in prices
     used = "year:string,month:string,category:string,customsitem_8_digits:string,quantity:string"
     assert f"ReadSchema: struct<{used}>" in plan(monthly_quantities(lines, maps))

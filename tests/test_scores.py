@@ -201,6 +201,6 @@ def test_farm_changes_are_capped_later_than_oil_changes(spark):
     figures = [{"date": f"2024-0{month}-01", "value": n, "obs_value": str(n)} for month, n in [(1, 1), (2, 20)]]
     raw = raw_frame(spark, "supply_reports", [row | kind for row in figures for kind in (OIL, {"feed": "agri"})])
     maps = code_maps(spark, oil_product={"CRUDEOIL": "Crude Oil"})
-    changes = report_changes(agri_reports(raw, maps).union(oil_reports(raw, maps)), raw, task_rows=1)
+    changes = report_changes(agri_reports(raw, maps).union(oil_reports(raw, maps)), task_rows=1)
     jumps = changes.where("change = 19").select("commodity", "pct_change")
     assert_rows(jumps, [("Unknown", 1900), ("Crude Oil", None)])
