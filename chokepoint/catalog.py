@@ -7,13 +7,16 @@ from chokepoint.plans.commentary.notes import (
     freight_outlook,
     freight_summaries,
 )
+from chokepoint.plans.customs.costs import import_cost_bridge
 from chokepoint.plans.customs.forecast import import_quantity_forecast
 from chokepoint.plans.customs.origins import customs_rollup, import_event_exposure, import_origin_concentration
 from chokepoint.plans.customs.score import import_origin_shortfall, import_score
 from chokepoint.plans.customs.tables import customs_detail, customs_month_reload
 from chokepoint.plans.dimensions.crosswalk import crosswalk_fanout_audit
+from chokepoint.plans.dimensions.goods import goods_map_conflicts
 from chokepoint.plans.events.activity import event_activity_change, event_map_cells
 from chokepoint.plans.events.actors import event_actor_groups, frequent_event_actors
+from chokepoint.plans.events.regions import event_actor_regions
 from chokepoint.plans.events.tables import geo_events_archive, geo_events_live
 from chokepoint.plans.freight.quotes import freight_history, freight_index_normalized
 from chokepoint.plans.freight.score import shipping_score, shipping_score_backtest
@@ -25,8 +28,11 @@ from chokepoint.plans.news.score import mining_news_score, news_score, news_scor
 from chokepoint.plans.news.tables import commodity_name_audit, mining_news, news_feed
 from chokepoint.plans.overview.audit import date_format_audit, feed_freshness, repeated_row_audit
 from chokepoint.plans.overview.board import risk_board, risk_board_changes
+from chokepoint.plans.overview.hit_rates import import_warning_hit_rate
+from chokepoint.plans.overview.panel import commodity_month_panel, origin_country_profile
 from chokepoint.plans.overview.refresh import dataset_refresh, score_refresh
 from chokepoint.plans.overview.rules import score_rule_changes
+from chokepoint.plans.overview.versions import dataset_version_diff
 from chokepoint.plans.prices.forecasts import digital_forecasts, forecast_accuracy, freight_forecasts, price_forecasts
 from chokepoint.plans.prices.history import digital_prices, enriched_prices, monthly_price_bars, price_history
 from chokepoint.plans.prices.movements import (
@@ -44,6 +50,7 @@ from chokepoint.plans.supply.changes import (
     supply_detail,
 )
 from chokepoint.plans.supply.farm import agri_balance, agri_balance_sheet, supply_revision_history
+from chokepoint.plans.supply.previous import agri_previous_reports
 from chokepoint.plans.supply.score import country_supply_score, supply_balance, supply_score
 from chokepoint.plans.trade.markets import (
     approx_trade_lanes,
@@ -52,6 +59,7 @@ from chokepoint.plans.trade.markets import (
     top_exporters,
 )
 from chokepoint.plans.trade.network import exporter_network_rank, upstream_supplier_tiers
+from chokepoint.plans.trade.nowcast import export_nowcast
 from chokepoint.plans.trade.quality import (
     export_unit_value_outliers,
     import_unit_mix,
@@ -60,6 +68,7 @@ from chokepoint.plans.trade.quality import (
 )
 from chokepoint.plans.trade.score import export_lane_change, export_score, export_score_restatement
 from chokepoint.plans.trade.tables import export_detail, export_totals_merge, trade_availability
+from chokepoint.streaming.corroboration import stream_news_corroboration
 from chokepoint.streaming.events import stream_event_bursts
 from chokepoint.streaming.markets import stream_freight_ingest, stream_news_windows, stream_weekly_price_bars
 from chokepoint.streaming.supplies import stream_import_totals, stream_oil_latest
@@ -74,6 +83,10 @@ JOBS_BY_SUBJECT = {
         feed_freshness,
         repeated_row_audit,
         score_rule_changes,
+        commodity_month_panel,
+        origin_country_profile,
+        import_warning_hit_rate,
+        dataset_version_diff,
     ),
     "prices": (
         price_score,
@@ -120,6 +133,7 @@ JOBS_BY_SUBJECT = {
         import_event_exposure,
         customs_month_reload,
         import_quantity_forecast,
+        import_cost_bridge,
     ),
     "trade": (
         export_score,
@@ -138,6 +152,7 @@ JOBS_BY_SUBJECT = {
         exporter_network_rank,
         upstream_supplier_tiers,
         exporter_profile_clusters,
+        export_nowcast,
     ),
     "supply": (
         supply_balance,
@@ -150,6 +165,7 @@ JOBS_BY_SUBJECT = {
         agri_balance_sheet,
         country_supply_score,
         supply_revision_history,
+        agri_previous_reports,
     ),
     "events": (
         geo_events_live,
@@ -158,6 +174,7 @@ JOBS_BY_SUBJECT = {
         event_map_cells,
         frequent_event_actors,
         event_actor_groups,
+        event_actor_regions,
     ),
     "commentary": (
         freight_summaries,
@@ -168,6 +185,7 @@ JOBS_BY_SUBJECT = {
     ),
     "dimensions": (
         crosswalk_fanout_audit,
+        goods_map_conflicts,
     ),
     "streaming": (
         stream_weekly_price_bars,
@@ -176,6 +194,7 @@ JOBS_BY_SUBJECT = {
         stream_oil_latest,
         stream_freight_ingest,
         stream_event_bursts,
+        stream_news_corroboration,
     ),
 }
 

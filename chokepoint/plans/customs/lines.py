@@ -51,6 +51,12 @@ def with_country(lines: DataFrame, code_maps: DataFrame) -> DataFrame:
     return map_codes(lines, origin, code_map(code_maps, "country"), "country", default=origin)
 
 
+def positive_imports(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """The lines that have a `report_date`, a `commodity` and a `quantity` above zero."""
+    mapped = with_commodity(dated_lines(customs_lines), code_maps).where("commodity IS NOT NULL")
+    return keep_computed(mapped, "quantity", line_quantity()).where("quantity > 0")
+
+
 def tracked_commodities(code_maps: DataFrame) -> DataFrame:
     """Every `commodity` that a line can be mapped to."""
     entries = code_map(code_maps, "category").union(code_map(code_maps, GOODS_MAP))

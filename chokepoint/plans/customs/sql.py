@@ -113,3 +113,21 @@ SELECT b.commodity, 2025::BIGINT AS year, b.month, coalesce(sum(quantity), 0) AS
 FROM baselines b LEFT JOIN lines l ON l.commodity = b.commodity AND report_date = make_date(2025, b.month, 1)
 GROUP BY b.commodity, b.month, baseline_quantity
 """
+
+_COST = " + ".join(f"coalesce({number(part)}, 0)" for part in ("currencyamount", "generalcustomstax", "purchasetax", "vat"))
+
+IMPORT_COST_BRIDGE = f"""
+WITH lines AS (
+    SELECT [commodity, currencycode, customsitem_8_digits, origin_country, quantity_measurementunitid] AS line,
+           report_date, sum(quantity) AS q, sum({_COST}) AS c
+    FROM ({DECODED_LINES})
+    WHERE commodity IS NOT NULL AND report_date IS NOT NULL AND quantity > 0 AND {number("currencyamount")} > 0
+    GROUP BY 1, 2
+), bases AS (
+    SELECT line, (report_date + INTERVAL 12 MONTH)::DATE AS report_date, q AS q0, c AS c0 FROM lines
+)
+SELECT line[1] AS commodity, line[2] AS currencycode, report_date, sum(c) AS cost, sum(c0) AS prev_cost,
+       coalesce(sum((q - q0) * c0 / q0), 0) AS volume_effect, coalesce(sum(c - q * c0 / q0), 0) AS price_effect,
+       coalesce(sum(c) FILTER (c0 IS NULL), 0) AS new_cost, coalesce(sum(c0) FILTER (c IS NULL), 0) AS lost_cost
+FROM lines FULL JOIN bases USING (line, report_date) GROUP BY 1, 2, 3 HAVING count(c) > 0 AND count(c0) > 0
+"""

@@ -1,6 +1,6 @@
 """The results of the dimension jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import whole
+from chokepoint.functions.sql_text import label, number, whole
 
 TYPED_CROSSWALK = f"SELECT * REPLACE ({whole('hs_code')} AS hs_code) FROM commodity_crosswalk"
 
@@ -21,3 +21,22 @@ SELECT link, link_value, coalesce(f.n, 0) AS fact_rows, coalesce(e.n, 0) AS cros
 FROM facts f FULL JOIN entries e USING (link, link_value)
 WHERE link_value IS NOT NULL
 """
+
+GOODS_MAP_CONFLICTS = f"""
+WITH goods AS (
+    SELECT category, customsitem_8_digits, customsitem_6_digits, count(*) AS line_count,
+           sum({number("quantity")}) AS total_quantity
+    FROM customs_lines GROUP BY 1, 2, 3
+), named AS (
+    SELECT *, {label("category", "category")} AS category_name, {label("hs8", "customsitem_8_digits")} AS hs8_name,
+           {label("hs6", "customsitem_6_digits")} AS hs6_name,
+           (SELECT list(DISTINCT mapped_commodity_name ORDER BY mapped_commodity_name) FROM ({TYPED_CROSSWALK})
+            WHERE hs_code = {whole("customsitem_6_digits")} AND mapped_commodity_name IS NOT NULL) AS linked
+    FROM goods
+)
+SELECT category, customsitem_8_digits, customsitem_6_digits, category_name, hs8_name, hs6_name,
+       array_to_string(linked, '; ') AS crosswalk_names,
+       len(list_distinct(list_concat([category_name, hs8_name, hs6_name], linked))) AS name_count, line_count,
+       total_quantity
+FROM named WHERE name_count >= 2
+"""

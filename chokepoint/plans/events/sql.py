@@ -1,6 +1,6 @@
 """The results of the event jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import TODAY, day, number, whole
+from chokepoint.functions.sql_text import TODAY, day, label, number, whole
 
 DATED_EVENTS = f"""
 SELECT *, {day("date", "yyyy-MM-dd")} AS day, coalesce({whole("event_count")}, 1) AS reported
@@ -61,3 +61,22 @@ WITH RECURSIVE links AS (
 )
 SELECT *, count(*) OVER (PARTITION BY group_name) AS group_size FROM named
 """
+
+
+def _commonest(column: str, code: str) -> str:
+    counted = f"SELECT location_country AS place, {column} AS text, count(*) AS n FROM geo_events GROUP BY 1, 2"
+    return f"(SELECT first(text ORDER BY n DESC, text) FROM ({counted}) WHERE place = {code} AND text <> '')"
+
+
+def _actor(role: str) -> str:
+    code = f"nullif({role}_country, '')"
+    return f"""{role}, {role}_country,
+       coalesce({label("country", code)}, {_commonest("location_country_name", code)}) AS {role}_country_name,
+       {_commonest("location_country_region", code)} AS {role}_country_region"""
+
+
+EVENT_ACTOR_REGIONS = f"""
+SELECT feed, {day("date", "yyyy-MM-dd")} AS date, title, category, action_root_name, {_actor("subject")},
+       {_actor("object")}, location_country, location_country_region
+FROM geo_events
+"""

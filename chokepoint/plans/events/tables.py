@@ -39,6 +39,11 @@ def report_count() -> Column:
     return F.coalesce(read_whole(F.col("event_count")), F.lit(1)).cast("decimal(38, 0)")
 
 
+def archived_events(geo_events: DataFrame) -> DataFrame:
+    """The archived events, fully typed."""
+    return conform(feed(geo_events, "archive"), GEO_EVENTS_ARCHIVE.columns)
+
+
 def geo_events_live(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish the live events as a view with numeric coordinates and geographic roles, without copying them."""
     events = feed(read_table(spark, input_dir, "geo_events"), "live")
@@ -47,5 +52,4 @@ def geo_events_live(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def geo_events_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archived events fully typed and with geographic roles."""
-    events = feed(read_table(spark, input_dir, "geo_events"), "archive")
-    return GEO_EVENTS_ARCHIVE.publish(conform(events, GEO_EVENTS_ARCHIVE.columns), output_dir)
+    return GEO_EVENTS_ARCHIVE.publish(archived_events(read_table(spark, input_dir, "geo_events")), output_dir)

@@ -30,10 +30,15 @@ MINING_NEWS = Dataset(
 )
 
 
-def combine_news(news_stories: DataFrame) -> DataFrame:
-    """The historic and recent stories that carry a date text, in one layout and with canonical names."""
+def conform_news(news_stories: DataFrame) -> DataFrame:
+    """The historic and recent stories that carry a date text, typed and with canonical names."""
     stories = canonical_names(market_rows(news_stories).where("date != ''"), "commodity", NEWS_ALIASES)
-    stories = stories.withColumns({"date": market_day(), "importance": nearest_whole(read_number(F.col("importance")))})
+    return stories.withColumns({"date": market_day(), "importance": nearest_whole(read_number(F.col("importance")))})
+
+
+def combine_news(news_stories: DataFrame) -> DataFrame:
+    """The stories of `conform_news` as they are published, with ids for the recent ones."""
+    stories = conform_news(news_stories)
     recent = feed(stories, "recent").withColumns({"category": F.lit("Commodity"), "symbol": F.lit(None)})
     sources = {"tag_confidence": "confidence"}
     return union_feeds(

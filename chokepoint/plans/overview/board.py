@@ -1,6 +1,6 @@
 """The overview that sets each commodity's six current statuses side by side, and what has changed on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
@@ -25,7 +25,7 @@ from chokepoint.plans.supply.score import SUPPLY_SCORE, balance_supply, score_su
 from chokepoint.plans.trade.score import EXPORT_SCORE, quarterly_flows, quarterly_totals, score_exports, score_quarters
 from chokepoint.session import checkpoint, run_together
 from chokepoint.settings import AS_OF
-from chokepoint.sources.raw import read_table
+from chokepoint.sources.raw import RawTables, read_table
 from chokepoint.sources.stored import StoredTable
 
 SCORES = ("price", "news", "shipping", "import", "export", "supply")
@@ -68,7 +68,7 @@ def combine_scores(
     )
 
 
-def score_board(spark: SparkSession, raw: Callable[[str], DataFrame], as_of: date = AS_OF) -> DataFrame:
+def score_board(spark: SparkSession, raw: RawTables, as_of: date = AS_OF) -> DataFrame:
     """The board computed afresh, from the raw tables that `raw` gives by name."""
     maps, crosswalk = raw("code_maps"), conform(raw("commodity_crosswalk"), CROSSWALK.columns)
     scores = {
@@ -82,9 +82,7 @@ def score_board(spark: SparkSession, raw: Callable[[str], DataFrame], as_of: dat
     return combine_scores(**run_together(spark, scores))
 
 
-def boards_known_on(
-    spark: SparkSession, raw: Callable[[str], DataFrame], days: Mapping[str, date]
-) -> dict[str, DataFrame]:
+def boards_known_on(spark: SparkSession, raw: RawTables, days: Mapping[str, date]) -> dict[str, DataFrame]:
     """For each named day, the board from the rows that had landed by its end.
 
     The facts are reduced once, by the first of those days on which they were known. A board adds up its share of that.

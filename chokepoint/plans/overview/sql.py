@@ -1,6 +1,6 @@
 """The results of the overview jobs in plain SQL for DuckDB, over views named after the raw tables."""
 
-from chokepoint.functions.sql_text import TODAY, day
+from chokepoint.functions.sql_text import TODAY, day, label
 from chokepoint.plans.commentary import sql as commentary
 from chokepoint.plans.customs import sql as customs
 from chokepoint.plans.events import sql as events
@@ -162,3 +162,93 @@ FROM ({_statuses_known(7, "earlier_status")})
 FULL JOIN ({_statuses_known(0, "current_status")}) USING (commodity, score)
 WHERE earlier_status IS DISTINCT FROM current_status
 """
+
+COMMODITY_MONTH_PANEL = f"""
+WITH facts(source, name, day, amount) AS (
+    SELECT 'price', mapped_commodity_name, parsed_date, score FROM ({prices.PRICE_SCORE})
+    UNION ALL SELECT 'news', commodity, date, if(tag = 'NEUTRAL', 0, 1) FROM ({news.NEWS_FEED_WITHOUT_IDS})
+    UNION ALL SELECT 'import', commodity, report_date, quantity FROM ({customs.CUSTOMS_DETAIL})
+    UNION ALL SELECT 'supply', mapped_commodity_name, report_date, total_supply FROM ({supply.SUPPLY_SCORE})
+    UNION ALL SELECT 'export', commodity, {day("period", "yyyyMM")}, netwgt FROM ({trade.BILATERAL_FLOWS})
+), named AS (
+    SELECT *, if(name = 'Crude Oil (WTI)', 'Crude Oil', name) AS commodity FROM facts WHERE name <> '' AND day IS NOT NULL
+)
+SELECT commodity, date_trunc('month', day)::DATE AS month_start, any_value({label("domain", "commodity")}) AS sector,
+       avg(amount) FILTER (source = 'price') AS mean_price_score, count(*) FILTER (source = 'news') AS stories,
+       count(*) FILTER (source = 'news' AND amount = 1) AS bad_stories,
+       sum(amount) FILTER (source = 'import') AS import_quantity, sum(amount) FILTER (source = 'export') AS export_netwgt,
+       sum(amount) FILTER (source = 'supply') AS total_supply
+FROM named GROUP BY 1, 2
+"""
+
+_RECENT = f"BETWEEN {TODAY} - 30 AND {TODAY}"
+
+ORIGIN_COUNTRY_PROFILE = f"""
+WITH shares AS (
+    SELECT origin_country, country, commodity, sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY commodity) AS part
+    FROM ({customs.CUSTOMS_DETAIL})
+    WHERE commodity IS NOT NULL AND quantity > 0 AND date_diff('month', report_date, {TODAY}) BETWEEN 0 AND 11
+    GROUP BY 1, 2, 3
+), origins AS (
+    SELECT origin_country, country, count(*) AS commodities,
+           first(commodity ORDER BY part DESC, commodity) AS top_commodity, max(part) AS top_share
+    FROM shares WHERE origin_country <> '' GROUP BY 1, 2
+), told AS (
+    SELECT country AS about, tag FROM ({news.NEWS_FEED_WITHOUT_IDS}) WHERE date {_RECENT}
+), noted AS (
+    SELECT countries FROM ({commentary.COMMODITY_SUMMARIES}) WHERE forecast_extracted {_RECENT}
+    UNION ALL SELECT countries FROM ({commentary.DIGITAL_SUMMARIES}) WHERE forecast_extracted {_RECENT}
+    UNION ALL SELECT countries FROM ({commentary.AGRI_OUTLOOK}) WHERE date {_RECENT}
+)
+SELECT *, (SELECT count(*) FROM ({events.DATED_EVENTS}) WHERE day {_RECENT} AND location_country = origin_country) AS events,
+       (SELECT count(*) FROM told WHERE about = country) AS stories,
+       (SELECT count(*) FROM told WHERE about = country AND tag IS DISTINCT FROM 'NEUTRAL') AS bad_stories,
+       (SELECT count(*) FROM noted WHERE list_contains(string_split(countries, '; '), country)) AS notes
+FROM origins
+"""
+
+IMPORT_WARNING_HIT_RATE = f"""
+WITH statuses(signal, commodity, day, status) AS (
+    SELECT 'price', mapped_commodity_name, parsed_date, status_color FROM ({prices.PRICE_SCORE})
+    UNION ALL SELECT 'news', commodity, as_of, status_color FROM ({news.NEWS_SCORE_BACKTEST})
+    UNION ALL SELECT 'shipping', commodity_name, as_of, status_color FROM ({freight.SHIPPING_SCORE_BACKTEST})
+), warnings AS (
+    SELECT signal, commodity, day, bool_or(status LIKE 'Red%') AS warned FROM statuses
+    WHERE day IS NOT NULL AND status IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY day = max(day) OVER (PARTITION BY signal, commodity, date_trunc('month', day))
+), cases AS (
+    SELECT *, 12 * (year - year(day)) + month - month(day) AS lead_months, status_color LIKE 'Red%' AS red
+    FROM warnings JOIN ({customs.IMPORT_SCORE}) USING (commodity)
+)
+SELECT signal, commodity, lead_months, count(*) FILTER (warned AND red) AS hits,
+       count(*) FILTER (warned) - hits AS false_alarms, count(*) FILTER (red) - hits AS misses,
+       count(*) - hits - false_alarms - misses AS quiet, hits / nullif(hits + false_alarms, 0) AS precision,
+       hits / nullif(hits + misses, 0) AS recall
+FROM cases WHERE lead_months BETWEEN 1 AND 3 AND red IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def _version_counts(dataset: str, rows: str, floats: str) -> str:
+    landed = ", ".join(f"{table} AS (FROM main.{table} WHERE loaded_at < '2025-06-01')" for table in _LANDED_TABLES)
+    rounded = f"SELECT * REPLACE ({', '.join(f'round({name}, 6) AS {name}' for name in floats.split())}) FROM ({rows})"
+    return f"""(
+WITH earlier AS MATERIALIZED (WITH {landed} {rounded}), now AS MATERIALIZED ({rounded})
+SELECT '{dataset}' AS dataset, (SELECT count(*) FROM earlier) AS earlier_rows, (SELECT count(*) FROM now) AS current_rows,
+       (SELECT count(*) FROM (FROM now EXCEPT ALL FROM earlier)) AS added_rows,
+       (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM now)) AS removed_rows
+)"""
+
+
+DATASET_VERSION_DIFF = " UNION ALL ".join(
+    [
+        _version_counts("enriched_prices", prices.ENRICHED_PRICES, "open high low close"),
+        _version_counts("digital_prices", prices.DIGITAL_PRICES, "open high low close"),
+        _version_counts("freight_history", freight.FREIGHT_HISTORY, "open high low close"),
+        _version_counts("news_feed", news.NEWS_FEED_WITHOUT_IDS, "tag_confidence"),
+        _version_counts("mining_news", news.MINING_NEWS_WITHOUT_IDS, "tag_confidence"),
+        _version_counts("geo_events_archive", events.GEO_EVENTS_ARCHIVE, "loc_lat loc_lon"),
+        _version_counts("customs_detail", customs.CUSTOMS_DETAIL, "quantity"),
+        _version_counts("agri_balance", supply.AGRI_BALANCE, "value converted_value"),
+        _version_counts("supply_detail", supply.SUPPLY_DETAIL, "current_value previous_value change pct_change"),
+    ]
+)

@@ -53,6 +53,11 @@ def enrich_prices(price_bars: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return linked.withColumnRenamed("commodity", "commodities").drop("price_commodity")
 
 
+def digital_bars(price_bars: DataFrame) -> DataFrame:
+    """The bars of the digital metals with a typed date."""
+    return conform(feed(price_bars, "digital"), BAR_COLUMNS, dates=[DAY_FIRST])
+
+
 def resample_monthly(price_bars: DataFrame) -> DataFrame:
     """One bar per series and month that opens on its first trading day and closes on its last."""
     keys = ["feed", "symbol", "commodity"]
@@ -79,8 +84,7 @@ def enriched_prices(
 
 def digital_prices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily bars of the digital metals with a typed date; only day-first dates are read."""
-    bars = feed(read_table(spark, input_dir, "price_bars"), "digital")
-    return DIGITAL_PRICES.publish(conform(bars, BAR_COLUMNS, dates=[DAY_FIRST]), output_dir)
+    return DIGITAL_PRICES.publish(digital_bars(read_table(spark, input_dir, "price_bars")), output_dir)
 
 
 def monthly_price_bars(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ AGRI_BALANCE = Dataset(
 )
 
 
+def filed_reports(supply_reports: DataFrame) -> DataFrame:
+    """The farm reports as filed."""
+    return conform(feed(supply_reports, "agri"), AGRI_BALANCE.columns, {"curr_date": "date"})
+
+
 def balance_sheets(supply_reports: DataFrame) -> DataFrame:
     """One row per crop, country and month with a column per attribute, the surplus and the stock cover."""
     attribute = F.col("attribute_description")
@@ -94,8 +99,7 @@ def read_versions(table: StoredTable) -> DataFrame:
 
 def agri_balance(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the farm reports as filed, with the country columns marked for maps."""
-    reports = feed(read_table(spark, input_dir, "supply_reports"), "agri")
-    return AGRI_BALANCE.publish(conform(reports, AGRI_BALANCE.columns, {"curr_date": "date"}), output_dir)
+    return AGRI_BALANCE.publish(filed_reports(read_table(spark, input_dir, "supply_reports")), output_dir)
 
 
 def agri_balance_sheet(spark: SparkSession, input_dir: str) -> DataFrame:

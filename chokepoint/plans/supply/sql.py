@@ -202,3 +202,19 @@ SELECT commodity_code, country_code, attribute_id, calendar_year, month, row_num
 FROM starts
 WINDOW w AS (PARTITION BY commodity_code, country_code, attribute_id, calendar_year, month ORDER BY loaded_at)
 """
+
+AGRI_PREVIOUS_REPORTS = """
+WITH winners AS (
+    FROM supply_reports WHERE feed = 'agri' AND calendar_year IS NOT NULL AND month BETWEEN 1 AND 12
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY commodity_code, country_code, attribute_id, calendar_year, month
+        ORDER BY loaded_at DESC, value DESC, date DESC, converted_value DESC, commodity_description DESC,
+                 country_name DESC, unit_id DESC, unit_description DESC, attribute_description DESC)
+)
+SELECT commodity_code, country_code, commodity_description, country_name, unit_id, unit_description, attribute_id,
+       attribute_description, month, calendar_year, value, date AS curr_date, lag(date) OVER series AS prev_date,
+       lag(month) OVER series AS prev_month, lag(calendar_year) OVER series AS prev_year,
+       lag(value) OVER series AS value_prev, value - value_prev AS monthly_change,
+       monthly_change / nullif(value_prev, 0) * 100 AS percent_change, converted_value
+FROM winners WINDOW series AS (PARTITION BY commodity_code, country_code, attribute_id ORDER BY calendar_year, month)
+"""

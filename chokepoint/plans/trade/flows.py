@@ -18,17 +18,21 @@ def bilateral(trade_exports: DataFrame) -> DataFrame:
     return trade_exports.where("isaggregate IS NOT TRUE")
 
 
-def with_commodity(
-    exports: DataFrame, code_maps: DataFrame, default: str | None = None, pad_codes: bool = True
-) -> DataFrame:
-    """Add `commodity`, the label of `cmdcode` in map hs6. Unmapped rows get `default`, or drop without one.
+def numbered_goods(code_maps: DataFrame, pad_codes: bool = True) -> DataFrame:
+    """Map hs6 with its few codes turned into numbers, which spares turning every row's number into text.
 
-    The feed stores codes as numbers, so those with a leading zero are found only with `pad_codes`. The map's few
-    codes are turned into numbers, rather than every row's number into text.
+    The feed stores codes as numbers, so those with a leading zero are found only with `pad_codes`.
     """
     number = F.col("code").try_cast("bigint")
     spelling = zero_padded(number, 6) if pad_codes else number.cast("string")
-    goods = code_map(code_maps, "hs6").where(F.col("code") == spelling).withColumn("code", number)
+    return code_map(code_maps, "hs6").where(F.col("code") == spelling).withColumn("code", number)
+
+
+def with_commodity(
+    exports: DataFrame, code_maps: DataFrame, default: str | None = None, pad_codes: bool = True
+) -> DataFrame:
+    """Add `commodity`, the label of `cmdcode` in `numbered_goods`. Unmapped rows get `default`, or drop without one."""
+    goods = numbered_goods(code_maps, pad_codes)
     if default is None:
         return map_codes(exports, F.col("cmdcode"), goods, "commodity").where("commodity IS NOT NULL")
     return map_codes(exports, F.col("cmdcode"), goods, "commodity", default=F.lit(default))

@@ -212,3 +212,27 @@ SELECT commodity, quantity_measurementunitname AS unit, count(*) AS line_count,
 FROM ({DECODED_LINES}) WHERE commodity IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2
 WINDOW w AS (PARTITION BY commodity) QUALIFY units > 1
 """
+
+EXPORT_NOWCAST = f"""
+WITH flows AS (
+    SELECT reportercode, {day("period", "yyyyMM")} AS filed, commodity, if(netwgt > 0, netwgt, 0) AS weight
+    FROM ({BILATERAL_FLOWS}) WHERE reportercode IS NOT NULL AND filed IS NOT NULL
+), filings AS (
+    SELECT DISTINCT reportercode, filed FROM flows
+), months AS (
+    SELECT DISTINCT filed AS period_date FROM flows
+), sources AS (
+    SELECT * FROM months JOIN filings ON filed <= period_date
+    WINDOW latest AS (PARTITION BY reportercode, period_date ORDER BY filed DESC)
+    QUALIFY row_number() OVER latest <= if(max(filed) OVER latest = period_date, 1, 3)
+), weights AS (
+    SELECT commodity, period_date, filed = period_date AS is_filed, sum(weight) / n AS weight
+    FROM (SELECT *, count(*) OVER (PARTITION BY reportercode, period_date) AS n FROM sources)
+    JOIN flows USING (reportercode, filed) GROUP BY commodity, period_date, reportercode, is_filed, n
+)
+SELECT commodity, period_date, coalesce(sum(weight) FILTER (is_filed), 0) AS reported_netwgt,
+       coalesce(sum(weight) FILTER (NOT is_filed), 0) AS estimated_netwgt, coalesce(sum(weight), 0) AS total_netwgt,
+       count(*) FILTER (NOT is_filed AND weight > 0) AS missing_reporters
+FROM (SELECT DISTINCT commodity, unnest((SELECT list(period_date) FROM months)) AS period_date FROM flows)
+LEFT JOIN weights USING (commodity, period_date) WHERE commodity IS NOT NULL GROUP BY 1, 2
+"""

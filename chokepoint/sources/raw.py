@@ -4,6 +4,7 @@ Each is `<input>/<name>.parquet`, a single file or a folder of files. An input o
 names a database of file-based tables instead.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -17,6 +18,9 @@ from chokepoint.sources.schemas import RAW_SCHEMAS
 
 _CATALOG_PREFIX = "catalog:"
 
+# Whatever gives a raw table by its name.
+RawTables = Callable[[str], DataFrame]
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""

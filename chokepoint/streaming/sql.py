@@ -1,5 +1,6 @@
 """What each stream's table holds once all rows have landed, in plain SQL for DuckDB over the raw tables."""
 
+from chokepoint.functions.sql_text import day
 from chokepoint.plans.customs.sql import DECODED_LINES
 from chokepoint.plans.events.sql import DATED_EVENTS
 from chokepoint.plans.freight.sql import FREIGHT_HISTORY
@@ -52,3 +53,14 @@ WITH acts AS (SELECT * FROM ({DATED_EVENTS}) WHERE subject <> ''), starts AS (
 SELECT a.subject, first_day, max(day) AS last_day, count(*) AS events, try_cast(sum(reported) AS BIGINT) AS reports
 FROM acts a ASOF JOIN starts s ON a.subject = s.subject AND day >= first_day GROUP BY 1, 2
 """
+
+NEWS_CORROBORATION = f"""
+WITH days AS (
+    SELECT country, tag, {day("date", "d/M/yyyy", "d/M/yyyy H:m:s")} AS news_day, count(*) AS stories FROM news_stories
+    WHERE country <> '' AND tag <> 'NEUTRAL' AND news_day IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT days.*, count(day) AS events, min(day) AS first_event_day
+FROM days LEFT JOIN ({DATED_EVENTS})
+ON location_country_name = country AND category = replace(lower(tag), '_', ' ') AND abs(day - news_day) <= 3
+GROUP BY 1, 2, 3, 4
+"""

@@ -38,6 +38,8 @@ INCREMENTAL = {
     "stream_oil_latest": ("supply_reports", streaming_sql.LATEST_OIL_FIGURES),
     "stream_freight_ingest": ("freight_quotes", streaming_sql.DISTINCT_FREIGHT_QUOTES),
     "stream_event_bursts": ("geo_events", streaming_sql.EVENT_BURSTS),
+    "stream_news_corroboration": ("geo_events", streaming_sql.NEWS_CORROBORATION),
+    "agri_previous_reports": ("supply_reports", supply_sql.AGRI_PREVIOUS_REPORTS),
     "price_bar_upsert": ("price_bars", prices_sql.PRICE_BAR_UPSERT),
     "customs_month_reload": ("customs_lines", customs_sql.CUSTOMS_MONTH_RELOAD),
     "export_totals_merge": ("trade_exports", trade_sql.EXPORT_TOTALS_MERGE),
@@ -51,7 +53,8 @@ def test_a_stop_right_after_a_write_neither_loses_nor_doubles_rows(spark, rough_
     rows = pq.read_table(f"{rough_dir}/{table}.parquet")
     early = pc.second(rows["loaded_at"]).to_numpy() % 2 == 0
     raw, out = tmp_path / "raw", str(tmp_path / "out")
-    shutil.copytree(f"{rough_dir}/code_maps.parquet", raw / "code_maps.parquet")
+    for other in {"code_maps", "news_stories"} - {table}:
+        shutil.copytree(f"{rough_dir}/{other}.parquet", raw / f"{other}.parquet")
 
     land(raw, table, rows.filter(early))
     JOBS[name](spark, str(raw), out)
