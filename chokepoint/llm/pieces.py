@@ -65,9 +65,9 @@ def _codec_for(df: DataFrame, model_path: str | None):
 
 
 class PieceCodec:
-    """Encodes and decodes Arrow arrays with one serialised model."""
+    """Encodes and decodes Arrow arrays with one serialised model. Unless `by_merges` says, its scores tell its kind."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, by_merges: bool | None = None):
         processor = SentencePieceProcessor(model_proto=model)
         self.normalize, self.unknown_id = processor.normalize, processor.unk_id()
         self.ids, self.scores, self.byte_ids, spellings = {}, {}, {}, []
@@ -86,7 +86,7 @@ class PieceCodec:
         self.openers = {number for piece, number in self.ids.items() if adds_space and piece.startswith(_SPACE)}
 
         # Ranks of merges are whole numbers, and log-probabilities are not.
-        self.by_merges = all(score.is_integer() for score in self.scores.values())
+        self.by_merges = all(map(float.is_integer, self.scores.values())) if by_merges is None else by_merges
         self.unknown_score = 0.0 if self.by_merges else min(self.scores.values()) - _UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
         for piece, score in self.scores.items():
@@ -110,13 +110,16 @@ class PieceCodec:
         flat = np.where((flat >= 0) & (flat < len(self.spellings)), flat, self.unknown_id)
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
         rows = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(flat)), b"").to_pylist()
-        # The space that the normaliser puts before a text is not part of it.
         texts = [
-            (row[1:] if row and flat[start] in self.openers else row).decode(errors="replace")
-            for row, start in zip(rows, offsets)
+            (row[1:] if self._opens_with_space(flat[start:end]) else row).decode(errors="replace")
+            for row, (start, end) in zip(rows, pairwise(offsets))
         ]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
+    def _opens_with_space(self, ids: np.ndarray) -> bool:
+        """Whether the first piece that spells anything has the space that the normaliser puts before a text."""
+        return next((number in self.openers for number in ids if self.spellings[number].as_py()), False)
+
     def _search(self, word: str) -> bytes:
         """The ids on the best path through a word. Of equal paths, the one whose last piece is longest wins."""
         best, last, may_follow = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1), self.may_follow
