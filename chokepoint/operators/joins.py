@@ -73,7 +73,9 @@ def link_dimension(
     return union_feeds(linked, unmatched_entries(keys_from or facts, entries, fact_key, entry_key))
 
 
-def pair_feeds(left: DataFrame, right: DataFrame, left_key: str, right_key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+def pair_feeds(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """The full outer join of two tables that both grow, and that may both repeat a key many times.
 
     Adaptive execution sees the size of each side but not their product. Both sides are therefore counted per key, and
@@ -93,15 +95,16 @@ def pair_feeds(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
     def in_tiles(side: DataFrame, key: str, own: str, other: str, tile: str) -> DataFrame:
         # Even equal rows must part, so they are numbered; sorted first, a task that is run again numbers them alike.
-        numbered = side.sortWithinPartitions(F.xxhash64(*side.columns)).withColumn("_lot", F.monotonically_increasing_id())
-        # A row without partners is a strip of its own.
-        lot = F.xxhash64("_lot")
-        placed = (
-            numbered.join(grids, F.col(key) == F.col("_key"), "left")
-            .withColumn(own, F.coalesce(F.pmod(lot, own), lot))
+        ordered, lot = side.sortWithinPartitions(F.xxhash64(*side.columns)), F.xxhash64("_lot")
+        return (
+            ordered.withColumn("_lot", F.monotonically_increasing_id())
+            .join(grids, F.col(key) == F.col("_key"), "left")
+            # A row without partners is a strip of its own.
+            .withColumn(own, F.coalesce(F.pmod(lot, own) + 1, lot))
             .withColumn(other, F.explode(F.sequence(F.lit(1), F.coalesce(other, F.lit(1)))))
+            .select(*side.columns, F.struct("_rows", "_columns").alias(tile))
+            .repartition(partitions, key, tile)
         )
-        return placed.select(*side.columns, F.struct("_rows", "_columns").alias(tile)).repartition(partitions, key, tile)
 
     paired = in_tiles(left, left_key, "_rows", "_columns", "_left").join(
         in_tiles(right, right_key, "_columns", "_rows", "_right"),
