@@ -1,7 +1,5 @@
 """Bad news beside the coded events that confirm it, from two streams of which either may be ahead."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,8 @@ _MATCH = ["country", "category", "news_day", "quarter"]
 def tally_reports(reports: DataFrame) -> DataFrame:
     """Stories counted on their own day, and events, which have no tag, on each `news_day` that they can confirm."""
     reach = F.when(F.col("tag").isNull(), MATCH_DAYS).otherwise(0)
-    days = F.sequence(F.greatest(F.col("day") - reach, F.lit(date.min)), F.least(F.col("day") + reach, F.lit(date.max)))
+    earliest, latest = F.expr("DATE '0001-01-01'"), F.expr("DATE '9999-12-31'")
+    days = F.sequence(F.greatest(F.col("day") - reach, earliest), F.least(F.col("day") + reach, latest))
     counts = reports.groupBy("country", "category", "tag", "day").agg(F.count("*").alias("reports"))
     return counts.withColumn("news_day", F.explode(days)).withColumn("quarter", F.trunc("news_day", "quarter"))
 
