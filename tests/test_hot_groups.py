@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -16,8 +17,10 @@ from chokepoint.operators.graphs import connected_components, hop_distances, pag
 from chokepoint.operators.lookups import map_codes
 from chokepoint.operators.ordering import SLICE, assign_ids, neighbours, slice_long_series
 from chokepoint.operators.quantiles import exact_median
+from chokepoint.plans.supply.score import score_supply
+from chokepoint.plans.trade.network import exporter_network_rank, upstream_supplier_tiers
 from tests.brute_force import plain_pagerank
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, code_maps, frame, land, map_rows, raw_rows, tuples
 
 
 @pytest.fixture
@@ -147,6 +150,29 @@ def test_hop_distances_of_several_graphs(spark):
     assert_rows(hop_distances(frame(spark, "g string, source bigint, target bigint", rows), "g"), expected)
 
 
+def test_the_network_jobs_on_a_hub_and_a_long_chain(spark, tmp_path):
+    chain, buyers = [(n, n + 1) for n in range(40)], range(100, 400)
+    edges = dict.fromkeys(chain + [(buyer, 38) for buyer in buyers], 1.0)
+    flows = [{"partnercode": buyer, "reportercode": seller} for buyer, seller in edges]
+    land(tmp_path, "trade_exports", raw_rows("trade_exports", flows, cmdcode=800110, netwgt=1))
+    land(tmp_path, "code_maps", raw_rows("code_maps", map_rows(hs6={"800110": "Tin"})))
+    assert_rows(exporter_network_rank(spark, str(tmp_path)).drop("commodity"), plain_pagerank(edges, steps=20))
+    tiers = [(buyer, seller, seller - buyer) for buyer, seller in itertools.combinations(range(41), 2)]
+    tiers += [(buyer, seller, seller - 37) for buyer in buyers for seller in (38, 39, 40)]
+    assert_rows(upstream_supplier_tiers(spark, str(tmp_path)).drop("commodity"), tiers)
+
+
+@pytest.mark.parametrize("own_baseline", [False, True])
+def test_a_name_with_very_many_products_is_scored_the_same_in_slices(spark, own_baseline):
+    draw = random.Random(6)
+    rows = [
+        (f"Soy {n}", date(2024, month, 1), 0, 0, draw.choice([None, 1, 5, 9])) for n in range(60) for month in (1, 2)
+    ]
+    columns = "sub_commodity string, report_date date, domestic_consumption int, production int, total_supply double"
+    tables = frame(spark, columns, rows), code_maps(spark, supply_contains={"Soy": "Soy"})
+    assert_rows(score_supply(*tables, own_baseline, task_rows=1), tuples(score_supply(*tables, own_baseline)))
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub0", f"hub{n}") for n in range(1, 100)] * 2
     edges.append(("loner0", "loner0"))
