@@ -7,6 +7,7 @@ shuffle, and joins are of the shape in which adaptive execution splits one. Line
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chokepoint.functions.numbers import sums
 from chokepoint.operators.joins import attach
 from chokepoint.session import stage
 
@@ -23,12 +24,12 @@ def pagerank(edges: DataFrame, graph: str, steps: int = 20, damping: float = 0.8
     Whatever flows to one of them also flows to the pool. A round is thus one join and one sum.
     """
     edges = stage(edges.select(graph, "source", "target", "weight"))
-    ends = edges.selectExpr(graph, "stack(2, source, weight, 0, target, NULL, 1) AS (node, weight, entering)")
-    nodes = stage(ends.groupBy(graph, "node").agg(F.sum("weight").alias("outflow"), F.sum("entering").alias("incoming")))
+    ends = edges.selectExpr(graph, "stack(2, source, weight, 0, target, NULL, 1) AS (node, outflow, incoming)")
+    nodes = stage(ends.groupBy(graph, "node").agg(*sums("outflow", "incoming")))
     nodes = attach(nodes, nodes.groupBy(graph).agg((1 / F.count("*")).alias("even")), [graph])
 
-    outflows = nodes.selectExpr(graph, "node AS source", "outflow")
-    along_edges = edges.join(outflows, [graph, "source"]).selectExpr(graph, "source", "target", "weight / outflow AS share")
+    outgoing = edges.join(nodes.selectExpr(graph, "node AS source", "outflow"), [graph, "source"])
+    along_edges = outgoing.selectExpr(graph, "source", "target", "weight / outflow AS share")
     flows = along_edges.union(nodes.selectExpr(graph, "NULL", "node", "even"))
     receivers = nodes.selectExpr(
         graph, "node AS target", "explode(IF(outflow IS NULL, array(node, NULL), array(node))) AS receiver"

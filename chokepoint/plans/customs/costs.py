@@ -16,7 +16,8 @@ SUPPLY_LINE = (*BILL, "customsitem_8_digits", "origin_country", "quantity_measur
 def bridge_costs(customs_lines: DataFrame, code_maps: DataFrame) -> DataFrame:
     """Per commodity, currency and month, the cost with taxes against that of a year before, and what moved it.
 
-    Supply lines of both months split their change into volume, at the earlier price, and price. The rest are new or lost.
+    Supply lines of both months split their change into volume, at the earlier price, and price. The rest are new or
+    lost.
     """
     priced = keep_computed(positive_imports(customs_lines, code_maps), "amount", read_number(F.col("currencyamount")))
     cost = sum((F.coalesce(read_number(F.col(tax)), F.lit(0.0)) for tax in TAXES), F.col("amount"))

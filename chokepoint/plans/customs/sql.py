@@ -114,7 +114,9 @@ FROM baselines b LEFT JOIN lines l ON l.commodity = b.commodity AND report_date
 GROUP BY b.commodity, b.month, baseline_quantity
 """
 
-_COST = " + ".join(f"coalesce({number(part)}, 0)" for part in ("currencyamount", "generalcustomstax", "purchasetax", "vat"))
+_COST = " + ".join(
+    f"coalesce({number(part)}, 0)" for part in ("currencyamount", "generalcustomstax", "purchasetax", "vat")
+)
 
 IMPORT_COST_BRIDGE = f"""
 WITH lines AS (

@@ -20,7 +20,8 @@ def find_conflicts(
         "hs6_name": ("customsitem_6_digits", "hs6"),
     }
     keys = [column for column, _ in readings.values()]
-    goods = customs_lines.groupBy(keys).agg(F.count("*").alias("line_count"), F.sum(line_quantity()).alias("total_quantity"))
+    trade = F.count("*").alias("line_count"), F.sum(line_quantity()).alias("total_quantity")
+    goods = customs_lines.groupBy(keys).agg(*trade)
     for name, (column, map_name) in readings.items():
         goods = map_codes(goods, F.col(column), code_map(code_maps, map_name), name)
     entries = crosswalk.selectExpr("hs_code AS code", "mapped_commodity_name AS name").dropna()

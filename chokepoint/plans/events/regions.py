@@ -25,7 +25,7 @@ EVENT_ACTOR_REGIONS = Dataset(
 
 
 def describe_countries(geo_events: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """Each country `code` with its `name`, from the map or else the events, and the `region` that most events give it."""
+    """Each country `code` with its `name`, from the map or else the events, and its commonest `region`."""
     mentions = geo_events.selectExpr(
         "location_country AS code",
         "stack(2, 'name', location_country_name, 'region', location_country_region) AS (kind, text)",

@@ -24,11 +24,10 @@ def rate_warnings(signals: Mapping[str, DataFrame], imports: DataFrame, leads: S
     month's latest day is red.
     """
     is_red = F.col("status_color").isin(RED, RED_NODE)
-    statuses = union_feeds(
-        *(rows.toDF("commodity", "day", "status_color").withColumn("signal", F.lit(name)) for name, rows in signals.items())
-    )
+    columns = "signal", "commodity", "day", "status_color"
     warnings = (
-        statuses.dropna(subset=["day", "status_color"])
+        union_feeds(*(rows.select(F.lit(name), "*").toDF(*columns) for name, rows in signals.items()))
+        .dropna(subset=["day", "status_color"])
         .groupBy("signal", "commodity", F.trunc("day", "month").alias("issued"))
         .agg(F.max(F.struct("day", is_red.alias("red")))["red"].alias("warned"))
         .withColumn("lead_months", F.explode(F.lit(list(leads))))

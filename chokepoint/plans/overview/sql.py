@@ -171,13 +171,14 @@ WITH facts(source, name, day, amount) AS (
     UNION ALL SELECT 'supply', mapped_commodity_name, report_date, total_supply FROM ({supply.SUPPLY_SCORE})
     UNION ALL SELECT 'export', commodity, {day("period", "yyyyMM")}, netwgt FROM ({trade.BILATERAL_FLOWS})
 ), named AS (
-    SELECT *, if(name = 'Crude Oil (WTI)', 'Crude Oil', name) AS commodity FROM facts WHERE name <> '' AND day IS NOT NULL
+    SELECT *, if(name = 'Crude Oil (WTI)', 'Crude Oil', name) AS commodity
+    FROM facts WHERE name <> '' AND day IS NOT NULL
 )
 SELECT commodity, date_trunc('month', day)::DATE AS month_start, any_value({label("domain", "commodity")}) AS sector,
        avg(amount) FILTER (source = 'price') AS mean_price_score, count(*) FILTER (source = 'news') AS stories,
        count(*) FILTER (source = 'news' AND amount = 1) AS bad_stories,
-       sum(amount) FILTER (source = 'import') AS import_quantity, sum(amount) FILTER (source = 'export') AS export_netwgt,
-       sum(amount) FILTER (source = 'supply') AS total_supply
+       sum(amount) FILTER (source = 'import') AS import_quantity,
+       sum(amount) FILTER (source = 'export') AS export_netwgt, sum(amount) FILTER (source = 'supply') AS total_supply
 FROM named GROUP BY 1, 2
 """
 
@@ -200,7 +201,8 @@ WITH shares AS (
     UNION ALL SELECT countries FROM ({commentary.DIGITAL_SUMMARIES}) WHERE forecast_extracted {_RECENT}
     UNION ALL SELECT countries FROM ({commentary.AGRI_OUTLOOK}) WHERE date {_RECENT}
 )
-SELECT *, (SELECT count(*) FROM ({events.DATED_EVENTS}) WHERE day {_RECENT} AND location_country = origin_country) AS events,
+SELECT *, (SELECT count(*) FROM ({events.DATED_EVENTS})
+           WHERE day {_RECENT} AND location_country = origin_country) AS events,
        (SELECT count(*) FROM told WHERE about = country) AS stories,
        (SELECT count(*) FROM told WHERE about = country AND tag IS DISTINCT FROM 'NEUTRAL') AS bad_stories,
        (SELECT count(*) FROM noted WHERE list_contains(string_split(countries, '; '), country)) AS notes
@@ -233,7 +235,8 @@ def _version_counts(dataset: str, rows: str, floats: str) -> str:
     rounded = f"SELECT * REPLACE ({', '.join(f'round({name}, 6) AS {name}' for name in floats.split())}) FROM ({rows})"
     return f"""(
 WITH earlier AS MATERIALIZED (WITH {landed} {rounded}), now AS MATERIALIZED ({rounded})
-SELECT '{dataset}' AS dataset, (SELECT count(*) FROM earlier) AS earlier_rows, (SELECT count(*) FROM now) AS current_rows,
+SELECT '{dataset}' AS dataset, (SELECT count(*) FROM earlier) AS earlier_rows,
+       (SELECT count(*) FROM now) AS current_rows,
        (SELECT count(*) FROM (FROM now EXCEPT ALL FROM earlier)) AS added_rows,
        (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM now)) AS removed_rows
 )"""

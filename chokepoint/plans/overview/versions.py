@@ -51,7 +51,7 @@ def changed_rows(earlier: DataFrame, current: DataFrame, ignore: Sequence[str] =
 
 
 def store_version(spark: SparkSession, input_dir: str, folder: str, until: datetime | None = None) -> str:
-    """Store the datasets in a folder, built from the rows that landed before `until`, or from all. Returns the folder."""
+    """Build the datasets from the rows that landed before `until`, or from all, into a folder, and return it."""
 
     def table(name: str) -> DataFrame:
         rows = read_table(spark, input_dir, name)
@@ -82,7 +82,8 @@ def compare_versions(spark: SparkSession, earlier_dir: str, current_dir: str, ou
             "*",
         )
 
-    return union_feeds(*run_together(spark, {dataset.name: partial(compare, dataset) for dataset, *_ in _VERSIONED}).values())
+    counts = run_together(spark, {dataset.name: partial(compare, dataset) for dataset, *_ in _VERSIONED})
+    return union_feeds(*counts.values())
 
 
 def dataset_version_diff(

@@ -31,7 +31,7 @@ DIGITAL_PRICE_SCORE = Dataset("digital_price_score", _WEEKLY_COLUMNS)
 
 
 def weekly_bars(bars: DataFrame, open_from: Literal["first", "last"] = "last", by: Sequence[str] = ()) -> DataFrame:
-    """One bar per series, week and any columns in `by`, dated at its last `day`. It can be resampled like a daily one."""
+    """One bar per series, week and any columns in `by`, dated at its last `day`, so it can be resampled again."""
     weeks = resample_ohlc(bars, [*by, "symbol", "commodity"], "day", "week", open_from, [F.max("date").alias("date")])
     return weeks.withColumnRenamed("last_day", "day")
 

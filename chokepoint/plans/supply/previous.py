@@ -67,8 +67,8 @@ def merge_reports(table: StoredTable, delivery: DataFrame, label: str) -> None:
     series = delivery.select(F.struct(*SERIES).alias("series")).distinct()
     stored = table.read().join(series, F.struct(*SERIES) == F.col("series"), "left_semi")
     changed = stage(link_reports(stored.select(delivery.columns).union(delivery)).subtract(stored))
-    newest_first = ["is_new", *changed.drop(*_KEY).columns]
-    table.merge(changed.withColumn("is_new", F.lit(True)), lambda rows: latest_versions(rows, _KEY, newest_first), label)
+    precedence = ["is_new", *changed.drop(*_KEY).columns]
+    table.merge(changed.withColumn("is_new", F.lit(True)), lambda rows: latest_versions(rows, _KEY, precedence), label)
 
 
 def agri_previous_reports(

@@ -108,8 +108,8 @@ def score_supply(
     The baseline is the name's preceding rows, which may be sister products of the same date; with
     `own_baseline` it is the sub-commodity's own. Names of the supply universe without rows get an empty one.
 
-    A name can have any number of sub-commodities, so only its distinct dates are ranked, and only the latest date's rows
-    and the few before them are put in order, in slices if they are many.
+    A name can have any number of sub-commodities, so only its distinct dates are ranked, and only the latest date's
+    rows and the few before them are put in order, in slices if they are many.
     """
     named = checkpoint(name_balance(balance, code_maps))
     dates = rank_periods(named.select(_NAME, "report_date").distinct(), [_NAME], "report_date", "month_num")

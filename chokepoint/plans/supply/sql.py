@@ -67,7 +67,8 @@ WITH classified AS (
     SELECT *, dense_rank() OVER (PARTITION BY name ORDER BY report_date DESC) AS month_num,
            {mean("total_supply", "OVER earlier")} AS b
     FROM named
-    WINDOW earlier AS (PARTITION BY {series} ORDER BY report_date, sub_commodity ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY {series} ORDER BY report_date, sub_commodity
+                       ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
 )
 SELECT name AS mapped_commodity_name, month_num, report_date, sub_commodity, domestic_consumption, production,
        total_supply, total_supply - domestic_consumption AS supply_consumption,

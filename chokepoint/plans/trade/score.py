@@ -43,7 +43,8 @@ EXPORT_SCORE = Dataset(
 def quarterly_flows(trade_exports: DataFrame) -> DataFrame:
     """The export rows that have a weight and a month, with their `quarter_num`, each counting as one of `records`."""
     monthly = trade_exports.where("netwgt IS NOT NULL AND refyear IS NOT NULL AND refmonth BETWEEN 1 AND 12")
-    return monthly.withColumns({"quarter_num": quarter_number(F.col("refyear"), F.col("refmonth")), "records": F.lit(1)})
+    quarter = quarter_number(F.col("refyear"), F.col("refmonth"))
+    return monthly.withColumns({"quarter_num": quarter, "records": F.lit(1)})
 
 
 def quarterly_totals(

@@ -144,7 +144,8 @@ class StoredTable:
         """Move what is left of a complete write into the table. This can be interrupted and repeated at any point."""
         unit, label, _ = _last_part(write).split(".")
         leaves = f"new/{self.partition_by}=*" if self.partition_by else "new"
-        for source in find(self.spark, write, {"table": "new", "partitions": leaves, "files": f"{leaves}/*.parquet"}[unit]):
+        patterns = {"table": "new", "partitions": leaves, "files": f"{leaves}/*.parquet"}
+        for source in find(self.spark, write, patterns[unit]):
             within = source.rpartition(f"{_last_part(write)}/new")[2]
             if exists(self.spark, self.path + within):
                 move(self.spark, self.path + within, f"{write}/replaced{within}")

@@ -1,7 +1,7 @@
 """Feeding a batch job the raw files that it has not merged yet.
 
-Spark's file source remembers which files a table has taken, so each counts exactly once, in whatever order they land and
-whatever their rows say about the time of loading. That time only cuts the new files into deliveries.
+Spark's file source remembers which files a table has taken, so each counts exactly once, in whatever order they land
+and whatever their rows say about the time of loading. That time only cuts the new files into deliveries.
 """
 
 from collections.abc import Callable, Iterable
