@@ -1,7 +1,7 @@
 """From raw documents to shuffled shards of token ids: spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
-Every stage takes the session, the documents that the stage before it kept, and the input folder. All but the last return
-the columns that they were given. A stage without documents returns none.
+Every stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
+return the columns that they were given. A stage without documents returns none.
 """
 
 import sys
@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones, drop the documents that this leaves without a word, and renew `n_chars`.
+    """Remove the lines that repeat earlier ones, drop the documents so left without a word, and renew `n_chars`.
 
     Null and blank texts lose nothing, and so stay.
     """
