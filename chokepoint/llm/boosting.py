@@ -81,7 +81,8 @@ def _best_splits(
     """For each node of a level, the feature to split on and its last bin to go left; all go left if nothing gains."""
     bins = boosting.bins
     cells = places * bins + binned
-    histograms = [[np.bincount(cell, weights, width * bins) for cell in cells] for weights in (gradients, hessians, None)]
+    summed = gradients, hessians, None
+    histograms = [[np.bincount(cell, weights, width * bins) for cell in cells] for weights in summed]
     left = np.reshape(histograms, (3, len(binned), width, bins)).cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left

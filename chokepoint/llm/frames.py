@@ -17,7 +17,9 @@ T = TypeVar("T")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def annotate(df: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[str | Column], outputs: str) -> DataFrame:
+def annotate(
+    df: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[str | Column], outputs: str
+) -> DataFrame:
     """Add the columns declared in `outputs`, which `compute` makes from one Arrow array per input.
 
     Only the inputs travel to Python. They arrive in slices that are short by the measure of the first one.

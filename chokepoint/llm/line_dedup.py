@@ -62,8 +62,9 @@ def variant_keys(chars: np.ndarray, edits: int, offset: int = 0) -> Iterator[np.
     """The hashes of a line's deletion neighbourhood, in runs.
 
     A variant is the line with `edits` marked gaps, at each of which one character was deleted or none. Two lines share
-    one exactly if they are within that many edits. Without the marks, lines twice as far apart would share variants too,
-    and the earliest holder of a variant could not stand for the others. A hash sums over characters and their places.
+    one exactly if they are within that many edits. Without the marks, lines twice as far apart would share variants
+    too, and the earliest holder of a variant could not stand for the others. A hash sums over characters and their
+    places.
     """
     places = np.arange(offset + 1, offset + 1 + len(chars), dtype=np.uint64) << 32
     before = np.insert(np.cumsum(scramble(places | chars)), 0, 0)

@@ -128,8 +128,8 @@ def mix_sources(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFram
 def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Per source, how many blocks the shards before this one draw, and how many it draws itself.
 
-    A node's split is seeded by its range of shards, so every shard descends the same tree without hearing of the others.
-    The shards' totals differ by at most one block.
+    A node's split is seeded by its range of shards, so every shard descends the same tree without hearing of the
+    others. The shards' totals differ by at most one block.
     """
     total, before, low, high = int(quotas.sum()), np.zeros_like(quotas), 0, shards
     while high - low > 1:

@@ -4,7 +4,8 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (
-    SELECT doc_id, unnest(string_split(text, chr(10))) AS raw, generate_subscripts(string_split(text, chr(10)), 1) - 1 AS n
+    SELECT doc_id, unnest(string_split(text, chr(10))) AS raw,
+           generate_subscripts(string_split(text, chr(10)), 1) - 1 AS n
     FROM documents
 ), lines AS (
     SELECT *, regexp_replace(raw, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line FROM split
@@ -14,19 +15,22 @@ WITH split AS (
     SELECT *, unnest([left(line, 8), right(line, 8)]) AS untouched FROM long_lines
 ), near AS (
     SELECT greatest(a.place, b.place) AS place
-    FROM ends a JOIN ends b ON a.untouched = b.untouched AND a.line != b.line AND length(a.line) - length(b.line) IN (0, 1)
+    FROM ends a JOIN ends b
+    ON a.untouched = b.untouched AND a.line != b.line AND length(a.line) - length(b.line) IN (0, 1)
     WHERE list_bool_or([
         left(a.line, i) = left(b.line, i) AND ends_with(b.line, a.line[i + 2:]) FOR i IN range(length(a.line))
     ])
 ), judged AS (
-    SELECT *, line != '' AND ([doc_id, n] > min([doc_id, n]) OVER (PARTITION BY line) OR [doc_id, n] IN (FROM near)) AS gone
+    SELECT *, [doc_id, n] AS here,
+           line != '' AND (here > min([doc_id, n]) OVER (PARTITION BY line) OR [doc_id, n] IN (FROM near)) AS gone
     FROM lines
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(raw, chr(10) ORDER BY n) FILTER (NOT gone), '') AS text,
            list(n::INT ORDER BY n) FILTER (gone) AS removed_lines
     FROM judged GROUP BY doc_id
 )
-SELECT doc_id, rebuilt.text, coalesce(removed_lines, []) AS removed_lines FROM documents LEFT JOIN rebuilt USING (doc_id)
+SELECT doc_id, rebuilt.text, coalesce(removed_lines, []) AS removed_lines
+FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
 
 DEDUPLICATED_SUBSTRINGS = f"""
@@ -62,7 +66,8 @@ WITH RECURSIVE lowered AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT source, target FROM common JOIN sizes a ON a.doc_id = source JOIN sizes b ON b.doc_id = target
     WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)

@@ -32,13 +32,13 @@ _IS_WORD_BYTE = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
 def dedup_substrings(docs: DataFrame, window: int = 20, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Remove from `text` every word in a run of `window` words that also starts earlier in the corpus.
 
-    Earlier is in a document with a smaller `doc_id`, or at an earlier word of the same one. Runs are judged on the input,
-    not on what is left. Adds `n_words` of the input, `n_removed`, and the disjoint `removed_spans`, in words from 0 and
-    without their end. A removed word takes the white space after it along; all else is kept as it was.
+    Earlier is in a document with a smaller `doc_id`, or at an earlier word of the same one. Runs are judged on the
+    input, not on what is left. Adds `n_words` of the input, `n_removed`, and the disjoint `removed_spans`, in words
+    from 0 and without their end. A removed word takes the white space after it along; all else is kept as it was.
 
-    Null texts, texts shorter than the window and those of rows without an id stay as they are. Rows with the same id are
-    not earlier than each other, so repeated rows get the same result. An empty table stays empty. Words are only ever
-    removed after a comparison; two windows with the same 64-bit hash can at worst hide one of them from the index.
+    Null texts, texts shorter than the window and those of rows without an id stay as they are. Rows with the same id
+    are not earlier than each other, so repeated rows get the same result. An empty table stays empty. Words are only
+    ever removed after a comparison; two windows with the same 64-bit hash can at worst hide one of them from the index.
     """
     if window < 1 or block_words < 1:
         raise ValueError("a window and a block need at least one word")
@@ -57,8 +57,9 @@ def dedup_substrings(docs: DataFrame, window: int = 20, block_words: int = BLOCK
 def repeated_spans(words: list[bytes], reference: list[bytes] | None, window: int) -> Iterator[tuple[int, int]]:
     """Spans that together cover every window of `words` found in the reference or, without one, earlier in `words`.
 
-    The greedy parse takes the longest match at each step, and a factor of at least a window is a span. A repeated window
-    can also begin inside one factor and end in the next, so the windows across the end of each factor are looked up too.
+    The greedy parse takes the longest match at each step, and a factor of at least a window is a span. A repeated
+    window can also begin inside one factor and end in the next, so the windows across the end of each factor are looked
+    up too.
     """
     # With a character for each distinct word, matching is substring search.
     alphabet = dict(zip({*words, *(reference or ())}, map(chr, count())))
@@ -125,9 +126,9 @@ def _duplicate_spans(texts: DataFrame, links: DataFrame, window: int, block_word
     references = blocks.selectExpr("doc_id AS earlier_doc_id", "part AS earlier_part", "words AS reference")
     pairs = links.join(references, ["earlier_doc_id", "earlier_part"]).join(blocks, ["doc_id", "part"])
     reference = F.when(F.expr("doc_id != earlier_doc_id OR part != earlier_part"), F.col("reference"))
-    parsed = annotate(pairs, parse, ["words", reference], f"spans {SPANS_TYPE}").select("key", "part", F.inline("spans"))
+    parsed = annotate(pairs, parse, ["words", reference], f"spans {SPANS_TYPE}")
     span = F.struct(*((F.col("part") * block_words + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    return parsed.select("key", span.alias("span"))
+    return parsed.select("key", "part", F.inline("spans")).select("key", span.alias("span"))
 
 
 def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:

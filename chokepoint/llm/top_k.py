@@ -32,7 +32,9 @@ def quantize(vector: Column, scale: int = 1024) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
     """For each query its `k` best candidates but itself, as `query_id`, `rank`, `vec_id` and the exact `score`.
 
     Both tables have a `vec_id` and a `vector` of whole numbers. They are cut into blocks, and a task searches one block

@@ -45,5 +45,5 @@ def test_every_source_is_mixed_to_within_half_a_document_of_its_target(spark, sa
 
 
 def test_every_document_survives_encoding(spark, tiny_dir):
-    encoded = jobs.piece_encodings(spark, tiny_dir)
-    assert encoded.where("round_trip AND n_pieces > 0").count() == read_corpus_table(spark, tiny_dir, "documents").count()
+    encoded = jobs.piece_encodings(spark, tiny_dir).where("round_trip AND n_pieces > 0")
+    assert encoded.count() == read_corpus_table(spark, tiny_dir, "documents").count()

@@ -9,7 +9,9 @@ from chokepoint.llm.key_join import entries, link_equal_keys
 from tests.support import frame, tuples
 
 
-@pytest.mark.parametrize(("group_entries", "fan_out"), [(1 << 20, 512), (100, 4)], ids=["one shuffle", "three shuffles"])
+@pytest.mark.parametrize(
+    ("group_entries", "fan_out"), [(1 << 20, 512), (100, 4)], ids=["one shuffle", "three shuffles"]
+)
 def test_every_later_holder_is_linked_to_an_earlier_one(spark, group_entries, fan_out):
     draw = random.Random(1)
     pool = [draw.getrandbits(64) - 2**63 for _ in range(2000)]

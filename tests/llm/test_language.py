@@ -17,7 +17,9 @@ LANGUAGES = ("aa", "bb", "cc")
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(n, 60, language), language) for n in range(20) for language in LANGUAGES]
-    return fit_language_model(corpus(spark, [*rows, (None, "dd"), ("no label", None), ("", "aa")], "count", columns=LABELLED))
+    return fit_language_model(
+        corpus(spark, [*rows, (None, "dd"), ("no label", None), ("", "aa")], "count", columns=LABELLED)
+    )
 
 
 def test_short_unseen_texts_are_told_apart(spark, model):
@@ -34,11 +36,14 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark):
     counts = {"x": Counter(grams(rows[0][0]) * 2), "y": Counter(grams(rows[2][0]))}
     known, expected = {*counts["x"], *counts["y"]}, []
     for text in texts:
+        evidence = [gram for gram in grams(text) if gram in known]
         odds = {
-            language: prior * math.prod((own[gram] + 1) / (own.total() + len(known)) for gram in grams(text) if gram in known)
+            language: prior * math.prod((own[gram] + 1) / (own.total() + len(known)) for gram in evidence)
             for (language, own), prior in zip(counts.items(), (2, 1))
         }
-        expected.append((text, max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5)))
+        expected.append(
+            (text, max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5))
+        )
     model = fit_language_model(corpus(spark, rows, columns=LABELLED), smoothing=1.0)
     found = tuples(identify_languages(corpus(spark, enumerate(texts)), model))
     assert [row[1:] for row in sorted(found)] == expected

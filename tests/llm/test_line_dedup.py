@@ -27,7 +27,9 @@ def plain_dedup(rows, edits, min_length):
     def alike(one, other):
         return within(one, other, edits if min(len(one), len(other)) >= min_length else 0)
 
-    by_length = itertools.groupby(sorted((len(line), at, line) for row in rows for at, line in lines(*row)), lambda x: x[0])
+    by_length = itertools.groupby(
+        sorted((len(line), at, line) for row in rows for at, line in lines(*row)), lambda x: x[0]
+    )
     by_length = {length: [entry[1:] for entry in group] for length, group in by_length}
     for doc_id, text in rows:
         removed = [

@@ -70,9 +70,8 @@ def test_odd_rows_and_clashing_columns_make_the_round_trip(spark, library):
 def test_ids_that_no_text_gives_still_decode(spark, library):
     word, stray_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xC5>")
     cases = [([1, word, 2], "word"), ([word, -1, None, 10**6], "word ⁇  ⁇  ⁇ "), ([stray_byte, word], "� word")]
-    assert_rows(decode_pieces(frame(spark, "piece_ids array<int>", [case[:1] for case in cases])).select("text"), [
-        case[1:] for case in cases
-    ])
+    decoded = decode_pieces(frame(spark, "piece_ids array<int>", [case[:1] for case in cases]))
+    assert_rows(decoded.select("text"), [case[1:] for case in cases])
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -16,7 +16,9 @@ NO_LETTERS, COPY, NEAR_COPY, WITH_NOTICE, LONG = range(100, 105)
 
 
 def planted_rows():
-    rows = [(n, prose(n, 70, language), language, f"source{n % 2}") for n, language in enumerate(["aa", "bb", "cc"] * 20)]
+    rows = [
+        (n, prose(n, 70, language), language, f"source{n % 2}") for n, language in enumerate(["aa", "bb", "cc"] * 20)
+    ]
     one_line = words("line", 200)
     rows[0], rows[3] = (0, " ".join(one_line), "aa", "source0"), (3, f"{rows[3][1]}\n{NOTICE}", "aa", "source1")
     rows += [

@@ -24,8 +24,8 @@ def plain_counts(text):
 
 
 def test_counts_of_odd_rows_with_clashing_columns(spark):
-    draw = random.Random(3)
-    texts = ["".join(draw.choices(["a ", "b ", "ab ", "#", "🌾", "\n", " \n", "\r"], k=draw.randrange(70))) for _ in range(200)]
+    draw, fragments = random.Random(3), ["a ", "b ", "ab ", "#", "🌾", "\n", " \n", "\r"]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(70))) for _ in range(200)]
     rows = with_odd_rows([*texts, "a a a a", "again " * 20_000])
     measured = measure_documents(corpus(spark, rows, "n_words", "_words", "_trigrams", "words", "a.b"))
     assert_rows(measured.select("doc_id", *COUNTS), [(doc_id, *plain_counts(text or "")) for doc_id, text in rows])

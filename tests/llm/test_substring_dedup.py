@@ -38,7 +38,9 @@ def outcome(result):
 @given(FEW_WORDS, st.none() | FEW_WORDS, st.integers(1, 10))
 def test_the_parse_covers_exactly_the_repeated_windows(target, reference, width):
     own = windows(target, width)
-    known = [at for at, window in enumerate(own) if window in (own[:at] if reference is None else windows(reference, width))]
+    known = [
+        at for at, window in enumerate(own) if window in (own[:at] if reference is None else windows(reference, width))
+    ]
     covered = {at for start, end in repeated_spans(target, reference, width) for at in range(start, end)}
     assert covered == {start + n for start in known for n in range(width)}
 

@@ -42,7 +42,9 @@ def test_counts_follow_random_edits_through_a_stored_tree(spark, tokens, leaf_ch
 
     for doc_id in range(400):
         text = edited = some_text([0, 3, 40, 300])
-        edits = [(draw.randint(0, len(text)), draw.choice([0, 1, 2, 50]), some_text([0, 1, 1, 2, 400])) for _ in range(4)]
+        edits = [
+            (draw.randint(0, len(text)), draw.choice([0, 1, 2, 50]), some_text([0, 1, 1, 2, 400])) for _ in range(4)
+        ]
         for start, length, replacement in edits * 2:
             edited = edited[:start] + replacement + edited[start + length :]
         rows.append((doc_id, text, edits))
@@ -73,7 +75,9 @@ def test_odd_edits(spark, tokens, has_trees):
     ]
     counted = count_tokens(corpus(spark, [(n, *case[:2]) for n, case in enumerate(cases)], columns=EDITED))
     edited = apply_edits(counted.withColumn("token_tree", F.when(F.lit(has_trees), F.col("token_tree"))))
-    assert_rows(edited.select("doc_id", "text", "n_tokens"), [(n, text, tokens(text)) for n, (*_, text) in enumerate(cases)])
+    assert_rows(
+        edited.select("doc_id", "text", "n_tokens"), [(n, text, tokens(text)) for n, (*_, text) in enumerate(cases)]
+    )
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -14,7 +14,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def plain_search(queries, candidates, k):
     for query_id, query in queries:
-        scores = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in candidates if vec_id != query_id}
+        scores = {
+            vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in candidates if vec_id != query_id
+        }
         held = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for vec_id, score in scores.items())
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(held[:k], 1))
 
@@ -47,7 +49,9 @@ def test_the_bounds_spare_most_exact_scores(monkeypatch):
 def test_odd_vectors_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [-3]), (4, []), (5, [1, 2, 7]), (6, [2**62, 2**62]), (7, [-(2**62), 1])]
     ignored = [(1, [1, 2]), (5, [0]), (8, None), (9, [1, None]), (None, [5, 5])]
-    vectors = frame(spark, VECTORS, usable + ignored).withColumns(dict.fromkeys(["score", "query_block"], F.lit("mine")))
+    vectors = frame(spark, VECTORS, usable + ignored).withColumns(
+        dict.fromkeys(["score", "query_block"], F.lit("mine"))
+    )
     assert_rows(top_inner_products(vectors, vectors), plain_search(usable, usable, 10))
 
 
