@@ -99,19 +99,18 @@ def pair_feeds(
         return (
             ordered.withColumn("_lot", F.monotonically_increasing_id())
             .join(grids, F.col(key) == F.col("_key"), "left")
-            # A row without partners is a strip of its own.
-            .withColumn(own, F.coalesce(F.pmod(lot, own) + 1, lot))
+            # A row without partners is a strip of its own, with a number that no strip of the other side has.
+            .withColumn(own, F.coalesce(F.pmod(lot, own) + 1, -F.shiftrightunsigned(lot, 1)))
             .withColumn(other, F.explode(F.sequence(F.lit(1), F.coalesce(other, F.lit(1)))))
-            .select(*side.columns, F.struct("_rows", "_columns").alias(tile))
-            .repartition(partitions, key, tile)
+            .select(*side.columns, F.struct(F.col(key).alias("key"), "_rows", "_columns").alias(tile))
+            .repartition(partitions, tile)
         )
 
-    paired = in_tiles(left, left_key, "_rows", "_columns", "_left").join(
-        in_tiles(right, right_key, "_columns", "_rows", "_right"),
-        (F.col(left_key) == F.col(right_key)) & (F.col("_left") == F.col("_right")),
-        "full",
-    )
-    return paired.drop("_left", "_right")
+    left = in_tiles(left, left_key, "_rows", "_columns", "_left")
+    right = in_tiles(right, right_key, "_columns", "_rows", "_right")
+    paired = left.join(right, F.col("_left") == F.col("_right"), "full")
+    # A strip can be empty by chance, and the rows that were sent to meet it are not unmatched for that.
+    return paired.where("_left = _right OR least(_left._rows, _right._columns) <= 0").drop("_left", "_right")
 
 
 def _decoded_bytes(df: DataFrame, files: frozenset) -> int:

@@ -1,6 +1,7 @@
 """Cleaning, lookups, reshaping, joins, time series and scoring, on a few hand-made rows each."""
 
 from datetime import date
+from functools import partial
 from decimal import Decimal
 from operator import lt
 
@@ -90,7 +91,7 @@ def test_a_grid_has_every_entity_in_every_period(spark):
     assert_rows(reshape.complete_grid(cells, names), [("a", 1, 5), ("a", None, 9), ("b", None, None)])
 
 
-@pytest.mark.parametrize("join", [joins.link_dimension, joins.pair_feeds])
+@pytest.mark.parametrize("join", [joins.link_dimension, joins.pair_feeds, partial(joins.pair_feeds, task_rows=1)])
 @pytest.mark.parametrize("known_size", [True, False])
 def test_outer_joins_equal_a_full_join(spark, join, known_size):
     left = frame(spark, "a string, x int", [("hot", n) for n in range(5)] + [("left", 1), (None, 2), (None, 2)])
