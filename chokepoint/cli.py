@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chokepoint.catalog import JOBS, JOBS_BY_SUBJECT, VIEWS
 from chokepoint.plans.dimensions.uploads import LAYOUTS, load_upload
-from chokepoint.session import build_session
+from chokepoint.session import build_session, releasing_stages
 from chokepoint.sources.stored import StoredTable, register_views
 
 # How an option's text is read, by the type of the option's default.
@@ -80,15 +80,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print(list_jobs())
         return
-    if arguments.command == "run":
-        options = read_options(arguments.job, arguments.set)
-        result = run_job(build_session(), arguments.job, arguments.input, arguments.output, options)
-    elif arguments.command == "load":
-        layout = LAYOUTS[arguments.layout]
-        result = load_upload(build_session(), arguments.input, layout, arguments.output, arguments.strict)
-    else:
-        result = run_query(build_session(), arguments.statement, arguments.output, arguments.input)
-    result.show(arguments.rows)
+    options = read_options(arguments.job, arguments.set) if arguments.command == "run" else {}
+    spark = build_session()
+    with releasing_stages(spark):
+        if arguments.command == "run":
+            result = run_job(spark, arguments.job, arguments.input, arguments.output, options)
+        elif arguments.command == "load":
+            result = load_upload(spark, arguments.input, LAYOUTS[arguments.layout], arguments.output, arguments.strict)
+        else:
+            result = run_query(spark, arguments.statement, arguments.output, arguments.input)
+        result.show(arguments.rows)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chokepoint.sources.files import remove
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Joins too large to broadcast count on adaptive execution to split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,6 +37,7 @@ SESSION_SETTINGS = {
 }
 
 _setup_lock = threading.RLock()
+_staged: ContextVar[list[str]] = ContextVar("staged")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,21 +76,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the result has a measurable size and can be read column by column.
     """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
+    _staged.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `stage` makes within this block at its end, by when their results must be stored."""
+    token = _staged.set([])
+    try:
+        yield
+    finally:
+        for path in _staged.get():
+            remove(spark, path)
+        _staged.reset(token)
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]], width: int = 8) -> dict[str, T]:
     """Submit independent pieces of Spark work side by side and return their results by name.
 
     All of them run to their end even if one fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(width) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        in_session = inheritable_thread_target(spark)
+        futures = {name: pool.submit(copy_context().run, in_session(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}

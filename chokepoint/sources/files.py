@@ -55,3 +55,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, with all that is in it."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

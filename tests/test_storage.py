@@ -1,11 +1,13 @@
 """Stored tables, published datasets, uploads and the shared folder."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chokepoint.functions.numbers import sums
 from chokepoint.plans.dimensions.uploads import BILLING, CROSSWALK_SHEET, LAYOUTS, PEOPLE, load_upload
-from chokepoint.session import CHECKPOINT_SETTING, run_together, shared_folder
+from chokepoint.session import CHECKPOINT_SETTING, releasing_stages, run_together, shared_folder, stage
 from chokepoint.sources import files, stored
 from chokepoint.sources.datasets import COUNTRY, GEO_ROLE, Dataset, SchemaMismatch
 from chokepoint.sources.files import escape_glob
@@ -189,6 +191,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_the_tables_staged_within_a_block_are_released(spark):
+    def staged_file():
+        return Path(urlparse(stage(spark.range(1)).inputFiles()[0]).path)
+
+    before = staged_file()
+    with releasing_stages(spark), ThreadPoolExecutor(1) as unrelated:
+        own = [staged_file(), *run_together(spark, {"beside": staged_file}).values()]
+        meanwhile = unrelated.submit(staged_file).result()
+    assert before.exists() and meanwhile.exists() and not any(file.exists() for file in own)
+
+
 def test_work_submitted_together_all_runs_despite_a_failure(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
