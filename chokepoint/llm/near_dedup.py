@@ -1,16 +1,21 @@
 """Groups of near-duplicate documents, by circulant MinHash, banding and exact Jaccard verification.
 
 Documents with the same shingles are first reduced to one. The others meet in the buckets of their bands. A bucket is
-never expanded into its pairs: its members are compared with a pivot, and it is done once those that remain are in one
-group. For the buckets that stay open, an exact bound drops the members that cannot link with any other group, as when
-documents merely share a passage, and the rest meet more pivots in each round until none is left.
+never expanded into its pairs, and is settled as soon as its members are in one component:
+
+1. Every member is verified against the bucket's pivot. That settles nearly all buckets, of any size.
+2. An exact bound drops the members that cannot link with another component, as when they merely share a passage.
+3. Those outside a bucket's main component are verified against more and more of it, in tiles of bounded size, until
+   they have joined it or have met everyone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +25,14 @@ from chokepoint.llm.frames import annotate, once_per_worker, settle
 from chokepoint.llm.text import as_bytes, scramble, window_hashes, word_hashes
 from chokepoint.operators.graphs import connected_components, relabel
 
-# From one round to the next, an open bucket gets this many times as many pivots.
-_PIVOT_GROWTH = 32
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+# The shingles on either side of a tile. A document counts for some more, which bounds the number of short ones.
+TILE_SHINGLES = 1 << 17
+_DOCUMENT_SHINGLES = 128
+
+# By this factor grows, from round to round, the number of a bucket's strips that its outsiders meet.
+_STRIP_GROWTH = 8
 
 _SHINGLES_PER_STEP = 512
 
@@ -30,8 +41,8 @@ _SHINGLES_PER_STEP = 512
 class Similarity:
     """What links two documents: `percent` of their shingles in common, by Jaccard's measure.
 
-    A pair that is just similar enough shares no band with probability (1 - (percent / 100) ** band_rows) ** bands, which
-    for these defaults is about one in a million. The permutations are of 2 ** `permutation_bits` places.
+    A pair that is just similar enough shares no band with probability (1 - (percent / 100) ** band_rows) ** bands,
+    which for these defaults is about one in a million. The permutations are of 2 ** `permutation_bits` places.
     """
 
     shingle_words: int = 5
@@ -41,9 +52,9 @@ class Similarity:
     permutation_bits: int = 22
     seed: int = 0
 
-    def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
+    def is_reached(self, common: Counts, size: Counts, other_size: Counts) -> Counts:
         """Whether two sets of these sizes are similar enough if they have `common` shingles in common."""
-        return (100 + self.percent) * common.cast("bigint") >= self.percent * (size.cast("bigint") + other_size)
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,7 +74,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = linkable.join(originals, "digest").select(F.col("doc_id").alias("source"), "target")
 
     members = distinct.selectExpr("first.doc_id", "first.size", "explode(first.buckets) AS bucket")
-    members = _in_open_buckets(members.withColumns({"component": F.col("doc_id"), "shared": F.col("size")}))
+    members = _in_open_buckets(members.withColumn("component", F.col("doc_id")))
     components = _link_buckets(members, _shingle_sets(docs, members, similarity), copies, similarity)
     component = F.coalesce("component", "doc_id")
     return signed.join(components, "doc_id", "left").select(
@@ -94,7 +105,8 @@ class CirculantMinHash:
         random, places = np.random.default_rng(seed), np.arange(1 << bits, dtype=np.uint32)
         self.bits, self.scatter = bits, random.permutation(places)
         # Row i holds the image of place i under every shift, as one contiguous stretch of memory.
-        self.shifted = sliding_window_view(np.resize(random.permutation(places), len(places) + coordinates), coordinates)
+        wrapped = np.resize(random.permutation(places), len(places) + coordinates)
+        self.shifted = sliding_window_view(wrapped, coordinates)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         places = self.scatter[shingles >> (64 - self.bits)]
@@ -132,69 +144,103 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -
 
 
 def _link_buckets(members: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of every `doc_id` that is not the smallest of its own.
-
-    A member has its document's present `component`, and `shared`, the most shingles that it can have in common with a
-    member of another one.
-    """
-    components = members.select("doc_id", "component").limit(0)
-    for round_number in count():
-        pivots = _pivots(members, _PIVOT_GROWTH**round_number)
-        links = _verified_links(members, pivots, sets, similarity)
-        merges = _merges(settle(links if round_number else links.union(copies)))
+    """The `component` of every `doc_id` that is not the smallest of its own."""
+    # Of documents that add something to a common core, the smallest is the likeliest to link the others.
+    pivots = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct("size", "doc_id")).alias("pivot"))
+    members = settle(members.join(settle(pivots), "bucket"))
+    components = merges = _merges(_pivot_links(members, sets, similarity).union(copies))
+    members, strips = members.where("doc_id != pivot"), 1
+    while not (members := _unsettled(members, merges, sets, similarity)).isEmpty():
+        members, strips = _with_grids(members), strips * _STRIP_GROWTH
+        merges = _merges(_tile_links(members, sets, strips, similarity))
         components = relabel(components, "component", merges).union(merges)
-        # A pivot has now met everyone in its bucket.
-        members = relabel(members.join(pivots, ["bucket", "doc_id"], "left_anti"), "component", merges)
-        members = _in_open_buckets(settle(members))
-        if not members.isEmpty():
-            members = _in_open_buckets(_able_to_link(members, sets, similarity))
-        if members.isEmpty():
-            return components
+        members = members.where(F.col("strips") > strips)
+    return components
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with their bucket's `crowd` and `smallest` size."""
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("crowd"),
-        F.min("size").alias("smallest"),
-        (F.min("component") < F.max("component")).alias("is_open"),
-    )
-    return settle(members.drop("crowd", "smallest").join(settle(buckets.where("is_open").drop("is_open")), "bucket"))
+    """The members of buckets that span several components, with the `smallest` size in their bucket."""
+    is_open = (F.min("component") < F.max("component")).alias("is_open")
+    buckets = members.groupBy("bucket").agg(F.min("size").alias("smallest"), is_open).where("is_open").drop("is_open")
+    return settle(members.select("bucket", "doc_id", "size", "component").join(settle(buckets), "bucket"))
 
 
-def _pivots(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to so many members of each bucket. Those with the least of their own are the likeliest to link the others."""
-    lane = F.when(F.col("crowd") > per_bucket, F.pmod(F.xxhash64("doc_id"), F.lit(per_bucket))).otherwise(F.col("doc_id"))
-    merit = F.struct(F.expr("size - shared AS own"), "size", "doc_id", "component", "shared")
-    pivots = members.groupBy("bucket", lane.alias("lane")).agg(F.min(merit).alias("pivot"))
-    return settle(pivots.select("bucket", "pivot.doc_id", "pivot"))
-
-
-def _verified_links(members: DataFrame, pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components, as `source` and `target`, of the members and pivots whose full sets are similar enough."""
-    possible = similarity.is_reached(F.least("shared", "pivot.shared"), F.col("size"), F.col("pivot.size"))
-    pairs = members.join(pivots.drop("doc_id"), "bucket").where(possible & F.expr("component != pivot.component"))
-    ends = F.struct("doc_id", "component"), F.struct("pivot.doc_id", "pivot.component")
-    pairs = pairs.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
-    for end in ("first", "second"):
-        pairs = pairs.join(sets.toDF(f"{end}_id", f"{end}_set"), F.col(end)["doc_id"] == F.col(f"{end}_id"))
-    common = F.size(F.array_intersect("first_set", "second_set"))
-    similar = pairs.where(similarity.is_reached(common, F.size("first_set"), F.size("second_set")))
-    return similar.selectExpr("first.component AS source", "second.component AS target")
+def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members and pivots, as `source` and `target`, whose full sets are similar enough."""
+    sizes_allow = similarity.is_reached(F.col("smallest"), F.col("size"), F.col("smallest"))
+    pairs = members.where(sizes_allow).selectExpr("doc_id AS source", "pivot AS target").where("source != target")
+    pairs = pairs.distinct().join(sets.toDF("target", "target_set"), "target")
+    common = F.size(F.array_intersect("source_set", "target_set")).cast("bigint")
+    is_similar = similarity.is_reached(common, F.size("source_set").cast("bigint"), F.size("target_set"))
+    return pairs.join(sets.toDF("source", "source_set"), "source").where(is_similar).select("source", "target")
 
 
 def _merges(links: DataFrame) -> DataFrame:
-    """For each node that is not the smallest of its component, the one that is."""
-    nodes = connected_components(links)
+    """For each linked `doc_id` that is not the smallest of its `component`, the one that is."""
+    nodes = connected_components(settle(links))
     smallest = settle(nodes.groupBy("component").agg(F.min("node").alias("smallest")))
-    return settle(nodes.join(smallest, "component").where("node > smallest").select("node", "smallest"))
+    merges = nodes.join(smallest, "component").where("node > smallest")
+    return settle(merges.selectExpr("node AS doc_id", "smallest AS component"))
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough shingles in other components to be similar to some member of their bucket."""
+def _unsettled(members: DataFrame, merges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """After these merges, the members that have enough shingles in other components to link within their bucket."""
+    if members.isEmpty() or (members := _in_open_buckets(settle(relabel(members, "component", merges)))).isEmpty():
+        return members
     documents = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
     holdings = documents.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     holders = holdings.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
     shared = holdings.join(settle(holders.where("is_shared")), "shingle").groupBy("doc_id").count()
-    members = members.join(shared, "doc_id").withColumn("shared", F.least("count", "size")).drop("count")
-    return settle(members.where(similarity.is_reached(F.col("shared"), F.col("size"), F.greatest("smallest", "shared"))))
+    could_link = similarity.is_reached(F.col("count"), F.col("size"), F.greatest("smallest", "count"))
+    return _in_open_buckets(settle(members.join(shared, "doc_id").where(could_link)))
+
+
+def _with_grids(members: DataFrame) -> DataFrame:
+    """Add the bucket's `main` component, the `strips` that its members fill and the `batches` that outsiders do."""
+    loads = members.groupBy("bucket", "component").agg(F.sum(F.col("size") + _DOCUMENT_SHINGLES).alias("load"))
+    grids = loads.groupBy("bucket").agg(
+        F.max_by("component", F.struct("load", "component")).alias("main"),
+        F.ceil(F.sum("load") / TILE_SHINGLES).alias("strips"),
+        F.ceil((F.sum("load") - F.max("load")) / TILE_SHINGLES).alias("batches"),
+    )
+    return settle(members.join(settle(grids), "bucket"))
+
+
+def _tile_links(members: DataFrame, sets: DataFrame, strips: int, similarity: Similarity) -> DataFrame:
+    """Links between components, from verifying each batch of a bucket's outsiders against its first `strips` strips."""
+
+    def place(among: str) -> Column:
+        return F.pmod(F.xxhash64("bucket", "doc_id"), among) + 1
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1), count))
+
+    def verify(tile: pa.Table) -> pa.Table:
+        links = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
+        return pa.table({"source": links[:, 0], "target": links[:, 1]})
+
+    met = F.least("strips", F.lit(strips))
+    as_outsider = {"batch": place("batches"), "strip": each(met), "is_outsider": F.lit(True)}
+    as_other = {"batch": each(F.col("batches")), "strip": place("strips"), "is_outsider": F.lit(False)}
+    roles = members.where("component != main").withColumns(as_outsider)
+    roles = roles.union(members.where(place("strips") <= strips).withColumns(as_other))
+    tiles = roles.join(sets, "doc_id").select("bucket", "batch", "strip", "is_outsider", "component", "shingles")
+    return tiles.groupBy("bucket", "batch", "strip").applyInArrow(verify, "source bigint, target bigint")
+
+
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Just enough links to join the component of each outsider with those of the others that are similar to it."""
+    tile = tile.sort_by("is_outsider")
+    others = len(tile) - pc.sum(tile["is_outsider"]).as_py()
+    labels = tile["component"].to_numpy().copy()
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    distinct, shingles = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
+    for outsider in range(others, len(tile)):
+        is_held = np.zeros(len(distinct), bool)
+        is_held[shingles[starts[outsider] :][: sizes[outsider]]] = True
+        common = np.add.reduceat(is_held[shingles[: starts[others]]], starts[:others], dtype=np.int64)
+        similar = labels[:others][similarity.is_reached(common, sizes[:others], sizes[outsider])]
+        joined = np.setdiff1d(similar, labels[outsider])
+        yield from ((labels[outsider], label) for label in joined)
+        labels[np.isin(labels, joined)] = labels[outsider]

@@ -37,9 +37,13 @@ def test_signature_coordinates_are_shifts_of_one_permutation_and_estimate_simila
 
 def test_odd_rows_the_threshold_and_a_chain(spark):
     numbered = [f"w{n}" for n in range(400)]
-    texts = [prose(1, 80), prose(1, 80).upper().replace(" ", "\t"), "Few words", "few  WORDS", "few words more", "É", "é", ""]
+    texts = [
+        prose(1, 80), prose(1, 80).upper().replace(" ", "\t"), "Few words", "few  WORDS", "few words more", "É", "é", ""
+    ]
     # Of the 100 shingles of the first of each pair, the second has 75 and 74.
-    texts += [" ".join(numbered[:104]), " ".join(numbered[:79]), " ".join(numbered[200:304]), " ".join(numbered[200:278])]
+    texts += [
+        " ".join(numbered[:104]), " ".join(numbered[:79]), " ".join(numbered[200:304]), " ".join(numbered[200:278])
+    ]
     texts += [" ".join(words("chain", 300)[start : start + 100]) for start in (50, 0, 30, 10, 40, 20, 60)]
     rows = with_odd_rows(texts)
     expected = plain_groups(rows)
@@ -47,10 +51,12 @@ def test_odd_rows_the_threshold_and_a_chain(spark):
     assert_rows(find_near_duplicates(corpus(spark, rows, "size", "component", "kept", "digest")), expected)
 
 
-def test_crowded_buckets_of_borderline_copies_lose_no_link(spark):
+def test_crowded_buckets_of_borderline_copies_lose_no_link_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 1000)
     draw, original = random.Random(4), words(0, 120)
     rows = [
-        (doc_id, " ".join(f"own{doc_id}" if draw.random() < 0.035 else word for word in original)) for doc_id in range(150)
+        (doc_id, " ".join(f"own{doc_id}" if draw.random() < 0.035 else word for word in original))
+        for doc_id in range(150)
     ]
     expected = plain_groups(rows)
     assert 20 < sum(kept for *_, kept in expected) < 130
@@ -58,13 +64,12 @@ def test_crowded_buckets_of_borderline_copies_lose_no_link(spark):
 
 
 def test_copies_and_a_shared_passage_need_only_one_pivot_per_bucket(spark, monkeypatch):
-    passage, rounds, choose = prose(1, 100), [], near_dedup._pivots
-    texts = [f"{passage} {prose(n, 30, 'bb')}" for n in range(200)]
+    monkeypatch.delattr(near_dedup, "_tile_links")
+    texts = [f"{prose(1, 100)} {prose(n, 30, 'bb')}" for n in range(200)]
     texts += [prose(2, 100)] * 200 + [f"{prose(2, 100)} copy {n}" for n in range(200)]
-    monkeypatch.setattr(near_dedup, "_pivots", lambda members, count: rounds.append(count) or choose(members, count))
     kept = drop_near_duplicates(corpus(spark, enumerate(texts), "kept", "a.b"))
     assert_rows(kept.select("doc_id", "text"), enumerate(texts[:201]))
-    assert rounds == [1] and untouched(kept, "kept", "a.b")
+    assert untouched(kept, "kept", "a.b")
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
