@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chokepoint.llm.text import in_slices
-from chokepoint.session import scratch_folder
+from chokepoint.session import stage
 
 T = TypeVar("T")
 
@@ -68,15 +68,14 @@ def settle(df: DataFrame) -> DataFrame:
     The table outlives any executor, so those files are of no further use. Left to the garbage collector, the
     shuffles of an operator's steps would lie on the disks all at once.
     """
-    spark = df.sparkSession
-    path, before = scratch_folder(spark, "corpus"), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    settings = df.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        return stage(df, compression="zstd")
     finally:
         if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+            settings.set(_FREE_SHUFFLES, before)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:

@@ -45,19 +45,23 @@ def link_equal_keys(
     distinct. `expected_entries` need only be rough: it decides how many shuffles, each by another digit of the keys,
     it takes until a group is of about `group_entries`. Packets thus stay large at any size of corpus.
     """
-    levels = max(math.ceil(math.log(max(expected_entries / group_entries, 1), fan_out)), 1)
+    groups = max(expected_entries / group_entries, 1)
+    levels = max(math.ceil(math.log(groups, fan_out)), 1)
+    # Small groups would make small packets, so only the last shuffle, which none follows, takes the full fan-out.
+    base = min(math.ceil(groups ** (1 / levels)), fan_out)
+    digits = [(base**level, base if level < levels - 1 else fan_out) for level in range(levels)]
 
     def first_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origins = np.random.default_rng(TaskContext.get().partitionId())
         for gathered in _gather((found for batch in batches for found in entries_of(batch)), group_entries):
-            yield _scatter(*_join(gathered), int(origins.integers(fan_out**levels)), 0, fan_out)
+            yield _scatter(*_join(gathered), int(origins.integers(base**levels)), *digits[0])
 
     def step(level: int) -> Callable[[pa.Table], pa.Table]:
         def join_group(packets: pa.Table) -> pa.Table:
             firsts, links = _join(_unpack(packets["entries"], 3), _unpack(packets["links"], 4))
             if level == levels:
                 return pa.table(dict(zip(LINK_COLUMNS, links)))
-            return pa.table(_scatter(firsts, links, packets["group"][0].as_py(), level, fan_out))
+            return pa.table(_scatter(firsts, links, packets["group"][0].as_py(), *digits[level]))
 
         return join_group
 
@@ -105,9 +109,8 @@ def _link_hashes(links: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _scatter(firsts: np.ndarray, links: np.ndarray, group: int, level: int, fan_out: int) -> pa.RecordBatch:
-    """Packets for the groups whose number differs from `group` only in one digit, which is taken from the keys."""
-    unit = fan_out**level
+def _scatter(firsts: np.ndarray, links: np.ndarray, group: int, unit: int, fan_out: int) -> pa.RecordBatch:
+    """Packets for the groups whose number differs from `group` only in the digit worth `unit`, taken from the keys."""
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = []
     for matrix, keys in ((firsts, firsts[0].astype(np.uint64)), (links, _link_hashes(links))):

@@ -15,6 +15,9 @@ from chokepoint.llm.text import in_slices
 # The most vector components that either side of a tile holds.
 BLOCK_CELLS = 1 << 21
 
+# The most components of a vector. Their Gram matrix is collected, and its leading directions go to every task.
+MAX_WIDTH = 4096
+
 # The share of the candidates' squared length that the partial sums cover.
 HEAD_ENERGY = 0.8
 
@@ -49,6 +52,8 @@ def top_inner_products(
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
     )
     width = max(query_width or 1, candidate_width or 1)
+    if width > MAX_WIDTH:
+        raise ValueError(f"a vector has {width} components, and at most {MAX_WIDTH} can be searched")
     head = _leading_directions(candidates, width)
     block_rows = max(block_cells // width, 1)
     query_blocks = max(math.ceil(n_queries / block_rows), 1)

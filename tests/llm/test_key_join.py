@@ -9,10 +9,8 @@ from chokepoint.llm.key_join import entries, link_equal_keys
 from tests.support import frame, tuples
 
 
-@pytest.mark.parametrize(
-    ("group_entries", "fan_out"), [(1 << 20, 512), (100, 4)], ids=["one shuffle", "three shuffles"]
-)
-def test_every_later_holder_is_linked_to_an_earlier_one(spark, group_entries, fan_out):
+@pytest.mark.parametrize(("group_entries", "fan_out"), [(1 << 20, 512), (100, 16), (100, 4)], ids=[1, 2, 3])
+def test_every_later_holder_is_linked_to_an_earlier_one_after_so_many_shuffles(spark, group_entries, fan_out):
     draw = random.Random(1)
     pool = [draw.getrandbits(64) - 2**63 for _ in range(2000)]
     keys = {(n // 3 - 500, n % 3): pool[0] if draw.random() < 1 / 3 else draw.choice(pool) for n in range(3000)}
