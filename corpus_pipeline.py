@@ -16,7 +16,7 @@ from chokepoint.llm.mixing import cycling_weights, mix_sources
 from chokepoint.llm.near_dedup import drop_near_duplicates
 from chokepoint.llm.pieces import encode_pieces
 from chokepoint.llm.text import WORD
-from chokepoint.session import build_session, scratch_folder
+from chokepoint.session import build_session, releasing_stages, scratch_folder
 from chokepoint.sources.files import find
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -84,7 +84,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         attempts = find(spark, folder, "attempt-*")
         if not (attempts and find(spark, attempts[-1], "_SUCCESS")):
             attempts.append(f"{folder}/attempt-{len(attempts) + 1:04d}")
-            stage(spark, docs, sf_dir).write.parquet(attempts[-1])
+            with releasing_stages(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempts[-1])
         docs = spark.read.parquet(attempts[-1])
     return docs
 
