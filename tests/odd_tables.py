@@ -58,6 +58,7 @@ _VALUES = {
         "title": ["", "t"],
         "date": _DATES,
         "tag": ["NEUTRAL", "NEUTRAL", "neutral", ""],
+        "country": ["Aland", "aland", ""],
         "symbol": ["A"],
         **dict.fromkeys(["importance", "confidence"], _NUMBERS),
     },
@@ -70,6 +71,7 @@ _VALUES = {
         "origin_country": ["NA", "AA", "Aland", ""],
         "quantity_measurementunitname": ["kg", "l"],
         **dict.fromkeys(["quantity", "vat"], _NUMBERS),
+        "currencyamount": ["1", " 2.5", "3e2", "0"],
     },
     "trade_exports": {
         "refperiodid": [20250101, 20250230, 2025],
@@ -111,7 +113,8 @@ _VALUES = {
         "date": _ISO + _ODD_DATES,
         **dict.fromkeys(["subject", "object"], ["A", "a", "Z", "é", "Ａ", "\U0001d400", ""]),
         **dict.fromkeys(["category", "cluster_all"], ["1", "01", ""]),
-        "location_country": ["NA", "AA", ""],
+        **dict.fromkeys(["location_country", "subject_country"], ["NA", "AA", ""]),
+        **dict.fromkeys(["location_country_name", "location_country_region"], ["Aland", "aland", ""]),
         **dict.fromkeys(["loc_lat", "loc_lon"], ["-0.5", "-0", "90", "90.5", "-180", "12,5"]),
         "event_count": _NUMBERS,
     },
