@@ -1,18 +1,11 @@
 """SentencePiece encoding and decoding: an Aho-Corasick automaton over the pieces drives a one-pass Viterbi search.
 
-In a unigram model a piece's score is its log-probability, and the best path is the encoding. In a BPE model the
-scores only rank merges, and their sum means nothing. Its encoding is the one path on which merging the text of any
-two neighbours gives back those two, so there the same search relaxes only such steps. Either way the ids are those of
-the `sentencepiece` library, which is used here to read the model and to normalise text.
+The ids are those of the `sentencepiece` library, which is used here only to read the model and to normalise text.
 """
 
-import math
 import os
-import re
-from array import array
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,14 +13,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from chokepoint.llm.frames import annotate, once_per_worker, read_file
-from chokepoint.llm.text import Memo
+from chokepoint.llm.piece_search import BOUNDARY, NO_PIECE, PieceSearch
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# SentencePiece's conventions: the sign for a space, the text of an unknown piece, and what it costs beyond the rarest.
+# SentencePiece's conventions: the sign for a space, and the text of an unknown piece.
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_UNKNOWN_PENALTY = 10.0
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -70,7 +62,7 @@ class PieceCodec:
     def __init__(self, model: bytes, by_merges: bool | None = None):
         processor = SentencePieceProcessor(model_proto=model)
         self.normalize, self.unknown_id = processor.normalize, processor.unk_id()
-        self.ids, self.scores, self.byte_ids, spellings = {}, {}, {}, []
+        ids, self.byte_ids, spellings = {}, np.full(256, self.unknown_id, np.int32), []
         for number, piece in enumerate(processor.id_to_piece(list(range(len(processor))))):
             if processor.is_byte(number):
                 self.byte_ids[int(piece[1:-1], 16)] = number
@@ -80,30 +72,31 @@ class PieceCodec:
             else:
                 spellings.append(piece.replace(_SPACE, " ").encode())
                 if not processor.is_unused(number):
-                    self.ids[piece], self.scores[piece] = number, processor.get_score(number)
-        self.spellings = pa.array(spellings, pa.binary())
+                    ids[spellings[-1].decode()] = number
+        ids = {piece: number for piece, number in ids.items() if all(char in ids for char in piece)}
+        self.ids, self.spellings = np.array(list(ids.values()), np.int32), pa.array(spellings, pa.binary())
         adds_space = processor.normalize("a").startswith(_SPACE)
-        self.openers = {number for piece, number in self.ids.items() if adds_space and piece.startswith(_SPACE)}
+        self.openers = {number for piece, number in ids.items() if adds_space and piece.startswith(" ")}
+        self.spans_words = any(" " in piece.lstrip(" ") for piece in ids)
 
+        scores = {piece: processor.get_score(number) for piece, number in ids.items()}
         # Ranks of merges are whole numbers, and log-probabilities are not.
-        self.by_merges = all(map(float.is_integer, self.scores.values())) if by_merges is None else by_merges
-        self.unknown_score = 0.0 if self.by_merges else min(self.scores.values()) - _UNKNOWN_PENALTY
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in self.scores.items():
-            self.automaton.add_word(piece, (piece, len(piece), 0.0 if self.by_merges else score))
-        self.automaton.make_automaton()
-        self.alphabet = {piece for piece in self.ids if len(piece) == 1}
-
-        # Unless a piece reaches across the start of a word, words can be searched, and remembered, one by one.
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids)
-        self.split = re.compile("(?s).+" if spans_words else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
-        self.encoded, self.may_follow = Memo(self._search, capacity=1 << 20), Memo(self._may_follow)
+        are_ranks = all(score.is_integer() for score in scores.values())
+        self.search = PieceSearch(scores, are_ranks if by_merges is None else by_merges)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encode_word = self.encoded.__getitem__
-        rows = [b"".join(map(encode_word, self.split(self.normalize(text or "")))) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, rows)]) // np.dtype(np.int32).itemsize
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32), mask=texts.is_null())
+        rows = [self.normalize(text or "").replace(_SPACE, " ").encode() for text in texts.to_pylist()]
+        data, row_starts = np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)])
+        # Unless a piece reaches across the start of a word, each distinct word need be searched only once.
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (not self.spans_words)
+        is_cut[row_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        offsets = ids.offsets.take(cuts.searchsorted(row_starts))
+        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         flat = pc.list_flatten(ids).fill_null(self.unknown_id).to_numpy()
@@ -120,41 +113,13 @@ class PieceCodec:
         """Whether the first piece that spells anything has the space that the normaliser puts before a text."""
         return next((number in self.openers for number in ids if self.spellings[number].as_py()), False)
 
-    def _search(self, word: str) -> bytes:
-        """The ids on the best path through a word. Of equal paths, the one whose last piece is longest wins."""
-        best, last, may_follow = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1), self.may_follow
-        # At each position the automaton follows its output links, which give the pieces ending there, longest first.
-        matches = self.automaton.iter(word)
-        if not self.alphabet.issuperset(word):
-            unknown = [(at, (char, 1, self.unknown_score)) for at, char in enumerate(word) if char not in self.alphabet]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
-        for end, (piece, length, score) in matches:
-            end += 1
-            score += best[end - length]
-            if score > best[end] and may_follow[last[end - length], piece]:
-                best[end], last[end] = score, piece
-
-        backwards, end = array("i"), len(word)
-        while end:
-            piece = last[end]
-            if piece in self.ids:
-                backwards.append(self.ids[piece])
-            elif self.byte_ids:
-                backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-            elif not backwards or backwards[-1] != self.unknown_id:
-                backwards.append(self.unknown_id)
-            end -= len(piece)
-        return backwards[::-1].tobytes()
-
-    def _may_follow(self, pair: tuple[str, str]) -> bool:
-        """Whether the second piece may follow the first, which is empty at the start of a word."""
-        if not self.by_merges:
-            return True
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
-            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            at = ranks.index(max(ranks))
-            if ranks[at] == -math.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in pair if piece]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data = np.frombuffer(bytes([BOUNDARY]).join([b"", *words.to_numpy(zero_copy_only=False), b""]), np.uint8)
+        pieces = self.search.best_paths(data)
+        # An unknown character is spelled in byte pieces. Without those, a run of such characters is one unknown piece.
+        chars = np.cumsum(data & 0xC0 != 0x80)
+        is_unknown = np.isin(chars, chars[pieces >= len(self.ids)], kind="table")
+        ids = np.where(is_unknown, self.byte_ids[data], self.ids.take(pieces, mode="clip"))
+        repeats_unknown = (ids == self.unknown_id) & np.roll(is_unknown, 1)
+        places = np.flatnonzero((is_unknown | (pieces != NO_PIECE)) & ~repeats_unknown)
+        return pa.ListArray.from_arrays(places.searchsorted(np.flatnonzero(data == BOUNDARY)), ids[places])

@@ -1,6 +1,7 @@
 """The Viterbi encoder against the sentencepiece library, and by round trips."""
 
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,23 +39,31 @@ def by_scores(model):
     return PieceCodec(model, by_merges=False)
 
 
-@settings(max_examples=500, deadline=None)
-@given(TEXTS)
-def test_ids_and_decoded_texts_are_those_of_the_library(codec, library, text):
-    ids = codec.encode(pa.array([text]))
-    assert ids.to_pylist() == [library.encode(text)]
-    assert codec.decode(ids).to_pylist() == [library.decode(library.encode(text))] == [text.replace("▁", " ")]
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=12))
+def test_ids_and_decoded_texts_are_those_of_the_library(codec, library, texts):
+    ids, expected = codec.encode(pa.array(texts)), [library.encode(text) for text in texts]
+    assert ids.to_pylist() == expected
+    assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.text("aeinrst", min_size=1, max_size=9))
-def test_with_unigram_scores_no_segmentation_beats_the_one_found(by_scores, library, word):
+def test_many_words_searched_together_get_the_ids_of_the_library(codec, library):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(200))) for _ in range(1000)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
+
+
+@pytest.mark.parametrize("count", [10, 300])
+def test_with_unigram_scores_no_segmentation_beats_the_one_found(by_scores, library, count):
+    draw, scores = random.Random(count), by_scores.search.scores
+
     def best(rest):
-        heads = [rest[:length] for length in range(1, len(rest) + 1) if rest[:length] in by_scores.scores]
-        return max((by_scores.scores[head] + best(rest[len(head) :]) for head in heads), default=0)
+        heads = [rest[:length] for length in range(1, len(rest) + 1) if rest[:length] in scores]
+        return max((scores[head] + best(rest[len(head) :]) for head in heads), default=0)
 
-    (ids,) = by_scores.encode(pa.array([word])).to_pylist()
-    assert library.decode(ids) == word and sum(map(library.get_score, ids)) == best(f"▁{word}")
+    words = ["".join(draw.choices("aeinrst", k=draw.randint(1, 9))) for _ in range(count)]
+    for word, ids in zip(words, by_scores.encode(pa.array(words)).to_pylist()):
+        assert library.decode(ids) == word and sum(map(library.get_score, ids)) == best(f" {word}")
 
 
 def test_odd_rows_and_clashing_columns_make_the_round_trip(spark, library):
