@@ -81,6 +81,7 @@ def test_a_merge_takes_every_file_whatever_its_time_stamps_say(spark, tiny_dir,
     rows = pq.read_table(f"{tiny_dir}/{table}.parquet").sort_by("loaded_at")
     older, newer, column = rows[: len(rows) // 2], rows[len(rows) // 2 :], rows.schema.get_field_index("loaded_at")
     from_the_future = newer.set_column(column, "loaded_at", pa.array([datetime(2999, 1, 1)] * len(newer)))
+    land(tmp_path, "code_maps", raw_rows("code_maps", []))
     # The newer rows land first. Then come older ones, and more of a load that has already been merged.
     for files in ([newer, from_the_future[::2]], [older, from_the_future[1::2]]):
         for file in files:
