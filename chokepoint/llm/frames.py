@@ -78,6 +78,11 @@ def settle(df: DataFrame) -> DataFrame:
             settings.set(_FREE_SHUFFLES, before)
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side to be shuffled. Spark would go by its files, which say little about rows that repeat."""
+    return df.hint("merge")
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """A function that gives tasks `build(*arguments)`. The arguments are broadcast, and a worker builds it once."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

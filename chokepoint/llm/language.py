@@ -64,7 +64,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, hasher: GramHasher = GramHasher(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from every whole `text` that has a `lang`. Rows that lack either are ignored; repeats count each time.
 
-    Tasks add up their own n-grams and Spark adds up the tasks, so only the matrix reaches the driver. It has at
+    Tasks add up their own n-grams and Spark adds up the tasks, so only the matrix is collected. It has at
     most `MAX_CELLS` cells; more languages than fit are an error. An empty table gives a model without languages.
     """
     examples = docs.select("text", "lang").dropna()

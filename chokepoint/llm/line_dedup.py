@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chokepoint.llm.frames import join_findings, settle, text_key
+from chokepoint.llm.frames import join_findings, never_broadcast, settle, text_key
 from chokepoint.llm.key_join import entries, link_equal_keys
 from chokepoint.llm.text import WHITE_SPACE, code_points, scramble
 
@@ -111,7 +111,8 @@ def _lines_sharing_a_segment(texts: DataFrame, firsts: DataFrame, edits: int) ->
 
     links = link_equal_keys(segments, segment_entries, firsts.count() * (edits + 1) ** 2)
     ends = links.selectExpr("stack(2, doc_id, part, earlier_doc_id, earlier_part) AS (doc_id, part)")
-    wanted = texts.join(ends.groupBy("doc_id").agg(F.collect_set(F.col("part").cast("int")).alias("parts")), "doc_id")
+    parts = ends.groupBy("doc_id").agg(F.collect_set(F.col("part").cast("int")).alias("parts"))
+    wanted = never_broadcast(texts).join(parts, "doc_id")
     picked = F.inline(F.arrays_zip(F.col("parts").alias("part"), _pick(F.col("text"), F.col("parts")).alias("line")))
     lines = wanted.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", picked).dropna()
     return settle(lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).distinct())
@@ -131,6 +132,7 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     spread = lines.select(*_PLACE, "line").repartition(partitions, *_PLACE)
     links = link_equal_keys(spread, variant_entries, variants)
     links = settle(links.where("doc_id != earlier_doc_id OR part != earlier_part"))
+    lines = never_broadcast(lines)
     earlier = lines.selectExpr("doc_id AS earlier_doc_id", "part AS earlier_part", "line AS earlier_line")
     pairs = lines.join(links.join(earlier, ["earlier_doc_id", "earlier_part"]), _PLACE)
     return pairs.where(F.levenshtein("line", "earlier_line", edits) >= 0).select(*_PLACE, "text_hash")

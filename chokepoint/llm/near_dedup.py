@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from chokepoint.llm.frames import annotate, once_per_worker, settle
+from chokepoint.llm.frames import annotate, never_broadcast, once_per_worker, settle
 from chokepoint.llm.text import as_bytes, scramble, window_hashes, word_hashes
 from chokepoint.operators.graphs import connected_components, relabel
 
@@ -139,8 +139,8 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     def shingle(texts: pa.Array) -> tuple[list]:
         return ([shingle_set(text, similarity.shingle_words).view(np.int64) for text in as_bytes(texts)],)
 
-    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id")
-    return settle(annotate(texts, shingle, ["text"], "shingles array<bigint>").drop("text"))
+    texts = never_broadcast(docs.select("doc_id", "text")).join(members.select("doc_id").distinct(), "doc_id")
+    return never_broadcast(settle(annotate(texts, shingle, ["text"], "shingles array<bigint>").drop("text")))
 
 
 def _link_buckets(members: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
