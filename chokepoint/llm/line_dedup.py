@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chokepoint.llm.frames import join_findings, never_broadcast, settle, text_key
+from chokepoint.llm.frames import annotate, join_findings, never_broadcast, settle, text_key
 from chokepoint.llm.key_join import entries, link_equal_keys
 from chokepoint.llm.text import WHITE_SPACE, code_points, scramble
+from chokepoint.operators.cleaning import keep_computed
 
 _PLACE = ["doc_id", "part"]
 
@@ -78,10 +79,25 @@ def variant_keys(chars: np.ndarray, edits: int, offset: int = 0) -> Iterator[np.
                 yield keys + before[gap]
 
 
+def within_edits(one: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether two lines are at most so many edits apart. Spark's `levenshtein` takes quadratic time on long ones."""
+    shorter = min(len(one), len(other))
+    differing = np.flatnonzero(one[:shorter] != other[:shorter])
+    if not len(differing):
+        return abs(len(one) - len(other)) <= edits
+    one, other = one[differing[0] :], other[differing[0] :]
+    rests = (one[1:], other[1:]), (one[1:], other), (one, other[1:])
+    return edits > 0 and any(within_edits(*rest, edits - 1) for rest in rests)
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    """Add `text_hash`, in a way that has it computed once and not again for each line."""
+    return keep_computed(texts, "text_hash", F.xxhash64("text"))
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """The trimmed `line` of every `part` of a text that is not blank."""
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("part", "line"))
+    lines = _hashed(texts).select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("part", "line"))
     return lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
 
 
@@ -114,7 +130,7 @@ def _lines_sharing_a_segment(texts: DataFrame, firsts: DataFrame, edits: int) ->
     parts = ends.groupBy("doc_id").agg(F.collect_set(F.col("part").cast("int")).alias("parts"))
     wanted = never_broadcast(texts).join(parts, "doc_id")
     picked = F.inline(F.arrays_zip(F.col("parts").alias("part"), _pick(F.col("text"), F.col("parts")).alias("line")))
-    lines = wanted.withColumn("text_hash", F.xxhash64("text")).select("doc_id", "text_hash", picked).dropna()
+    lines = _hashed(wanted).select("doc_id", "text_hash", picked).dropna()
     return settle(lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).distinct())
 
 
@@ -126,6 +142,10 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
             for keys in variant_keys(code_points(line), edits):
                 yield entries(keys, doc_id, part)
 
+    def verify(*sides: pa.Array) -> tuple[list[bool]]:
+        pairs = zip(*(map(code_points, side.to_pylist()) for side in sides))
+        return ([within_edits(*pair, edits) for pair in pairs],)
+
     variants = lines.agg(F.sum(F.pow(2.0 * F.length("line") + 1, edits))).first()[0] or 0
     # The variants are many times the size of the lines, so the lines are spread more thinly than their size suggests.
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -135,7 +155,8 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     lines = never_broadcast(lines)
     earlier = lines.selectExpr("doc_id AS earlier_doc_id", "part AS earlier_part", "line AS earlier_line")
     pairs = lines.join(links.join(earlier, ["earlier_doc_id", "earlier_part"]), _PLACE)
-    return pairs.where(F.levenshtein("line", "earlier_line", edits) >= 0).select(*_PLACE, "text_hash")
+    verified = annotate(pairs, verify, ["line", "earlier_line"], "is_near boolean")
+    return verified.where("is_near").select(*_PLACE, "text_hash")
 
 
 def _pick(text: Column, numbers: Column) -> Column:

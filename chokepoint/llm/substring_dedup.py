@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chokepoint.llm.frames import annotate, join_findings, never_broadcast, settle, text_key
 from chokepoint.llm.key_join import entries, link_equal_keys
 from chokepoint.llm.text import WHITE_SPACE, as_bytes, in_slices, window_hashes, word_hashes
+from chokepoint.operators.cleaning import keep_computed
 
 BLOCK_WORDS = 256
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
@@ -121,7 +122,7 @@ def _duplicate_spans(texts: DataFrame, links: DataFrame, window: int, block_word
     ends = links.selectExpr("stack(2, doc_id, part, earlier_doc_id, earlier_part) AS (doc_id, part)")
     wanted = never_broadcast(texts).join(ends.groupBy("doc_id").agg(F.collect_set("part").alias("parts")), "doc_id")
     blocks = annotate(wanted, cut_blocks, ["text", "parts"], "blocks array<struct<part: bigint, words: binary>>")
-    blocks = settle(blocks.withColumn("key", text_key()).select("key", "doc_id", F.inline("blocks")).distinct())
+    blocks = settle(keep_computed(blocks, "key", text_key()).select("key", "doc_id", F.inline("blocks")).distinct())
     blocks = never_broadcast(blocks)
 
     references = blocks.selectExpr("doc_id AS earlier_doc_id", "part AS earlier_part", "words AS reference")

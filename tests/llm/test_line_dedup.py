@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from functools import cache
 
 import numpy as np
 import pytest
 
-from chokepoint.llm.line_dedup import dedup_lines, variant_keys
+from chokepoint.llm.line_dedup import dedup_lines, variant_keys, within_edits
 from chokepoint.llm.text import WHITE_SPACE, code_points
 from tests.llm.samples import corpus, prose, untouched, with_odd_rows
 from tests.support import assert_rows
@@ -44,12 +45,21 @@ def plain_dedup(rows, edits, min_length):
         yield doc_id, text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed), removed
 
 
+@cache
+def distance(one, other):
+    if not (one and other):
+        return len(one + other)
+    replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
+    return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_lines_share_a_variant_exactly_if_they_are_within_the_bound(edits):
     lines = ["".join(chars) for length in range(6) for chars in itertools.product("a\0", repeat=length)]
     variants = {line: set(np.concatenate(list(variant_keys(code_points(line), edits)))) for line in lines}
     for one, other in itertools.combinations(lines, 2):
-        assert bool(variants[one] & variants[other]) == within(one, other, edits), (one, other)
+        is_near = within_edits(code_points(one), code_points(other), edits)
+        assert bool(variants[one] & variants[other]) == is_near == (distance(one, other) <= edits), (one, other)
 
 
 @pytest.mark.parametrize("edits", [0, 1, 2])
@@ -61,7 +71,7 @@ def test_crowded_neighbourhoods_give_what_all_pairs_give(spark, edits):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    notice, endless = "Copyright 2021 by Example Mills", prose(1, 9000).replace("\n", " ")
+    notice, endless = "Copyright 2021 by Example Mills", prose(1, 100_000).replace("\n", " ")
     texts = [
         f"{notice}\nshort a\n\n{notice}\n\n{endless}",
         f"  {notice}\r\nshort b\nshort a\n{notice.replace('21', '22')}\n{notice.replace('21', '99')}",
