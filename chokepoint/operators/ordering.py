@@ -103,19 +103,10 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
 
 
 def preceding_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    rows: int,
-    source: DataFrame | None = None,
-    task_rows: int = TASK_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, rows: int, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Add `preceding`, the non-null values of up to `rows` rows before each, oldest first, in series of any length.
-
-    `source` may name a cheaper table that has all these rows, in which to look for long series.
-    """
-    df = slice_long_series(df, keys, order, (source or df).select(*keys), task_rows)
+    """Add `preceding`, the non-null values of up to `rows` rows before each, oldest first, in series of any length."""
+    df = slice_long_series(df, keys, order, task_rows=task_rows)
     lags = [value, *(f"_lag{back}" for back in range(1, rows + 1))]
     for nearer, further in pairwise(lags):
         df = neighbours(df, keys, order, [nearer]).select(*df.columns, F.col("before")[nearer].alias(further))

@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from operator import le, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST
 from chokepoint.functions.numbers import clamp, sums
 from chokepoint.operators.cleaning import parse_dates, union_feeds
-from chokepoint.operators.joins import attach, unmatched_entries
+from chokepoint.operators.joins import unmatched_entries
 from chokepoint.operators.lookups import classify, code_map, map_codes, map_entries
 from chokepoint.operators.ordering import preceding_values
 from chokepoint.operators.reshape import fan_out
@@ -108,25 +108,21 @@ def score_supply(
     The baseline is the name's preceding rows, which may be sister products of the same date; with
     `own_baseline` it is the sub-commodity's own. Names of the supply universe without rows get an empty one.
 
-    A name can have any number of sub-commodities, so only its distinct dates are ranked, and only the latest date's
-    rows and the few before them are put in order, in slices if they are many.
+    A name can have any number of sub-commodities, so its distinct dates are ranked apart, and its rows are put in order
+    in slices if they are many.
     """
     named = checkpoint(name_balance(balance, code_maps))
     dates = rank_periods(named.select(_NAME, "report_date").distinct(), [_NAME], "report_date", "month_num")
-    rows = attach(named, dates, [_NAME, "report_date"])
-    latest, older = rows.where("month_num = 1"), rows.where("month_num > 1")
-
     series, order = [_NAME, "sub_commodity"] if own_baseline else [_NAME], ["report_date", "sub_commodity"]
-    # Spark applies a limit on a row number before the shuffle.
-    back = F.row_number().over(Window.partitionBy(series).orderBy(*map(F.desc, order)))
-    run_up = older.withColumn("back", back).where(F.col("back") <= BASELINE_REPORTS).drop("back")
-    recent = preceding_values(latest.union(run_up), series, order, "total_supply", BASELINE_REPORTS, named, task_rows)
+    rows = preceding_values(named, series, order, "total_supply", BASELINE_REPORTS, task_rows)
     mean = F.expr("try_divide(aggregate(preceding, 0D, (total, value) -> total + value), size(preceding))")
-    baseline = clamp(mean, F.array_min("preceding"), F.array_max("preceding"))
-    scored = recent.where("month_num = 1").withColumn("baseline", baseline).withColumn("score", _supply_change())
-
+    scored = (
+        rows.withColumn("baseline", clamp(mean, F.array_min("preceding"), F.array_max("preceding")))
+        .join(dates, [_NAME, "report_date"])
+        .withColumn("score", F.when(F.col("month_num") == 1, _supply_change()))
+    )
     absent = unmatched_entries(named, code_map(code_maps, "supply_universe"), _NAME, "code")
-    scores = union_feeds(scored, older, absent.selectExpr(f"code AS {_NAME}")).select(
+    scores = union_feeds(scored, absent.selectExpr(f"code AS {_NAME}")).select(
         _NAME,
         "month_num",
         "report_date",

@@ -132,7 +132,8 @@ def test_decoding_never_gathers_facts_by_key_even_without_automatic_broadcasts(s
 
 def test_a_small_file_of_very_many_releases_is_shuffled_not_broadcast(spark, tiny_dir, plan):
     exports, releases, maps = read_tables(spark, tiny_dir, "trade_exports", "trade_releases", "code_maps")
-    repeated = stage(releases.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("copy"))
+    release = (F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(releases.first(), releases.dtypes))
+    repeated = stage(spark.range(2_000_000).select(*release))
     assert sum(size for _, size, _ in input_files(repeated)) < 1_000_000
     described = describe_exports(exports, repeated, maps, read_crosswalk(spark, tiny_dir))
     assert re.findall(r"\) (\w+Join)\nLeft keys \[2\]", plan(described)) == ["SortMergeJoin"]
