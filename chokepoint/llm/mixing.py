@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chokepoint.llm.frames import join_findings, settle
+from chokepoint.llm.frames import join_findings, never_broadcast, settle
 from chokepoint.llm.text import WORD, scramble
 
 Source = str | None
@@ -103,7 +103,7 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> tuple[DataF
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))))
         .where(place < F.col("target"))
         .withColumn("block", F.call_function("div", place, F.lit(block_words)))
-        .join(blocks, ["number", "block"])
+        .join(never_broadcast(blocks), ["number", "block"])
         .select("key", "epoch", "shard", F.xxhash64(F.lit(mix.seed), "key", "epoch").alias("lot"))
     )
     return sized.select("key", "key.doc_id", "size", "source_size", "target"), settle(uses)
@@ -116,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFram
     """
     _, uses = plan_mix(docs, weights, mix)
     drawn = join_findings(
-        docs,
+        never_broadcast(docs),
         uses,
         _document_key(),
         lambda use: {"epoch": use["epoch"], "shard": use["shard"], "position": use["lot"]},
