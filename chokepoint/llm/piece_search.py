@@ -6,7 +6,7 @@ neighbours gives back those two, so there the same search relaxes only such step
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -57,11 +57,18 @@ class Automaton:
 
 
 class PieceSearch:
-    """Pieces are numbered in the order of `scores`. The next four numbers are unknown characters of 1 to 4 bytes."""
+    """Pieces are numbered in the order of `scores`. The next four numbers are unknown characters of 1 to 4 bytes.
 
-    def __init__(self, scores: Mapping[str, float], by_merges: bool):
-        self.scores, self.by_merges, self.texts = scores, by_merges, [*scores, "", "", "", ""]
+    A word that is one of the `symbols` needs no merges to be one piece.
+    """
+
+    def __init__(self, scores: Mapping[str, float], by_merges: bool, symbols: Container[str] = ()):
+        self.scores, self.by_merges, self.symbols, self.texts = scores, by_merges, symbols, [*scores, "", "", "", ""]
         self.automaton = Automaton([piece.encode() for piece in scores], len(self.texts))
+        # Where a piece ends in a character that is no piece itself, its output links lead on to an unknown character.
+        for number, piece in enumerate(scores):
+            if piece[-1] not in scores and self.automaton.shorter[number] == NO_PIECE:
+                self.automaton.shorter[number] = len(scores) + len(piece[-1].encode()) - 1
         self.lengths = np.array([*(len(piece.encode()) for piece in scores), 1, 2, 3, 4])
         self.gains = np.array([*scores.values(), *[min(scores.values()) - _UNKNOWN_PENALTY] * 4]) * (not by_merges)
         # Verdicts on pairs are remembered twice: all of them by key, and the latest in a table that numpy can read.
@@ -124,11 +131,13 @@ class PieceSearch:
         if not self.by_merges:
             return True
         texts = [self.texts[piece] for piece in pair if self.texts[piece]]
-        symbols = list("".join(texts))
-        while len(symbols) > 1:
-            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        if len(texts) == 1 and texts[0] in self.symbols:
+            return True
+        parts = list("".join(texts))
+        while len(parts) > 1:
+            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
             at = ranks.index(max(ranks))
             if ranks[at] == -math.inf:
                 break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == texts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == texts

@@ -4,6 +4,7 @@ The ids are those of the `sentencepiece` library, which is used here only to rea
 """
 
 import os
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from chokepoint.llm.frames import annotate, once_per_worker, read_file
+from chokepoint.llm.piece_model import encodes_by_merges, user_symbols
 from chokepoint.llm.piece_search import BOUNDARY, NO_PIECE, PieceSearch
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# SentencePiece's conventions: the sign for a space, and the text of an unknown piece.
+# SentencePiece's conventions: the sign for a space, the text of an unknown piece, and what a user-defined symbol scores
+# for each byte after its first.
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
+_SYMBOL_BONUS = 0.1
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -30,7 +34,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     The round trip fails only where the model itself loses something: what it normalises, characters that it lacks if
     it has no byte pieces, and its own space sign U+2581, which comes back as a space. The texts of control pieces
-    such as `<s>` are ordinary text, and so are a BPE model's user-defined symbols.
+    such as `<s>` are ordinary text, whereas user-defined symbols get their own ids. The model is unigram or BPE.
     """
     codec = _codec_for(docs, model_path)
 
@@ -53,11 +57,12 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 
 def _codec_for(df: DataFrame, model_path: str | None):
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    return once_per_worker(df.sparkSession, PieceCodec, read_file(df.sparkSession, path))
+    model = read_file(df.sparkSession, path)
+    return once_per_worker(df.sparkSession, PieceCodec, model, encodes_by_merges(model))
 
 
 class PieceCodec:
-    """Encodes and decodes Arrow arrays with one serialised model. Unless `by_merges` says, its scores tell its kind."""
+    """Encodes and decodes Arrow arrays with one serialised model. Unless `by_merges` says, the model tells its kind."""
 
     def __init__(self, model: bytes, by_merges: bool | None = None):
         processor = SentencePieceProcessor(model_proto=model)
@@ -73,16 +78,21 @@ class PieceCodec:
                 spellings.append(piece.replace(_SPACE, " ").encode())
                 if not processor.is_unused(number):
                     ids[spellings[-1].decode()] = number
-        ids = {piece: number for piece, number in ids.items() if all(char in ids for char in piece)}
+        by_merges = encodes_by_merges(model) if by_merges is None else by_merges
+        symbols = {symbol.replace(_SPACE, " ") for symbol in user_symbols(model)}
+        if by_merges:
+            ids = {piece: number for piece, number in ids.items() if piece in symbols or ids.keys() >= set(piece)}
         self.ids, self.spellings = np.array(list(ids.values()), np.int32), pa.array(spellings, pa.binary())
         adds_space = processor.normalize("a").startswith(_SPACE)
         self.openers = {number for piece, number in ids.items() if adds_space and piece.startswith(" ")}
         self.spans_words = any(" " in piece.lstrip(" ") for piece in ids)
 
         scores = {piece: processor.get_score(number) for piece, number in ids.items()}
-        # Ranks of merges are whole numbers, and log-probabilities are not.
-        are_ranks = all(score.is_integer() for score in scores.values())
-        self.search = PieceSearch(scores, are_ranks if by_merges is None else by_merges)
+        scores |= {symbol: _SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}
+        self.search = PieceSearch(scores, by_merges, symbols)
+        # A unigram model's symbols win by their scores. A BPE model's are set apart first, the longest from the left.
+        set_apart = sorted((symbol.encode() for symbol in symbols if by_merges), key=len, reverse=True)
+        self.set_apart = re.compile(b"|".join(map(re.escape, set_apart))) if set_apart else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         rows = [self.normalize(text or "").replace(_SPACE, " ").encode() for text in texts.to_pylist()]
@@ -91,6 +101,10 @@ class PieceCodec:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (not self.spans_words)
         is_cut[row_starts] = True
+        for row in pairwise(row_starts) if self.set_apart else ():
+            for start, end in map(re.Match.span, self.set_apart.finditer(data, *row)):
+                is_cut[start:end] = False
+                is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
