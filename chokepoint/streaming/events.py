@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chokepoint.functions.numbers import sums
 from chokepoint.operators.cleaning import union_feeds
+from chokepoint.operators.joins import broadcast_if_small
 from chokepoint.plans.events.tables import dated_events, report_count
+from chokepoint.session import releasing_stages, stage
 from chokepoint.settings import FILES_PER_BATCH
 from chokepoint.sources.raw import stream_table
 from chokepoint.sources.stored import StoredTable, output_folder
@@ -38,14 +40,15 @@ def unite_bursts(spans: DataFrame) -> DataFrame:
 def merge_bursts(table: StoredTable, spans: DataFrame, label: str) -> None:
     """Unite new spans with the stored bursts, which are laid out by the quarter in which they end.
 
-    A burst that ended well before the oldest new event cannot change, so earlier quarters are left alone.
+    Only the quarters in which a new span ends, or a stored burst that it reaches, are rewritten.
     """
-    quarters = table.partitions()
-    if quarters:
-        oldest = spans.agg(F.trunc(F.min("first_day") - BURST_GAP_DAYS, "quarter").cast("string")).first()[0]
-        quarters = {quarter for quarter in quarters if oldest and quarter >= oldest}
-    bursts = unite_bursts(union_feeds(table.read(quarters), spans))
-    table.replace_partitions(bursts.withColumn("quarter", F.trunc("last_day", "quarter")), label, also=quarters)
+    quarter = F.trunc("last_day", "quarter")
+    with releasing_stages(table.spark):
+        if quarters := table.partitions():
+            spans = stage(unite_bursts(spans).withColumn("quarter", quarter))
+            quarters &= _quarters_reached(table, quarters, spans)
+        bursts = unite_bursts(union_feeds(table.read(quarters), spans))
+        table.replace_partitions(bursts.withColumn("quarter", quarter), label, also=quarters)
 
 
 def stream_event_bursts(
@@ -64,3 +67,20 @@ def stream_event_bursts(
     )
     follow(spans, table, partial(merge_bursts, table), every)
     return table.read().drop("quarter").withColumn("reports", F.col("reports").try_cast("bigint"))
+
+
+def _quarters_reached(table: StoredTable, stored: set[str], spans: DataFrame) -> set[str]:
+    """The quarters of the spans, and of the stored bursts near them.
+
+    A subject's spans are taken together per quarter, so a stored burst is compared with one row for each at most.
+    """
+    start, end = F.min("first_day") - BURST_GAP_DAYS, F.max("last_day") + BURST_GAP_DAYS
+    name = F.col("quarter").cast("string")
+    earliest = dict(spans.groupBy(name).agg(F.trunc(start, "quarter").cast("string")).collect())
+    if not earliest:
+        return set()
+    bursts = table.read(quarter for quarter in stored - earliest.keys() if quarter >= min(earliest.values()))
+    reaches = spans.groupBy(F.col("subject").alias("actor"), "quarter").agg(start.alias("start"), end.alias("end"))
+    is_near = F.expr("subject = actor AND first_day <= end AND last_day >= start")
+    reached = bursts.join(broadcast_if_small(reaches.drop("quarter")), is_near, "left_semi")
+    return earliest.keys() | {quarter for (quarter,) in reached.select(name).distinct().collect()}

@@ -4,7 +4,7 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,6 +105,21 @@ def test_a_late_event_in_a_backdated_file_unites_bursts_across_quarters(spark, t
     assert replaced == {"quarter=2023-10-01", "quarter=2024-01-01"}
 
 
+def test_a_late_event_rewrites_only_the_quarters_of_the_bursts_that_it_reaches(spark, tmp_path):
+    def bursts(*days):
+        land(tmp_path, "geo_events", raw_rows("geo_events", [{"date": str(day)} for day in days], subject="A"))
+        return stream_event_bursts(spark, str(tmp_path), str(tmp_path / "out")).where("subject = 'A'").drop("subject")
+
+    long_run, recent = [date(2022, 3, 30) + timedelta(3 * step) for step in range(40)], date(2024, 5, 1)
+    land(tmp_path, "geo_events", raw_rows("geo_events", [{"date": "2022-05-01"}], subject="B"))
+    bursts(*long_run, recent)
+    late = date(2022, 3, 27)
+    assert_rows(bursts(late), [(late, long_run[-1], 41, 41), (recent, recent, 1, 1)])
+    assert_rows(bursts("undated"), [(late, long_run[-1], 41, 41), (recent, recent, 1, 1)])
+    replaced = {path.name for path in tmp_path.glob("out/_history/event_bursts/done/*/replaced/quarter=*")}
+    assert replaced == {"quarter=2022-07-01"}
+
+
 def test_a_correction_of_the_previous_oil_figure_arrives_in_a_later_batch(spark, tmp_path):
     for month, value, loaded in [(2, "10", 2), (3, "30", 3), (2, "20", 5), (2, "99", 4), (1, "1", 6)]:
         row = {"date": f"2024-{month}", "obs_value": value, "loaded_at": datetime(2024, loaded, 1)}
