@@ -125,13 +125,9 @@ def rank_periods(df: DataFrame, keys: Sequence[str], period: str, output: str) -
     return from_oldest.withColumn(output, F.max(output).over(series) - F.col(output) + 1)
 
 
-def drop_latest_period(df: DataFrame, period: str, among: DataFrame | None = None) -> DataFrame:
-    """Drop the greatest period of the whole table as unfinished.
-
-    `among` may name a cheaper table with the same periods to find it in, such as the rows before aggregation.
-    """
-    latest = (df if among is None else among).agg(F.max(period)).scalar()
-    return df.where(F.col(period) < latest)
+def drop_latest_period(df: DataFrame, period: str) -> DataFrame:
+    """Drop the greatest period of the whole table as unfinished. The table is read twice, so it should be stored."""
+    return df.where(F.col(period) < df.agg(F.max(period)).scalar())
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], day: str, max_age: int, output: str) -> DataFrame:

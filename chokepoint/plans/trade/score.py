@@ -16,7 +16,7 @@ from chokepoint.operators.reshape import complete_grid, fan_out
 from chokepoint.operators.scoring import GREEN, RED, RED_NODE, YELLOW, Bands, band, coverage_adjust
 from chokepoint.operators.series import drop_latest_period, period_change, rank_periods
 from chokepoint.plans.trade.flows import LANE, bilateral, with_commodity
-from chokepoint.session import checkpoint
+from chokepoint.session import checkpoint, stage
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import landed_since, read_table, read_tables
 
@@ -135,10 +135,10 @@ def compare_publications(
 
 
 def lane_changes(trade_exports: DataFrame) -> DataFrame:
-    """Each lane's weight in every finished quarter that it has, against the calendar quarter before."""
+    """Each lane's weight in every finished quarter that it has, against the calendar quarter before; from one scan."""
     rows = quarterly_flows(bilateral(trade_exports)).dropna(subset=LANE)
-    totals = rows.groupBy(*LANE, "quarter_num").agg(F.sum("netwgt").alias("total_netwgt"))
-    finished = drop_latest_period(totals, "quarter_num", among=rows)
+    totals = stage(rows.groupBy(*LANE, "quarter_num").agg(F.sum("netwgt").alias("total_netwgt")))
+    finished = drop_latest_period(totals, "quarter_num")
     changes = _quarter_change(finished, LANE, "total_netwgt", "prev_total_netwgt", "netwgt_qoq_change")
     return rank_periods(changes, LANE, "quarter_num", "recency_rank")
 

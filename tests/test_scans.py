@@ -14,6 +14,7 @@ SCANS = {
     "price_score": {"price_bars": 1},
     "risk_board_changes": ONCE | {"supply_reports": 3},
     "score_rule_changes": {"news_stories": 1, "trade_exports": 1, "supply_reports": 3},
+    "export_lane_change": {"trade_exports": 1},
     "export_unit_value_outliers": {"trade_exports": 3},
 }
 
