@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.operators.cleaning import conform, union_feeds
@@ -16,7 +16,7 @@ from chokepoint.plans.news.tables import MINING_NEWS, NEWS_FEED, combine_news, n
 from chokepoint.plans.prices.history import DIGITAL_PRICES, ENRICHED_PRICES, digital_bars, enrich_prices
 from chokepoint.plans.supply.changes import SUPPLY_DETAIL, detail_supply
 from chokepoint.plans.supply.farm import AGRI_BALANCE, filed_reports
-from chokepoint.session import run_together
+from chokepoint.session import run_together, stage
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import landed_since, read_table
 from chokepoint.sources.stored import StoredTable, output_folder
@@ -37,15 +37,28 @@ _VERSIONED = (
     (AGRI_BALANCE, filed_reports, ("supply_reports",)),
 )
 
+# The columns that date a row, in the datasets that have them.
+_DATES = ("date", "report_date")
+
+# Unequal blocks of rows are marked in a bitmap of 2^26 bits, 8 MiB whatever the tables' size, with 2^4 words to a page.
+_BLOCK_BITS, _WORD_BITS = 26, 4
+
 
 def changed_rows(earlier: DataFrame, current: DataFrame, ignore: Sequence[str] = ("id",)) -> DataFrame:
     """Each distinct row that two tables hold unequally often, with the number of copies `added` or `removed`.
 
-    Null equals null, and floats are compared to six decimals. The copies of a row cancel before the shuffle.
+    Null equals null, and floats are compared to six decimals. Checksums first set aside the dates on which the tables
+    agree, then the equal rows of the other dates; only the rest is shuffled and compared whole. The tables are read
+    three times, and so should be stored.
     """
-    floats = {name: F.round(name, 6) for name, kind in current.dtypes if kind == "double"}
+    compared = current.drop(*ignore)
+    floats = {name: F.round(name, 6) for name, kind in compared.dtypes if kind == "double"}
     signed = earlier.withColumn("_sign", F.lit(-1)).unionByName(current.withColumn("_sign", F.lit(1)))
-    balances = signed.withColumns(floats).groupBy(current.drop(*ignore).columns).agg(F.sum("_sign").alias("_net"))
+    checksum = _row_hash(compared, seed=0)
+    if dates := [name for name in compared.columns if name in _DATES]:
+        signed = _drop_equal_blocks(signed, F.xxhash64(*dates), checksum)
+    signed = _drop_equal_blocks(signed, _row_hash(compared, seed=1), checksum)
+    balances = signed.withColumns(floats).groupBy(compared.columns).agg(F.sum("_sign").alias("_net"))
     changes = balances.where("_net != 0").selectExpr("*", "greatest(_net, 0) AS added", "greatest(-_net, 0) AS removed")
     return changes.drop("_net")
 
@@ -103,3 +116,29 @@ def dataset_version_diff(
     earlier_dir = earlier_dir or store_version(spark, input_dir, f"{folder}/_versions/earlier", earlier_until)
     current_dir = current_dir or store_version(spark, input_dir, f"{folder}/_versions/current")
     return compare_versions(spark, earlier_dir, current_dir, folder)
+
+
+def _row_hash(table: DataFrame, seed: int) -> Column:
+    """A hash of the table's columns that tells where the nulls are, which `xxhash64` alone passes over."""
+    values = (F.to_json(name) if kind.startswith(("array", "struct")) else name for name, kind in table.dtypes)
+    return F.xxhash64(F.lit(seed), *values, *map(F.isnull, table.columns))
+
+
+def _drop_equal_blocks(signed: DataFrame, block_hash: Column, checksum: Column) -> DataFrame:
+    """Deal rows into blocks by a hash, and keep the blocks whose two signs differ in count or in summed `checksum`.
+
+    Only the sums are shuffled. Rows that share a block with a changed one are kept along with it.
+    """
+    rows = signed.withColumn("_block", block_hash.bitwiseAND((1 << _BLOCK_BITS) - 1))
+    block = F.col("_block").cast("int")
+    page, word = F.shiftright(block, _WORD_BITS + 6), F.shiftright(block, 6).bitwiseAND((1 << _WORD_BITS) - 1)
+    mark = F.expr("shiftleft(1L, int(_block & 63))")
+    # The checksum is summed in halves to leave room. A sum that overflows all the same is null, and its block is kept.
+    terms = {"_count": "1", "_high": "shiftright(_checksum, 32)", "_low": "(_checksum & 4294967295)"}
+    sums = (F.expr(f"try_sum(_sign * {term}) AS {name}") for name, term in terms.items())
+    blocks = rows.withColumn("_checksum", checksum).groupBy("_block").agg(*sums)
+    unequal = blocks.where("NOT (_count <=> 0 AND _high <=> 0 AND _low <=> 0)")
+    words = F.array(*(F.bit_or(F.when(word == place, mark).otherwise(0)) for place in range(1 << _WORD_BITS)))
+    bitmap = stage(unequal.groupBy(page.alias("_page")).agg(words.alias("_words")))
+    paged = rows.join(F.broadcast(bitmap), page == F.col("_page"))
+    return paged.where(F.col("_words")[word].bitwiseAND(mark) != 0).select(signed.columns)
