@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chokepoint.operators.cleaning import conform, union_feeds
@@ -16,7 +16,7 @@ from chokepoint.plans.news.tables import MINING_NEWS, NEWS_FEED, combine_news, n
 from chokepoint.plans.prices.history import DIGITAL_PRICES, ENRICHED_PRICES, digital_bars, enrich_prices
 from chokepoint.plans.supply.changes import SUPPLY_DETAIL, detail_supply
 from chokepoint.plans.supply.farm import AGRI_BALANCE, filed_reports
-from chokepoint.session import run_together, stage
+from chokepoint.session import checkpoint, run_together, stage
 from chokepoint.sources.datasets import Dataset
 from chokepoint.sources.raw import landed_since, read_table
 from chokepoint.sources.stored import StoredTable, output_folder
@@ -38,26 +38,45 @@ _VERSIONED = (
 )
 
 # The columns that date a row, in the datasets that have them.
-_DATES = ("date", "report_date")
+_DATES = ("date", "report_date", "curr_date")
+
+# Dates, which may be any text, are hashed into this many blocks. That bounds what is collected about them.
+_DATE_BLOCKS = 1 << 14
+
+# The rows of the changed dates are needed twice. Below this share of all rows they are copied, to spare a scan. A
+# checkpoint takes several times the room of Parquet, so that a larger copy would outgrow the tables themselves.
+_COPIED_SHARE = 0.25
 
 # Unequal blocks of rows are marked in a bitmap of 2^26 bits, 8 MiB whatever the tables' size, with 2^4 words to a page.
 _BLOCK_BITS, _WORD_BITS = 26, 4
 
 
-def changed_rows(earlier: DataFrame, current: DataFrame, ignore: Sequence[str] = ("id",)) -> DataFrame:
+def compare_dates(earlier: DataFrame, current: DataFrame, ignore: Sequence[str] = ("id",)) -> list[Row]:
+    """From one scan, each block of dates with its `earlier_rows` and `current_rows`, and whether those `differ`."""
+    compared = current.drop(*ignore)
+    rows = _signed(earlier, current).withColumn("_block", _date_block(compared))
+    return _compare_blocks(rows, _row_hash(compared, seed=0)).collect()
+
+
+def changed_rows(
+    earlier: DataFrame, current: DataFrame, ignore: Sequence[str] = ("id",), dates: Sequence[Row] | None = None
+) -> DataFrame:
     """Each distinct row that two tables hold unequally often, with the number of copies `added` or `removed`.
 
     Null equals null, and floats are compared to six decimals. Checksums first set aside the dates on which the tables
     agree, then the equal rows of the other dates; only the rest is shuffled and compared whole. The tables are read
-    three times, and so should be stored.
+    twice, or three times if many rows lie on changed dates, and so should be stored. A caller that already has their
+    `compare_dates` saves the first of these scans by passing it as `dates`.
     """
     compared = current.drop(*ignore)
+    dates = compare_dates(earlier, current, ignore) if dates is None else dates
+    unequal = [block for block in dates if block.differ]
+    signed = _signed(earlier, current).where(_date_block(compared).isin([block["_block"] for block in unequal]))
+    if _row_count(unequal) < _COPIED_SHARE * _row_count(dates):
+        # Staged files would be packed into fewer and larger tasks; a checkpoint keeps those of the scan.
+        signed = checkpoint(signed.drop(*ignore))
+    signed = _drop_equal_blocks(signed, _row_hash(compared, seed=1), _row_hash(compared, seed=0))
     floats = {name: F.round(name, 6) for name, kind in compared.dtypes if kind == "double"}
-    signed = earlier.withColumn("_sign", F.lit(-1)).unionByName(current.withColumn("_sign", F.lit(1)))
-    checksum = _row_hash(compared, seed=0)
-    if dates := [name for name in compared.columns if name in _DATES]:
-        signed = _drop_equal_blocks(signed, F.xxhash64(*dates), checksum)
-    signed = _drop_equal_blocks(signed, _row_hash(compared, seed=1), checksum)
     balances = signed.withColumns(floats).groupBy(compared.columns).agg(F.sum("_sign").alias("_net"))
     changes = balances.where("_net != 0").selectExpr("*", "greatest(_net, 0) AS added", "greatest(-_net, 0) AS removed")
     return changes.drop("_net")
@@ -84,14 +103,15 @@ def compare_versions(spark: SparkSession, earlier_dir: str, current_dir: str, ou
 
     def compare(dataset: Dataset) -> DataFrame:
         earlier, current = (dataset.table(spark, folder).read() for folder in (earlier_dir, current_dir))
-        changes = changed_rows(earlier, current)
+        dates = compare_dates(earlier, current)
+        changes = changed_rows(earlier, current, dates=dates)
         table = StoredTable(spark, f"{output_dir}/{dataset.name}_changes", changes.schema)
         table.replace(changes)
         totals = table.read().selectExpr(*(f"coalesce(sum({kind}), 0) AS {kind}_rows" for kind in ("added", "removed")))
         return totals.select(
             F.lit(dataset.name).alias("dataset"),
-            earlier.agg(F.count("*")).scalar().alias("earlier_rows"),
-            current.agg(F.count("*")).scalar().alias("current_rows"),
+            F.lit(sum(block.earlier_rows for block in dates)).cast("bigint").alias("earlier_rows"),
+            F.lit(sum(block.current_rows for block in dates)).cast("bigint").alias("current_rows"),
             "*",
         )
 
@@ -118,12 +138,36 @@ def dataset_version_diff(
     return compare_versions(spark, earlier_dir, current_dir, folder)
 
 
+def _signed(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    return earlier.withColumn("_sign", F.lit(-1)).unionByName(current.withColumn("_sign", F.lit(1)))
+
+
+def _date_block(table: DataFrame) -> Column:
+    """The block of a row's date. A table without dates is one block."""
+    return F.pmod(F.xxhash64(F.lit(0), *(name for name in table.columns if name in _DATES)), F.lit(_DATE_BLOCKS))
+
+
+def _row_count(blocks: Sequence[Row]) -> int:
+    return sum(block.earlier_rows + block.current_rows for block in blocks)
+
+
 def _row_hash(table: DataFrame, seed: int) -> Column:
     """A hash of the table's columns that tells where the nulls are, which `xxhash64` alone passes over."""
     values = (F.to_json(name) if kind.startswith(("array", "struct")) else name for name, kind in table.dtypes)
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, table.columns))
 
 
+def _compare_blocks(rows: DataFrame, checksum: Column) -> DataFrame:
+    """Each `_block` with its number of rows of either sign, and whether those `differ` in that or in `checksum`."""
+    counts = F.expr("count_if(_sign < 0) AS earlier_rows"), F.expr("count_if(_sign > 0) AS current_rows")
+    # The checksum is summed in halves to leave room. A sum that overflows all the same is null, and its block differs.
+    terms = {"_high": "shiftright(_checksum, 32)", "_low": "(_checksum & 4294967295)"}
+    sums = (F.expr(f"try_sum(_sign * {term}) AS {name}") for name, term in terms.items())
+    blocks = rows.withColumn("_checksum", checksum).groupBy("_block").agg(*counts, *sums)
+    equal = F.expr("earlier_rows = current_rows AND _high <=> 0 AND _low <=> 0")
+    return blocks.withColumn("differ", ~equal).drop(*terms)
+
+
 def _drop_equal_blocks(signed: DataFrame, block_hash: Column, checksum: Column) -> DataFrame:
     """Deal rows into blocks by a hash, and keep the blocks whose two signs differ in count or in summed `checksum`.
 
@@ -133,11 +177,7 @@ def _drop_equal_blocks(signed: DataFrame, block_hash: Column, checksum: Column)
     block = F.col("_block").cast("int")
     page, word = F.shiftright(block, _WORD_BITS + 6), F.shiftright(block, 6).bitwiseAND((1 << _WORD_BITS) - 1)
     mark = F.expr("shiftleft(1L, int(_block & 63))")
-    # The checksum is summed in halves to leave room. A sum that overflows all the same is null, and its block is kept.
-    terms = {"_count": "1", "_high": "shiftright(_checksum, 32)", "_low": "(_checksum & 4294967295)"}
-    sums = (F.expr(f"try_sum(_sign * {term}) AS {name}") for name, term in terms.items())
-    blocks = rows.withColumn("_checksum", checksum).groupBy("_block").agg(*sums)
-    unequal = blocks.where("NOT (_count <=> 0 AND _high <=> 0 AND _low <=> 0)")
+    unequal = _compare_blocks(rows, checksum).where("differ")
     words = F.array(*(F.bit_or(F.when(word == place, mark).otherwise(0)) for place in range(1 << _WORD_BITS)))
     bitmap = stage(unequal.groupBy(page.alias("_page")).agg(words.alias("_words")))
     paged = rows.join(F.broadcast(bitmap), page == F.col("_page"))

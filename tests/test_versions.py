@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from chokepoint.plans.overview.versions import changed_rows
+from chokepoint.plans.overview.versions import changed_rows, compare_dates, compare_versions
+from chokepoint.plans.prices.history import DIGITAL_PRICES
 from chokepoint.session import stage
+from chokepoint.sources.stored import StoredTable
 from tests.support import assert_rows, frame
 
 
@@ -19,6 +21,16 @@ def shuffled_rows(plan) -> int:
     return own + sum(shuffled_rows(plan.children().apply(place)) for place in range(plan.children().size()))
 
 
+def counted(rows, scans):
+    """The same rows, which add one to an accumulator whenever they are read."""
+
+    def passing(batches):
+        scans.add(1)
+        yield from batches
+
+    return rows.coalesce(1).mapInArrow(passing, rows.schema)
+
+
 @pytest.mark.parametrize("day", ["date", "other"])
 def test_unchanged_rows_are_not_shuffled_whole_even_if_every_day_has_changes(spark, day):
     def version(first):
@@ -56,3 +68,48 @@ def test_equal_and_empty_versions(spark):
     assert_rows(changed_rows(rows, rows), [])
     assert_rows(changed_rows(nothing, nothing), [])
     assert_rows(changed_rows(rows, nothing), [("1/1/2024", 1, 0, 2)])
+
+
+@pytest.mark.parametrize("day", ["date", "curr_date"])
+@pytest.mark.parametrize(("changed_days", "expected_scans"), [(0, 1), (2, 2), (10, 3)])
+def test_the_fewer_dates_have_changed_the_less_often_a_version_is_read(spark, day, changed_days, expected_scans):
+    scans = [spark.sparkContext.accumulator(0) for _ in range(2)]
+    versions = (spark.range(rows).selectExpr(f"id % 10 AS {day}", "id AS value") for rows in (100, 100 + changed_days))
+    changes = changed_rows(*map(counted, versions, scans))
+    assert_rows(changes, [(number, 100 + number, 1, 0) for number in range(changed_days)])
+    assert [count.value for count in scans] == [expected_scans] * 2
+
+
+def test_versions_with_nulls_and_repeats_are_counted_without_a_further_scan(spark, tmp_path, monkeypatch):
+    def bar(day, close):
+        return None, day, None, None, None, close, None
+
+    day = date(2024, 1, 2)
+    same = [bar(date(2024, 1, 1), 1)] * 20 + [bar(day, float("nan"))]
+    versions = {
+        "earlier": [*same, bar(None, None), bar(day, 2), bar(day, 2), bar(day, 0.1 + 0.2)],
+        "current": [*same, *[bar(None, None)] * 4, bar(day, 0.3)],
+    }
+    for name, rows in versions.items():
+        DIGITAL_PRICES.publish(frame(spark, DIGITAL_PRICES.columns, rows), f"{tmp_path}/{name}")
+    scans = {f"{tmp_path}/{name}/digital_prices": spark.sparkContext.accumulator(0) for name in versions}
+    read = StoredTable.read
+
+    def read_and_count(table):
+        return counted(read(table), scans[table.path]) if table.path in scans else read(table)
+
+    monkeypatch.setattr(StoredTable, "read", read_and_count)
+    totals = compare_versions(spark, f"{tmp_path}/earlier", f"{tmp_path}/current", f"{tmp_path}/out")
+    counts = {dataset: numbers for dataset, *numbers in totals.collect()}
+    assert counts.pop("digital_prices") == [25, 26, 3, 2]
+    assert list(counts.values()) == [[0, 0, 0, 0]] * 8
+    changes = spark.read.parquet(f"{tmp_path}/out/digital_prices_changes")
+    assert_rows(changes, [(*bar(None, None), 3, 0), (*bar(day, 2), 0, 2)])
+    assert [count.value for count in scans.values()] == [2, 2]
+
+
+def test_what_is_collected_does_not_grow_with_the_number_of_dates(spark):
+    earlier, current = (spark.range(rows).selectExpr("string(id) AS date") for rows in (50_000, 50_001))
+    dates = compare_dates(earlier, current)
+    assert len(dates) <= 1 << 14
+    assert_rows(changed_rows(earlier, current, dates=dates), [("50000", 1, 0)])
