Link farm reports in one shuffle in agri_previous_reports

Symptom: A first delivery was shuffled four times, and a merge shuffled the whole history of the delivered series six times to find the few rows that change.
Evidence: On 7 MB of supply reports the job wrote 359 MB of shuffle and read 358 MB in 19 exchanges, read 10,668,120 rows and took 49 CPU seconds; its largest task held 88 MB.
Fix: One shuffle and sort both pick and link the reports unless a series is too long for a task, and an empty table is written without a merge; a merge links only rows from the delivery's first month on, plus each series' last before it, and compares each row with its stored link.
Effect: at 1 GB of input CPU 795 -> 337 s, shuffle 3.30 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.35 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 260 -> 185 MB; at 6 GB of input CPU 3427 -> 1242 s, shuffle 25.25 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.16 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 600 -> 414 s, shuffle 2.85 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.34 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -61,16 +61,19 @@ def slice_long_series(
     return union_feeds(df.join(long_series, is_long, "left_anti"), sliced)
 
 
-def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def neighbours(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], has_nulls: bool = True
+) -> DataFrame:
     """Add each row's `position` in its series and, as structs of `columns`, the rows `before` and `after` it.
 
     Series are ordered ascending with nulls last. If `slice_long_series` has sliced the table, no task sees
-    more than a slice of a long series.
+    more than a slice of a long series. If the `order` columns are never null, turning `has_nulls` off lets Spark
+    reuse the sort of an aggregation before this, which puts nulls first.
     """
     sliced = SLICE in df.columns
     parts = [*keys, SLICE] if sliced else list(keys)
     row = F.struct(*columns)
-    within = Window.partitionBy(*parts).orderBy(*map(F.asc_nulls_last, order))
+    within = Window.partitionBy(*parts).orderBy(*map(F.asc_nulls_last if has_nulls else F.asc, order))
     placed = df.withColumns(
         {
             "position": F.row_number().over(within).cast("bigint"),

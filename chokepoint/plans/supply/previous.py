@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chokepoint.functions.dates import month_start
 from chokepoint.functions.numbers import percent_change
-from chokepoint.operators.ordering import neighbours, slice_long_series
+from chokepoint.operators.cleaning import union_feeds
+from chokepoint.operators.ordering import SLICE, neighbours, slice_long_series
 from chokepoint.operators.series import latest_versions
 from chokepoint.plans.supply.farm import AGRI_BALANCE, REPORT_CUTOFFS
 from chokepoint.session import stage
@@ -49,24 +50,51 @@ AGRI_PREVIOUS_REPORTS = Dataset(
 )
 
 
-def link_reports(reports: DataFrame) -> DataFrame:
-    """The report that counts for each series and month, with the one before it and the change."""
-    current = slice_long_series(latest_versions(reports, _KEY, PRECEDENCE), SERIES, PERIOD, reports.select(*SERIES))
-    linked = neighbours(current, SERIES, PERIOD, list(_PREVIOUS.values()))
+def link_reports(reports: DataFrame, probe: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The report that counts for each series and month, with the one before it and the change.
+
+    Every report must have a year and a month. `probe` may give a cheaper table to size the series from. The columns in
+    `keep` stay, and break the last ties.
+    """
+    latest = partial(latest_versions, keys=_KEY, precedence=[*PRECEDENCE, *keep])
+    current = slice_long_series(latest(reports), SERIES, PERIOD, (probe or reports).select(*SERIES))
+    if SLICE not in current.columns:
+        # Every series fits a task, repeats included, so one shuffle serves both to pick the reports and to link them.
+        current = latest(reports.repartition(*SERIES))
+    linked = neighbours(current, SERIES, PERIOD, list(_PREVIOUS.values()), has_nulls=False)
     value, previous = F.col("value"), F.col("before.value")
     changes = {"monthly_change": value - previous, "percent_change": percent_change(value, previous)}
     repeated = {name: F.col("before")[source] for name, source in _PREVIOUS.items()}
-    return linked.withColumns(repeated | changes).select(AGRI_PREVIOUS_REPORTS.schema().names)
+    return linked.withColumns(repeated | changes).select(*AGRI_PREVIOUS_REPORTS.schema().names, *keep)
 
 
-def merge_reports(table: StoredTable, delivery: DataFrame, label: str) -> None:
-    """Link the delivered series afresh, and rewrite only the quarters in which that changes a row.
+def changed_reports(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The linked rows that a delivery adds or changes. The delivery is read several times, and so should be staged.
 
-    A report's neighbours can be any distance away, so those series are read in full.
+    No row before the delivery's first month can change. Of those, each series' last still takes part, however old it
+    is, but only with the columns that the next report repeats.
     """
+    first_year, first_month = delivery.agg(F.min(F.struct(*PERIOD))).first()[0] or (None, None)
+    year, month = map(F.col, PERIOD)
+    is_earlier = (year < first_year) | ((year == first_year) & (month < first_month))
+    last_earlier = latest_versions(stored.where(is_earlier), SERIES, [*PERIOD, "curr_date", "value"])
+    later = stored.where(~is_earlier).select(*delivery.columns, *_PREVIOUS)
+
     series = delivery.select(F.struct(*SERIES).alias("series")).distinct()
-    stored = table.read().join(series, F.struct(*SERIES) == F.col("series"), "left_semi")
-    changed = stage(link_reports(stored.select(delivery.columns).union(delivery)).subtract(stored))
+    known = union_feeds(later, last_earlier).join(series, F.struct(*SERIES) == F.col("series"), "left_semi")
+    link = F.struct(*_PREVIOUS)
+    reports = union_feeds(known.select(*delivery.columns, link.alias("stored_link")), delivery)
+    linked = link_reports(reports, probe=union_feeds(later, delivery), keep=["stored_link"])
+    # A delivered report has no stored link. It loses a tie with its stored copy, and is a change whenever it wins.
+    return linked.where(~link.eqNullSafe(F.col("stored_link"))).drop("stored_link")
+
+
+def merge_reports(table: StoredTable, delivery: DataFrame, label: str) -> None:
+    """Link a delivery into the table, and rewrite only the quarters in which that changes a row."""
+    if not table.partitions():
+        table.replace_partitions(link_reports(delivery), label)
+        return
+    changed = stage(changed_reports(table.read(), stage(delivery)))
     precedence = ["is_new", *changed.drop(*_KEY).columns]
     table.merge(changed.withColumn("is_new", F.lit(True)), lambda rows: latest_versions(rows, _KEY, precedence), label)
 
